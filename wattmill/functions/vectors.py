@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattmill.functions.columns import ColumnOrName
 from wattmill.functions.times import SLOTS_PER_DAY
 
 
@@ -22,16 +23,21 @@ def slot_array(slot: str, value: str, length: int = SLOTS_PER_DAY) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def vector_sum(vector: Column) -> Column:
+def mean_vector(vector: str) -> Column:
+    """An aggregate that averages vectors entry by entry."""
+    return F.expr(f"array({', '.join(f'avg(`{vector}`[{slot}])' for slot in range(SLOTS_PER_DAY))})")
+
+
+def sum_of_entries(vector: Column) -> Column:
     """The sum of the non-null entries, 0 if there are none."""
     return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + F.coalesce(entry, F.lit(0.0)))
 
 
-def vector_mean(vector: Column) -> Column:
+def mean_of_entries(vector: Column) -> Column:
     """The mean of the non-null entries, null if there are none."""
-    return F.try_divide(vector_sum(vector), F.size(F.array_compact(vector)))
+    return F.try_divide(sum_of_entries(vector), F.size(F.array_compact(vector)))
 
 
-def distance(left: Column, right: Column) -> Column:
+def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The Euclidean distance between two vectors."""
-    return F.sqrt(vector_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
+    return F.sqrt(sum_of_entries(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))

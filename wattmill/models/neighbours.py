@@ -14,19 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.models.kernels import as_matrix, nearest_pairs, nearest_rows
-from wattmill.models.shapes import training_vectors
+from wattmill.models.kmeans import nearest_centres, refine_centres, sample_shapes
 from wattmill.operators.joins import join_lookup
 from wattmill.schemas import METER
 from wattmill.sinks.scratch import materialize
 
 # The centres go to every executor: at 48 doubles each, at most 12 MB.
 _MAX_CELLS = 32_768
-_TRAINING_SHAPES_PER_CELL = 40
+_CELL_PASSES = 3
 _CALIBRATION_METERS = 256
 # A task holds about this many residents of a cell and visitors to it at a time.
 _BLOCK_ROWS = 20_000
@@ -46,9 +45,10 @@ def nearest_meters(shapes: DataFrame, count: int, recall: float = 0.98) -> DataF
     pairs = _pairs_of_left_out_twins(shapes, indexed, count)
     size = indexed.count()
     if size > 1:
-        centres = _cell_centres(indexed, size)
+        start = sample_shapes(indexed, min(math.isqrt(size), _MAX_CELLS), seed=0)
+        centres = refine_centres(indexed, as_matrix(start["shape"]), _CELL_PASSES)
         visits = len(centres) if recall >= 1 else _visits_needed(indexed, centres, count, recall)
-        placed = materialize(indexed.withColumn("cells", _nearest_cells(indexed, centres, visits)), "cell-visits")
+        placed = materialize(indexed.withColumn("cells", nearest_centres(indexed, centres, visits)), "cell-visits")
         pairs = pairs.union(_search_cells(placed, count))
     return _best(pairs, count).select(METER, "neighbour_id", "place", "distance")
 
@@ -59,22 +59,12 @@ def _pairs_of_left_out_twins(shapes: DataFrame, indexed: DataFrame, count: int)
     return left_out.select(METER, F.explode("twins").alias("neighbour_id"), F.lit(0.0).alias("distance"))
 
 
-def _cell_centres(indexed: DataFrame, size: int) -> np.ndarray:
-    """Centres of the cells, each of which has at least one resident."""
-    cells = min(max(2, math.isqrt(size)), _MAX_CELLS)
-    one_in = max(1, size // (cells * _TRAINING_SHAPES_PER_CELL))
-    training = training_vectors(indexed.where(F.pmod(F.xxhash64(METER), one_in) == 0), size // one_in)
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(training).clusterCenters())
-    homes = indexed.select(_nearest_cells(indexed, centres, 1)[0]).distinct()
-    return centres[sorted(row[0] for row in homes.collect())]
-
-
 def _visits_needed(indexed: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """How many cells to visit; never so few that they could hold less than `count` other meters."""
     fewest = count + 1
     if len(centres) <= fewest:
         return len(centres)
-    sample = indexed.select(METER, "shape").orderBy(F.hash(METER), METER).limit(_CALIBRATION_METERS).toArrow()
+    sample = sample_shapes(indexed, _CALIBRATION_METERS, seed=1)
 
     def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,25 +72,13 @@ def _visits_needed(indexed: DataFrame, centres: np.ndarray, count: int, recall:
 
     true_pairs = _best(indexed.select(METER, "shape").mapInArrow(search_sample, _PAIRS), count)
     located = true_pairs.join(indexed.withColumnRenamed(METER, "neighbour_id"), "neighbour_id")
-    neighbour_cells = located.select(METER, _nearest_cells(indexed, centres, 1)[0]).collect()
+    neighbour_cells = located.select(METER, nearest_centres(indexed, centres, 1)[0]).collect()
     visit_number = nearest_rows(as_matrix(sample["shape"]), centres, len(centres)).argsort(axis=1) + 1
     sample_row = {meter: row for row, meter in enumerate(sample[METER].to_pylist())}
     needed = [visit_number[sample_row[meter], cell] for meter, cell in neighbour_cells]
     return max(fewest, int(np.quantile(needed, recall, method="higher")))
 
 
-def _nearest_cells(shapes: DataFrame, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the `count` cells nearest to `shape`, its own first."""
-    shared = shapes.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = nearest_rows(as_matrix(vectors), shared.value, count).astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.ravel())
-
-    return nearest_cells("shape")
-
-
 def _search_cells(placed: DataFrame, count: int) -> DataFrame:
     """Each visitor's nearest residents in every cell that it visits.
 

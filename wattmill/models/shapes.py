@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.columns import evaluate_once
 from wattmill.functions.energy import mean_kwh
 from wattmill.functions.times import SLOTS_PER_DAY, slot_of
-from wattmill.functions.vectors import distance, slot_array, vector_sum
+from wattmill.functions.vectors import distance, mean_vector, slot_array, sum_of_entries
+from wattmill.models.kernels import as_matrix
+from wattmill.models.kmeans import nearest_centres, refine_centres, sample_shapes, spread_centres
 from wattmill.operators.readings import plausible_readings
 from wattmill.schemas import METER, TIME, VALUE
-from wattmill.sinks.scratch import cached
 
-_SHAPES_PER_TASK = 5_000
+_SEEDING_METERS = 256
+_MAX_PASSES = 100
+# Segments lie about 0.1 apart, so a centre that moves less than this changes next to no meter's segment.
+_SETTLED = 1e-4
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -32,55 +31,49 @@ def load_shapes(readings: DataFrame) -> DataFrame:
         .agg(mean_kwh(VALUE).alias("kwh"))
         .groupBy(METER)
         .agg(slot_array("slot", "kwh").alias("means"), F.count("*").alias("slots"))
-        .withColumn("day_kwh", evaluate_once(vector_sum(F.col("means"))))
+        .withColumn("day_kwh", evaluate_once(sum_of_entries(F.col("means"))))
         .where((F.col("slots") == SLOTS_PER_DAY) & (F.col("day_kwh") > 0))
         .select(METER, F.transform("means", lambda kwh: kwh / F.col("day_kwh")).alias("shape"))
     )
 
 
-def training_vectors(shapes: DataFrame, count: int) -> DataFrame:
-    """`count` shapes as `features`, in tasks and an order that depend on nothing but the shapes.
-
-    K-means draws its start from the rows as they lie, so this makes it repeatable on any cluster.
-    """
-    tasks = max(2, math.ceil(count / _SHAPES_PER_TASK))
-    in_order = shapes.repartition(tasks, METER).sortWithinPartitions(METER)
-    return in_order.select(array_to_vector("shape").alias("features"))
-
-
-def learn_segments(shapes: DataFrame, segments: int, starts: int = 3) -> DataFrame:
-    """Add to each shape its `segment`, from the best of several k-means runs over all shapes.
+def learn_segments(shapes: DataFrame, segments: int) -> DataFrame:
+    """Add to each shape its `segment`, one of at most `segments` that k-means finds among all shapes.
 
-    `shapes` is read several times, so it should be stored.
+    `shapes` is read once per pass, so it should be stored.
     """
-    count = shapes.count()
-    if min(count, segments) < 2:
+    sample = sample_shapes(shapes, _SEEDING_METERS, seed=0)
+    if not len(sample):
         return shapes.withColumn("segment", F.lit(0))
-    learner = KMeans(k=segments, maxIter=50, tol=1e-6, predictionCol="segment")
-    with cached(training_vectors(shapes, count)) as vectors:
-        fits = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
-        best = min(fits, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(shapes.withColumn("features", array_to_vector("shape"))).drop("features")
+    start = spread_centres(as_matrix(sample["shape"]), segments)
+    centres = refine_centres(shapes, start, _MAX_PASSES, _SETTLED)
+    return shapes.withColumn("segment", nearest_centres(shapes, centres, 1)[0])
 
 
 def segment_shapes(segmented: DataFrame) -> DataFrame:
     """Per segment, its number of `meters` and their mean `shape`."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("shape")))
-    return segmented.groupBy("segment").agg(F.count("*").alias("meters"), mean.alias("shape"))
+    return segmented.groupBy("segment").agg(F.count("*").alias("meters"), mean_vector("shape").alias("shape"))
 
 
 def distances_to_own_segment(segmented: DataFrame, means: DataFrame) -> DataFrame:
     """Each meter's `segment` and its `distance` from the mean shape of that segment."""
-    paired = segmented.join(means.select("segment", F.col("shape").alias("mean")), "segment")
-    return paired.select(METER, "segment", distance(F.col("shape"), F.col("mean")).alias("distance"))
+    own_mean = _mean_by_segment(means)[F.col("segment")]
+    return segmented.withColumn("mean", own_mean).select(METER, "segment", distance("shape", "mean").alias("distance"))
 
 
 def assign_segments(shapes: DataFrame, means: DataFrame) -> DataFrame:
-    """For new meters, the nearest of the stored `segment_shapes` and the `distance` from it."""
-    all_means = means.agg(F.collect_list(F.struct("segment", "shape"))).scalar()
-    options = F.transform(
-        "means",
-        lambda mean: F.struct(distance(F.col("shape"), mean["shape"]).alias("distance"), mean["segment"].alias("segment")),
+    """For new meters, the `segment` with the nearest of the stored mean shapes, and the `distance` from it."""
+
+    def option(segment: Column, mean: Column) -> Column:
+        return F.struct(distance("shape", mean).alias("distance"), segment.alias("segment"))
+
+    return (
+        shapes.withColumn("means", _mean_by_segment(means))
+        .withColumn("nearest", F.array_min(F.map_values(F.transform_values("means", option))))
+        .select(METER, "nearest.segment", "nearest.distance")
     )
-    nearest = shapes.withColumn("means", all_means).withColumn("nearest", F.array_min(options))
-    return nearest.select(METER, "nearest.segment", "nearest.distance")
+
+
+def _mean_by_segment(means: DataFrame) -> Column:
+    """The handful of mean shapes as one map, which spares a join on a key with so few values."""
+    return means.agg(F.map_from_entries(F.collect_list(F.struct("segment", "shape")))).scalar()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.columns import evaluate_once, single_bit
 from wattmill.functions.energy import sum_kwh
 from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, on_grid, slot_of, slot_start, utc_date
-from wattmill.functions.vectors import all_slots, slot_array, vector_mean, vector_sum
+from wattmill.functions.vectors import all_slots, mean_of_entries, slot_array, sum_of_entries
 from wattmill.operators.readings import grid_readings, plausible_readings
 from wattmill.operators.spans import merge_spans
 from wattmill.schemas import METER, TIME, VALUE
@@ -134,7 +134,7 @@ def estimated_days(readings: DataFrame, first_day: date, last_day: date) -> Data
         .withColumn("like_days", F.collect_list("slot_kwh").over(Window.partitionBy(METER, F.weekday("date"))))
     )
     missing = F.filter(all_slots(), lambda slot: F.get("slot_kwh", slot).isNull())
-    means = F.transform(missing, lambda slot: vector_mean(F.transform("like_days", lambda day: F.get(day, slot))))
+    means = F.transform(missing, lambda slot: mean_of_entries(F.transform("like_days", lambda day: F.get(day, slot))))
     estimated = F.size("estimates").cast("long")
     return days.withColumn("estimates", evaluate_once(F.array_compact(means))).select(
         METER,
@@ -143,7 +143,7 @@ def estimated_days(readings: DataFrame, first_day: date, last_day: date) -> Data
         estimated.alias("estimated_intervals"),
         (SLOTS_PER_DAY - F.col("actual_intervals") - estimated).alias("unfilled_intervals"),
         "actual_kwh",
-        vector_sum(F.col("estimates")).alias("estimated_kwh"),
+        sum_of_entries(F.col("estimates")).alias("estimated_kwh"),
     )
 
 

@@ -41,8 +41,9 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def _as_reading_files(scan: DataFrame) -> DataFrame:
     # Filters on the metadata columns prune the listing, so files left out are never opened.
+    # The name comes as part of a URI, in which a plus sign stands for itself.
     return scan.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )
