@@ -25,8 +25,3 @@ def evaluate_once(costly: Column) -> Column:
 def first_reason(checks: dict[str, Column]) -> Column:
     """The name of the first check that is true, or null if none is."""
     return F.coalesce(*[F.when(failed, reason) for reason, failed in checks.items()])
-
-
-def single_bit(position: Column) -> Column:
-    """A 64-bit word with only the bit at `position` (0 to 63) set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

@@ -6,7 +6,7 @@ the time zone of the session or of the machine.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +36,21 @@ def parse_time(text: ColumnOrName) -> Column:
     """A real `yyyy-MM-dd HH:mm:ss`, with a space or `T` inside and any spaces around, else null."""
     text = as_column(text)
     seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_TIME_PATTERN), F.timestamp_seconds(seconds))
+    return F.when(_is_full_width(text) | text.rlike(_TIME_PATTERN), F.timestamp_seconds(seconds))
+
+
+def _is_full_width(text: Column) -> Column:
+    """A quick test that spares the usual times the pattern, which costs three times as much as the cast.
+
+    With four digits for the year and two each for minute and second, a time that the cast accepts
+    fills 19 bytes only if it is written in full.
+    """
+    return (
+        (F.octet_length(text) == 19)
+        & (text.endswith(":00:00") | text.endswith(":30:00"))
+        & (F.instr(text, "-") == 5)
+        & ~text.startswith("0000")
+    )
 
 
 def parse_log_time(text: ColumnOrName) -> Column:
@@ -73,15 +87,9 @@ def slot_of(time: ColumnOrName) -> Column:
     return (F.pmod(F.unix_seconds(time), DAY_SECONDS) / SLOT_SECONDS).cast("int")
 
 
-def slot_start(date: ColumnOrName, slot: Column | int) -> Column:
-    """The time at which a slot of `date` starts. Slots from 48 on fall on the following days."""
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * DAY_SECONDS + slot * SLOT_SECONDS)
-
-
-def half_hour_floor(time: ColumnOrName) -> Column:
-    """The start of the half hour that holds `time`."""
-    seconds = F.unix_seconds(time)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, SLOT_SECONDS))
+def slot_start(day: ColumnOrName, slot: Column | int, offset: Column | int = 0) -> Column:
+    """The time `offset` seconds into a slot of `day`. Slots from 48 on fall on the following days."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS + slot * SLOT_SECONDS + offset)
 
 
 def on_grid(time: ColumnOrName) -> Column:
@@ -94,14 +102,19 @@ def plus_hours(time: ColumnOrName, hours: float) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + round(hours * HOUR_SECONDS * 1_000_000))
 
 
-def week_start(date: ColumnOrName) -> Column:
-    """The Monday on or before `date`."""
-    return F.trunc(date, "week")
+def week_start(day: ColumnOrName) -> Column:
+    """The Monday on or before `day`."""
+    return F.trunc(day, "week")
+
+
+def month_start(day: ColumnOrName) -> Column:
+    return F.trunc(day, "month")
 
 
-def month_start(date: ColumnOrName) -> Column:
-    return F.trunc(date, "month")
+def is_weekend(day: ColumnOrName) -> Column:
+    return F.weekday(day) >= 5
 
 
-def is_weekend(date: ColumnOrName) -> Column:
-    return F.weekday(date) >= 5
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """The days of a period, both ends included."""
+    return [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]

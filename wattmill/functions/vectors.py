@@ -1,11 +1,11 @@
-"""Arrays of doubles with one entry per half hour of the day."""
+"""Arrays of doubles, most of them with one entry per half hour of the day. Null is a missing value."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmill.functions.columns import ColumnOrName
+from wattmill.functions.columns import ColumnOrName, as_column
 from wattmill.functions.times import SLOTS_PER_DAY
 
 
@@ -14,28 +14,49 @@ def all_slots() -> Column:
     return F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))
 
 
-def slot_array(slot: str, value: str, length: int = SLOTS_PER_DAY) -> Column:
-    """An aggregate that puts each row's `value` at its `slot` of an array, and null elsewhere.
+def per_slot(template: str) -> Column:
+    """The array of an SQL expression in which `{slot}` runs from 0 to 47.
 
-    Its state has a fixed width, so unlike `collect_list` it stays in Spark's fast hash aggregation.
+    An array of aggregates has a state of fixed width, so unlike `collect_list` it stays in Spark's
+    fast hash aggregation, and takes no more room for a group of a billion rows than for one of 48.
     """
-    entries = (f"max(if(`{slot}` = {position}, `{value}`, null))" for position in range(length))
-    return F.expr(f"array({', '.join(entries)})")
+    return F.expr(f"array({', '.join(template.format(slot=slot) for slot in range(SLOTS_PER_DAY))})")
 
 
 def mean_vector(vector: str) -> Column:
     """An aggregate that averages vectors entry by entry."""
-    return F.expr(f"array({', '.join(f'avg(`{vector}`[{slot}])' for slot in range(SLOTS_PER_DAY))})")
+    return per_slot(f"avg(`{vector}`[{{slot}}])")
 
 
-def sum_of_entries(vector: Column) -> Column:
-    """The sum of the non-null entries, 0 if there are none."""
+def blanks(length: int) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), length)
+
+
+def overlay(vectors: Column) -> Column:
+    """At each position, the first value that any of a list of vectors has there; null for an empty list."""
+    others = F.slice(vectors, 2, F.size(vectors))
+    return F.aggregate(others, F.get(vectors, 0), lambda filled, other: F.zip_with(filled, other, F.nvl))
+
+
+def count_of_entries(vector: ColumnOrName) -> Column:
+    return F.size(F.array_compact(vector)).cast("long")
+
+
+def sum_of_entries(vector: ColumnOrName) -> Column:
+    """The sum of the values, 0 if there are none."""
     return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + F.coalesce(entry, F.lit(0.0)))
 
 
-def mean_of_entries(vector: Column) -> Column:
-    """The mean of the non-null entries, null if there are none."""
-    return F.try_divide(sum_of_entries(vector), F.size(F.array_compact(vector)))
+def mean_of_entries(vector: ColumnOrName) -> Column:
+    """The mean of the values, null if there are none."""
+    return F.try_divide(sum_of_entries(vector), count_of_entries(vector))
+
+
+def middle_of(ordered: ColumnOrName) -> Column:
+    """The median of a sorted array without nulls."""
+    size = F.size(ordered)
+    low, high = (F.get(as_column(ordered), F.shiftright(place, 1)) for place in (size - 1, size))
+    return low / 2 + high / 2
 
 
 def distance(left: ColumnOrName, right: ColumnOrName) -> Column:

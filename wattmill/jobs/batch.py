@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.functions.times import utc_now
 from wattmill.jobs import loading
 from wattmill.operators import agreements, ledger, reports
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.files import decoded_rows
+from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import cached
 from wattmill.sinks.table import StoredTable
@@ -20,17 +21,17 @@ from wattmill.sources.tables import ReferenceTables
 log = logging.getLogger(__name__)
 
 
-def publish_half_hour_totals(lake: Lake, readings: DataFrame) -> StoredTable:
+def publish_half_hour_totals(lake: Lake, sheets: DataFrame) -> StoredTable:
     """Replace the half-hour totals. Dashboards rely on their columns, so a change of schema is refused."""
     table = lake.half_hour_totals
-    table.overwrite(reports.half_hour_totals(readings))
+    table.overwrite(reports.half_hour_totals(sheets))
     return table
 
 
-def publish_product_averages(lake: Lake, readings: DataFrame, weights: DataFrame) -> StoredTable:
+def publish_product_averages(lake: Lake, sheets: DataFrame, weights: DataFrame) -> StoredTable:
     """Replace the half-hourly tariff averages, whatever schema the earlier table had."""
     table = lake.product_half_hours
-    table.overwrite(reports.product_half_hour_average(readings, weights), allow_schema_change=True)
+    table.overwrite(reports.product_half_hour_average(sheets, weights), allow_schema_change=True)
     return table
 
 
@@ -41,10 +42,10 @@ def publish_snapshot(lake: Lake, reference: ReferenceTables, day: date) -> Store
     return table
 
 
-def publish_product_days(lake: Lake, readings: DataFrame, weights: DataFrame) -> StoredTable:
-    """Create the daily tariff totals, or upsert into them. `readings` must hold whole days."""
+def publish_product_days(lake: Lake, sheets: DataFrame, weights: DataFrame) -> StoredTable:
+    """Create the daily tariff totals, or upsert into them. `sheets` must hold whole days."""
     table = lake.product_days
-    totals = reports.product_daily_totals(readings, weights)
+    totals = reports.product_daily_totals(sheets, weights)
     if not table.create_if_absent(totals):
         table.upsert(totals, ["display_name", "date"])
     return table
@@ -72,14 +73,14 @@ def run_batch(
     started_at = utc_now()
     lake = Lake(spark, output_dir)
     reference = loading.open_reference(spark, reference)
-    raw = loading.load_files(loading.open_files(spark, files), lake)
+    raw = decoded_rows(loading.load_files(loading.open_files(spark, files), lake))
     loading.quarantine_rows(raw, lake)
     loading.quarantine_agreements(reference, lake)
 
-    with cached(clean_readings(raw)) as readings, cached(agreements.tariff_weights(reference)) as weights:
-        on_published(publish_half_hour_totals(lake, readings))
-        on_published(publish_product_averages(lake, readings, weights))
+    with cached(clean_sheets(raw)) as sheets, cached(agreements.tariff_weights(reference)) as weights:
+        on_published(publish_half_hour_totals(lake, sheets))
+        on_published(publish_product_averages(lake, sheets, weights))
         on_published(publish_snapshot(lake, reference, snapshot_day))
-        on_published(publish_product_days(lake, readings, weights))
-        lake.ledger.append(ledger.entries_for(ledger.source_files(readings), started_at))
+        on_published(publish_product_days(lake, sheets, weights))
+        lake.ledger.append(ledger.entries_for(ledger.source_files(sheets), started_at))
     return lake

@@ -6,36 +6,35 @@ after a stop, or with the same input, and ends in the same state.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.times import utc_date, utc_now
+from wattmill.functions.times import days_between, utc_now
 from wattmill.jobs.loading import decode_once
 from wattmill.operators import ledger, reports
 from wattmill.operators.attribution import agreement_timeline
 from wattmill.operators.consumption import dated_product_daily_totals
 from wattmill.operators.files import accepted_files, decoded_rows, json_files, rejected_files
 from wattmill.operators.quality import failed_rows
-from wattmill.operators.readings import clean_readings, reading_changes
-from wattmill.schemas import DELIVERY_ORDER, READING_KEY, TIME
+from wattmill.operators.sheets import BY_FILE, BY_POSITION, clean_sheets, merge_sheets, sheet_changes, unpack
+from wattmill.schemas import TIME
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import cached, materialize
+from wattmill.sinks.scratch import materialize
 from wattmill.sinks.table import StoredTable
 from wattmill.sources.tables import ReferenceTables
 
-# When whole files are loaded, a rewritten one replaces its own readings wherever they now stand in it.
-BY_FILE = ("source_file",)
 
+def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
+    """Upsert the readings of whole files into a table of sheets, and return the `sheet_changes`.
 
-def merge_readings(table: StoredTable, arrivals: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """Upsert the arriving readings that win against the stored ones, and return these changes."""
-    with cached(arrivals):
-        stored = table.read(table.partitions_of(arrivals))
-        changes = materialize(reading_changes(stored, arrivals, precedence), "changes")
-    table.upsert(changes.select(*table.schema.names), READING_KEY)
+    Per meter and time, an arrival replaces the stored reading unless the name of its file is less.
+    """
+    arrivals = materialize(clean_sheets(raw), "arrivals")
+    stored = table.read(table.partitions_of(arrivals))
+    changes = materialize(sheet_changes(stored, arrivals, BY_FILE), "changes")
+    table.replace_partitions(merge_sheets(stored, arrivals, BY_FILE))
     return changes
 
 
@@ -56,7 +55,7 @@ def pending_files(files: DataFrame, lake: Lake) -> DataFrame:
 
 
 def load_pending_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the new and changed files into the stored readings, and return the changes.
+    """Merge the new and changed files into the stored readings, and return the `sheet_changes`.
 
     The files are logged last, so a stop at any earlier point leaves them pending. Nothing is
     deleted: a reading that a rewritten file no longer holds stays until the next full load.
@@ -64,7 +63,7 @@ def load_pending_files(files: DataFrame, lake: Lake) -> DataFrame:
     started_at = utc_now()
     decoded = decode_once(pending_files(files, lake))
     raw = decoded_rows(decoded)
-    changes = merge_readings(lake.readings, clean_readings(raw), BY_FILE)
+    changes = merge_files(raw, lake.readings)
     lake.failed_rows.append(failed_rows(raw))
     lake.rejected_files.append(rejected_files(decoded))
     lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
@@ -76,21 +75,22 @@ def refresh_half_hours(increment: DataFrame, lake: Lake) -> DataFrame:
 
     The totals come from the stored readings of all meters, never from the increment alone.
     """
-    arrivals = materialize(clean_readings(increment), "arrivals")
-    merge_readings(lake.readings, arrivals, DELIVERY_ORDER)
-    touched = arrivals.select(TIME).distinct()
-    totals = reports.half_hour_totals(lake.readings.read(lake.readings.partitions_of(arrivals)))
+    arrivals = materialize(clean_sheets(increment, keep_positions=True), "arrivals")
+    days = lake.readings.partitions_of(arrivals)
+    lake.readings.replace_partitions(merge_sheets(lake.readings.read(days), arrivals, BY_POSITION))
+    touched = unpack(arrivals).select(TIME).distinct()
+    totals = reports.half_hour_totals(lake.readings.read(days))
     lake.half_hour_totals.upsert(totals.join(touched, TIME, "left_semi"), [TIME])
     return touched
 
 
 def backfill_product_days(
-    readings: DataFrame, reference: ReferenceTables, lake: Lake, first_day: date, last_day: date
+    sheets: DataFrame, reference: ReferenceTables, lake: Lake, first_day: date, last_day: date
 ) -> None:
     """Replace a range of days in the daily tariff totals with figures that follow the agreement dates.
 
     Unlike an upsert, this removes stored rows of those days that the new figures lack.
     """
-    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    in_range = readings.where(utc_date(TIME).between(first_day, last_day))
-    lake.product_days.replace_exactly(dated_product_daily_totals(in_range, agreement_timeline(reference)), days)
+    in_range = sheets.where(F.col("date").between(first_day, last_day))
+    totals = dated_product_daily_totals(in_range, agreement_timeline(reference))
+    lake.product_days.replace_exactly(totals, days_between(first_day, last_day))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.operators.agreements import malformed_agreements
-from wattmill.operators.files import decode_files, decoded_rows, rejected_files
+from wattmill.operators.files import decode_files, rejected_files
 from wattmill.operators.quality import failed_rows
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialize
@@ -35,10 +35,10 @@ def decode_once(files: DataFrame) -> DataFrame:
 
 
 def load_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """The raw rows of the sound files. The others replace the list of files in quarantine."""
+    """Decode `files`. Those that cannot be loaded replace the list of files in quarantine."""
     decoded = decode_once(files)
     lake.rejected_files.overwrite(rejected_files(decoded))
-    return decoded_rows(decoded)
+    return decoded
 
 
 def quarantine_rows(raw: DataFrame, lake: Lake) -> None:

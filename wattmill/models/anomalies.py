@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.columns import first_reason
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, is_plausible, mean_kwh, sum_kwh
-from wattmill.functions.times import SLOTS_PER_DAY, is_weekend, slot_of, utc_date
+from wattmill.functions.times import SLOTS_PER_DAY, is_weekend
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.ordering import with_positions
 from wattmill.operators.outliers import MAD_PER_SIGMA
 from wattmill.operators.readings import grid_readings
-from wattmill.schemas import METER, TIME, VALUE
+from wattmill.schemas import METER, VALUE
 from wattmill.sinks.scratch import materialize
 
 # Per trait, the least scatter assumed, so that a very regular meter is not flagged for trifles.
@@ -31,7 +31,7 @@ _NIGHT_SLOTS = 12
 _FLOOR = 0.01
 
 
-def anomalous_days(readings: DataFrame, min_score: float) -> DataFrame:
+def anomalous_days(sheets: DataFrame, min_score: float) -> DataFrame:
     """All meter days with a `score` of at least `min_score`, ranked by `place`, with a `suspected_cause`.
 
     The score is the greatest departure of a trait, in robust standard deviations. Impossible
@@ -44,7 +44,7 @@ def anomalous_days(readings: DataFrame, min_score: float) -> DataFrame:
 
     Days with under three quarters of their values are not judged; `daily_completeness` has these.
     """
-    days = materialize(_against_own_habit(_day_traits(readings)), "meter-day-traits")
+    days = materialize(_against_own_habit(_day_traits(sheets)), "meter-day-traits")
     flagged = _scored(_against_other_meters(days), min_score).where(F.col("score") >= min_score)
     flagged = materialize(flagged, "anomalous-days")
     # Many days can share one score, so ties are broken by a hash, which also spreads them over bands.
@@ -54,14 +54,14 @@ def anomalous_days(readings: DataFrame, min_score: float) -> DataFrame:
     return ranked.select(F.col("position").alias("place"), *flagged.columns)
 
 
-def _day_traits(readings: DataFrame) -> DataFrame:
+def _day_traits(sheets: DataFrame) -> DataFrame:
     value = F.col(VALUE)
     kwh = F.when(is_plausible(value), value)
     mean = F.coalesce(mean_kwh(kwh), F.lit(0.0))
-    night_kwh = sum_kwh(F.when(slot_of(TIME) < _NIGHT_SLOTS, kwh))
+    night_kwh = sum_kwh(F.when(F.col("slot") < _NIGHT_SLOTS, kwh))
     return (
-        grid_readings(readings)
-        .groupBy(METER, utc_date(TIME).alias("date"))
+        grid_readings(sheets)
+        .groupBy(METER, "date")
         .agg(
             F.count("*").alias("readings"),
             F.count_if(value < 0).alias("negative"),

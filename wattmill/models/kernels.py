@@ -1,4 +1,4 @@
-"""The matrix arithmetic that the neighbour search runs inside its tasks."""
+"""The matrix arithmetic that the models run inside their tasks."""
 
 from __future__ import annotations
 
@@ -15,10 +15,16 @@ _DISTANCES_AT_ONCE = 4_000_000
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix."""
+    """Lists of equal length as the rows of a matrix, with NaN for null."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists, with null for NaN."""
+    starts = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, pa.array(matrix.ravel(), from_pandas=True))
 
 
 def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:

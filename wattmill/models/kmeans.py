@@ -52,7 +52,6 @@ def nearest_centres(shapes: DataFrame, centres: np.ndarray, count: int) -> Colum
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        found = nearest_rows(as_matrix(vectors), shared.value, count).astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())
+        return as_lists(nearest_rows(as_matrix(vectors), shared.value, count).astype(np.int32))
 
     return nearest("shape")

@@ -2,104 +2,100 @@
 
 One linear model for all meters weighs what a meter used at the same time on earlier days. It works
 on logarithms, so that meters of all sizes count alike, a single spike does not, and the forecast
-lies near the median, which is what keeps the absolute error low.
+lies near the median, which is what keeps the absolute error low. Both steps take `plausible_profiles`.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, mean_kwh
-from wattmill.functions.times import is_weekend, slot_of, utc_date
+from wattmill.functions.times import slot_start
+from wattmill.models.forecast_features import FEATURES, FLOOR_KWH, HISTORY_DAYS, add_features
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import plausible_readings
-from wattmill.schemas import METER, TIME, VALUE
+from wattmill.schemas import DOUBLES, METER, TIME, VALUE, extended
 
-FEATURES = ("like_days_kwh", "last_week_kwh", "yesterday_kwh", "week_ago_kwh")
 INTERCEPT = "intercept"
 
-# Added before taking logarithms, which zero does not have.
-_FLOOR_KWH = 0.01
-_HISTORY_DAYS = 28
+_PERIOD_DAYS = 512
 _MIN_EXAMPLES = 100
 _UNTRAINED = {INTERCEPT: 0.0, "like_days_kwh": 1.0}
 
 
-def with_features(readings: DataFrame) -> DataFrame:
-    """The plausible readings with their `FEATURES`, all from earlier days, and null where there are none.
-
-    The window is one meter at one time of day, so it holds at most a row per day.
-    """
-    same_time = Window.partitionBy(METER, "slot").orderBy("day")
-
-    def typical(days: int, condition: Column | None = None) -> Column:
-        logs = F.col("log_kwh") if condition is None else F.when(condition, F.col("log_kwh"))
-        return _from_log(F.avg(logs).over(same_time.rangeBetween(-days, -1))).cast("float")
-
-    def exactly(days: int) -> Column:
-        return F.max(VALUE).over(same_time.rangeBetween(-days, -days))
-
-    day, weekend = utc_date(TIME), F.col("weekend")
-    calendar = {"slot": slot_of(TIME), "day": F.unix_date(day), "weekend": is_weekend(day), "log_kwh": _log(F.col(VALUE))}
-    like_days = F.when(weekend, typical(_HISTORY_DAYS, weekend)).otherwise(typical(_HISTORY_DAYS, ~weekend))
-    features = zip(FEATURES, (like_days, typical(7), exactly(1), exactly(7)))
-    return (
-        plausible_readings(readings)
-        .withColumns(calendar)
-        .select(METER, TIME, VALUE, *[feature.alias(name) for name, feature in features])
-    )
-
-
-def train(examples: DataFrame, before: date) -> DataFrame:
-    """The model learned from the examples before a day: each `feature` with its least-squares `weight`.
+def train(profiles: DataFrame, before: date) -> DataFrame:
+    """The model learned from all readings before a day: each `feature` with its least-squares `weight`.
 
+    One aggregation sums the products of the terms, and only these 30 numbers are solved locally.
     With too few examples to learn from, like days alone count.
     """
-    vectors = (
-        _before(examples, before)
+    names = (INTERCEPT, *FEATURES)
+    terms = (
+        _examples(_with_features(_before(profiles, before)))
         .where(F.coalesce(*FEATURES).isNotNull())
-        .select(array_to_vector(F.array(*map(_log_feature, FEATURES))).alias("features"), _log(F.col(VALUE)).alias("label"))
+        .select(F.lit(1.0), *map(_log_feature, FEATURES), _log(F.col(VALUE)))
+        .toDF(*names, "label")
     )
+    sums = terms.agg(*[F.sum(F.col(name) * F.col(other)) for name in names for other in terms.columns]).first()
+    products = np.array(sums, dtype=float).reshape(len(names), -1)
     weights = _UNTRAINED
-    if len(vectors.select("label").take(_MIN_EXAMPLES)) == _MIN_EXAMPLES:
-        fit = LinearRegression(solver="normal").fit(vectors)
-        weights = {INTERCEPT: fit.intercept, **dict(zip(FEATURES, fit.coefficients.toArray()))}
+    if products[0, 0] >= _MIN_EXAMPLES:
+        weights = dict(zip(names, np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=1e-9)[0]))
     # The last digits depend on the order in which tasks finish; without them, a rerun gives the same model.
     rounded = [round(float(weight), 4) for weight in weights.values()]
-    return examples.sparkSession.createDataFrame(pa.table({"feature": list(weights), "weight": rounded}))
-
+    return profiles.sparkSession.createDataFrame(pa.table({"feature": list(weights), "weight": rounded}))
 
-def forecast(model: DataFrame, fallback_kwh: Column) -> Column:
-    """The forecast for a row with `FEATURES`, or `fallback_kwh` if all of them are null."""
-    weights = dict(model.select("feature", "weight").collect())
-    intercept = F.lit(weights.pop(INTERCEPT))
-    estimate = _from_log(sum((weights[name] * _log_feature(name) for name in sorted(weights)), intercept))
-    return F.least(F.greatest(F.coalesce(estimate, fallback_kwh), F.lit(0.0)), F.lit(MAX_PLAUSIBLE_KWH))
 
-
-def score_period(examples: DataFrame, model: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def score_period(profiles: DataFrame, model: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The readings of a period beside their forecast and a naive one, for meters known before it.
 
     The naive forecast is the value of a week earlier, or else the meter's mean before the period.
     """
-    known = _before(examples, first_day).groupBy(METER).agg(mean_kwh(VALUE).alias("mean_kwh"))
-    return join_lookup(examples.where(utc_date(TIME).between(first_day, last_day)), known, METER).select(
+    earlier = _before(profiles, first_day).withColumn(VALUE, F.explode("slot_kwh"))
+    known = earlier.groupBy(METER).agg(mean_kwh(VALUE).alias("mean_kwh"))
+    with_history = profiles.where(F.col("date").between(first_day - timedelta(HISTORY_DAYS), last_day))
+    days = _with_features(with_history).where(F.col("date") >= F.lit(first_day))
+    return _examples(join_lookup(days, known, METER)).select(
         METER,
-        TIME,
+        slot_start("date", F.col("slot")).alias(TIME),
         F.col(VALUE).alias("actual_kwh"),
         F.coalesce("week_ago_kwh", "mean_kwh").alias("naive_kwh"),
-        forecast(model, F.col("mean_kwh")).alias("forecast_kwh"),
+        _forecast(model, F.col("mean_kwh")).alias("forecast_kwh"),
     )
 
 
-def _before(examples: DataFrame, day: date) -> DataFrame:
-    return examples.where(utc_date(TIME) < F.lit(day))
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add the `FEATURES`. A long history is cut into periods, each with a copy of the days that lead up to it."""
+
+    def period_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / _PERIOD_DAYS)
+
+    own = period_of(F.col("date"))
+    periods = profiles.withColumn("period", F.explode(F.sequence(own, period_of(F.date_add("date", HISTORY_DAYS)))))
+    columns = extended(periods.schema, **dict.fromkeys(FEATURES, DOUBLES))
+    return periods.groupBy(METER, "period").applyInArrow(add_features, columns).where(F.col("period") == own)
+
+
+def _examples(days: DataFrame) -> DataFrame:
+    """One row per reading, with its own value of each feature."""
+    readings = days.select("*", F.posexplode("slot_kwh").alias("slot", VALUE)).where(F.col(VALUE).isNotNull())
+    return readings.withColumns({name: F.get(name, "slot") for name in FEATURES})
+
+
+def _forecast(model: DataFrame, fallback_kwh: Column) -> Column:
+    """The forecast for an example, or `fallback_kwh` if all its features are null."""
+    weights = dict(model.select("feature", "weight").collect())
+    intercept = F.lit(weights.pop(INTERCEPT))
+    estimate = F.exp(sum((weights[name] * _log_feature(name) for name in sorted(weights)), intercept)) - FLOOR_KWH
+    return F.least(F.greatest(F.coalesce(estimate, fallback_kwh), F.lit(0.0)), F.lit(MAX_PLAUSIBLE_KWH))
+
+
+def _before(profiles: DataFrame, day: date) -> DataFrame:
+    return profiles.where(F.col("date") < F.lit(day))
 
 
 def _log_feature(name: str) -> Column:
@@ -108,8 +104,4 @@ def _log_feature(name: str) -> Column:
 
 
 def _log(kwh: Column) -> Column:
-    return F.log(kwh + _FLOOR_KWH)
-
-
-def _from_log(log_kwh: Column) -> Column:
-    return F.exp(log_kwh) - _FLOOR_KWH
+    return F.log(kwh + FLOOR_KWH)

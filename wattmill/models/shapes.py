@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.columns import evaluate_once
-from wattmill.functions.energy import mean_kwh
-from wattmill.functions.times import SLOTS_PER_DAY, slot_of
-from wattmill.functions.vectors import distance, mean_vector, slot_array, sum_of_entries
+from wattmill.functions.times import SLOTS_PER_DAY
+from wattmill.functions.vectors import count_of_entries, distance, mean_vector, sum_of_entries
 from wattmill.models.kernels import as_matrix
 from wattmill.models.kmeans import nearest_centres, refine_centres, sample_shapes, spread_centres
-from wattmill.operators.readings import plausible_readings
-from wattmill.schemas import METER, TIME, VALUE
+from wattmill.operators.readings import plausible_values
+from wattmill.schemas import METER
 
 _SEEDING_METERS = 256
 _MAX_PASSES = 100
@@ -20,19 +19,17 @@ _MAX_PASSES = 100
 _SETTLED = 1e-4
 
 
-def load_shapes(readings: DataFrame) -> DataFrame:
+def load_shapes(sheets: DataFrame) -> DataFrame:
     """Per meter, `shape`: its mean plausible reading in each half hour of the day, as shares of their sum.
 
     Meters that lack a half hour, or never used anything, have no shape.
     """
     return (
-        plausible_readings(readings)
-        .groupBy(METER, slot_of(TIME).alias("slot"))
-        .agg(mean_kwh(VALUE).alias("kwh"))
+        plausible_values(sheets)
         .groupBy(METER)
-        .agg(slot_array("slot", "kwh").alias("means"), F.count("*").alias("slots"))
-        .withColumn("day_kwh", evaluate_once(sum_of_entries(F.col("means"))))
-        .where((F.col("slots") == SLOTS_PER_DAY) & (F.col("day_kwh") > 0))
+        .agg(mean_vector("slot_kwh").alias("means"))
+        .withColumn("day_kwh", evaluate_once(sum_of_entries("means")))
+        .where((count_of_entries("means") == SLOTS_PER_DAY) & (F.col("day_kwh") > 0))
         .select(METER, F.transform("means", lambda kwh: kwh / F.col("day_kwh")).alias("shape"))
     )
 

@@ -28,40 +28,48 @@ def agreement_timeline(reference: ReferenceTables) -> DataFrame:
     are the meter's agreements searched, in a join that is salted against a meter with very many.
     """
     term = F.struct(*_PRECEDENCE, *[name for name in TERM_COLUMNS if name not in _PRECEDENCE])
-    terms = usable_agreements(reference).where(covers_some_day()).groupBy(METER, START, END).agg(F.max(term).alias("term"))
+    covering = usable_agreements(reference).where(covers_some_day())
+    terms = covering.groupBy(METER, START, END).agg(F.max(term).alias("term"))
+
+    every_salt = F.when(F.col("opening").isNull(), F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    salted = terms.withColumnRenamed(METER, "term_meter").withColumn("term_salt", F.pmod(F.hash(START, END), _SALTS))
+    same_share = (F.col(METER) == F.col("term_meter")) & (F.col("salt") == F.col("term_salt"))
+    return (
+        _covered_stretches(terms)
+        .withColumn("salt", F.explode_outer(every_salt))
+        .join(salted, same_share & covers(F.col("in_force_from")), "left")
+        .groupBy(METER, "in_force_from", "in_force_to")
+        .agg(F.max(F.coalesce("opening", "term")).alias("term"))
+        .select(METER, "in_force_from", "in_force_to", *[f"term.{name}" for name in TERM_COLUMNS])
+    )
+
+
+def _covered_stretches(terms: DataFrame) -> DataFrame:
+    """The stretches between a meter's starts and ends, each with the best term `opening` on its first day."""
 
     def change(day: str, opening: Column, step: int) -> Column:
         return F.struct(F.col(day).alias("in_force_from"), opening.alias("opening"), F.lit(step).alias("step"))
 
     by_day = Window.partitionBy(METER).orderBy("in_force_from")
-    stretches = (
+    return (
         terms.select(METER, F.inline(F.array(change(START, F.col("term"), 1), change(END, F.lit(None), -1))))
         .where(F.col("in_force_from").isNotNull())
         .groupBy(METER, "in_force_from")
         .agg(F.max("opening").alias("opening"), F.sum("step").alias("step"))
         .withColumns({"running": F.sum("step").over(by_day), "in_force_to": F.lead("in_force_from").over(by_day)})
         .where(F.col("running") > 0)
-        .withColumn("salt", F.explode_outer(F.when(F.col("opening").isNull(), F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
-    )
-    salted = terms.withColumnRenamed(METER, "term_meter").withColumn("term_salt", F.pmod(F.hash(START, END), _SALTS))
-    runs_on = (F.col(METER) == F.col("term_meter")) & (F.col("salt") == F.col("term_salt")) & covers(F.col("in_force_from"))
-    return (
-        stretches.join(salted, runs_on, "left")
-        .groupBy(METER, "in_force_from", "in_force_to")
-        .agg(F.max(F.coalesce("opening", "term")).alias("term"))
-        .select(METER, "in_force_from", "in_force_to", *[f"term.{name}" for name in TERM_COLUMNS])
     )
 
 
-def attribute(rows: DataFrame, timeline: DataFrame, day: Column, how: str = "inner") -> DataFrame:
-    """Add the `TERM_COLUMNS` of the agreement in force for each row's meter on `day`.
+def attribute(days: DataFrame, timeline: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to sheets or meter days the `TERM_COLUMNS` of the agreement in force for their meter and `date`.
 
     Rows without one are dropped, or kept with nulls if `how` is "left".
     """
     in_force = (
         (F.col(METER) == F.col("timeline_meter"))
-        & (F.col("in_force_from") <= day)
-        & (F.col("in_force_to").isNull() | (day < F.col("in_force_to")))
+        & (F.col("in_force_from") <= F.col("date"))
+        & (F.col("in_force_to").isNull() | (F.col("date") < F.col("in_force_to")))
     )
     lookup = timeline.withColumnRenamed(METER, "timeline_meter")
-    return join_lookup(rows, lookup, in_force, how).select(*rows.columns, *TERM_COLUMNS)
+    return join_lookup(days, lookup, in_force, how).select(*days.columns, *TERM_COLUMNS)

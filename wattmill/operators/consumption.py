@@ -6,26 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import mean_kwh, sum_kwh, sum_kwh_or_zero
-from wattmill.functions.times import is_weekend, month_start, slot_of, utc_date, week_start
+from wattmill.functions.times import is_weekend, month_start, utc_date, week_start
 from wattmill.operators.agreements import with_region
 from wattmill.operators.attribution import attribute
 from wattmill.operators.readings import meter_days, plausible_readings
+from wattmill.operators.sheets import unpack
 from wattmill.schemas import METER, TIME, VALUE
 
 
-def dated_product_daily_totals(readings: DataFrame, timeline: DataFrame) -> DataFrame:
+def dated_product_daily_totals(sheets: DataFrame, timeline: DataFrame) -> DataFrame:
     """Meters and consumption per day and the tariff name in force on it."""
     return (
-        _attributed_days(readings, timeline)
+        _attributed_days(sheets, timeline)
         .groupBy("display_name", "date")
         .agg(F.count("*").alias("meterpoint_count"), sum_kwh("total_kwh").alias("total_kwh"))
     )
 
 
-def account_monthly_totals(readings: DataFrame, timeline: DataFrame) -> DataFrame:
+def account_monthly_totals(sheets: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per account and month: its meters, readings and consumption, and the part on variable tariffs."""
     return (
-        _attributed_days(readings, timeline)
+        _attributed_days(sheets, timeline)
         .groupBy("account_id", month_start("date").alias("month_start"))
         .agg(
             F.count_distinct(METER).alias("meterpoint_count"),
@@ -36,7 +37,7 @@ def account_monthly_totals(readings: DataFrame, timeline: DataFrame) -> DataFram
     )
 
 
-def subtotals(readings: DataFrame, timeline: DataFrame, meterpoint: DataFrame) -> DataFrame:
+def subtotals(sheets: DataFrame, timeline: DataFrame, meterpoint: DataFrame) -> DataFrame:
     """Exact meter counts and consumption for every subset of region, tariff name and date.
 
     `subtotal` adds 4, 2 and 1 for these columns where they are left out. A meter has one region,
@@ -49,7 +50,7 @@ def subtotals(readings: DataFrame, timeline: DataFrame, meterpoint: DataFrame) -
         return F.row_number().over(Window.partitionBy(*keys).orderBy("date")) == 1
 
     cells = (
-        with_region(_attributed_days(readings, timeline), meterpoint)
+        with_region(_attributed_days(sheets, timeline), meterpoint)
         .withColumn("first_at_all", is_first_day(METER))
         .withColumn("first_on_tariff", is_first_day(METER, "display_name"))
         .groupBy("region", "display_name", "date")
@@ -67,33 +68,36 @@ def subtotals(readings: DataFrame, timeline: DataFrame, meterpoint: DataFrame) -
     )
     return (
         cells.cube("region", "display_name", "date")
-        .agg(F.grouping_id().cast("int").alias("subtotal"), meters.alias("meterpoint_count"), sum_kwh("kwh").alias("total_kwh"))
+        .agg(
+            F.grouping_id().cast("int").alias("subtotal"),
+            meters.alias("meterpoint_count"),
+            sum_kwh("kwh").alias("total_kwh"),
+        )
         .select("subtotal", "region", "display_name", "date", "meterpoint_count", "total_kwh")
     )
 
 
-def product_load_profile(readings: DataFrame, timeline: DataFrame) -> DataFrame:
+def product_load_profile(sheets: DataFrame, timeline: DataFrame) -> DataFrame:
     """Each tariff name's mean and greatest plausible reading per slot, on weekdays and at weekends."""
-    day = utc_date(TIME)
     return (
-        attribute(plausible_readings(readings), timeline, day)
-        .groupBy("display_name", is_weekend(day).alias("weekend"), slot_of(TIME).alias("slot"))
+        plausible_readings(attribute(sheets, timeline).withColumn("weekend", is_weekend("date")))
+        .groupBy("display_name", "weekend", "slot")
         .agg(F.count("*").alias("readings"), mean_kwh(VALUE).alias("avg_kwh"), F.max(VALUE).alias("max_kwh"))
     )
 
 
-def region_demand(readings: DataFrame, meterpoint: DataFrame) -> DataFrame:
+def region_demand(sheets: DataFrame, meterpoint: DataFrame) -> DataFrame:
     """Per region and half hour, the sum of the plausible readings (`kwh`) and their number (`meters`)."""
     return (
-        with_region(plausible_readings(readings), meterpoint)
+        plausible_readings(with_region(sheets, meterpoint))
         .groupBy("region", TIME)
         .agg(sum_kwh(VALUE).alias("kwh"), F.count("*").alias("meters"))
     )
 
 
-def region_daily_peak(readings: DataFrame, meterpoint: DataFrame) -> DataFrame:
+def region_daily_peak(sheets: DataFrame, meterpoint: DataFrame) -> DataFrame:
     """Per region and day, the earliest half hour of highest demand, and mean demand as a share of it."""
-    demand = region_demand(readings, meterpoint).withColumn("kwh", F.round("kwh", 3))
+    demand = region_demand(sheets, meterpoint).withColumn("kwh", F.round("kwh", 3))
     peak_first = F.struct(-F.col("kwh"), TIME)
     return (
         demand.groupBy("region", utc_date(TIME).alias("date"))
@@ -107,15 +111,15 @@ def region_daily_peak(readings: DataFrame, meterpoint: DataFrame) -> DataFrame:
     )
 
 
-def top_consumers(readings: DataFrame, meterpoint: DataFrame, places: int) -> DataFrame:
+def top_consumers(sheets: DataFrame, meterpoint: DataFrame, places: int) -> DataFrame:
     """The meters that used most in each region and week.
 
     Spark applies the limit on the rank in every task before the shuffle, so a large region is
     never sorted as a whole.
     """
     weeks = (
-        plausible_readings(readings)
-        .groupBy(METER, week_start(utc_date(TIME)).alias("week_start"))
+        plausible_readings(sheets.withColumn("week_start", week_start("date")))
+        .groupBy(METER, "week_start")
         .agg(F.round(sum_kwh(VALUE), 3).alias("total_kwh"), F.max(VALUE).alias("peak_kwh"))
     )
     ranking = Window.partitionBy("region", "week_start").orderBy(F.desc("total_kwh"), METER)
@@ -127,9 +131,9 @@ def top_consumers(readings: DataFrame, meterpoint: DataFrame, places: int) -> Da
     )
 
 
-def rolling_weeks(readings: DataFrame) -> DataFrame:
+def rolling_weeks(sheets: DataFrame) -> DataFrame:
     """Per meter and day, its consumption in the last seven calendar days and in the seven before."""
-    days = meter_days(plausible_readings(readings)).withColumnRenamed("total_kwh", "day_kwh")
+    days = meter_days(plausible_readings(sheets)).withColumnRenamed("total_kwh", "day_kwh")
     calendar = Window.partitionBy(METER).orderBy("day_number")
     week, week_before = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
     return days.withColumn("day_number", F.unix_date("date")).select(
@@ -142,5 +146,5 @@ def rolling_weeks(readings: DataFrame) -> DataFrame:
     )
 
 
-def _attributed_days(readings: DataFrame, timeline: DataFrame) -> DataFrame:
-    return attribute(meter_days(readings), timeline, F.col("date"))
+def _attributed_days(sheets: DataFrame, timeline: DataFrame) -> DataFrame:
+    return attribute(meter_days(unpack(sheets)), timeline)

@@ -9,73 +9,96 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
+from wattmill.functions.masks import holds
 from wattmill.functions.times import HOUR_SECONDS, SLOTS_PER_DAY, plus_hours, slot_start, utc_date
+from wattmill.functions.vectors import all_slots
 from wattmill.operators.agreements import active_spans, is_active
 from wattmill.operators.ordering import exact_percentiles
-from wattmill.operators.quality import first_deliveries
-from wattmill.operators.readings import delivery, grid_readings, meter_days, valid_rows
-from wattmill.schemas import METER, READING_KEY, TIME, VALUE
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.readings import grid_readings, meter_days
+from wattmill.operators.sheets import SHEET_KEY, combine_files, keep_latest, pack, pack_last_rows, settle, unpack
+from wattmill.schemas import METER, TIME, VALUE
 
 
-def daily_completeness(readings: DataFrame, agreements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_completeness(sheets: DataFrame, agreements: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per day of a period and meter with an active agreement, how many of its 48 values arrived."""
     expected = (
         active_spans(agreements, first_day, last_day)
         .select(METER, F.explode(F.sequence("first_active", "last_active")).alias("date"))
         .distinct()
     )
-    arrived = meter_days(grid_readings(readings)).where(F.col("date").between(first_day, last_day))
+    arrived = meter_days(grid_readings(sheets)).where(F.col("date").between(first_day, last_day))
     present = F.coalesce("readings", F.lit(0))
     status = F.when(present == SLOTS_PER_DAY, "complete").when(present == 0, "missing").otherwise("partial")
-    return expected.join(arrived, [METER, "date"], "left").select(
+    # Both sides have a row per meter and day, and are already partitioned that way.
+    return expected.join(arrived.hint("merge"), [METER, "date"], "left").select(
         METER, "date", present.alias("present"), status.alias("status")
     )
 
 
 def silent_meters(raw: DataFrame, agreements: DataFrame, report_day: date, days: int) -> DataFrame:
     """The meters active on `report_day` with no reading in the `days` up to and including it."""
-    heard = valid_rows(raw).where(utc_date(TIME) <= F.lit(report_day)).groupBy(METER).agg(F.max(TIME).alias("last_interval"))
+    until_report = valid_rows(raw).where(utc_date(TIME) <= F.lit(report_day))
+    heard = until_report.groupBy(METER).agg(F.max(TIME).alias("last_interval"))
+    active = agreements.where(is_active(report_day)).select(METER).distinct()
     return (
-        agreements.where(is_active(report_day))
-        .select(METER)
-        .distinct()
-        .join(heard, METER, "left")
+        active.join(heard, METER, "left")
         .withColumn("silent_days", F.datediff(F.lit(report_day), utc_date("last_interval")))
         .where(F.col("silent_days").isNull() | (F.col("silent_days") >= days))
     )
 
 
-def delivery_latency(raw: DataFrame, deadline_hours: float) -> DataFrame:
-    """Per reading day, exact percentiles of the time until a reading first arrived, and the late ones."""
-    delays = first_deliveries(raw).select(
-        utc_date(TIME).alias("date"), (F.unix_seconds("received_at") - F.unix_seconds(TIME)).alias("delay")
-    )
-    days = delays.groupBy("date").agg(
-        F.count("*").alias("readings"),
-        F.count_if(F.col("delay") > deadline_hours * HOUR_SECONDS).alias("late_readings"),
-        F.max("delay").alias("max_seconds"),
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Sheets without values, whose `slots` are the readings that first arrived at their `received_at`."""
+    return settle(pack(valid_rows(raw), ["received_at"]), ["received_at"], least_wins=True)
+
+
+def delivery_latency(firsts: DataFrame, deadline_hours: float) -> DataFrame:
+    """Per reading day, exact percentiles of the time until a reading first arrived, and the late ones.
+
+    `firsts` are the `first_deliveries`. They are read three times, so they should be stored.
+    """
+    days = (
+        _delays(firsts)
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("delay") > deadline_hours * HOUR_SECONDS).alias("late_readings"),
+            F.max("delay").alias("max_seconds"),
+        )
     )
-    percentiles = exact_percentiles(delays, ["date"], "delay", {"p50_seconds": 50, "p95_seconds": 95})
+    percentiles = exact_percentiles(firsts, ["date"], "delay", {"p50_seconds": 50, "p95_seconds": 95}, _delays)
     return days.join(percentiles, "date").select(
         "date", "readings", "late_readings", "p50_seconds", "p95_seconds", "max_seconds"
     )
 
 
+def _delays(firsts: DataFrame) -> DataFrame:
+    time = slot_start("date", F.col("slot"), F.col("offset"))
+    readings = firsts.withColumn("slot", F.explode(all_slots())).where(holds("slots", "slot"))
+    return readings.withColumn("delay", F.unix_seconds("received_at") - F.unix_seconds(time))
+
+
 def restatements(raw: DataFrame, first_report_hours: float) -> DataFrame:
     """Per day, its readings as known `first_report_hours` after it began, beside the final ones."""
+
+    def whole_days(rows: DataFrame) -> DataFrame:
+        return combine_files(keep_latest(pack_last_rows(rows)))
+
+    rows = valid_rows(raw)
     in_time = F.col("received_at") < plus_hours(slot_start(utc_date(TIME), 0), first_report_hours)
-    versions = (
-        valid_rows(raw)
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.when(in_time, delivery(VALUE))).alias("early"), F.max(delivery(VALUE)).alias("final"))
-    )
-    early, final = F.col("early"), F.col("final")
-    return versions.groupBy(utc_date(TIME).alias("date")).agg(
-        F.count(early).alias("early_readings"),
-        F.count("*").alias("final_readings"),
-        F.count_if(early.isNotNull() & ~early[VALUE].eqNullSafe(final[VALUE])).alias("corrected_readings"),
-        sum_kwh(early[VALUE]).alias("early_kwh"),
-        sum_kwh(final[VALUE]).alias("final_kwh"),
+    early = whole_days(rows.where(in_time)).withColumnsRenamed({"slots": "early_slots", "slot_kwh": "early_values"})
+    was_known, early_kwh = holds("early_slots", "slot"), F.get("early_values", "slot")
+    return (
+        unpack(whole_days(rows).join(early.hint("merge"), list(SHEET_KEY), "left"))
+        .groupBy("date")
+        .agg(
+            F.count_if(was_known).alias("early_readings"),
+            F.count("*").alias("final_readings"),
+            F.count_if(was_known & ~early_kwh.eqNullSafe(F.col(VALUE))).alias("corrected_readings"),
+            sum_kwh(early_kwh).alias("early_kwh"),
+            sum_kwh(VALUE).alias("final_kwh"),
+        )
     )
 
 

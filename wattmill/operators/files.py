@@ -43,7 +43,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     parsed = json_files(files).withColumn("document", evaluate_once(parse_document("file_text", _ENVELOPE)))
     envelope = document_value(F.col("document"))
     header, data = envelope["columns"], envelope["data"]
-    shaped = is_whole(F.col("document")) & header.isNotNull() & F.forall(data, lambda row: F.size(row) == F.size(header))
+    rows_fit = F.forall(data, lambda row: F.size(row) == F.size(header))
+    shaped = is_whole(F.col("document")) & header.isNotNull() & rows_fit
     required_names = F.sort_array(F.filter(header, lambda name: name.isin(*REQUIRED_COLUMNS)))
     reason = (
         F.when(shaped, F.when(required_names != _required_columns(), "bad_header"))
@@ -89,9 +90,9 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
 
 
 def accepted_files(decoded: DataFrame) -> DataFrame:
-    """The `file_name` of each decoded file that is sound, also if it has no entries."""
+    """The `file_name` and `modified_at` of each decoded file that is sound, also if it has no entries."""
     is_first_row = F.col("row_pos").isNull() | (F.col("row_pos") == 0)
-    return decoded.where(F.col("reason").isNull() & is_first_row).select("file_name")
+    return decoded.where(F.col("reason").isNull() & is_first_row).select("file_name", "modified_at")
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:

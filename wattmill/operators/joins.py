@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wattmill.functions.columns import evaluate_once
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -13,4 +16,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
     the hot keys of `facts` over many tasks, but only if both sides come straight from a shuffle,
     which an aggregate on the join key does not. The rebalance gives the lookup that shuffle.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    if how != "inner":
+        return facts.join(lookup.hint("rebalance"), on, how)
+    # Readings take two or three bytes each in Parquet, so going by file size Spark would broadcast
+    # millions of them. It never broadcasts the left side of a left join.
+    marked = join_lookup(facts, lookup.withColumn("_found", F.lit(True)), on, "left")
+    return marked.withColumn("_found", evaluate_once(F.col("_found"))).where("_found").drop("_found")

@@ -15,9 +15,9 @@ from wattmill.functions.times import log_stamp, parse_log_time
 from wattmill.operators.quality import distinct_row_counts
 
 
-def source_files(readings: DataFrame) -> DataFrame:
-    """The `file_name` of each file that one of the readings came from."""
-    return readings.select(F.col("source_file").alias("file_name")).distinct()
+def source_files(sheets: DataFrame) -> DataFrame:
+    """The `file_name` of each file that a reading in the clean sheets came from."""
+    return sheets.select(F.col("source_file").alias("file_name")).distinct()
 
 
 def entries_for(files: DataFrame, logged_at: datetime) -> DataFrame:
@@ -30,8 +30,8 @@ def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     logged = ledger.groupBy("file_name").agg(
         F.count("*").alias("entries"), F.max(parse_log_time("logged_at")).alias("last_logged_at")
     )
-    processed = F.col("entries").isNotNull()
-    status = F.when(~processed, "new").when(F.col("last_logged_at") >= F.col("modified_at"), "done").otherwise("changed")
+    processed, up_to_date = F.col("entries").isNotNull(), F.col("last_logged_at") >= F.col("modified_at")
+    status = F.when(~processed, "new").when(up_to_date, "done").otherwise("changed")
     return files.join(logged, "file_name", "left").select(
         "file_name",
         "modified_at",

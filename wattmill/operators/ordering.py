@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattmill.operators.joins import join_lookup
@@ -16,55 +16,68 @@ def with_positions(
     keys: Sequence[str],
     order: Sequence[Column | str],
     band: Column,
-    weight: Column | None = None,
-    needed: Callable[[Column, Column, Column], Column] | None = None,
+    needed: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Add `position`, a row's exact place in its group from 1, and `group_size`.
 
     `band` cuts the order into stretches, and must not decrease along it. Bands are counted first,
-    which tells each where it starts, and are then sorted apart from each other. A row with a
-    `weight` takes up that many places, and its position is the last of them. If
-    `needed(first, last, group_size)` is false for the places of a band, the band is left out.
+    which tells each where it starts, and are then sorted apart from each other. If
+    `needed(position, group_size)` is false for the first place of a band, the band is left out.
     """
-    weight = F.lit(1) if weight is None else weight
     # Unlike separate columns, a struct is equal to itself when it holds a null key.
     banded = rows.withColumn("_band", F.struct(*keys, band.alias("_number")))
     group = Window.partitionBy(F.col("_band").withField("_number", F.lit(0)))
-    bands = (
-        banded.groupBy("_band")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumn("_before", F.sum("_size").over(group.orderBy("_band._number")) - F.col("_size"))
-        .withColumn("group_size", F.sum("_size").over(group))
-    )
+    bands = _stacked(banded.groupBy("_band").count(), group, "_band._number").drop("count")
     if needed:
-        bands = bands.where(needed(F.col("_before") + 1, F.col("_before") + F.col("_size"), F.col("group_size")))
-    within = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        bands = bands.where(needed(F.col("_before") + 1, F.col("group_size")))
+    within = Window.partitionBy("_band").orderBy(*order)
     return (
         join_lookup(banded, bands, "_band")
-        .withColumn("position", F.col("_before") + F.sum(weight).over(within))
-        .drop("_band", "_size", "_before")
+        .withColumn("position", F.col("_before") + F.row_number().over(within))
+        .drop("_band", "_before")
     )
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Per group, a column for each of `percents`: the value at that share of the places, rounded up.
 
-    `value` is a whole number. Equal values are counted before the shuffle, and only the bands of
-    1,024 consecutive values that hold a wanted place are sorted.
+    `value` is a whole number. A first pass counts bands of 1,024 consecutive values, and a second
+    the single values of the bands that hold a wanted place. If a row stands for many values,
+    `expand` gives a row for each. It is applied last, so these rows are never shuffled.
     """
+    band = F.shiftright(value, 10)
+    bands = expand(rows).groupBy(*keys, band.alias("_band")).count()
+    wanted = (
+        _stacked(bands, Window.partitionBy(*keys), "_band")
+        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("_place", F.expr("(group_size * _percent + 99) div 100 - _before"))
+        .where(F.col("_place").between(1, F.col("count")))
+        .select(F.struct(*keys).alias("_group"), "_band", "_percent", "_place")
+    )
+    values = (
+        expand(join_lookup(rows.withColumn("_group", F.struct(*keys)), wanted, "_group"))
+        .where(band == F.col("_band"))
+        .groupBy(*keys, "_percent", "_place", value)
+        .count()
+    )
+    return (
+        _stacked(values, Window.partitionBy(*keys, "_percent"), value)
+        .where(F.col("_before") < F.col("_place"))
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(F.col("_percent") == share, F.col(value))).alias(name) for name, share in percents.items()])
+    )
 
-    def holds(percent: int, first: Column, last: Column, size: Column) -> Column:
-        return ((first - 1) * 100 < size * percent) & (size * percent <= last * 100)
-
-    def holds_any(first: Column, last: Column, size: Column) -> Column:
-        return reduce(lambda left, right: left | right, (holds(p, first, last, size) for p in percents.values()))
 
-    counted = rows.groupBy(*keys, value).count()
-    placed = with_positions(counted, keys, [value], F.shiftright(value, 10), F.col("count"), holds_any)
-    places = (F.col("position") - F.col("count") + 1, F.col("position"), F.col("group_size"))
-    return placed.groupBy(*keys).agg(
-        *[F.max(F.when(holds(percent, *places), F.col(value))).alias(name) for name, percent in percents.items()]
-    )
+def _stacked(counts: DataFrame, group: WindowSpec, order: str) -> DataFrame:
+    """Add to each `count` the sum of those `_before` it in its group, and their total as `group_size`."""
+    before = F.sum("count").over(group.orderBy(order)) - F.col("count")
+    return counts.withColumns({"_before": before, "group_size": F.sum("count").over(group)})
 
 
 def adjacent_pairs(rows: DataFrame, key: str, item: Column, bands: Sequence[Column]) -> DataFrame:

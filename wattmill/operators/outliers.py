@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.columns import evaluate_once
 from wattmill.functions.energy import mean_kwh
-from wattmill.functions.times import slot_of, utc_date, week_start
+from wattmill.functions.times import month_start, slot_start
+from wattmill.functions.vectors import all_slots, middle_of
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import grid_readings
+from wattmill.operators.readings import day_profiles
 from wattmill.schemas import METER, TIME, VALUE
-from wattmill.sinks.scratch import materialize
 
 # The median absolute deviation of normally distributed values, in standard deviations.
 MAD_PER_SIGMA = 0.6745
@@ -19,56 +20,71 @@ MAD_PER_SIGMA = 0.6745
 _ROUNDING_MARGIN = 1 + 1e-12
 
 
-def slot_outliers(readings: DataFrame, min_readings: int, max_score: float) -> DataFrame:
+def slot_outliers(sheets: DataFrame, min_readings: int, max_score: float) -> DataFrame:
     """The readings whose modified z-score, among the meter's at that time of day, is beyond `max_score`.
 
-    The medians are exact. A group has at most one reading per day, however much its meter sends.
+    The medians are exact. A group has at most one value per day, however much its meter sends.
     """
-    like_readings = Window.partitionBy(METER, "slot")
-    deviation = F.col(VALUE) - F.col("median_kwh")
+    ordered = F.sort_array(F.array_compact(F.flatten("months.values")))
+    deviations = F.sort_array(F.transform("ordered", lambda value: F.abs(value - F.col("median_kwh"))))
+    score = F.try_divide(MAD_PER_SIGMA * (F.col(VALUE) - F.col("median_kwh")), "mad_kwh")
     return (
-        grid_readings(readings)
-        .withColumn("slot", slot_of(TIME))
-        .withColumns({"median_kwh": F.median(VALUE).over(like_readings), "days": F.count("*").over(like_readings)})
-        .withColumn("mad_kwh", F.median(F.abs(deviation)).over(like_readings))
-        .withColumn("score", F.try_divide(MAD_PER_SIGMA * deviation, "mad_kwh"))
-        .where((F.col("days") >= min_readings) & (F.abs("score") > max_score))
-        .select(METER, TIME, VALUE, "median_kwh", "mad_kwh", "score")
+        _slot_histories(day_profiles(sheets))
+        .withColumn("ordered", evaluate_once(ordered))
+        .where(F.size("ordered") >= min_readings)
+        .withColumn("median_kwh", middle_of("ordered"))
+        .withColumn("deviations", evaluate_once(deviations))
+        .withColumn("mad_kwh", middle_of("deviations"))
+        .select(METER, "slot", "median_kwh", "mad_kwh", F.inline("months"))
+        .select("*", F.posexplode("values").alias("day", VALUE))
+        .where(F.abs(score) > max_score)
+        .withColumn(TIME, slot_start(F.get("dates", "day"), F.col("slot")))
+        .select(METER, TIME, VALUE, "median_kwh", "mad_kwh", score.alias("score"))
     )
 
 
-def clipped_baseline(readings: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """Each meter's mean and spread after repeatedly dropping values over `deviations` from the mean.
+def _slot_histories(profiles: DataFrame) -> DataFrame:
+    """Per meter and `slot`, its `months`, each with a list of `dates` and one of the `values` on them.
 
-    The values kept always lie between two bounds, so a pass only narrows one row per meter. The
-    values are packed once into an array per meter and week, which each pass scans in parallel.
-    `rounds` counts the passes that dropped something.
+    Days are turned into columns a month at a time, so no row holds a meter's whole history.
     """
-    values = readings.where(F.col(VALUE).isNotNull()).select(METER, week_start(utc_date(TIME)).alias("week"), VALUE)
-    packed = values.repartition(METER, "week").groupBy(METER, "week").agg(F.collect_list(VALUE).alias("values"))
-    weeks = materialize(packed.drop("week"), "meter-weeks")
+    values = F.transform("days", lambda day: day["slot_kwh"][F.col("slot")])
+    return (
+        profiles.groupBy(METER, month_start("date"))
+        .agg(F.collect_list(F.struct("date", "slot_kwh")).alias("days"))
+        .withColumn("dates", F.col("days.date"))
+        .withColumn("slot", F.explode(all_slots()))
+        .groupBy(METER, "slot")
+        .agg(F.collect_list(F.struct("dates", values.alias("values"))).alias("months"))
+    )
+
 
-    unclipped = F.struct(METER, F.lit(None).cast("long").alias("readings"), F.lit(0).alias("rounds"))
-    state = _moments(weeks.select(unclipped.alias("progress"), F.explode("values").alias(VALUE)))
+def clipped_baseline(sheets: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """Each meter's mean and spread after repeatedly dropping values over `deviations` from the mean.
+
+    The values kept always lie between two bounds, so a pass only narrows one row per meter, and a
+    meter's values can be spread over any number of tasks. `rounds` counts the passes that dropped
+    something. `sheets` is read once per pass, so it should be stored.
+    """
+    everything = sheets.withColumn(VALUE, F.explode("slot_kwh")).where(F.col(VALUE).isNotNull())
+    state = _moments(everything, readings=F.count("*"), rounds=F.lit(0))
     for _ in range(max_passes):
-        bounded = join_lookup(weeks, _narrowed(state, deviations), METER).withColumn(VALUE, F.explode("values"))
-        state = _moments(bounded.where(F.col(VALUE).between(F.col("low"), F.col("high"))))
+        bounded = join_lookup(sheets, _narrowed(state, deviations), METER).withColumn(VALUE, F.explode("slot_kwh"))
+        kept = bounded.where(F.col(VALUE).between(F.col("low"), F.col("high")))
+        state = _moments(kept, readings=F.max("readings"), rounds=F.max("rounds"))
     return state.select(METER, "readings", "kept", "rounds", "mean_kwh", "stddev_kwh")
 
 
-def _moments(values: DataFrame) -> DataFrame:
+def _moments(values: DataFrame, readings: Column, rounds: Column) -> DataFrame:
     all_equal = F.min(VALUE) == F.max(VALUE)
-    return (
-        values.groupBy("progress")
-        .agg(
-            F.count("*").alias("kept"),
-            F.min(VALUE).alias("least"),
-            F.max(VALUE).alias("greatest"),
-            F.when(all_equal, F.min(VALUE)).otherwise(mean_kwh(VALUE)).alias("mean_kwh"),
-            F.when(all_equal, 0.0).otherwise(F.stddev_pop(VALUE)).alias("stddev_kwh"),
-        )
-        .select("progress.*", "kept", "least", "greatest", "mean_kwh", "stddev_kwh")
-        .withColumn("readings", F.coalesce("readings", "kept"))
+    return values.groupBy(METER).agg(
+        readings.alias("readings"),
+        rounds.alias("rounds"),
+        F.count("*").alias("kept"),
+        F.min(VALUE).alias("least"),
+        F.max(VALUE).alias("greatest"),
+        F.when(all_equal, F.min(VALUE)).otherwise(mean_kwh(VALUE)).alias("mean_kwh"),
+        F.when(all_equal, 0.0).otherwise(F.stddev_pop(VALUE)).alias("stddev_kwh"),
     )
 
 
@@ -76,5 +92,5 @@ def _narrowed(state: DataFrame, deviations: float) -> DataFrame:
     radius = F.col("stddev_kwh") * (deviations * _ROUNDING_MARGIN)
     low, high = F.greatest("least", F.col("mean_kwh") - radius), F.least("greatest", F.col("mean_kwh") + radius)
     drops = (low > F.col("least")) | (high < F.col("greatest"))
-    progress = F.struct(METER, "readings", (F.col("rounds") + drops.cast("int")).alias("rounds"))
-    return state.select(METER, progress.alias("progress"), low.alias("low"), high.alias("high"))
+    rounds = F.col("rounds") + drops.cast("int")
+    return state.select(METER, "readings", rounds.alias("rounds"), low.alias("low"), high.alias("high"))

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.columns import first_reason, single_bit
+from wattmill.functions.columns import first_reason
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, is_plausible, sum_kwh
+from wattmill.functions.masks import mask_of
 from wattmill.functions.times import on_grid, utc_date
+from wattmill.functions.vectors import per_slot
+from wattmill.operators.deliveries import first_deliveries
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import clean_readings, delivery, has_key, parsed_rows, valid_rows
+from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
+from wattmill.operators.sheets import BY_POSITION, SHEET_KEY, clean_sheets, pack, pack_every_row, unpack
 from wattmill.schemas import DELIVERY_ORDER, METER, READING_KEY, TIME, VALUE
 
 
@@ -62,37 +66,34 @@ def daily_quality(raw: DataFrame) -> DataFrame:
             *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         )
     )
-    news = first_deliveries(raw).groupBy(received_date).agg(F.count("*").alias("new_keys"))
+    news = first_deliveries(raw).groupBy(received_date).agg(F.sum(F.bit_count("slots")).alias("new_keys"))
     repeats = F.col("valid") - F.coalesce("new_keys", F.lit(0))
     return days.join(news, "received_date", "left").select(
         "received_date", "row_count", "files", *counts, repeats.alias("repeats")
     )
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Each meter and time with the `received_at` of its earliest copy."""
-    return valid_rows(raw).groupBy(*READING_KEY).agg(F.min("received_at").alias("received_at"))
-
-
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The meters and times that were delivered with different values, and the value that is kept.
 
     Conflicts are rare. A cheap aggregate finds them, and only their rows pay for distinct counts.
     """
-    rows = valid_rows(raw)
-    some_null = F.count(VALUE) < F.count("*")
-    differs = (F.min(VALUE) < F.max(VALUE)) | (some_null & (F.count(VALUE) > 0))
-    conflicts = rows.groupBy(*READING_KEY).agg(differs.alias("differs")).where("differs").select(*READING_KEY)
+    # Null counts as a value of its own, and no real value is infinite.
+    comparable = F.coalesce(VALUE, F.lit(float("inf")))
+    rows = valid_rows(raw).withColumn("kwh", comparable)
+    differs = per_slot("min(kwh) FILTER (WHERE slot = {slot}) < max(kwh) FILTER (WHERE slot = {slot})")
+    conflicts = pack(rows, [], differs=differs).where(F.array_contains("differs", True)).drop("slots")
     return (
-        join_lookup(rows, conflicts, list(READING_KEY))
+        unpack(join_lookup(pack_every_row(rows), conflicts, list(SHEET_KEY)))
+        .where(F.get("differs", "slot"))
         .groupBy(*READING_KEY)
         .agg(
-            F.count_distinct(*DELIVERY_ORDER).alias("copies"),
+            F.count("*").alias("copies"),
             F.count_distinct("source_file").alias("files"),
-            (F.count_distinct(VALUE) + some_null.cast("long")).alias("distinct_values"),
+            F.count_distinct(comparable).alias("distinct_values"),
             F.min(VALUE).alias("min_kwh"),
             F.max(VALUE).alias("max_kwh"),
-            F.max_by(VALUE, delivery()).alias("kept_kwh"),
+            F.max_by(VALUE, F.struct(*BY_POSITION)).alias("kept_kwh"),
             F.max("source_file").alias("kept_file"),
         )
     )
@@ -108,7 +109,7 @@ def distinct_row_counts(raw: DataFrame, by: Sequence[Column | str] = ()) -> Data
     keys = rows.columns[:-1]
     return (
         rows.groupBy(*keys, F.shiftright("row_pos", 6))
-        .agg(F.bit_or(single_bit(F.col("row_pos").bitwiseAND(63))).alias("mask"))
+        .agg(mask_of(F.col("row_pos").bitwiseAND(63)).alias("mask"))
         .groupBy(*keys)
         .agg(F.sum(F.bit_count("mask")).alias("row_count"))
     )
@@ -126,7 +127,7 @@ def file_lineage(raw: DataFrame) -> DataFrame:
         )
     )
     kept = (
-        clean_readings(raw)
+        unpack(clean_sheets(raw))
         .groupBy("source_file")
         .agg(
             F.count("*").alias("winners"),

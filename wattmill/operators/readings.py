@@ -1,97 +1,90 @@
-"""From raw rows to readings: one typed row per meter and time.
-
-A meter, a file or a single re-sent row can make up a large share of the raw rows. Deduplication
-is therefore an aggregate, which each task applies to its own rows before the shuffle. After it, a
-meter has at most one row per time, so whatever is grouped by meter and day is small.
-"""
+"""Views of clean sheets: as single readings, as daily totals, and as daily profiles."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.columns import evaluate_once
 from wattmill.functions.energy import is_plausible, sum_kwh
-from wattmill.functions.times import on_grid, parse_time, utc_date, utc_now
-from wattmill.schemas import DELIVERY_ORDER, METER, READING_KEY, TIME, VALUE
-
+from wattmill.functions.masks import holds
+from wattmill.functions.times import SLOTS_PER_DAY, utc_now
+from wattmill.functions.vectors import blanks, overlay
+from wattmill.operators.sheets import unpack
+from wattmill.schemas import METER, READINGS, VALUE
 
-def parsed_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row with its time parsed, or null if it is not valid. The text stays as `time_text`."""
-    return raw.withColumnRenamed(TIME, "time_text").withColumn(TIME, evaluate_once(parse_time("time_text")))
 
+def reading_rows(sheets: DataFrame, *more: Column | str) -> DataFrame:
+    """One row per reading: meter, time, value and file, followed by `more` columns."""
+    return unpack(sheets).select(*READINGS.names, *more)
 
-def has_key() -> Column:
-    """Whether a parsed row has both a meter and a valid time."""
-    return F.col(METER).isNotNull() & F.col(TIME).isNotNull()
 
+def stage_readings(sheets: DataFrame, ingestion_date: date | None = None) -> DataFrame:
+    """The readings stamped with the day of the run, which is today in UTC by default."""
+    return reading_rows(sheets, F.lit(ingestion_date or utc_now().date()).alias("ingestion_date"))
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that have a meter and a valid time, parsed. Repeats stay."""
-    return parsed_rows(raw).where(has_key()).drop("time_text")
 
+def changed_readings(changes: DataFrame) -> DataFrame:
+    """The readings of `sheet_changes`, with their `change_type` (insert or update) and `previous_kwh`."""
+    change_type = F.when(holds("stored_slots", "slot"), "update").otherwise("insert")
+    return reading_rows(changes, change_type.alias("change_type"), F.get("stored_kwh", "slot").alias("previous_kwh"))
 
-def delivery(*carry: str) -> Column:
-    """A row's place in the order of delivery, with the columns to take from it if it wins."""
-    return F.struct(*DELIVERY_ORDER, *carry)
 
+def grid_readings(sheets: DataFrame) -> DataFrame:
+    """The unpacked readings on the half-hour grid that have a value, of any size."""
+    return unpack(_on_grid(sheets)).where(F.col(VALUE).isNotNull())
 
-def latest_rows(rows: DataFrame, carry: Sequence[str] = (VALUE,)) -> DataFrame:
-    """Per meter and time, the row from the greatest file name and position, even if its value is null.
 
-    Applying this to its own result together with more rows gives the same as one pass over all of
-    them, which is what makes the incremental and streaming jobs independent of arrival order.
-    """
-    winners = rows.groupBy(*READING_KEY).agg(F.max(delivery(*carry)).alias("winner"))
-    return winners.select(*READING_KEY, *[f"winner.{name}" for name in (*carry, *DELIVERY_ORDER)])
+def plausible_readings(sheets: DataFrame) -> DataFrame:
+    """The unpacked readings on the half-hour grid whose value a meter can really have measured."""
+    return unpack(_on_grid(sheets)).where(is_plausible(VALUE))
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """The readings in `raw`: meter, time, value, and the file and position they came from."""
-    return latest_rows(valid_rows(raw))
+def meter_days(readings: DataFrame) -> DataFrame:
+    """Per meter and date of unpacked readings: their number as `readings`, `total_kwh` and `max_kwh`.
 
+    Fresh from `clean_sheets`, the readings are already partitioned that way, so nothing is shuffled.
+    """
+    return readings.groupBy(METER, "date").agg(
+        F.count("*").alias("readings"),
+        sum_kwh(VALUE).alias("total_kwh"),
+        F.max(VALUE).alias("max_kwh"),
+    )
 
-def stage_readings(raw: DataFrame, ingestion_date: date | None = None) -> DataFrame:
-    """The staging table of readings, stamped with the day of the run (today in UTC by default)."""
-    stamp = F.lit(ingestion_date or utc_now().date()).alias("ingestion_date")
-    return clean_readings(raw).select(*READING_KEY, VALUE, "source_file", stamp)
 
+def day_profiles(sheets: DataFrame, lookahead: int = 0) -> DataFrame:
+    """Per meter and date with a reading on the grid, `slot_kwh`: a value or null for each half hour.
 
-def grid_readings(readings: DataFrame) -> DataFrame:
-    """Readings on the half-hour grid that have a value, of any size."""
-    return readings.where(on_grid(TIME) & F.col(VALUE).isNotNull())
+    With a `lookahead`, a profile runs that many half hours into the next day, so that whatever
+    crosses midnight can be seen in one row. The eve of a day with readings then has a profile too.
+    """
+    if not 0 <= lookahead <= SLOTS_PER_DAY:
+        raise ValueError("a profile can look ahead by at most a day")
 
+    def part(day: Column, *values: Column) -> Column:
+        return F.struct(day.alias("date"), F.concat(*values).alias("slot_kwh"))
 
-def plausible_readings(readings: DataFrame) -> DataFrame:
-    """Readings on the half-hour grid whose value a meter can really have measured."""
-    return readings.where(on_grid(TIME) & is_plausible(VALUE))
+    parts = _on_grid(sheets)
+    if lookahead:
+        own = part(F.col("date"), F.col("slot_kwh"), blanks(lookahead))
+        for_eve = part(F.date_sub("date", 1), blanks(SLOTS_PER_DAY), F.slice("slot_kwh", 1, lookahead))
+        parts = parts.select(METER, F.inline(F.array(own, for_eve)))
+    return parts.groupBy(METER, "date").agg(overlay(F.collect_list("slot_kwh")).alias("slot_kwh"))
 
 
-def meter_days(readings: DataFrame) -> DataFrame:
-    """Per meter and UTC date: `readings`, `total_kwh` and `max_kwh`.
+def plausible_profiles(sheets: DataFrame, lookahead: int = 0) -> DataFrame:
+    """The `day_profiles` that hold a plausible value, with all other values missing."""
+    return day_profiles(plausible_values(sheets), lookahead).where(F.array_max("slot_kwh").isNotNull())
 
-    Reports by day join this to the agreements, which moves a 48th of the rows.
-    """
-    return readings.groupBy(METER, utc_date(TIME).alias("date")).agg(
-        F.count("*").alias("readings"),
-        sum_kwh(VALUE).alias("total_kwh"),
-        F.max(VALUE).alias("max_kwh"),
-    )
 
+def plausible_values(sheets: DataFrame) -> DataFrame:
+    """The sheets on the grid with only their plausible values left. Their `slots` no longer apply."""
+    all_plausible = is_plausible(F.array_min("slot_kwh")) & is_plausible(F.array_max("slot_kwh"))
+    screened = F.transform("slot_kwh", lambda value: F.when(is_plausible(value), value))
+    values = F.when(all_plausible, F.col("slot_kwh")).otherwise(screened)
+    return _on_grid(sheets).withColumn("slot_kwh", values).drop("slots")
 
-def reading_changes(stored: DataFrame, arrivals: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """The arriving readings that would insert or replace a stored one.
 
-    An arrival replaces a stored reading unless it is less in the `precedence` columns. Adds
-    `change_type` (insert or update) and `previous_kwh`.
-    """
-    held = stored.select(*READING_KEY, F.struct(*precedence).alias("held_by"), F.col(VALUE).alias("previous_kwh"))
-    is_new = F.col("held_by").isNull()
-    return (
-        arrivals.join(held.hint("merge"), list(READING_KEY), "left")
-        .where(is_new | (F.struct(*precedence) >= F.col("held_by")))
-        .select(*arrivals.columns, F.when(is_new, "insert").otherwise("update").alias("change_type"), "previous_kwh")
-    )
+def _on_grid(sheets: DataFrame) -> DataFrame:
+    return sheets.where(F.col("offset") == 0)

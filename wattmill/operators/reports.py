@@ -7,57 +7,65 @@ much, and `operators.consumption` has the reports that follow the dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import mean_kwh, sum_kwh, sum_kwh_or_zero
-from wattmill.functions.times import half_hour_floor
+from wattmill.functions.masks import holds, not_seen_before
+from wattmill.functions.times import slot_start
 from wattmill.operators.agreements import STAGED_COLUMNS, usable_agreements
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.readings import meter_days
+from wattmill.operators.sheets import unpack
 from wattmill.schemas import METER, TIME, VALUE
 from wattmill.sources.tables import ReferenceTables
 
 
-def half_hour_totals(readings: DataFrame) -> DataFrame:
-    """Meters and consumption per exact time. A meter has one reading per time, so rows are meters."""
-    return readings.groupBy(TIME).agg(F.count("*").alias("meterpoint_count"), sum_kwh(VALUE).alias("total_kwh"))
+def half_hour_totals(sheets: DataFrame) -> DataFrame:
+    """Meters and consumption per exact time. A meter has one reading per time, so readings are meters."""
+    return unpack(sheets).groupBy(TIME).agg(F.count("*").alias("meterpoint_count"), sum_kwh(VALUE).alias("total_kwh"))
 
 
-def half_hour_window_totals(readings: DataFrame) -> DataFrame:
-    """Meters and consumption per half hour, with off-grid readings in the half hour that holds them."""
-    return readings.groupBy(half_hour_floor(TIME).alias("window_start")).agg(
-        F.count_distinct(METER).alias("meterpoint_count"), sum_kwh(VALUE).alias("total_kwh")
+def half_hour_window_totals(sheets: DataFrame) -> DataFrame:
+    """Meters and consumption per half hour, with off-grid readings in the half hour that holds them.
+
+    Only a meter's first reading in a half hour counts it, which takes the place of a distinct count.
+    """
+    firsts = not_seen_before("slots", Window.partitionBy(METER, "date").orderBy("offset"))
+    return (
+        unpack(sheets.withColumn("firsts", firsts))
+        .groupBy(slot_start("date", F.col("slot")).alias("window_start"))
+        .agg(F.count_if(holds("firsts", "slot")).alias("meterpoint_count"), sum_kwh(VALUE).alias("total_kwh"))
     )
 
 
-def readings_with_agreements(readings: DataFrame, staged: DataFrame) -> DataFrame:
+def readings_with_agreements(sheets: DataFrame, staged: DataFrame) -> DataFrame:
     """Every reading beside each staged agreement of its meter."""
     details = [name for name in STAGED_COLUMNS if name != METER]
-    return join_lookup(readings, staged, METER).select(METER, TIME, VALUE, *details)
+    return unpack(join_lookup(sheets, staged, METER)).select(METER, TIME, VALUE, *details)
 
 
-def product_half_hour_average(readings: DataFrame, weights: DataFrame) -> DataFrame:
+def product_half_hour_average(sheets: DataFrame, weights: DataFrame) -> DataFrame:
     """Mean consumption per exact time and tariff name; `weights` are the `tariff_weights`."""
-    weighted = join_lookup(readings, weights, METER)
+    weighted = unpack(join_lookup(sheets, weights, METER))
     return weighted.groupBy(TIME, "display_name").agg(mean_kwh(VALUE, "weight").alias("avg_kwh"))
 
 
-def product_daily_totals(readings: DataFrame, weights: DataFrame) -> DataFrame:
+def product_daily_totals(sheets: DataFrame, weights: DataFrame) -> DataFrame:
     """Meters and consumption per tariff name and day; `weights` are the `tariff_weights`."""
     return (
-        join_lookup(meter_days(readings), weights, METER)
+        join_lookup(meter_days(unpack(sheets)), weights, METER)
         .groupBy("display_name", "date")
         .agg(F.count("*").alias("meterpoint_count"), sum_kwh("total_kwh", "weight").alias("total_kwh"))
     )
 
 
-def reconciliation(readings: DataFrame, weights: DataFrame) -> DataFrame:
+def reconciliation(sheets: DataFrame, weights: DataFrame) -> DataFrame:
     """Per day, `reported_kwh` of the tariff totals = `metered_kwh` - `dropped_kwh` + `repeated_kwh`."""
     per_meter = weights.groupBy(METER).agg(F.sum("weight").alias("agreements"))
     agreements = F.coalesce("agreements", F.lit(0))
     return (
-        join_lookup(meter_days(readings), per_meter, METER, "left")
+        join_lookup(meter_days(unpack(sheets)), per_meter, METER, "left")
         .groupBy("date")
         .agg(
             sum_kwh_or_zero("total_kwh").alias("metered_kwh"),
@@ -68,13 +76,17 @@ def reconciliation(readings: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def unattributed_consumption(readings: DataFrame, reference: ReferenceTables) -> DataFrame:
+def unattributed_consumption(sheets: DataFrame, reference: ReferenceTables) -> DataFrame:
     """The meters whose readings reach no tariff report, with the `reason` and what is lost."""
-    totals = readings.groupBy(METER).agg(
-        F.count("*").alias("readings"),
-        sum_kwh(VALUE).alias("total_kwh"),
-        F.min(TIME).alias("first_interval"),
-        F.max(TIME).alias("last_interval"),
+    totals = (
+        unpack(sheets)
+        .groupBy(METER)
+        .agg(
+            F.count("*").alias("readings"),
+            sum_kwh(VALUE).alias("total_kwh"),
+            F.min(TIME).alias("first_interval"),
+            F.max(TIME).alias("last_interval"),
+        )
     )
     lost = totals.join(usable_agreements(reference).select(METER).distinct(), METER, "left_anti")
     for table, flag in ((reference.meterpoint, "registered"), (reference.agreement, "contracted")):

@@ -23,7 +23,7 @@ def draw_panel(rows: DataFrame, meterpoint: DataFrame, one_in: int, seed: int) -
 
     lots = with_region(rows.select(METER).distinct(), meterpoint).withColumn("lot", F.xxhash64(F.lit(seed), METER))
     ranked = with_positions(
-        lots, ["region"], ["lot", METER], F.shiftright("lot", 52), needed=lambda first, _, size: first <= quota(size)
+        lots, ["region"], ["lot", METER], F.shiftright("lot", 52), needed=lambda first, size: first <= quota(size)
     )
-    drawn = quota(F.col("group_size"))
-    return ranked.where(F.col("position") <= drawn).select(METER, "region", (F.col("group_size") / drawn).alias("weight"))
+    meters, drawn = F.col("group_size"), quota(F.col("group_size"))
+    return ranked.where(F.col("position") <= drawn).select(METER, "region", (meters / drawn).alias("weight"))

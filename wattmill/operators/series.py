@@ -1,7 +1,7 @@
-"""Each meter's readings as a time series: day profiles, runs, gaps and estimates.
+"""Each meter's readings as a time series: runs, gaps and estimates.
 
-No operator sorts the whole history of a meter. Readings are first packed into one row per meter
-and day, an array of 48 values or a mask of 48 bits, and the work is done on these.
+No operator sorts the readings of a meter. The work is done on one row per meter and day, which
+holds an array of 48 values or a mask of 48 bits.
 """
 
 from __future__ import annotations
@@ -12,44 +12,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.columns import evaluate_once, single_bit
-from wattmill.functions.energy import sum_kwh
-from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, on_grid, slot_of, slot_start, utc_date
-from wattmill.functions.vectors import all_slots, mean_of_entries, slot_array, sum_of_entries
-from wattmill.operators.readings import grid_readings, plausible_readings
+from wattmill.functions.columns import evaluate_once
+from wattmill.functions.masks import holds, mask_of, single_bit, without
+from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_start
+from wattmill.functions.vectors import all_slots, blanks, count_of_entries, mean_vector, sum_of_entries
+from wattmill.operators.joins import join_lookup
+from wattmill.operators.readings import day_profiles, grid_readings, plausible_profiles
 from wattmill.operators.spans import merge_spans
-from wattmill.schemas import METER, TIME, VALUE
+from wattmill.schemas import METER, TIME
 
 _FIRST_AND_LAST_SLOT = 1 | 1 << (SLOTS_PER_DAY - 1)
 
 
-def day_profiles(readings: DataFrame, lookahead: int = 0) -> DataFrame:
-    """Per meter and day with a reading on the grid: `slot_kwh`, `present` and `total_kwh`.
+def profiles_with_totals(sheets: DataFrame) -> DataFrame:
+    """The `day_profiles` with the number of values `present` and their `total_kwh`."""
+    total = F.when(F.array_max("slot_kwh").isNotNull(), sum_of_entries("slot_kwh"))
+    return day_profiles(sheets).withColumns({"present": count_of_entries("slot_kwh"), "total_kwh": total})
 
-    `slot_kwh` has a value or null for each half hour. With a `lookahead`, a profile runs that many
-    half hours into the next day, so that whatever crosses midnight can be seen in one row.
-    """
-    slots = readings.where(on_grid(TIME)).select(METER, utc_date(TIME).alias("date"), slot_of(TIME).alias("slot"), VALUE)
-    if lookahead:
-        days_back = F.explode(F.when(F.col("slot") < lookahead, F.lit([0, 1])).otherwise(F.lit([0])))
-        slots = slots.withColumn("days_back", days_back).withColumns(
-            {"date": F.date_sub("date", "days_back"), "slot": F.col("slot") + F.col("days_back") * SLOTS_PER_DAY}
-        )
-    # The readings of a day lie scattered, so aggregating first would widen each to a whole profile.
-    return (
-        slots.repartition(METER, "date")
-        .groupBy(METER, "date")
-        .agg(
-            slot_array("slot", VALUE, SLOTS_PER_DAY + lookahead).alias("slot_kwh"),
-            F.count(VALUE).alias("present"),
-            sum_kwh(VALUE).alias("total_kwh"),
-        )
-    )
 
-
-def reading_gaps(readings: DataFrame) -> DataFrame:
+def reading_gaps(sheets: DataFrame) -> DataFrame:
     """The runs of half hours without a value between two of a meter's half hours that have one."""
-    runs = _half_hour_runs(grid_readings(readings), [METER], min_length=1)
+    runs = _half_hour_runs(grid_readings(sheets), [METER], min_length=1)
     return runs.where(F.col("previous_end").isNotNull()).select(
         METER,
         _start_of(F.col("previous_end") + 1).alias("gap_start"),
@@ -58,26 +41,31 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(readings: DataFrame, min_intervals: int) -> DataFrame:
-    """The runs of at least `min_intervals` consecutive half hours in which a meter sent one value."""
-    return _half_hour_runs(grid_readings(readings), [METER, VALUE], min_intervals).select(
+def stuck_runs(sheets: DataFrame, min_intervals: int) -> DataFrame:
+    """The runs of at least `min_intervals` consecutive half hours in which a meter sent one value.
+
+    Few readings are repeated by the next one, and only those are strung together. A run of them
+    lacks just its last reading.
+    """
+    if min_intervals < 2:
+        raise ValueError("a run has at least two readings")
+    repeated = _at_each_slot(day_profiles(sheets, lookahead=1)).where(_ahead(0) == _ahead(1))
+    runs = _half_hour_runs(repeated.withColumn("stuck_kwh", _ahead(0)), [METER, "stuck_kwh"], min_intervals - 1)
+    return runs.select(
         METER,
         _start_of(F.col("span_start")).alias("run_start"),
-        _start_of(F.col("span_end")).alias("run_end"),
-        "intervals",
-        F.col(VALUE).alias("stuck_kwh"),
+        _start_of(F.col("span_end") + 1).alias("run_end"),
+        (F.col("length") + 1).alias("intervals"),
+        "stuck_kwh",
     )
 
 
-def fill_short_gaps(readings: DataFrame, max_gap: int) -> DataFrame:
+def fill_short_gaps(sheets: DataFrame, max_gap: int) -> DataFrame:
     """A straight-line estimate for each half hour in gaps of up to `max_gap` between plausible readings."""
-    lookahead = _checked_lookahead(max_gap + 1)
-    profiles = day_profiles(plausible_readings(readings), lookahead)
     gap_length = F.coalesce(*[F.when(_ahead(missing + 1).isNotNull(), missing) for missing in range(max_gap + 1)])
     before, after, step = _ahead(0), _ahead(F.col("gap_length") + 1), F.col("step")
     return (
-        profiles.where(F.col("present") < SLOTS_PER_DAY + lookahead)
-        .withColumn("slot", F.explode(all_slots()))
+        _at_each_slot(plausible_profiles(sheets, lookahead=max_gap + 1))
         .where(before.isNotNull() & _ahead(1).isNull())
         .withColumn("gap_length", gap_length)
         .withColumn("step", F.explode(F.sequence(F.lit(1), "gap_length")))
@@ -90,17 +78,15 @@ def fill_short_gaps(readings: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
-def high_usage_windows(readings: DataFrame, slots: int, limit_kwh: float) -> DataFrame:
+def high_usage_windows(sheets: DataFrame, slots: int, limit_kwh: float) -> DataFrame:
     """The windows of `slots` half hours in which a meter's plausible readings add up to over the limit."""
-    profiles = day_profiles(plausible_readings(readings), _checked_lookahead(slots - 1))
     values = [_ahead(offset) for offset in range(slots)]
     window_kwh = sum(F.coalesce(value, F.lit(0.0)) for value in values)
     # Rounding is slow, and adds at most half a watt-hour, so most days and windows go before it.
     near_limit = limit_kwh - 0.001
+    high_days = plausible_profiles(sheets, lookahead=slots - 1).where(F.array_max("slot_kwh") * slots > near_limit)
     return (
-        profiles.withColumn("slot_kwh", evaluate_once(F.col("slot_kwh")))
-        .where(F.array_max("slot_kwh") * slots > near_limit)
-        .withColumn("slot", F.explode(all_slots()))
+        _at_each_slot(high_days)
         .where(window_kwh > near_limit)
         .select(
             METER,
@@ -112,72 +98,72 @@ def high_usage_windows(readings: DataFrame, slots: int, limit_kwh: float) -> Dat
     )
 
 
-def estimated_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def estimated_days(sheets: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each meter's days in a period, with missing half hours estimated from its own like days.
 
     The estimate is the mean of the meter's plausible readings at that weekday and time in the
     period. Days run from the meter's first to its last day with such a reading.
     """
-    profiles = day_profiles(plausible_readings(readings).where(utc_date(TIME).between(first_day, last_day)))
+    profiles = plausible_profiles(sheets.where(F.col("date").between(first_day, last_day))).repartition(METER)
+    usual = profiles.groupBy(METER, F.weekday("date").alias("weekday")).agg(mean_vector("slot_kwh").alias("usual_kwh"))
     next_profile = F.lead("date").over(Window.partitionBy(METER).orderBy("date"))
-    has_profile = F.col("day") == F.col("date")
     days = (
         profiles.withColumn("until", F.coalesce(F.date_sub(next_profile, 1), "date"))
         .withColumn("day", F.explode(F.sequence("date", "until")))
         .select(
             METER,
             F.col("day").alias("date"),
-            F.when(has_profile, F.col("slot_kwh")).alias("slot_kwh"),
-            F.when(has_profile, F.col("present")).otherwise(0).alias("actual_intervals"),
-            F.when(has_profile, F.col("total_kwh")).otherwise(0.0).alias("actual_kwh"),
+            F.weekday("day").alias("weekday"),
+            F.when(F.col("day") == F.col("date"), F.col("slot_kwh")).otherwise(blanks(SLOTS_PER_DAY)).alias("slot_kwh"),
         )
-        .withColumn("like_days", F.collect_list("slot_kwh").over(Window.partitionBy(METER, F.weekday("date"))))
     )
-    missing = F.filter(all_slots(), lambda slot: F.get("slot_kwh", slot).isNull())
-    means = F.transform(missing, lambda slot: mean_of_entries(F.transform("like_days", lambda day: F.get(day, slot))))
-    estimated = F.size("estimates").cast("long")
-    return days.withColumn("estimates", evaluate_once(F.array_compact(means))).select(
-        METER,
-        "date",
-        "actual_intervals",
-        estimated.alias("estimated_intervals"),
-        (SLOTS_PER_DAY - F.col("actual_intervals") - estimated).alias("unfilled_intervals"),
-        "actual_kwh",
-        sum_of_entries(F.col("estimates")).alias("estimated_kwh"),
+    usual_kwh = F.coalesce("usual_kwh", blanks(SLOTS_PER_DAY))
+    estimates = F.zip_with("slot_kwh", usual_kwh, lambda actual, estimate: F.when(actual.isNull(), estimate))
+    found = F.struct(F.array_compact("slot_kwh").alias("actual"), F.array_compact(estimates).alias("estimated"))
+    actual, estimated = F.size("found.actual").cast("long"), F.size("found.estimated").cast("long")
+    return (
+        join_lookup(days, usual, [METER, "weekday"], "left")
+        .withColumn("found", evaluate_once(found))
+        .select(
+            METER,
+            "date",
+            actual.alias("actual_intervals"),
+            estimated.alias("estimated_intervals"),
+            (SLOTS_PER_DAY - actual - estimated).alias("unfilled_intervals"),
+            sum_of_entries("found.actual").alias("actual_kwh"),
+            sum_of_entries("found.estimated").alias("estimated_kwh"),
+        )
     )
 
 
-def _half_hour_runs(readings: DataFrame, keys: Sequence[str], min_length: int) -> DataFrame:
-    """Per key, the runs of consecutive half hours with a reading, as merged spans of half hours since 1970."""
+def _half_hour_runs(half_hours: DataFrame, keys: Sequence[str], min_length: int) -> DataFrame:
+    """Per key, the runs of consecutive `date` and `slot`, as merged spans of half hours since 1970."""
     mask = F.col("mask")
-    days = readings.groupBy(*keys, utc_date(TIME).alias("date")).agg(F.bit_or(single_bit(slot_of(TIME))).alias("mask"))
+    days = half_hours.groupBy(*keys, "date").agg(mask_of("slot").alias("mask"))
     may_be_long_enough = (F.bit_count(mask) >= min_length) | (mask.bitwiseAND(_FIRST_AND_LAST_SLOT) != 0)
-    run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    run_starts = without(mask, F.shiftleft(mask, 1))
     # Adding a run's first bit carries through the run, which clears exactly the run's bits.
-    run_bits = mask.bitwiseAND(F.bitwise_not(mask + single_bit(F.col("slot"))))
+    run_bits = without(mask, mask + single_bit("slot"))
     first = F.unix_date("date").cast("long") * SLOTS_PER_DAY + F.col("slot")
     pieces = (
-        days.where(may_be_long_enough)
-        .withColumn("slot", F.explode(all_slots()))
-        .where(F.getbit(run_starts, "slot") == 1)
+        _at_each_slot(days.where(may_be_long_enough))
+        .where(holds(run_starts, "slot"))
         .select(*keys, first.alias("span_start"), (first + F.bit_count(run_bits) - 1).alias("span_end"))
     )
     return (
         merge_spans(pieces, keys, reach=1)
-        .withColumn("intervals", F.col("span_end") - F.col("span_start") + 1)
-        .where(F.col("intervals") >= min_length)
+        .withColumn("length", F.col("span_end") - F.col("span_start") + 1)
+        .where(F.col("length") >= min_length)
     )
 
 
-def _start_of(half_hour: Column) -> Column:
-    return F.timestamp_seconds(half_hour * SLOT_SECONDS)
+def _at_each_slot(days: DataFrame) -> DataFrame:
+    return days.withColumn("slot", F.explode(all_slots()))
 
 
 def _ahead(offset: Column | int) -> Column:
     return F.get("slot_kwh", F.col("slot") + offset)
 
 
-def _checked_lookahead(slots: int) -> int:
-    if not 0 <= slots <= SLOTS_PER_DAY:
-        raise ValueError("a gap or window must be shorter than a day")
-    return slots
+def _start_of(half_hour: Column) -> Column:
+    return F.timestamp_seconds(half_hour * SLOT_SECONDS)

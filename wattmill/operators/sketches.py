@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.times import month_start, utc_date, week_start
 from wattmill.operators.agreements import with_region
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import valid_rows
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.sheets import unpack
 from wattmill.schemas import METER, TIME, VALUE
 
 # 2^14 registers: a standard error of 0.8% from a sketch of at most 16 KB.
@@ -29,23 +30,21 @@ def daily_meter_sketches(raw: DataFrame, weights: DataFrame) -> DataFrame:
 
 def meter_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct meters per tariff name and day, week and month, from the daily sketches alone."""
-
-    def period(grain: str, start: Column) -> Column:
-        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-
-    periods = F.array(period("day", F.col("date")), period("week", week_start("date")), period("month", month_start("date")))
+    starts = {"day": F.col("date"), "week": week_start("date"), "month": month_start("date")}
+    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return (
-        sketches.select("display_name", "sketch", F.inline(periods))
+        sketches.select("display_name", "sketch", F.inline(F.array(*periods)))
         .groupBy("display_name", "grain", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("meterpoint_estimate"))
     )
 
 
-def region_day_quantiles(readings: DataFrame, meterpoint: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def region_day_quantiles(sheets: DataFrame, meterpoint: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per region and day, the number of values and a column for each of the named `quantiles`."""
     estimates = F.percentile_approx(VALUE, list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        with_region(readings.where(F.col(VALUE).isNotNull()), meterpoint)
-        .groupBy("region", utc_date(TIME).alias("date"))
+        unpack(with_region(sheets, meterpoint))
+        .where(F.col(VALUE).isNotNull())
+        .groupBy("region", "date")
         .agg(F.count("*").alias("readings"), *[estimates[index].alias(name) for index, name in enumerate(quantiles)])
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
-from wattmill.functions.times import utc_date
 from wattmill.operators import consumption, sketches
 from wattmill.operators.agreements import tariff_weights
 from wattmill.operators.attribution import agreement_timeline, attribute
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import clean_readings, valid_rows
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.readings import reading_rows
 from wattmill.operators.sampling import draw_panel
+from wattmill.operators.sheets import clean_sheets, unpack
 from wattmill.schemas import METER, TIME, VALUE
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialize
@@ -21,46 +22,46 @@ from wattmill.sources.tables import InputTables
 
 def dated_reading_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each reading the one agreement in force on its day, or nulls if there is none."""
-    readings, timeline = _readings_and_timeline(InputTables(spark, data_dir))
-    return attribute(readings.select(METER, TIME, VALUE), timeline, utc_date(TIME), "left").drop("is_variable")
+    attributed = attribute(*_sheets_and_timeline(InputTables(spark, data_dir)), how="left")
+    return unpack(attributed).select(METER, TIME, VALUE, "agreement_id", "product_id", "account_id", "display_name")
 
 
 def dated_product_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total consumption per tariff name and day, crediting each reading only to the agreement in force."""
-    return consumption.dated_product_daily_totals(*_readings_and_timeline(InputTables(spark, data_dir)))
+    return consumption.dated_product_daily_totals(*_sheets_and_timeline(InputTables(spark, data_dir)))
 
 
 def account_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each account's consumption per month for billing, following its moves and tariff changes."""
-    return consumption.account_monthly_totals(*_readings_and_timeline(InputTables(spark, data_dir)))
+    return consumption.account_monthly_totals(*_sheets_and_timeline(InputTables(spark, data_dir)))
 
 
 def consumption_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give consumption and exact meter counts by region, tariff name and day, with every subtotal."""
     tables = InputTables(spark, data_dir)
-    return consumption.subtotals(*_readings_and_timeline(tables), tables.read("meterpoint"))
+    return consumption.subtotals(*_sheets_and_timeline(tables), tables.read("meterpoint"))
 
 
 def product_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each tariff's typical weekday and weekend curve by half hour of the day."""
-    return consumption.product_load_profile(*_readings_and_timeline(InputTables(spark, data_dir)))
+    return consumption.product_load_profile(*_sheets_and_timeline(InputTables(spark, data_dir)))
 
 
 def region_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each region's half hour of highest demand per day, with its load factor."""
     tables = InputTables(spark, data_dir)
-    return consumption.region_daily_peak(clean_readings(tables.raw_readings()), tables.read("meterpoint"))
+    return consumption.region_daily_peak(clean_sheets(tables.raw_readings()), tables.read("meterpoint"))
 
 
 def top_consumers(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """Rank the meters that use most in each region and week."""
     tables = InputTables(spark, data_dir)
-    return consumption.top_consumers(clean_readings(tables.raw_readings()), tables.read("meterpoint"), places)
+    return consumption.top_consumers(clean_sheets(tables.raw_readings()), tables.read("meterpoint"), places)
 
 
 def rolling_weekly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each meter's consumption over the last seven days beside that of the seven before."""
-    return consumption.rolling_weeks(clean_readings(InputTables(spark, data_dir).raw_readings()))
+    return consumption.rolling_weeks(clean_sheets(InputTables(spark, data_dir).raw_readings()))
 
 
 def approx_meter_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Estimate the median and upper percentiles of half-hourly consumption per region and day."""
     tables = InputTables(spark, data_dir)
     quantiles = {"p50_kwh": 0.5, "p90_kwh": 0.9, "p99_kwh": 0.99}
-    return sketches.region_day_quantiles(clean_readings(tables.raw_readings()), tables.read("meterpoint"), quantiles)
+    return sketches.region_day_quantiles(clean_sheets(tables.raw_readings()), tables.read("meterpoint"), quantiles)
 
 
 def meter_panel_sample(
@@ -83,12 +84,14 @@ def meter_panel_sample(
     """Draw a repeatable, weighted panel of each region's reporting meters, and store all their readings."""
     tables, stored = InputTables(spark, data_dir), Lake(spark, output_dir).panel_readings
     raw = tables.raw_readings()
-    panel = materialize(draw_panel(valid_rows(raw), tables.read("meterpoint"), one_in, seed), "panel")
+    reporting = materialize(valid_rows(raw).select(METER).distinct(), "reporting-meters")
+    panel = materialize(draw_panel(reporting, tables.read("meterpoint"), one_in, seed), "panel")
     # If the panel is small enough to broadcast, Spark moves the semi join ahead of the deduplication.
-    stored.overwrite(join_lookup(clean_readings(raw).join(panel, METER, "left_semi"), panel, METER))
+    drawn = join_lookup(clean_sheets(raw).join(panel, METER, "left_semi"), panel, METER)
+    stored.overwrite(reading_rows(drawn, "region", "weight"))
     meters = stored.read().groupBy(METER, "region", "weight")
     return meters.agg(F.count("*").alias("readings"), sum_kwh(VALUE).alias("total_kwh"))
 
 
-def _readings_and_timeline(tables: InputTables) -> tuple[DataFrame, DataFrame]:
-    return clean_readings(tables.raw_readings()), agreement_timeline(tables.reference())
+def _sheets_and_timeline(tables: InputTables) -> tuple[DataFrame, DataFrame]:
+    return clean_sheets(tables.raw_readings()), agreement_timeline(tables.reference())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.functions.times import utc_now
 from wattmill.operators import ledger
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
 from wattmill.sources.tables import InputTables
 
@@ -19,7 +19,7 @@ def ledger_append(spark: SparkSession, data_dir: str, *, output_dir: str | None
     tables, stored = InputTables(spark, data_dir), Lake(spark, output_dir).ledger
     stored.create_if_absent(tables.ledger())
     now = utc_now()
-    stored.append(ledger.entries_for(ledger.source_files(clean_readings(tables.raw_readings())), now))
+    stored.append(ledger.entries_for(ledger.source_files(clean_sheets(tables.raw_readings())), now))
     return ledger.run_summary(stored.read(), now)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattmill.jobs import loading
 from wattmill.operators import agreements, files, readings
+from wattmill.operators.joins import join_lookup
+from wattmill.operators.sheets import clean_sheets
 from wattmill.operators.unions import tagged_union
-from wattmill.schemas import READING_KEY, VALUE
 from wattmill.sinks.lake import Lake
 from wattmill.sources.database import Database
 from wattmill.sources.tables import InputTables
@@ -24,8 +24,8 @@ def load_reading_files(
     The files are those of the folder `input_dir` if given, else the rows of `reading_files`. Bad
     files are skipped and listed in quarantine.
     """
-    raw = loading.load_files(InputTables(spark, data_dir).reading_files(input_dir), Lake(spark, output_dir))
-    return readings.clean_readings(raw).drop("row_pos")
+    decoded = loading.load_files(InputTables(spark, data_dir).reading_files(input_dir), Lake(spark, output_dir))
+    return readings.reading_rows(clean_sheets(files.decoded_rows(decoded)))
 
 
 def recent_files_load(
@@ -39,9 +39,10 @@ def recent_files_load(
 ) -> DataFrame:
     """Load only the files written in the `hours` up to `now`; the others are not parsed."""
     recent = files.written_within(InputTables(spark, data_dir).reading_files(input_dir), now, hours)
-    rows = readings.valid_rows(loading.load_files(recent, Lake(spark, output_dir)))
-    latest = readings.latest_rows(rows, carry=[VALUE, "received_at"])
-    return latest.select(*READING_KEY, VALUE, "source_file", F.col("received_at").alias("modified_at"))
+    decoded = loading.load_files(recent, Lake(spark, output_dir))
+    written = files.accepted_files(decoded).withColumnRenamed("file_name", "source_file")
+    sheets = join_lookup(clean_sheets(files.decoded_rows(decoded)), written, "source_file")
+    return readings.reading_rows(sheets, "modified_at")
 
 
 def rejected_reading_files(
@@ -81,7 +82,7 @@ def stage_readings(
     """
     raw = InputTables(spark, data_dir).raw_readings()
     loading.quarantine_rows(raw, Lake(spark, output_dir))
-    return readings.stage_readings(raw, ingestion_date)
+    return readings.stage_readings(clean_sheets(raw), ingestion_date)
 
 
 def stage_agreements(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

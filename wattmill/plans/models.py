@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.models import anomalies, meter_forecast, neighbours, region_forecast, shapes
 from wattmill.operators.consumption import region_demand
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.readings import plausible_profiles
+from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
@@ -39,11 +40,11 @@ def meter_day_ahead_forecast(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store a day-ahead model from the readings before a period, and score it on that period."""
-    readings = clean_readings(InputTables(spark, data_dir).raw_readings())
-    examples = materialize(meter_forecast.with_features(readings), "forecast-examples")
+    sheets = clean_sheets(InputTables(spark, data_dir).raw_readings())
+    profiles = materialize(plausible_profiles(sheets), "profiles")
     model = Lake(spark, output_dir).day_ahead_weights
-    model.overwrite(meter_forecast.train(examples, before=first_day))
-    return meter_forecast.score_period(examples, model.read(), first_day, last_day)
+    model.overwrite(meter_forecast.train(profiles, before=first_day))
+    return meter_forecast.score_period(profiles, model.read(), first_day, last_day)
 
 
 def region_demand_forecast(
@@ -56,7 +57,7 @@ def region_demand_forecast(
 ) -> DataFrame:
     """Learn and store each region's demand curves from the readings before a period, and forecast it."""
     tables = InputTables(spark, data_dir)
-    demand = materialize(region_demand(clean_readings(tables.raw_readings()), tables.read("meterpoint")), "demand")
+    demand = materialize(region_demand(clean_sheets(tables.raw_readings()), tables.read("meterpoint")), "demand")
     curves = Lake(spark, output_dir).region_curves
     curves.overwrite(region_forecast.train(demand, before=first_day))
     return region_forecast.score_period(curves.read(), demand, first_day, last_day)
@@ -64,8 +65,8 @@ def region_demand_forecast(
 
 def anomalous_meter_days(spark: SparkSession, data_dir: str, *, min_score: float = 5.0) -> DataFrame:
     """Learn each meter's normal days, and rank those that suggest a fault, tampering or an empty home."""
-    return anomalies.anomalous_days(clean_readings(InputTables(spark, data_dir).raw_readings()), min_score)
+    return anomalies.anomalous_days(clean_sheets(InputTables(spark, data_dir).raw_readings()), min_score)
 
 
 def _stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(shapes.load_shapes(clean_readings(InputTables(spark, data_dir).raw_readings())), "shapes")
+    return materialize(shapes.load_shapes(clean_sheets(InputTables(spark, data_dir).raw_readings())), "shapes")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
-from wattmill.functions.times import instant, utc_date
+from wattmill.functions.times import instant
 from wattmill.jobs import batch
 from wattmill.operators import reports
 from wattmill.operators.agreements import stage_agreements, tariff_weights
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.sheets import clean_sheets
 from wattmill.operators.unions import tagged_union
 from wattmill.schemas import METER, TIME
 from wattmill.sinks.lake import Lake
@@ -78,15 +78,15 @@ def meter_batch_restart(
 
 def half_hour_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish total consumption and the number of reporting meters for every half hour."""
-    readings = clean_readings(InputTables(spark, data_dir).raw_readings())
-    return batch.publish_half_hour_totals(Lake(spark, output_dir), readings).read()
+    sheets = clean_sheets(InputTables(spark, data_dir).raw_readings())
+    return batch.publish_half_hour_totals(Lake(spark, output_dir), sheets).read()
 
 
 def product_half_hour_average(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the average consumption per tariff name for every half hour."""
     tables = InputTables(spark, data_dir)
-    readings, weights = clean_readings(tables.raw_readings()), tariff_weights(tables.reference())
-    return batch.publish_product_averages(Lake(spark, output_dir), readings, weights).read()
+    sheets, weights = clean_sheets(tables.raw_readings()), tariff_weights(tables.reference())
+    return batch.publish_product_averages(Lake(spark, output_dir), sheets, weights).read()
 
 
 def active_agreements(
@@ -99,8 +99,8 @@ def active_agreements(
 def product_daily_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish consumption and meter counts per tariff name and day."""
     tables = InputTables(spark, data_dir)
-    readings, weights = clean_readings(tables.raw_readings()), tariff_weights(tables.reference())
-    return batch.publish_product_days(Lake(spark, output_dir), readings, weights).read()
+    sheets, weights = clean_sheets(tables.raw_readings()), tariff_weights(tables.reference())
+    return batch.publish_product_days(Lake(spark, output_dir), sheets, weights).read()
 
 
 def product_daily_upsert(
@@ -117,28 +117,28 @@ def product_daily_upsert(
     """
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
     raw, weights = tables.raw_readings(), tariff_weights(tables.reference())
-    early = clean_readings(raw.where(F.col("received_at") < instant(first_run_at)))
+    early = clean_sheets(raw.where(F.col("received_at") < instant(first_run_at)))
     lake.product_days.create_if_absent(reports.product_daily_totals(early, weights))
-    recent = clean_readings(raw).where(utc_date(TIME) >= F.lit(refresh_from))
+    recent = clean_sheets(raw).where(F.col("date") >= F.lit(refresh_from))
     return batch.publish_product_days(lake, recent, weights).read()
 
 
 def readings_with_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reading beside each agreement of its meter: the detail behind both tariff reports."""
     tables = InputTables(spark, data_dir)
-    return reports.readings_with_agreements(clean_readings(tables.raw_readings()), stage_agreements(tables.reference()))
+    return reports.readings_with_agreements(clean_sheets(tables.raw_readings()), stage_agreements(tables.reference()))
 
 
 def unattributed_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the consumption that the tariff reports lack because its meter has no usable agreement."""
     tables = InputTables(spark, data_dir)
-    return reports.unattributed_consumption(clean_readings(tables.raw_readings()), tables.reference())
+    return reports.unattributed_consumption(clean_sheets(tables.raw_readings()), tables.reference())
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per day the difference between metered consumption and the tariff totals."""
     tables = InputTables(spark, data_dir)
-    return reports.reconciliation(clean_readings(tables.raw_readings()), tariff_weights(tables.reference()))
+    return reports.reconciliation(clean_sheets(tables.raw_readings()), tariff_weights(tables.reference()))
 
 
 def _control_totals(table: StoredTable) -> DataFrame:

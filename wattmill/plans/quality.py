@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.jobs.loading import quarantine_rows
 from wattmill.operators import deliveries, quality
 from wattmill.operators.agreements import usable_agreements
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
+from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
 
 
@@ -41,8 +42,8 @@ def daily_completeness(
 ) -> DataFrame:
     """Count how many of a day's 48 readings arrived from each meter under an active agreement."""
     tables = InputTables(spark, data_dir)
-    readings, agreements = clean_readings(tables.raw_readings()), usable_agreements(tables.reference())
-    return deliveries.daily_completeness(readings, agreements, first_day, last_day)
+    sheets, agreements = clean_sheets(tables.raw_readings()), usable_agreements(tables.reference())
+    return deliveries.daily_completeness(sheets, agreements, first_day, last_day)
 
 
 def silent_meters(spark: SparkSession, data_dir: str, *, report_day: date = date(2021, 1, 10), days: int = 7) -> DataFrame:
@@ -53,7 +54,8 @@ def silent_meters(spark: SparkSession, data_dir: str, *, report_day: date = date
 
 def delivery_latency(spark: SparkSession, data_dir: str, *, deadline_hours: float = 48.0) -> DataFrame:
     """Measure per reading day how long readings take to arrive, and how many miss the deadline."""
-    return deliveries.delivery_latency(InputTables(spark, data_dir).raw_readings(), deadline_hours)
+    firsts = materialize(deliveries.first_deliveries(InputTables(spark, data_dir).raw_readings()), "first-deliveries")
+    return deliveries.delivery_latency(firsts, deadline_hours)
 
 
 def late_data_restatements(spark: SparkSession, data_dir: str, *, first_report_hours: float = 36.0) -> DataFrame:

@@ -7,46 +7,47 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.operators import outliers, series
-from wattmill.operators.readings import clean_readings
+from wattmill.operators.sheets import clean_sheets
+from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
 
 
 def meter_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the readings into one row per meter and day with 48 half-hour values."""
-    return series.day_profiles(_readings(spark, data_dir))
+    return series.profiles_with_totals(_sheets(spark, data_dir))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of half hours that are missing from each meter's series."""
-    return series.reading_gaps(_readings(spark, data_dir))
+    return series.reading_gaps(_sheets(spark, data_dir))
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str, *, min_intervals: int = 12) -> DataFrame:
     """Detect the meters that report the same value, zero included, for many half hours on end."""
-    return series.stuck_runs(_readings(spark, data_dir), min_intervals)
+    return series.stuck_runs(_sheets(spark, data_dir), min_intervals)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, *, max_gap: int = 4) -> DataFrame:
     """Estimate missing or implausible readings in short gaps from the readings on either side."""
-    return series.fill_short_gaps(_readings(spark, data_dir), max_gap)
+    return series.fill_short_gaps(_sheets(spark, data_dir), max_gap)
 
 
 def estimated_daily_consumption(
     spark: SparkSession, data_dir: str, *, first_day: date = date(2020, 12, 7), last_day: date = date(2021, 1, 10)
 ) -> DataFrame:
     """Complete each meter's daily totals by estimating missing half hours from its own like days."""
-    return series.estimated_days(_readings(spark, data_dir), first_day, last_day)
+    return series.estimated_days(_sheets(spark, data_dir), first_day, last_day)
 
 
 def consumption_outliers(spark: SparkSession, data_dir: str, *, min_readings: int = 7, max_score: float = 3.5) -> DataFrame:
     """Flag the readings that are far from what the same meter usually uses at that time of day."""
-    return outliers.slot_outliers(_readings(spark, data_dir), min_readings, max_score)
+    return outliers.slot_outliers(_sheets(spark, data_dir), min_readings, max_score)
 
 
 def clipped_meter_baseline(spark: SparkSession, data_dir: str, *, deviations: float = 3.0, max_passes: int = 5) -> DataFrame:
     """Derive each meter's normal level and spread by repeatedly discarding its extreme readings."""
-    return outliers.clipped_baseline(_readings(spark, data_dir), deviations, max_passes)
+    return outliers.clipped_baseline(materialize(_sheets(spark, data_dir), "sheets"), deviations, max_passes)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_readings(InputTables(spark, data_dir).raw_readings())
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_sheets(InputTables(spark, data_dir).raw_readings())

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
-from wattmill.functions.times import instant, utc_date
-from wattmill.jobs import incremental, loading, maintenance
+from wattmill.functions.masks import without
+from wattmill.functions.times import days_between, instant, utc_date
+from wattmill.jobs import export, incremental, loading, maintenance
 from wattmill.operators import reports
-from wattmill.operators.agreements import tariff_weights, with_region
+from wattmill.operators.agreements import tariff_weights
 from wattmill.operators.files import decode_files, decoded_rows
 from wattmill.operators.ledger import file_status
-from wattmill.operators.readings import clean_readings, meter_days, valid_rows
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.readings import changed_readings, meter_days
+from wattmill.operators.sheets import clean_sheets, unpack
 from wattmill.schemas import METER, TIME, VALUE
 from wattmill.sinks.lake import Lake
 from wattmill.sources.tables import InputTables
@@ -34,8 +37,9 @@ def incremental_file_load(
     files = tables.reading_files(input_dir)
     lake.ledger.create_if_absent(tables.ledger())
     done = file_status(files, lake.ledger.read()).where(F.col("status") == "done")
-    lake.readings.create_if_absent(clean_readings(decoded_rows(decode_files(files.join(done, "file_name", "left_semi")))))
-    return incremental.load_pending_files(files, lake).drop("row_pos")
+    loaded_before = decoded_rows(decode_files(files.join(done, "file_name", "left_semi")))
+    lake.readings.create_if_absent(clean_sheets(loaded_before))
+    return changed_readings(incremental.load_pending_files(files, lake))
 
 
 def merge_files_into_history(
@@ -46,21 +50,19 @@ def merge_files_into_history(
     Returns per day the size and total of the merged table, and how many rows were inserted and replaced.
     """
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
-    lake.readings.create_if_absent(clean_readings(tables.raw_readings()))
-    arrivals = clean_readings(loading.load_files(tables.reading_files(input_dir), lake))
-    changes = incremental.merge_readings(lake.readings, arrivals, incremental.BY_FILE)
-    change = F.col("change_type")
+    lake.readings.create_if_absent(clean_sheets(tables.raw_readings()))
+    arrived = decoded_rows(loading.load_files(tables.reading_files(input_dir), lake))
+    changes = incremental.merge_files(arrived, lake.readings)
+    inserted = F.sum(F.bit_count(without("slots", "stored_slots")))
+    replaced = F.sum(F.bit_count("slots")) - inserted
+    counts = changes.groupBy("date").agg(inserted.alias("inserted"), replaced.alias("replaced"))
     return (
-        lake.readings.scan()
-        .select("date", VALUE)
-        .unionByName(changes.select(utc_date(TIME).alias("date"), change), allowMissingColumns=True)
+        unpack(lake.readings.read())
         .groupBy("date")
-        .agg(
-            F.count_if(change.isNull()).alias("readings"),
-            F.count_if(change == "insert").alias("inserted"),
-            F.count_if(change == "update").alias("replaced"),
-            sum_kwh(VALUE).alias("total_kwh"),
-        )
+        .agg(F.count("*").alias("readings"), sum_kwh(VALUE).alias("total_kwh"))
+        .join(counts, "date", "left")
+        .fillna(0, ["inserted", "replaced"])
+        .select("date", "readings", "inserted", "replaced", "total_kwh")
     )
 
 
@@ -77,7 +79,7 @@ def incremental_half_hour_refresh(
     """
     raw, lake = InputTables(spark, data_dir).raw_readings(), Lake(spark, output_dir)
     is_new = F.col("received_at") >= instant(received_since)
-    lake.readings.create_if_absent(clean_readings(raw.where(~is_new)))
+    lake.readings.create_if_absent(clean_sheets(raw.where(~is_new), keep_positions=True))
     lake.half_hour_totals.create_if_absent(reports.half_hour_totals(lake.readings.read()))
     touched = incremental.refresh_half_hours(raw.where(is_new), lake).withColumn("refreshed", F.lit(True))
     return lake.half_hour_totals.read().join(touched, TIME, "left").fillna({"refreshed": False})
@@ -93,9 +95,9 @@ def backfill_product_days(
 ) -> DataFrame:
     """Replace a range of days in the daily tariff totals with figures that follow the agreement dates."""
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
-    readings, reference = clean_readings(tables.raw_readings()), tables.reference()
-    lake.product_days.create_if_absent(reports.product_daily_totals(readings, tariff_weights(reference)))
-    incremental.backfill_product_days(readings, reference, lake, first_day, last_day)
+    sheets, reference = clean_sheets(tables.raw_readings()), tables.reference()
+    lake.product_days.create_if_absent(reports.product_daily_totals(sheets, tariff_weights(reference)))
+    incremental.backfill_product_days(sheets, reference, lake, first_day, last_day)
     return lake.product_days.read()
 
 
@@ -109,8 +111,8 @@ def date_range_consumption(
 ) -> DataFrame:
     """Total a range of days of the stored readings per meter and day, opening no other day's files."""
     stored = Lake(spark, output_dir).readings
-    stored.create_if_absent(clean_readings(InputTables(spark, data_dir).raw_readings()))
-    return meter_days(stored.read_between(first_day, last_day))
+    stored.create_if_absent(clean_sheets(InputTables(spark, data_dir).raw_readings()))
+    return meter_days(unpack(stored.read(days_between(first_day, last_day))))
 
 
 def compact_stored_readings(
@@ -135,13 +137,10 @@ def compact_stored_readings(
 
 
 def region_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the readings to one folder per region, and return control totals of what was written.
-
-    A large region is spread over many tasks and files within its folder.
-    """
-    tables, export = InputTables(spark, data_dir), Lake(spark, output_dir).region_export
-    export.overwrite(with_region(clean_readings(tables.raw_readings()), tables.read("meterpoint")))
-    days = export.read().groupBy("region", utc_date(TIME).alias("date"))
+    """Write the readings to one folder per region, and return control totals of what was written."""
+    tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
+    export.export_by_region(clean_sheets(tables.raw_readings()), tables.read("meterpoint"), lake)
+    days = lake.region_export.read().groupBy("region", utc_date(TIME).alias("date"))
     return days.agg(F.count("*").alias("readings"), *_meters_and_consumption())
 
 

@@ -46,6 +46,17 @@ RAW_READINGS = schema(
     row_pos=INT,
     received_at=TIMESTAMP,
 )
+READINGS = schema(meterpoint_id=STRING, interval_start=TIMESTAMP, consumption_delta=DOUBLE, source_file=STRING)
+# Readings packed by meter, day and file; see `wattmill.operators.sheets`.
+SHEETS = schema(
+    meterpoint_id=STRING,
+    date=DATE,
+    offset=INT,
+    source_file=STRING,
+    first_pos=INT,
+    slots=LONG,
+    slot_kwh=DOUBLES,
+)
 READING_FILES = schema(file_name=STRING, modified_at=TIMESTAMP, file_text=STRING)
 AGREEMENT = schema(
     agreement_id=LONG,
@@ -62,9 +73,7 @@ LEDGER = schema(file_name=STRING, logged_at=STRING)
 BINARY_FILE = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
-def check_schema(
-    actual: T.StructType, expected: T.StructType, subject: str, *, allow_extra: bool = False
-) -> None:
+def check_schema(actual: T.StructType, expected: T.StructType, subject: str, *, allow_extra: bool = False) -> None:
     """Raise `SchemaMismatch` unless names and types agree; order and nullability are free."""
     found = {field.name: field.dataType.simpleString() for field in actual}
     wanted = {field.name: field.dataType.simpleString() for field in expected}

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from wattmill import schemas
@@ -15,9 +14,6 @@ from wattmill.sources import filesystem
 
 BY_DATE = Partition("date", DATE)
 
-READINGS = schema(
-    meterpoint_id=STRING, interval_start=TIMESTAMP, consumption_delta=DOUBLE, source_file=STRING, row_pos=INT
-)
 PRODUCT_DAYS = schema(display_name=STRING, date=DATE, meterpoint_count=LONG, total_kwh=DOUBLE)
 REJECTED_FILES = schema(file_name=STRING, modified_at=TIMESTAMP, reason=STRING)
 
@@ -40,17 +36,21 @@ class Lake:
     def table(self, name: str, columns: StructType, partition: Partition | None = None, **layout) -> StoredTable:
         return StoredTable(self.spark, self.path(name), columns, partition, **layout)
 
-    def readings_table(self, name: str, columns: StructType = READINGS) -> StoredTable:
-        """A table of readings: one folder per day, and a meter's readings side by side within it."""
+    def rows_table(self, name: str, columns: StructType = schemas.READINGS) -> StoredTable:
+        """A table with a row per reading: one folder per day, and a meter's readings side by side within it."""
         return self.table(name, columns, by_date_of(schemas.TIME), sort_by=schemas.READING_KEY)
 
+    def sheets_table(self, name: str) -> StoredTable:
+        """The same for readings that are packed into sheets."""
+        return self.table(name, schemas.SHEETS, BY_DATE, sort_by=[schemas.METER])
+
     @property
     def delivered_rows(self) -> StoredTable:
-        return self.readings_table("raw/delivered_rows", extended(READINGS, received_at=TIMESTAMP))
+        return self.rows_table("raw/delivered_rows", extended(schemas.READINGS, row_pos=INT, received_at=TIMESTAMP))
 
     @property
     def readings(self) -> StoredTable:
-        return self.readings_table("staging/readings")
+        return self.sheets_table("staging/readings")
 
     @property
     def half_hour_totals(self) -> StoredTable:
@@ -108,12 +108,12 @@ class Lake:
 
     @property
     def region_export(self) -> StoredTable:
-        by_tenant = Partition("tenant", STRING, _tenant_folder(F.col("region")))
-        return self.table("exports/regions", extended(READINGS, region=STRING), by_tenant, sort_by=schemas.READING_KEY)
+        columns = extended(schemas.READINGS, region=STRING, tenant=STRING)
+        return self.table("exports/regions", columns, Partition("tenant", STRING))
 
     @property
     def panel_readings(self) -> StoredTable:
-        return self.table("exports/panel", extended(READINGS, region=STRING, weight=DOUBLE))
+        return self.table("exports/panel", extended(schemas.READINGS, region=STRING, weight=DOUBLE))
 
     @property
     def segment_shapes(self) -> StoredTable:
@@ -127,13 +127,3 @@ class Lake:
     def region_curves(self) -> StoredTable:
         columns = schema(region=STRING, weekend=BOOLEAN, slot=INT, flat_kwh=DOUBLE, forecast_kwh=DOUBLE)
         return self.table("models/region_curves", columns)
-
-
-def _tenant_folder(region: Column) -> Column:
-    """A folder name for a region that any file system keeps apart from those of all others.
-
-    The name itself will not do: Spark stores empty text as null, and some file systems ignore case,
-    trailing spaces or Unicode form. So the folder has a readable stem and a digest of the exact text.
-    """
-    stem = F.substring(F.regexp_replace(F.lower(region), "[^a-z0-9]+", "-"), 1, 40)
-    return F.coalesce(F.concat(stem, F.lit("_"), F.substring(F.md5(region), 1, 16)), F.lit("unassigned"))

@@ -29,7 +29,7 @@ class DuplicateKeys(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Partition:
-    """The column whose values name a table's folders: days, or anything else that is few.
+    """The column whose values name a table's folders: days, numbers or plain words, and few of them.
 
     With `derived_from`, the column is computed when writing and hidden when reading.
     """
@@ -44,7 +44,8 @@ class StoredTable:
     """A table at `path`.
 
     Within each file, rows are in `sort_by` order. A `summary` table has so few rows per partition,
-    whatever the number of meters, that one task can write each partition as one file.
+    whatever the number of meters, that one task can write each partition as one file. A write
+    shuffles its rows by partition, unless the caller has `arranged` which task is to write which.
     """
 
     spark: SparkSession
@@ -66,22 +67,22 @@ class StoredTable:
             raise NotATable(f"{self.path} holds {foreign[0]!r}, which is not part of a table")
         return bool(names)
 
-    def scan(self) -> DataFrame:
-        """All rows with their partition column, even a hidden one; none if the table is absent."""
-        if not filesystem.exists(self.spark, self.path):
+    def scan(self, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows with their partition column, even a hidden one; none if the table is absent.
+
+        With `partitions`, the folders of all others are neither listed nor opened.
+        """
+        if partitions is None:
+            paths = [self.path] if filesystem.exists(self.spark, self.path) else []
+        else:
+            paths = self._folders_of(partitions)
+        if not paths:
             return empty_frame(self.spark, self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*paths)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows. With `partitions`, the files of other partitions are not opened."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition.name).isin(list(partitions)))
-        return rows.select(*self.schema.names)
-
-    def read_between(self, first, last) -> DataFrame:
-        """The rows of the partitions from `first` to `last`, both included."""
-        return self.scan().where(F.col(self.partition.name).between(first, last)).select(*self.schema.names)
+        """`scan` with exactly the declared columns."""
+        return self.scan(partitions).select(*self.schema.names)
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition and its `length` in bytes. No file is opened."""
@@ -94,11 +95,11 @@ class StoredTable:
         """The partitions that `rows` belong in."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False, arranged: bool = False) -> None:
         """Replace the whole table, including partitions for which there are no new rows."""
         if self.exists() and not allow_schema_change:
             self._check_stored_schema()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Store `rows` unless the table exists, and tell whether they were stored."""
@@ -108,10 +109,7 @@ class StoredTable:
         return absent
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Add files, creating the table if need be. Earlier files are not touched.
-
-        If the caller has `arranged` the rows, each of their tasks writes its own files.
-        """
+        """Add files, creating the table if need be. Earlier files are not touched."""
         if self.exists():
             self._check_stored_schema()
         self._writer(rows, arranged).mode("append").parquet(self.path)
@@ -131,11 +129,8 @@ class StoredTable:
         with cached(rows.where(self._partition_value().isin(list(partitions)))) as share:
             emptied = set(partitions).difference(self.partitions_of(share))
             self.replace_partitions(share)
-        nothing = empty_frame(self.spark, self.schema).drop(self.partition.name)
-        for value in emptied:
-            folder = filesystem.join(self.path, f"{self.partition.name}={value}")
-            if filesystem.exists(self.spark, folder):
-                nothing.write.mode("overwrite").parquet(folder)
+        for folder in self._folders_of(emptied):
+            empty_frame(self.spark, self.schema).drop(self.partition.name).write.mode("overwrite").parquet(folder)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have these keys, insert the others, and delete nothing.
@@ -162,12 +157,20 @@ class StoredTable:
         return rows.select(*self.schema.names)
 
     def _check_stored_schema(self) -> None:
-        stored = self.spark.read.parquet(self.path)
+        """Every write is checked, so the first file or partition speaks for all of them."""
+        first = filesystem.join(self.path, min(filesystem.visible_names(self.spark, self.path)))
+        stored = self.spark.read.option("basePath", self.path).parquet(first)
         if self.partition and self.partition.name in stored.columns:
             # Folder names carry no type, so Spark's guess at it says nothing.
             stored = stored.withColumn(self.partition.name, F.lit(None).cast(self.partition.data_type))
         check_schema(self._stored_schema(), stored.schema, f"a write to {self.path}")
 
+    def _folders_of(self, partitions: Collection) -> list[str]:
+        """The paths of those of the partitions that exist."""
+        wanted = {f"{self.partition.name}={value}" for value in partitions}
+        found = wanted.intersection(filesystem.visible_names(self.spark, self.path))
+        return [filesystem.join(self.path, name) for name in sorted(found)]
+
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         rows = self._conform(rows)
         if not self.partition:

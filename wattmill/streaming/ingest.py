@@ -9,14 +9,12 @@ from wattmill.functions.columns import first_reason
 from wattmill.functions.times import plus_hours, utc_now
 from wattmill.operators.files import accepted_files, decode_files, decoded_rows, rejected_files
 from wattmill.operators.ledger import entries_for
-from wattmill.operators.readings import has_key, parsed_rows
-from wattmill.schemas import DOUBLE, LEDGER, RAW_READINGS, READING_KEY, STRING, TIME, TIMESTAMP, VALUE, extended, schema
+from wattmill.operators.raw_rows import has_key, parsed_rows
+from wattmill.schemas import LEDGER, RAW_READINGS, READING_KEY, STRING, TIME, VALUE, extended
 from wattmill.sinks.lake import REJECTED_FILES, Lake
 from wattmill.sinks.scratch import cached
 from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home
 
-_PASSED_ON = schema(meterpoint_id=STRING, interval_start=TIMESTAMP, consumption_delta=DOUBLE, source_file=STRING)
-
 
 def file_ingest(files: DataFrame, lake: Lake) -> StreamJob:
     """Decode a stream of files into a raw table, a quarantine of bad files and a ledger of good ones."""
@@ -43,7 +41,7 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
     the days that a batch has to look at to about the last `max_delay_days`.
     """
     home = stream_home(lake, "drop_resends")
-    passed = home.readings_table("readings", _PASSED_ON)
+    passed = home.rows_table("readings")
     set_aside = batch_log(home, "set_aside", extended(RAW_READINGS, reason=STRING))
     reason = first_reason(
         {
@@ -57,7 +55,7 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
         refused = batch.where(F.col("reason").isNotNull()).drop(TIME).withColumnRenamed("time_text", TIME)
         append_once(set_aside, refused, batch_id)
         identity = [*READING_KEY, VALUE]
-        distinct = batch.where(F.col("reason").isNull()).groupBy(*identity).agg(F.min("source_file").alias("source_file"))
-        passed.insert_missing(distinct, identity)
+        copies = batch.where(F.col("reason").isNull()).groupBy(*identity)
+        passed.insert_missing(copies.agg(F.min("source_file").alias("source_file")), identity)
 
     return StreamJob(home, parsed_rows(raw).withColumn("reason", reason), apply_batch, passed)

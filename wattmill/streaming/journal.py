@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wattmill.operators.joins import join_lookup
-from wattmill.operators.readings import clean_readings, latest_rows
+from wattmill.operators.sheets import BY_POSITION, clean_sheets, keep_latest, merge_sheets
 from wattmill.schemas import METER
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import cached
@@ -25,31 +25,31 @@ class Update:
     days: list[date]
     earlier: StoredTable
 
-    def readings(self, days: Collection[date], meters: DataFrame | None = None) -> DataFrame:
-        """The readings of `days` and `meters`, which include the batch's, with the arrivals applied."""
+    def sheets(self, days: Collection[date], meters: DataFrame | None = None) -> DataFrame:
+        """The clean sheets of `days` and `meters`, which include the batch's, with the arrivals applied."""
         earlier = self.earlier.read(days)
         if meters is not None:
             earlier = join_lookup(earlier, meters, METER, "left_semi")
-        return latest_rows(earlier.unionByName(self.arrivals))
+        return merge_sheets(earlier, self.arrivals, BY_POSITION)
 
 
 class Journal:
-    """An append-only table of readings in which the latest row of a key is the one that counts.
+    """An append-only table of sheets in which the latest row for a meter and time is the one that counts.
 
-    A batch writes only its own rows, and rewrites nothing. Appending it twice does no harm, for a
+    A batch writes only its own sheets, and rewrites nothing. Appending it twice does no harm, for a
     copy cannot change which row is the latest.
     """
 
     def __init__(self, home: Lake):
-        self.table = home.readings_table("journal")
+        self.table = home.sheets_table("journal")
 
     @contextmanager
     def update(self, raw: DataFrame) -> Iterator[Update]:
         """Let the block refresh its results from a batch of raw rows, then record the batch."""
-        with cached(clean_readings(raw)) as arrivals:
+        with cached(clean_sheets(raw, keep_positions=True)) as arrivals:
             yield Update(arrivals, self.table.partitions_of(arrivals), self.table)
             self.table.append(arrivals)
 
     def fold(self, days: Collection[date]) -> None:
         """Rewrite `days` without superseded rows and small files. Run it while the stream is stopped."""
-        self.table.replace_partitions(latest_rows(self.table.read(days)))
+        self.table.replace_partitions(keep_latest(self.table.read(days)))

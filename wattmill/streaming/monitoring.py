@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.times import HOUR_SECONDS, plus_hours
-from wattmill.operators.readings import has_key, parsed_rows, valid_rows
+from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
 from wattmill.operators.spans import merge_spans
 from wattmill.schemas import DELIVERY_ORDER, DOUBLE, INT, LONG, METER, STRING, TIME, TIMESTAMP, VALUE, schema
 from wattmill.sinks.lake import Lake, by_date_of

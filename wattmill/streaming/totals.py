@@ -33,7 +33,7 @@ def half_hour_totals(raw: DataFrame, lake: Lake) -> StreamJob:
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with journal.update(batch) as update:
-            totals.replace_partitions(reports.half_hour_window_totals(update.readings(update.days)))
+            totals.replace_partitions(reports.half_hour_window_totals(update.sheets(update.days)))
 
     return StreamJob(home, raw, apply_batch, totals)
 
@@ -47,7 +47,7 @@ def product_daily_totals(raw: DataFrame, reference: ReferenceTables, lake: Lake)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with journal.update(batch) as update:
-            totals.upsert(reports.product_daily_totals(update.readings(update.days), weights), ["display_name", "date"])
+            totals.upsert(reports.product_daily_totals(update.sheets(update.days), weights), ["display_name", "date"])
 
     return StreamJob(home, raw, apply_batch, totals)
 
@@ -67,9 +67,9 @@ def high_usage_alerts(raw: DataFrame, lake: Lake, window_slots: int, limit_kwh:
         with journal.update(batch) as update:
             alert_days = _with_neighbours(update.days, -1)
             meters = update.arrivals.select(METER).distinct()
-            readings = update.readings(_with_neighbours(alert_days, 1), meters)
+            fresh = high_usage_windows(update.sheets(_with_neighbours(alert_days, 1), meters), window_slots, limit_kwh)
             of_others = alerts.read(alert_days).join(meters, METER, "left_anti")
-            alerts.replace_exactly(of_others.unionByName(high_usage_windows(readings, window_slots, limit_kwh)), alert_days)
+            alerts.replace_exactly(of_others.unionByName(fresh), alert_days)
 
     return StreamJob(home, raw, apply_batch, alerts)
 
