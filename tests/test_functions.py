@@ -50,7 +50,8 @@ def test_the_calendar_rounds_down_also_before_1970(spark):
     given = frame(spark, schema(text=STRING), [("1969-12-31 23:45:00",), ("2021-01-03 00:00:00",)])
     time = times.parse_time("text")
     day = times.utc_date(time)
-    parts = [day, times.slot_of(time), times.half_hour_floor(time), times.on_grid(time), times.week_start(day)]
+    slot = times.slot_of(time)
+    parts = [day, slot, times.slot_start(day, slot), times.on_grid(time), times.week_start(day)]
     assert rows(given.select(*parts)) == [
         (date(1969, 12, 31), 47, at("1969-12-31 23:30"), False, date(1969, 12, 29)),
         (date(2021, 1, 3), 0, at("2021-01-03"), True, date(2020, 12, 28)),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from wattmill.operators.agreements import with_region
 from wattmill.operators.files import decode_files, decoded_rows
-from wattmill.operators.readings import clean_readings, plausible_readings
+from wattmill.operators.readings import meter_days, plausible_readings
+from wattmill.operators.sheets import clean_sheets
 from wattmill.plans import consumption, storage
 from wattmill.sources.tables import InputTables
 
@@ -19,10 +20,11 @@ def tables(spark, small_tables):
     return InputTables(spark, small_tables)
 
 
-def test_times_are_parsed_once_and_copies_dropped_before_the_only_shuffle(tables):
-    plan = plan_of(plausible_readings(clean_readings(tables.raw_readings())))
-    _, before_shuffle = plan.split("Exchange")
-    assert "partial_max" in before_shuffle
+def test_times_are_parsed_once_and_single_readings_are_never_shuffled(tables):
+    plan = plan_of(meter_days(plausible_readings(clean_sheets(tables.raw_readings()))))
+    after_shuffles, *between, before_shuffles = plan.split("Exchange")
+    assert "partial_max_by" in before_shuffles
+    assert "posexplode" in after_shuffles and "posexplode" not in "".join(between)
     assert plan.count("RLIKE") == 1 and "received_at" not in plan
 
 
@@ -37,8 +39,9 @@ def test_the_top_of_each_region_is_cut_before_the_shuffle(spark, small_tables):
 
 
 def test_a_range_of_days_prunes_partitions_and_columns(spark, small_tables):
-    plan = plan_of(storage.date_range_consumption(spark, small_tables, first_day=date(2021, 1, 2)))
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2021-01-02", plan) and "source_file" not in plan
+    totals = storage.date_range_consumption(spark, small_tables, first_day=date(2021, 1, 2))
+    assert {path.split("/")[-2] for path in totals.inputFiles()} == {"date=2021-01-02", "date=2021-01-03"}
+    assert "source_file" not in plan_of(totals)
 
 
 def test_a_hot_meter_is_split_when_the_register_is_too_large_to_broadcast(spark, tables, settings):

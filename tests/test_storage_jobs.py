@@ -5,6 +5,7 @@ from pathlib import Path
 
 from tests.support import assert_matches, at, data_files, delivered, envelope, land, rows, sql_result, write_tables
 from wattmill.jobs import maintenance
+from wattmill.operators.readings import reading_rows
 from wattmill.plans import loading_sql, publishing, publishing_sql, storage, storage_sql
 from wattmill.plans.common_sql import READINGS
 from wattmill.sinks.lake import Lake
@@ -16,7 +17,7 @@ def test_an_incremental_load_ends_like_a_full_load_and_then_finds_nothing(spark,
     lake = Lake(spark, tmp_path)
     tables = [lake.readings, lake.ledger, lake.rejected_files, lake.failed_rows]
     storage.incremental_file_load(spark, awkward_tables, output_dir=tmp_path)
-    assert_matches(lake.readings.read().drop("row_pos"), sql_result(loading_sql.LOAD_READING_FILES, awkward_tables))
+    assert_matches(reading_rows(lake.readings.read()), sql_result(loading_sql.LOAD_READING_FILES, awkward_tables))
     before = [rows(table.read()) for table in tables]
     assert storage.incremental_file_load(spark, awkward_tables, output_dir=tmp_path).isEmpty()
     assert [rows(table.read()) for table in tables] == before

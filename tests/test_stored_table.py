@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, rows
+from wattmill.functions.times import days_between
 from wattmill.schemas import DATE, DOUBLE, STRING, SchemaMismatch, extended, schema
 from wattmill.sinks.lake import BY_DATE
 from wattmill.sinks.scratch import cached, materialize
@@ -98,7 +99,7 @@ def test_a_range_is_read_without_opening_other_partitions(table):
     # Made-up damage: reading this file would fail.
     for path in data_files(f"{table.path}/date={SECOND}"):
         path.write_bytes(b"not parquet")
-    assert rows(table.read_between(date(2020, 1, 1), FIRST)) == rows(table.read([FIRST])) == [STORED[1]]
+    assert rows(table.read(days_between(date(2020, 1, 1), FIRST))) == rows(table.read([FIRST])) == [STORED[1]]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, given):

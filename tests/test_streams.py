@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_rows
 from tests.support import assert_matches, at, delivered, envelope, land, rows, series, sql_result, write_table
+from wattmill.operators.readings import reading_rows
 from wattmill.plans import loading_sql, streams, streams_sql
 from wattmill.plans.common_sql import FILES
 from wattmill.sinks.lake import Lake
@@ -147,5 +148,5 @@ def test_folding_the_journal_drops_only_superseded_rows(spark, tmp_path, arrive)
     assert totals_after("c.json", [3.0]) == [3.0, 2.0]
     journal = Journal(stream_home(Lake(spark, tmp_path / "out"), "half_hour_totals"))
     journal.fold([date(2021, 1, 1)])
-    assert journal.table.read().count() == 2
+    assert [row[2:] for row in rows(reading_rows(journal.table.read()))] == [(3.0, "c.json"), (2.0, "a.json")]
     assert totals_after("b.json", [5.0, 6.0]) == [3.0, 6.0]

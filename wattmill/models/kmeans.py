@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.vectors import mean_vector
-from wattmill.models.kernels import as_matrix, nearest_rows
+from wattmill.models.kernels import as_lists, as_matrix, nearest_rows
 from wattmill.schemas import METER
 
 
