@@ -106,7 +106,21 @@ def _raw_readings(chance):
         raw += [(*entry, name, position, received) for position, entry in enumerate(_entries(chance, start))]
     raw += chance.choices(raw, k=300) + raw[:1] * 200
     chance.shuffle(raw)
-    return raw
+    return raw + _sent_again(raw)
+
+
+def _sent_again(raw):
+    """Some files under a new name, unchanged or with one value changed, and one meter's rows under misspelt ids."""
+    names = sorted({row[3] for row in raw})
+    copies = [(*row[:3], f"0 again {row[3]}", *row[4:]) for row in raw if row[3] in names[:4]]
+    edited = [(row[0], row[1] if row[4] else 7.5, row[2], f"0 edited {row[3]}", *row[4:]) for row in raw if row[3] in names[3:5]]
+    misspelt = [
+        (*row[:2], spelling, f"0 {spelling} {row[3]}", *row[4:])
+        for spelling in ("12345E6789 ", " 00000000A1")
+        for row in raw[::9]
+        if row[2] in ("12345e6789", "mètre")
+    ]
+    return copies + edited + misspelt
 
 
 def _reading_files(chance):

@@ -1,22 +1,13 @@
 """Every job whose result SQL can state gives what DuckDB gives, and every job copes with no input."""
 
 import re
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from tests.support import assert_matches, plan_of, sql_result
-from wattmill.plans.catalogue import all_jobs
+from wattmill.plans.catalogue import all_jobs, statement_of
 
 JOBS = all_jobs()
-
-
-def statement_of(name):
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
 WITH_SQL = [name for name in JOBS if statement_of(name)]
 
 

@@ -18,6 +18,11 @@ def is_plausible(value: ColumnOrName) -> Column:
     return as_column(value).between(0.0, MAX_PLAUSIBLE_KWH)
 
 
+def as_kw(kwh: Column) -> Column:
+    """The mean power that uses `kwh` in half an hour."""
+    return kwh * 2
+
+
 def sum_kwh(value: ColumnOrName, weight: ColumnOrName | None = None, over: WindowSpec | None = None) -> Column:
     """The sum of `value`, times `weight` if given. Nulls are skipped; only nulls give null.
 

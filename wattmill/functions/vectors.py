@@ -47,11 +47,6 @@ def sum_of_entries(vector: ColumnOrName) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + F.coalesce(entry, F.lit(0.0)))
 
 
-def mean_of_entries(vector: ColumnOrName) -> Column:
-    """The mean of the values, null if there are none."""
-    return F.try_divide(sum_of_entries(vector), count_of_entries(vector))
-
-
 def middle_of(ordered: ColumnOrName) -> Column:
     """The median of a sorted array without nulls."""
     size = F.size(ordered)

@@ -16,6 +16,7 @@ from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import cached
 from wattmill.sinks.table import StoredTable
+from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
 
 log = logging.getLogger(__name__)
@@ -73,14 +74,23 @@ def run_batch(
     started_at = utc_now()
     lake = Lake(spark, output_dir)
     reference = loading.open_reference(spark, reference)
-    raw = decoded_rows(loading.load_files(loading.open_files(spark, files), lake))
-    loading.quarantine_rows(raw, lake)
-    loading.quarantine_agreements(reference, lake)
+    decoded = loading.decode_once(loading.open_files(spark, files))
+    raw = decoded_rows(decoded)
 
     with cached(clean_sheets(raw)) as sheets, cached(agreements.tariff_weights(reference)) as weights:
-        on_published(publish_half_hour_totals(lake, sheets))
-        on_published(publish_product_averages(lake, sheets, weights))
-        on_published(publish_snapshot(lake, reference, snapshot_day))
-        on_published(publish_product_days(lake, sheets, weights))
+        # The first report fills the cache that the others read.
+        write_together(
+            spark,
+            lambda: on_published(publish_half_hour_totals(lake, sheets)),
+            lambda: loading.quarantine_files(decoded, lake),
+            lambda: loading.quarantine_rows(raw, lake),
+            lambda: loading.quarantine_agreements(reference, lake),
+        )
+        write_together(
+            spark,
+            lambda: on_published(publish_product_averages(lake, sheets, weights)),
+            lambda: on_published(publish_snapshot(lake, reference, snapshot_day)),
+            lambda: on_published(publish_product_days(lake, sheets, weights)),
+        )
         lake.ledger.append(ledger.entries_for(ledger.source_files(sheets), started_at))
     return lake

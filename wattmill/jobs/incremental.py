@@ -23,6 +23,7 @@ from wattmill.schemas import TIME
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialize
 from wattmill.sinks.table import StoredTable
+from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
 
 
@@ -64,8 +65,11 @@ def load_pending_files(files: DataFrame, lake: Lake) -> DataFrame:
     decoded = decode_once(pending_files(files, lake))
     raw = decoded_rows(decoded)
     changes = merge_files(raw, lake.readings)
-    lake.failed_rows.append(failed_rows(raw))
-    lake.rejected_files.append(rejected_files(decoded))
+    write_together(
+        lake.spark,
+        lambda: lake.failed_rows.insert_missing(failed_rows(raw), lake.failed_rows.schema.names),
+        lambda: lake.rejected_files.append(rejected_files(decoded)),
+    )
     lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
     return changes
 

@@ -24,9 +24,11 @@ def open_files(spark: SparkSession, source: FileSource) -> DataFrame:
 
 
 def open_reference(spark: SparkSession, source: ReferenceSource) -> ReferenceTables:
-    if isinstance(source, ReferenceTables):
-        return source
-    return source.reference(spark) if isinstance(source, Database) else InputTables(spark, source).reference()
+    """The reference tables. A database is read once, into scratch space, so that all reports see one state of it."""
+    if isinstance(source, Database):
+        tables = source.reference(spark)._asdict()
+        return ReferenceTables(*[materialize(rows, name) for name, rows in tables.items()])
+    return source if isinstance(source, ReferenceTables) else InputTables(spark, source).reference()
 
 
 def decode_once(files: DataFrame) -> DataFrame:
@@ -35,12 +37,17 @@ def decode_once(files: DataFrame) -> DataFrame:
 
 
 def load_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Decode `files`. Those that cannot be loaded replace the list of files in quarantine."""
+    """Decode `files`, and put those that cannot be loaded in quarantine."""
     decoded = decode_once(files)
-    lake.rejected_files.overwrite(rejected_files(decoded))
+    quarantine_files(decoded, lake)
     return decoded
 
 
+def quarantine_files(checked: DataFrame, lake: Lake) -> None:
+    """Replace the files in quarantine with those of the inspected or decoded files that cannot be loaded."""
+    lake.rejected_files.overwrite(rejected_files(checked))
+
+
 def quarantine_rows(raw: DataFrame, lake: Lake) -> None:
     """Replace the rows in quarantine with those of `raw` that fail a check."""
     lake.failed_rows.overwrite(failed_rows(raw))

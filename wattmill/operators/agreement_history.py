@@ -8,23 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.times import month_start, parse_date
-from wattmill.operators.agreements import (
-    END,
-    START,
-    active_spans,
-    covers,
-    covers_some_day,
-    date_defects,
-    parsed_agreements,
-)
+from wattmill.operators.agreements import END, START, active_spans, covers_some_day, date_defects, parsed_agreements
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.ordering import adjacent_pairs
-from wattmill.operators.spans import merge_spans
+from wattmill.operators.spans import day_number, merge_spans, numbered_day
 from wattmill.schemas import METER
 from wattmill.sources.tables import ReferenceTables
 
 _AGREEMENTS_PER_PART = 256
-_OPEN_END = 2**31 - 1
 
 
 def agreement_issues(reference: ReferenceTables) -> DataFrame:
@@ -57,55 +48,63 @@ def agreement_issues(reference: ReferenceTables) -> DataFrame:
 def overlapping_agreements(agreement: DataFrame) -> DataFrame:
     """Each two agreements that cover one meter on a common day, with the days they share.
 
-    Two agreements overlap exactly if one covers the day on which the other starts. So each is
-    listed under the start days that it covers, and the join is on meter and day: it forms no
-    pairs of agreements that merely share a meter. A day with many starts is split into parts.
+    Two agreements overlap exactly if one covers the day on which the other starts. So a meter's
+    starts are put into numbered parts, in order of their day, and each agreement is joined to just
+    the range of parts that it covers. The work grows with the overlaps found, not with the pairs of
+    agreements that share a meter.
     """
-    terms = _covering(agreement).select("agreement_id", METER, START, END)
-    start_days = (
-        terms.groupBy(METER, F.col(START).alias("overlap_from"))
-        .agg(F.ceil(F.count("*") / _AGREEMENTS_PER_PART).alias("parts"))
-        .groupBy(METER)
-        .agg(F.collect_list(F.struct("overlap_from", "parts")).alias("start_days"))
-    )
-    listed = join_lookup(terms, start_days, METER).select(
+    terms = _covering(agreement).select(
         METER,
         F.struct("agreement_id", START, END).alias("term"),
-        F.inline(F.filter("start_days", lambda start: covers(start["overlap_from"]))),
-    )
-    covering = listed.select(
-        METER, "overlap_from", F.col("term").alias("a"), F.explode(F.sequence(F.lit(1), "parts")).alias("part")
+        day_number(START).alias("start_day"),
+        day_number(END).alias("end_day"),
     )
-    starting = listed.where(F.col("term")[START] == F.col("overlap_from")).select(
-        METER, "overlap_from", F.col("term").alias("b"), (F.pmod(F.hash("term"), "parts") + 1).alias("part")
+    parts = _parts_by_day(terms)
+    at_start = parts.withColumnsRenamed({"day": "start_day", "parts_before": "first_part"})
+    at_end = parts.select(METER, F.col("day").alias("end_day"), (F.col("parts_before") - 1).alias("last_part"))
+    started = join_lookup(terms, at_start, [METER, "start_day"])
+    own_part = F.col("first_part") + F.pmod(F.hash("term"), "parts")
+    starting = started.select(METER, F.col("term").alias("b"), own_part.alias("part"))
+    covering = join_lookup(started, at_end, [METER, "end_day"]).select(
+        METER, F.col("term").alias("a"), F.explode(F.sequence("first_part", "last_part")).alias("part")
     )
     a, b = F.col("a"), F.col("b")
     overlap_to = F.least(a[END], b[END])
     return (
-        covering.join(starting.hint("merge"), [METER, "overlap_from", "part"])
+        covering.join(starting.hint("merge"), [METER, "part"])
         .where((a[START] < b[START]) | (a["agreement_id"] < b["agreement_id"]))
         .select(
             F.least(a["agreement_id"], b["agreement_id"]).alias("agreement_id"),
             F.greatest(a["agreement_id"], b["agreement_id"]).alias("other_agreement_id"),
             METER,
-            "overlap_from",
+            b[START].alias("overlap_from"),
             overlap_to.alias("overlap_to"),
-            F.datediff(overlap_to, "overlap_from").alias("overlap_days"),
+            F.datediff(overlap_to, b[START]).alias("overlap_days"),
         )
     )
 
 
+def _parts_by_day(terms: DataFrame) -> DataFrame:
+    """Per meter and `day` on which a term starts or ends: the `parts` that its starts fill, and the `parts_before`."""
+    return (
+        terms.select(METER, F.posexplode(F.array("start_day", "end_day")).alias("bound", "day"))
+        .groupBy(METER, "day")
+        .agg(F.ceil(F.count_if(F.col("bound") == 0) / _AGREEMENTS_PER_PART).alias("parts"))
+        .withColumn("parts_before", F.sum("parts").over(Window.partitionBy(METER).orderBy("day")) - F.col("parts"))
+    )
+
+
 def supply_periods(agreement: DataFrame) -> DataFrame:
     """Each meter's unbroken periods of supply, with the uncovered days before each."""
     starts = (
         _covering(agreement)
-        .groupBy(METER, F.unix_date(START).alias("span_start"))
-        .agg(F.max(F.coalesce(F.unix_date(END), F.lit(_OPEN_END))).alias("span_end"), F.count("*").alias("agreements"))
+        .groupBy(METER, day_number(START).alias("span_start"))
+        .agg(F.max(day_number(END)).alias("span_end"), F.count("*").alias("agreements"))
     )
     return merge_spans(starts, [METER], totals=[F.sum("agreements").alias("agreements")]).select(
         METER,
-        F.date_from_unix_date("span_start").alias("period_from"),
-        F.date_from_unix_date(F.nullif("span_end", F.lit(_OPEN_END))).alias("period_to"),
+        numbered_day("span_start").alias("period_from"),
+        numbered_day("span_end").alias("period_to"),
         "agreements",
         (F.col("span_start") - F.col("previous_end")).alias("gap_days"),
     )

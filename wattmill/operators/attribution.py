@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ _PRECEDENCE = (START, "agreement_id", "product_row")
 _SALTS = 32
 
 
+def term_in_force(day: date) -> Column:
+    """An aggregate over a meter's usable agreements: the `TERM_COLUMNS` of the one in force on `day`, or null."""
+    return F.max(F.when(covers(F.lit(day)), _ranked_term()))
+
+
 def agreement_timeline(reference: ReferenceTables) -> DataFrame:
     """Each meter's covered days, cut into stretches with one agreement in force.
 
@@ -27,9 +34,8 @@ def agreement_timeline(reference: ReferenceTables) -> DataFrame:
     Where agreements start, the best of them takes over. Only where one ends while others run on
     are the meter's agreements searched, in a join that is salted against a meter with very many.
     """
-    term = F.struct(*_PRECEDENCE, *[name for name in TERM_COLUMNS if name not in _PRECEDENCE])
     covering = usable_agreements(reference).where(covers_some_day())
-    terms = covering.groupBy(METER, START, END).agg(F.max(term).alias("term"))
+    terms = covering.groupBy(METER, START, END).agg(F.max(_ranked_term()).alias("term"))
 
     every_salt = F.when(F.col("opening").isNull(), F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     salted = terms.withColumnRenamed(METER, "term_meter").withColumn("term_salt", F.pmod(F.hash(START, END), _SALTS))
@@ -73,3 +79,7 @@ def attribute(days: DataFrame, timeline: DataFrame, how: str = "inner") -> DataF
     )
     lookup = timeline.withColumnRenamed(METER, "timeline_meter")
     return join_lookup(days, lookup, in_force, how).select(*days.columns, *TERM_COLUMNS)
+
+
+def _ranked_term() -> Column:
+    return F.struct(*_PRECEDENCE, *[name for name in TERM_COLUMNS if name not in _PRECEDENCE])

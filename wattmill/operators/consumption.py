@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.energy import mean_kwh, sum_kwh, sum_kwh_or_zero
+from wattmill.functions.energy import as_kw, mean_kwh, sum_kwh, sum_kwh_or_zero
 from wattmill.functions.times import is_weekend, month_start, utc_date, week_start
 from wattmill.operators.agreements import with_region
 from wattmill.operators.attribution import attribute
@@ -146,5 +146,24 @@ def rolling_weeks(sheets: DataFrame) -> DataFrame:
     )
 
 
+def standby_load(sheets: DataFrame, min_readings: int) -> DataFrame:
+    """Per meter, the power that it draws around the clock, and the share of its consumption that this makes.
+
+    It is the median of the lowest half hour of each day with at least `min_readings` plausible ones,
+    so a power cut or a day away does not move it.
+    """
+    days = meter_days(plausible_readings(sheets), F.min(VALUE).alias("min_kwh"))
+    standby_kwh = F.median("min_kwh")
+    return (
+        days.where(F.col("readings") >= min_readings)
+        .groupBy(METER)
+        .agg(
+            F.count("*").alias("days"),
+            as_kw(standby_kwh).alias("standby_kw"),
+            F.try_divide(standby_kwh * F.sum("readings"), sum_kwh("total_kwh")).alias("standby_share"),
+        )
+    )
+
+
 def _attributed_days(sheets: DataFrame, timeline: DataFrame) -> DataFrame:
     return attribute(meter_days(unpack(sheets)), timeline)

@@ -41,8 +41,8 @@ def plausible_readings(sheets: DataFrame) -> DataFrame:
     return unpack(_on_grid(sheets)).where(is_plausible(VALUE))
 
 
-def meter_days(readings: DataFrame) -> DataFrame:
-    """Per meter and date of unpacked readings: their number as `readings`, `total_kwh` and `max_kwh`.
+def meter_days(readings: DataFrame, *more: Column) -> DataFrame:
+    """Per meter and date of unpacked readings: their number as `readings`, `total_kwh`, `max_kwh` and `more`.
 
     Fresh from `clean_sheets`, the readings are already partitioned that way, so nothing is shuffled.
     """
@@ -50,6 +50,7 @@ def meter_days(readings: DataFrame) -> DataFrame:
         F.count("*").alias("readings"),
         sum_kwh(VALUE).alias("total_kwh"),
         F.max(VALUE).alias("max_kwh"),
+        *more,
     )
 
 

@@ -16,7 +16,6 @@ from wattmill.functions.columns import evaluate_once
 from wattmill.functions.masks import holds, mask_of, single_bit, without
 from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_start
 from wattmill.functions.vectors import all_slots, blanks, count_of_entries, mean_vector, sum_of_entries
-from wattmill.operators.joins import join_lookup
 from wattmill.operators.readings import day_profiles, grid_readings, plausible_profiles
 from wattmill.operators.spans import merge_spans
 from wattmill.schemas import METER, TIME
@@ -102,10 +101,10 @@ def estimated_days(sheets: DataFrame, first_day: date, last_day: date) -> DataFr
     """Each meter's days in a period, with missing half hours estimated from its own like days.
 
     The estimate is the mean of the meter's plausible readings at that weekday and time in the
-    period. Days run from the meter's first to its last day with such a reading.
+    period. Days run from the meter's first to its last day with such a reading. A group of like days
+    holds one for each week of the period, however much the meter sent.
     """
-    profiles = plausible_profiles(sheets.where(F.col("date").between(first_day, last_day))).repartition(METER)
-    usual = profiles.groupBy(METER, F.weekday("date").alias("weekday")).agg(mean_vector("slot_kwh").alias("usual_kwh"))
+    profiles = plausible_profiles(sheets.where(F.col("date").between(first_day, last_day)))
     next_profile = F.lead("date").over(Window.partitionBy(METER).orderBy("date"))
     days = (
         profiles.withColumn("until", F.coalesce(F.date_sub(next_profile, 1), "date"))
@@ -113,16 +112,16 @@ def estimated_days(sheets: DataFrame, first_day: date, last_day: date) -> DataFr
         .select(
             METER,
             F.col("day").alias("date"),
-            F.weekday("day").alias("weekday"),
             F.when(F.col("day") == F.col("date"), F.col("slot_kwh")).otherwise(blanks(SLOTS_PER_DAY)).alias("slot_kwh"),
         )
     )
-    usual_kwh = F.coalesce("usual_kwh", blanks(SLOTS_PER_DAY))
-    estimates = F.zip_with("slot_kwh", usual_kwh, lambda actual, estimate: F.when(actual.isNull(), estimate))
+    estimates = F.zip_with("slot_kwh", "usual_kwh", lambda actual, estimate: F.when(actual.isNull(), estimate))
     found = F.struct(F.array_compact("slot_kwh").alias("actual"), F.array_compact(estimates).alias("estimated"))
     actual, estimated = F.size("found.actual").cast("long"), F.size("found.estimated").cast("long")
     return (
-        join_lookup(days, usual, [METER, "weekday"], "left")
+        days.groupBy(METER, F.weekday("date"))
+        .agg(F.collect_list(F.struct("date", "slot_kwh")).alias("days"), mean_vector("slot_kwh").alias("usual_kwh"))
+        .select(METER, "usual_kwh", F.inline("days"))
         .withColumn("found", evaluate_once(found))
         .select(
             METER,

@@ -7,6 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.functions.columns import ColumnOrName
+
+_OPEN_END = 2**31 - 1
+
+
+def day_number(day: ColumnOrName) -> Column:
+    """A date as the bound of a span. Null, an open end, comes after every date."""
+    return F.coalesce(F.unix_date(day), F.lit(_OPEN_END))
+
+
+def numbered_day(number: ColumnOrName) -> Column:
+    """The date or open end that a `day_number` stands for."""
+    return F.date_from_unix_date(F.nullif(number, F.lit(_OPEN_END)))
+
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], reach: int = 0, totals: Sequence[Column] = ()) -> DataFrame:
     """Per key, merge every span that starts at most `reach` after the end of earlier ones.

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
 from wattmill.plans import (
     agreements,
+    billing,
     consumption,
     ledger,
     loading,
     models,
+    portfolio,
     publishing,
     quality,
     series,
@@ -20,7 +24,20 @@ from wattmill.plans import (
     streams,
 )
 
-_MODULES = (publishing, loading, ledger, storage, quality, agreements, consumption, series, streams, models)
+_MODULES = (
+    publishing,
+    loading,
+    ledger,
+    storage,
+    quality,
+    agreements,
+    portfolio,
+    consumption,
+    billing,
+    series,
+    streams,
+    models,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -30,3 +47,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def statement_of(name: str) -> str | None:
+    """The DuckDB SQL that states a job's result with its default parameters, if SQL can."""
+    module = f"{all_jobs()[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None

@@ -64,6 +64,11 @@ def rolling_weekly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.rolling_weeks(clean_sheets(InputTables(spark, data_dir).raw_readings()))
 
 
+def standby_load(spark: SparkSession, data_dir: str, *, min_readings: int = 40) -> DataFrame:
+    """Estimate the load that each meter never switches off, and its share of the bill, for energy advice."""
+    return consumption.standby_load(clean_sheets(InputTables(spark, data_dir).raw_readings()), min_readings)
+
+
 def approx_meter_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Estimate the reporting meters per tariff name by day, week and month, from stored daily sketches."""
     tables, stored = InputTables(spark, data_dir), Lake(spark, output_dir).meter_sketches

@@ -64,3 +64,14 @@ SELECT meterpoint_id, d.date, d.kwh AS day_kwh,
     sum(e.kwh) FILTER (d.date - e.date BETWEEN 7 AND 13) AS previous_week_kwh
 FROM days d JOIN days e USING (meterpoint_id) GROUP BY ALL
 """
+
+STANDBY_LOAD = f"""
+WITH {READINGS},
+days AS (
+    SELECT meterpoint_id, count(*) AS readings, min(consumption_delta) AS lowest, sum(consumption_delta) AS kwh
+    FROM plausible GROUP BY meterpoint_id, date HAVING count(*) >= 40
+)
+SELECT meterpoint_id, count(*) AS days, 2 * median(lowest) AS standby_kw,
+    median(lowest) * sum(readings) / nullif(sum(kwh), 0) AS standby_share
+FROM days GROUP BY meterpoint_id
+"""

@@ -49,10 +49,9 @@ def rejected_reading_files(
     spark: SparkSession, data_dir: str, *, input_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Put the files that cannot be loaded in quarantine, each with its reason, and list them."""
-    quarantine = Lake(spark, output_dir).rejected_files
-    inspected = files.inspect_files(InputTables(spark, data_dir).reading_files(input_dir))
-    quarantine.overwrite(files.rejected_files(inspected))
-    return quarantine.read().select("file_name", "reason")
+    lake = Lake(spark, output_dir)
+    loading.quarantine_files(files.inspect_files(InputTables(spark, data_dir).reading_files(input_dir)), lake)
+    return lake.rejected_files.read().select("file_name", "reason")
 
 
 def file_header_drift(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.jobs.loading import quarantine_rows
-from wattmill.operators import deliveries, quality
+from wattmill.operators import deliveries, quality, repairs
 from wattmill.operators.agreements import usable_agreements
 from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
@@ -66,3 +66,14 @@ def late_data_restatements(spark: SparkSession, data_dir: str, *, first_report_h
 def heavy_sending_meters(spark: SparkSession, data_dir: str, *, min_percent: float = 2.0) -> DataFrame:
     """Spot the meters that flood the feed on a day, such as one whose gateway is stuck re-sending."""
     return deliveries.heavy_senders(InputTables(spark, data_dir).raw_readings(), min_percent)
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that only repeat an earlier one under a new name, which the ledger cannot notice."""
+    return repairs.resent_files(InputTables(spark, data_dir).raw_readings())
+
+
+def meter_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match misspelt meter ids with the register, and count the readings that correcting each would recover."""
+    tables = InputTables(spark, data_dir)
+    return repairs.meter_id_repairs(tables.raw_readings(), tables.read("meterpoint"))

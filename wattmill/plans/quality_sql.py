@@ -99,3 +99,29 @@ SELECT received_at::DATE AS received_date, meterpoint_id, count(*) AS row_estima
 FROM raw_readings WHERE meterpoint_id IS NOT NULL GROUP BY received_date, meterpoint_id
 QUALIFY row_estimate * 50 >= day_rows
 """
+
+RESENT_FILES = """
+WITH contents AS (
+    SELECT source_file, min(received_at) AS received_at, count(*) AS row_count,
+        to_json(list((row_pos, interval_start, consumption_delta + 0.0, meterpoint_id) ORDER BY row_pos)) AS content
+    FROM (SELECT DISTINCT * FROM raw_readings) GROUP BY source_file
+)
+SELECT source_file, received_at, row_count, first_value(source_file) OVER alike AS original_file,
+    first_value(received_at) OVER alike AS original_received_at
+FROM contents WINDOW alike AS (PARTITION BY content::VARCHAR ORDER BY received_at, source_file)
+QUALIFY source_file <> original_file
+"""
+
+METER_ID_REPAIRS = f"""
+WITH {READINGS},
+matches AS (
+    SELECT u.meterpoint_id, min(m.meterpoint_id) AS registered_id
+    FROM (SELECT DISTINCT meterpoint_id FROM readings ANTI JOIN meterpoint USING (meterpoint_id)) u
+    JOIN meterpoint m ON lower(trim(u.meterpoint_id, ' ')) = lower(trim(m.meterpoint_id, ' '))
+    GROUP BY u.meterpoint_id HAVING count(DISTINCT m.meterpoint_id) = 1
+)
+SELECT r.meterpoint_id, registered_id, count(*) AS readings, count(*) FILTER (k.meterpoint_id IS NULL) AS recoverable
+FROM readings r JOIN matches USING (meterpoint_id)
+LEFT JOIN readings k ON k.meterpoint_id = registered_id AND k.interval_start = r.interval_start
+GROUP BY r.meterpoint_id, registered_id
+"""

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most jobs begin with the same stages. Without a stage number in its name, their code is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -150,7 +150,8 @@ class StoredTable:
         """Append those of `rows` whose keys are not stored yet. The keys have to determine the partition."""
         if not self.create_if_absent(rows):
             with cached(rows):
-                self.append(_without(rows, self.read(self.partitions_of(rows)), keys))
+                stored = self.read(self.partitions_of(rows) if self.partition else None)
+                self.append(_without(rows, stored, keys))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         check_schema(rows.schema, self.schema, f"rows for {self.path}")

@@ -13,6 +13,7 @@ from wattmill.operators.raw_rows import has_key, parsed_rows
 from wattmill.schemas import LEDGER, RAW_READINGS, READING_KEY, STRING, TIME, VALUE, extended
 from wattmill.sinks.lake import REJECTED_FILES, Lake
 from wattmill.sinks.scratch import cached
+from wattmill.sinks.together import write_together
 from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home
 
 
@@ -53,9 +54,12 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         refused = batch.where(F.col("reason").isNotNull()).drop(TIME).withColumnRenamed("time_text", TIME)
-        append_once(set_aside, refused, batch_id)
         identity = [*READING_KEY, VALUE]
-        copies = batch.where(F.col("reason").isNull()).groupBy(*identity)
-        passed.insert_missing(copies.agg(F.min("source_file").alias("source_file")), identity)
+        firsts = batch.where(F.col("reason").isNull()).groupBy(*identity).agg(F.min("source_file").alias("source_file"))
+        write_together(
+            batch.sparkSession,
+            lambda: passed.insert_missing(firsts, identity),
+            lambda: append_once(set_aside, refused, batch_id),
+        )
 
     return StreamJob(home, parsed_rows(raw).withColumn("reason", reason), apply_batch, passed)

@@ -16,6 +16,8 @@ from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import cached
 from wattmill.sinks.table import StoredTable
 
+_BATCHES_PER_FOLD = 20
+
 
 @dataclass(frozen=True, eq=False)
 class Update:
@@ -36,20 +38,24 @@ class Update:
 class Journal:
     """An append-only table of sheets in which the latest row for a meter and time is the one that counts.
 
-    A batch writes only its own sheets, and rewrites nothing. Appending it twice does no harm, for a
-    copy cannot change which row is the latest.
+    A batch appends its own sheets. Doing so twice does no harm, for a copy cannot change which row is
+    the latest. Now and then a batch folds the days it touched, so that neither superseded rows nor
+    small files pile up.
     """
 
     def __init__(self, home: Lake):
         self.table = home.sheets_table("journal")
 
     @contextmanager
-    def update(self, raw: DataFrame) -> Iterator[Update]:
+    def update(self, raw: DataFrame, batch_id: int) -> Iterator[Update]:
         """Let the block refresh its results from a batch of raw rows, then record the batch."""
         with cached(clean_sheets(raw, keep_positions=True)) as arrivals:
-            yield Update(arrivals, self.table.partitions_of(arrivals), self.table)
+            days = self.table.partitions_of(arrivals)
+            yield Update(arrivals, days, self.table)
             self.table.append(arrivals)
+        if (batch_id + 1) % _BATCHES_PER_FOLD == 0:
+            self.fold(days)
 
     def fold(self, days: Collection[date]) -> None:
-        """Rewrite `days` without superseded rows and small files. Run it while the stream is stopped."""
+        """Rewrite `days` without superseded rows and small files. No batch may be under way."""
         self.table.replace_partitions(keep_latest(self.table.read(days)))

@@ -31,8 +31,8 @@ def half_hour_totals(raw: DataFrame, lake: Lake) -> StreamJob:
     journal = Journal(home)
     totals = home.table("totals", _WINDOW_TOTALS, by_date_of("window_start"), summary=True)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with journal.update(batch) as update:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with journal.update(batch, batch_id) as update:
             totals.replace_partitions(reports.half_hour_window_totals(update.sheets(update.days)))
 
     return StreamJob(home, raw, apply_batch, totals)
@@ -45,8 +45,8 @@ def product_daily_totals(raw: DataFrame, reference: ReferenceTables, lake: Lake)
     totals = home.table("totals", PRODUCT_DAYS, BY_DATE, summary=True)
     weights = tariff_weights(reference)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with journal.update(batch) as update:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with journal.update(batch, batch_id) as update:
             totals.upsert(reports.product_daily_totals(update.sheets(update.days), weights), ["display_name", "date"])
 
     return StreamJob(home, raw, apply_batch, totals)
@@ -63,8 +63,8 @@ def high_usage_alerts(raw: DataFrame, lake: Lake, window_slots: int, limit_kwh:
     journal = Journal(home)
     alerts = home.table("alerts", _USAGE_ALERTS, by_date_of("window_start"))
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with journal.update(batch) as update:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with journal.update(batch, batch_id) as update:
             alert_days = _with_neighbours(update.days, -1)
             meters = update.arrivals.select(METER).distinct()
             fresh = high_usage_windows(update.sheets(_with_neighbours(alert_days, 1), meters), window_slots, limit_kwh)
