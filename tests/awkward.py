@@ -7,6 +7,8 @@ from datetime import timedelta
 from tests.support import HALF_HOUR, HEADER, at, envelope
 
 METERS = ["00000000a1", "00000000A1", " 00000000a1", "0000012345", "12345e6789", "", "mètre", "unlisted"]
+# The first resembles one registered meter, the second several.
+MISSPELT_METERS = ["12345E6789 ", " 00000000A1"]
 
 BAD_TIMES = [
     None,
@@ -110,25 +112,26 @@ def _raw_readings(chance):
 
 
 def _sent_again(raw):
-    """Some files under a new name, unchanged or with one value changed, and one meter's rows under misspelt ids."""
-    names = sorted({row[3] for row in raw})
-    copies = [(*row[:3], f"0 again {row[3]}", *row[4:]) for row in raw if row[3] in names[:4]]
-    edited = [(row[0], row[1] if row[4] else 7.5, row[2], f"0 edited {row[3]}", *row[4:]) for row in raw if row[3] in names[3:5]]
-    misspelt = [
-        (*row[:2], spelling, f"0 {spelling} {row[3]}", *row[4:])
-        for spelling in ("12345E6789 ", " 00000000A1")
-        for row in raw[::9]
-        if row[2] in ("12345e6789", "mètre")
-    ]
-    return copies + edited + misspelt
+    """Some files under a new name, unchanged or with one value changed, and some rows under misspelt ids."""
+    names, again = sorted({row[3] for row in raw}), []
+    for time, value, meter, name, position, received in raw:
+        if name in names[:4]:
+            again.append((time, value, meter, f"0 copy {name}", position, received))
+        if name in names[3:5]:
+            again.append((time, value if position else 7.5, meter, f"0 edited {name}", position, received))
+        if meter in ("12345e6789", "mètre") and position % 9 == 0:
+            again += [(time, value, wrong, f"0 {wrong} {name}", position, received) for wrong in MISSPELT_METERS]
+    return again
 
 
 def _reading_files(chance):
     def reordered(entries):
-        return envelope([[meter, "x", value, time] for time, value, meter in entries], [HEADER[2], "note", *HEADER[1::-1]])
+        header = ["meterpoint_id", "note", "consumption_delta", "interval_start"]
+        return envelope([[meter, "x", value, time] for time, value, meter in entries], header)
 
     def quoted(entries):
-        return envelope([[time, chance.choice([str(value), "ERR", "NaN", True, 2]), meter] for time, value, meter in entries])
+        others = ["ERR", "NaN", True, 2]
+        return envelope([[time, chance.choice([str(value), *others]), meter] for time, value, meter in entries])
 
     sound = [
         envelope,

@@ -9,6 +9,22 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_rows
 from tests.support import write_tables
 
+# These save time on planning, on compiling code that runs once, and on the process that Hadoop
+# starts for every local file. None changes a plan or a result.
+FOR_MANY_SMALL_JOBS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms2g -Xmn500m -XX:MetaspaceSize=500m -XX:TieredStopAtLevel=1 "
+        "-XX:ReservedCodeCacheSize=400m -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +35,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config(map=FOR_MANY_SMALL_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,4 @@
-"""The full run, on a case small enough to work out by hand."""
+"""The full and the incremental run, on a case small enough to work out by hand."""
 
 from datetime import date
 from pathlib import Path
@@ -49,6 +49,12 @@ def paths(tmp_path):
     return str(files), reference, str(tmp_path / "out")
 
 
+def command(spark, name, files, reference, output):
+    options = ["--files", files, "--reference", reference, "--output-dir", output, "--snapshot-day", "2021-01-01"]
+    cli.main([name, *options], spark)
+    return Lake(spark, output)
+
+
 def reports(lake):
     return [rows(table.read()) for table in lake.reports]
 
@@ -58,13 +64,12 @@ def logged(lake):
 
 
 def test_the_command_publishes_the_reports_and_accounts_for_all_input(spark, paths):
-    files, reference, output = paths
-    cli.main(["run", "--files", files, "--reference", reference, "--output-dir", output, "--snapshot-day", "2021-01-01"], spark)
-    lake = Lake(spark, output)
+    lake = command(spark, "run", *paths)
     assert reports(lake) == REPORTS
     assert logged(lake) == ["a.json", "b.json", "c.json"]
     assert rows(lake.rejected_files.read().select("file_name", "reason")) == [("d.json", "bad_json")]
-    assert rows(lake.failed_rows.read().select("source_file", "reason")) == [("a.json", "bad_time"), ("b.json", "null_value")]
+    failed_rows = lake.failed_rows.read().select("source_file", "reason")
+    assert rows(failed_rows) == [("a.json", "bad_time"), ("b.json", "null_value")]
     assert rows(lake.malformed_agreements.read().select("agreement_id", "reason")) == [(7, "bad_end")]
     assert {path.parent.name for path in data_files(lake.half_hour_totals.path)} == {f"date={FIRST}", f"date={SECOND}"}
 
@@ -91,6 +96,42 @@ def test_a_failed_write_fails_the_run_and_a_restart_completes_it(spark, paths):
     assert logged(lake) == ["a.json", "b.json", "c.json"]
 
 
+def test_a_failed_update_leaves_its_files_pending(spark, paths):
+    lake = Lake(spark, paths[2])
+    obstacle = Path(lake.product_days.path, "in the way")
+    land(obstacle.parent, obstacle.name, "")
+    with pytest.raises(NotATable):
+        command(spark, "update", *paths)
+    assert lake.readings.exists() and not lake.ledger.exists()
+
+    obstacle.unlink()
+    assert reports(command(spark, "update", *paths)) == REPORTS
+    assert logged(lake) == ["a.json", "b.json", "b2.json", "c.json"]
+
+
+def test_an_update_after_a_full_run_rewrites_only_the_corrected_day(spark, paths):
+    lake = command(spark, "run", *paths)
+    untouched = {path for path in data_files(lake.folder) if path.parent.name == f"date={FIRST}"}
+    land(Path(paths[0]), "e.json", envelope([[MIDNIGHT, 1.0, "m2"]]))
+
+    command(spark, "update", *paths)
+
+    totals, averages, snapshot, days = reports(lake)
+    assert totals == [(at(EARLY), 3, 5.5), (at(MIDNIGHT), 2, 3.0)]
+    assert averages[2:] == [(at(MIDNIGHT), "Fixed", 5 / 3), (at(MIDNIGHT), "Flex", 1.0)]
+    assert snapshot == REPORTS[2]
+    assert days[1::2] == [("Fixed", SECOND, 2, 5.0), ("Flex", SECOND, 1, 1.0)]
+    assert len(untouched) == 3 and untouched < data_files(lake.folder)
+
+
+def test_updates_know_of_the_files_that_a_full_run_between_them_loaded(spark, paths):
+    assert reports(command(spark, "update", *paths)) == REPORTS
+    land(Path(paths[0]), "e.json", envelope([[MIDNIGHT, 1.0, "m2"]]))
+    command(spark, "run", *paths)
+    land(Path(paths[0]), "f.json", envelope([[MIDNIGHT, 0.5, "m3"]]))
+    assert rows(command(spark, "update", *paths).half_hour_totals.read())[1] == (at(MIDNIGHT), 3, 3.5)
+
+
 def test_a_named_job_takes_its_parameters_from_the_command_line(spark, paths, tmp_path):
     saved = str(tmp_path / "saved")
     cli.main(["active_agreements", paths[1], "--snapshot-day", "2020-03-01", "--save-to", saved], spark)

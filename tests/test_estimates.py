@@ -33,7 +33,9 @@ def test_meter_estimates_are_close_to_the_exact_counts(spark, tables):
 
 
 def test_daily_sketches_combine_without_counting_a_meter_twice(spark, tmp_path):
-    entries = [(f"2021-01-0{day} 00:00:00", None, f"m{day * 5000 + meter}") for day in (4, 5) for meter in range(20_000)]
+    entries = [
+        (f"2021-01-0{day} 00:00:00", None, f"m{day * 5000 + meter}") for day in (4, 5) for meter in range(20_000)
+    ]
     meters = sorted({entry[2] for entry in entries})
     tables = write_tables(
         tmp_path,
@@ -42,7 +44,8 @@ def test_daily_sketches_combine_without_counting_a_meter_twice(spark, tmp_path):
         product=[(1, "P", "Fixed", 0)],
         meterpoint=[(meter, None) for meter in meters],
     )
-    estimates = {(grain, start): count for _, grain, start, count in rows(consumption.approx_meter_counts(spark, tables))}
+    result = rows(consumption.approx_meter_counts(spark, tables))
+    estimates = {(grain, start): count for _, grain, start, count in result}
     assert estimates["day", date(2021, 1, 5)] == pytest.approx(20_000, rel=0.03)
     assert estimates["week", date(2021, 1, 4)] == pytest.approx(25_000, rel=0.03)
 
@@ -54,7 +57,8 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark, tables):
     FROM readings LEFT JOIN regions USING (meterpoint_id) WHERE consumption_delta IS NOT NULL GROUP BY ALL
     """
     estimated = rows(consumption.approx_consumption_quantiles(spark, tables))
-    for (*key, values), (region, day, count, *quantiles) in zip(rows(sql_result(statement, tables)), estimated, strict=True):
+    exact = rows(sql_result(statement, tables))
+    for (*key, values), (region, day, count, *quantiles) in zip(exact, estimated, strict=True):
         assert [region, day, count] == [*key, len(values)] and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             below, up_to = bisect_left(values, value), bisect_right(values, value)

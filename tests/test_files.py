@@ -51,7 +51,8 @@ def test_each_kind_of_damage_gets_its_reason(spark):
 def test_a_folder_loads_by_header_and_reports_every_bad_file(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     land(folder, "a 1%.json", envelope([ENTRY, ["2021-01-01 01:00:00", 1, "0000012345"]], indent=2))
-    land(folder, "b+é.json", envelope([["0000012345", "x", "0.75", "2021-01-01T00:30:00"]], [HEADER[2], "n", *HEADER[1::-1]]))
+    reordered = ["meterpoint_id", "note", "consumption_delta", "interval_start"]
+    land(folder, "b+é.json", envelope([["0000012345", "x", "0.75", "2021-01-01T00:30:00"]], reordered))
     land(folder, "c.json.tmp", envelope([[ENTRY[0], 9.0, "unfinished"]]))
     land(folder, "older/d.json", envelope([[ENTRY[0], 9.0, "elsewhere"]]))
     land(folder, "empty é.json", "")

@@ -37,7 +37,9 @@ def keyed(spark, groups):
 
 def test_positions_are_those_of_a_full_sort(spark, groups):
     placed = with_positions(keyed(spark, groups), ["key"], ["value"], F.shiftright("value", 9))
-    expected = {(key, value, place, len(values)) for key, values in groups.items() for place, value in enumerate(values, 1)}
+    expected = {
+        (key, value, place, len(values)) for key, values in groups.items() for place, value in enumerate(values, 1)
+    }
     assert set(rows(placed.select("key", "value", "position", "group_size"))) == expected
 
 

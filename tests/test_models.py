@@ -107,7 +107,9 @@ def assert_same_but_for_the_forecast(result, statement, tables):
 def test_the_meter_forecast_beats_last_week(spark, tables, medium_tables):
     statement = f"""
     WITH {READINGS},
-    means AS (SELECT meterpoint_id, avg(consumption_delta) AS mean FROM plausible WHERE date < '2021-01-04' GROUP BY ALL)
+    means AS (
+        SELECT meterpoint_id, avg(consumption_delta) AS mean FROM plausible WHERE date < '2021-01-04' GROUP BY ALL
+    )
     SELECT p.meterpoint_id, p.interval_start, p.consumption_delta, coalesce(w.consumption_delta, mean)
     FROM plausible p JOIN means USING (meterpoint_id)
     LEFT JOIN plausible w ON (w.meterpoint_id, w.slot, w.date) = (p.meterpoint_id, p.slot, p.date - 7)
@@ -143,7 +145,8 @@ def households(count, seed=2):
 
 
 def tables_of(folder, usage):
-    entries = [series(f"m{number:02}", "2020-12-07", days.ravel().round(3).tolist()) for number, days in enumerate(usage)]
+    values = usage.reshape(len(usage), -1).round(3).tolist()
+    entries = [series(f"m{number:02}", "2020-12-07", own) for number, own in enumerate(values)]
     return write_tables(folder, raw_readings=delivered([entry for meter in entries for entry in meter]))
 
 
@@ -189,6 +192,7 @@ def test_planted_anomalies_are_found_with_their_cause_and_a_common_cold_day_is_n
 
 
 def test_few_of_the_sample_days_are_anomalous(spark, medium_tables):
-    [(days,)] = rows(sql_result(f"WITH {READINGS} SELECT count(DISTINCT (meterpoint_id, date)) FROM on_grid", medium_tables))
+    statement = f"WITH {READINGS} SELECT count(DISTINCT (meterpoint_id, date)) FROM on_grid"
+    [(days,)] = rows(sql_result(statement, medium_tables))
     causes = Counter(row[4] for row in rows(models.anomalous_meter_days(spark, medium_tables)))
     assert {"fault", "tampering"} <= set(causes) and causes.total() < 0.05 * days

@@ -24,10 +24,10 @@ def test_an_incremental_load_ends_like_a_full_load_and_then_finds_nothing(spark,
 
 
 def test_a_rewritten_or_repaired_file_is_loaded_again(spark, empty_tables, tmp_path):
-    folder = tmp_path / "in"
+    folder, output = tmp_path / "in", tmp_path / "out"
 
     def load():
-        return rows(storage.incremental_file_load(spark, empty_tables, input_dir=str(folder), output_dir=tmp_path / "out"))
+        return rows(storage.incremental_file_load(spark, empty_tables, input_dir=str(folder), output_dir=output))
 
     land(folder, "b.json", envelope([["noon", 0.0, "m"], [FIRST, 1.0, "m"]]))
     land(folder, "c.json", "")
@@ -37,13 +37,13 @@ def test_a_rewritten_or_repaired_file_is_loaded_again(spark, empty_tables, tmp_p
     land(folder, "b.json", envelope([[FIRST, 2.0, "m"]]), modified="2099-01-01")
     land(folder, "c.json", envelope([[SECOND, 3.0, "m"]]))
     assert load() == [("m", at(FIRST), 2.0, "b.json", "update", 1.0), ("m", at(SECOND), 3.0, "c.json", "insert", None)]
-    assert rows(Lake(spark, tmp_path / "out").rejected_files.read()) == [("c.json", None, "bad_json")]
+    assert rows(Lake(spark, output).rejected_files.read()) == [("c.json", None, "bad_json")]
 
 
 def test_merging_files_rewrites_only_their_days_and_can_be_repeated(spark, tmp_path):
-    history = delivered([(FIRST, 1.0, "m"), (SECOND, 2.0, "m")])
+    history = write_tables(tmp_path / "old", raw_readings=delivered([(FIRST, 1.0, "m"), (SECOND, 2.0, "m")]))
     lake = Lake(spark, tmp_path / "out")
-    storage.merge_files_into_history(spark, write_tables(tmp_path / "old", raw_readings=history), output_dir=lake.folder)
+    storage.merge_files_into_history(spark, history, output_dir=lake.folder)
     untouched = data_files(f"{lake.readings.path}/date=2021-01-01")
     arrived = write_tables(tmp_path / "new", reading_files=[("b.json", at(SECOND), envelope([[SECOND, None, "m"]]))])
     for _ in range(2):
@@ -55,7 +55,8 @@ def test_merging_files_rewrites_only_their_days_and_can_be_repeated(spark, tmp_p
 def test_a_refresh_stores_complete_totals_for_the_touched_times_only(spark, tmp_path):
     early = delivered([(FIRST, 1.0, "m"), (SECOND, 2.0, "m"), (SECOND, 4.0, "n")], received="2021-01-03")
     lake = Lake(spark, tmp_path / "out")
-    storage.incremental_half_hour_refresh(spark, write_tables(tmp_path / "old", raw_readings=early), output_dir=lake.folder)
+    history = write_tables(tmp_path / "old", raw_readings=early)
+    storage.incremental_half_hour_refresh(spark, history, output_dir=lake.folder)
     untouched = {path for path in data_files(lake.folder) if path.parent.name == "date=2021-01-01"}
     increment = write_tables(tmp_path / "new", raw_readings=delivered([(SECOND, 3.0, "m")], "b.json"))
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wattmill.schemas import DATE, DOUBLE, STRING, SchemaMismatch, extended, sch
 from wattmill.sinks.lake import BY_DATE
 from wattmill.sinks.scratch import cached, materialize
 from wattmill.sinks.table import DuplicateKeys, NotATable, StoredTable
+from wattmill.sinks.together import write_together
 
 COLUMNS = schema(name=STRING, date=DATE, kwh=DOUBLE)
 KEY = ["name", "date"]
@@ -44,7 +46,8 @@ def test_overwrite_removes_stale_partitions_whatever_the_session_says(table, giv
 
 
 def test_a_change_of_schema_has_to_be_allowed(table, given):
-    wider, wider_rows = replace(table, schema=extended(COLUMNS, note=STRING)), given(STORED[0]).withColumn("note", F.lit("x"))
+    wider = replace(table, schema=extended(COLUMNS, note=STRING))
+    wider_rows = given(STORED[0]).withColumn("note", F.lit("x"))
     for write in (table.overwrite, wider.overwrite, wider.append, wider.replace_partitions):
         with pytest.raises(SchemaMismatch, match="note"):
             write(wider_rows)
@@ -106,7 +109,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark, given):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     kept = materialize(given(*STORED), "test")
     assert rows(kept) == STORED
-    assert all((shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in path for path in kept.inputFiles())
+    folder = (shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:")
+    assert all(folder in path for path in kept.inputFiles())
 
 
 def test_a_cache_is_released_when_its_block_fails(given):
@@ -117,3 +121,19 @@ def test_a_cache_is_released_when_its_block_fails(given):
         assert stored.is_cached
         raise ZeroDivisionError
     assert not stored.is_cached
+
+
+def test_writes_run_at_once_and_a_failure_is_raised_only_when_all_have_ended(spark, table, given):
+    both_running = Barrier(2, timeout=30)
+
+    def fail():
+        both_running.wait()
+        raise ZeroDivisionError
+
+    def append():
+        both_running.wait()
+        table.append(given(("b", THIRD, 9.0)))
+
+    with pytest.raises(ZeroDivisionError):
+        write_together(spark, fail, append)
+    assert rows(table.read()) == [*STORED, ("b", THIRD, 9.0)]

@@ -9,7 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_rows
-from tests.support import assert_matches, at, delivered, envelope, land, rows, series, sql_result, write_table
+from tests.support import (
+    assert_matches,
+    at,
+    data_files,
+    delivered,
+    envelope,
+    land,
+    rows,
+    series,
+    sql_result,
+    write_table,
+)
 from wattmill.operators.readings import reading_rows
 from wattmill.plans import loading_sql, streams, streams_sql
 from wattmill.plans.common_sql import FILES
@@ -24,7 +35,11 @@ from wattmill.streaming.journal import Journal
 def arrive(tmp_path):
     """A function that adds one more file to an input table in `tmp_path`."""
     numbers = count()
-    return lambda tuples, name="raw_readings": write_table(tmp_path / f"{name}.parquet/{next(numbers)}.parquet", name, tuples)
+
+    def add_file(tuples, name="raw_readings"):
+        write_table(tmp_path / f"{name}.parquet/{next(numbers)}.parquet", name, tuples)
+
+    return add_file
 
 
 @pytest.fixture
@@ -42,7 +57,8 @@ def run_with_a_stop(spark, tmp_path, arrive):
         arrive(shuffled[1::3], name)
 
         def job():
-            return build_job(InputTables(spark, tmp_path).stream(name, files_per_batch=1), Lake(spark, tmp_path / "out"))
+            stream = InputTables(spark, tmp_path).stream(name, files_per_batch=1)
+            return build_job(stream, Lake(spark, tmp_path / "out"))
 
         def apply_and_stop(batch, batch_id):
             first_run.apply_batch(batch, batch_id)
@@ -112,7 +128,8 @@ def test_unusable_rows_are_kept_in_a_side_table(spark, tmp_path, arrive):
     arrive(delivered([(time, 1.0, "m") for time in times], received="2021-02-01"))
     assert streams.stream_drop_resends(spark, tmp_path, output_dir=tmp_path / "out").count() == 2
     set_aside = spark.read.parquet(f"{tmp_path}/out/streams/drop_resends/set_aside")
-    assert dict(rows(set_aside.select("interval_start", "reason"))) == dict(zip(times, ["invalid", "early", "too_late"]))
+    reasons = dict(rows(set_aside.select("interval_start", "reason")))
+    assert reasons == dict(zip(times, ["invalid", "early", "too_late"]))
 
 
 def test_corrections_revise_and_withdraw_an_alert_across_midnight(spark, tmp_path, arrive):
@@ -150,3 +167,12 @@ def test_folding_the_journal_drops_only_superseded_rows(spark, tmp_path, arrive)
     journal.fold([date(2021, 1, 1)])
     assert [row[2:] for row in rows(reading_rows(journal.table.read()))] == [(3.0, "c.json"), (2.0, "a.json")]
     assert totals_after("b.json", [5.0, 6.0]) == [3.0, 6.0]
+
+
+def test_a_running_stream_folds_its_journal(spark, tmp_path, arrive, monkeypatch):
+    monkeypatch.setattr("wattmill.streaming.journal._BATCHES_PER_FOLD", 2)
+    for file, value in (("b.json", 2.0), ("a.json", 1.0)):
+        arrive(delivered(series("m", "2021-01-01", [value]), file))
+    stored = streams.stream_half_hour_totals(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
+    assert rows(stored) == [(at("2021-01-01"), 1, 2.0)]
+    assert len(data_files(tmp_path / "out/streams/half_hour_totals/journal")) == 1

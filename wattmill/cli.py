@@ -1,21 +1,31 @@
-"""The command line: `run` does a full run, and every named job is a command of its own."""
+"""The command line: `run` and `update` publish the reports, and every named job is a command of its own."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from wattmill.jobs.batch import run_batch
+from wattmill.jobs.incremental import run_increment
 from wattmill.plans.catalogue import all_jobs
 from wattmill.session import build_session
+from wattmill.sinks.lake import Lake
 from wattmill.sources.database import Database
 
+log = logging.getLogger(__name__)
+
+_RUNS = {
+    "run": (run_batch, "Load all reading files in a folder and publish the four reports."),
+    "update": (run_increment, "Load only the new and changed files, and refresh the days of the reports they touch."),
+}
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -26,8 +36,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("wattmill").setLevel(logging.INFO)
     command = options.pop("command")
     spark = spark or build_session(f"wattmill {command}")
-    if command == "run":
-        run_batch(spark, **options)
+    if command in _RUNS:
+        run, _ = _RUNS[command]
+        reference = _reference_source(options.pop("reference"), options.pop("jdbc_properties"))
+        _log_quarantine(run(spark, reference=reference, **options))
         return
     save_to = options.pop("save_to")
     result = all_jobs()[command](spark, **options)
@@ -40,23 +52,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattmill", description="Analytics for half-hourly smart-meter data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    run = commands.add_parser("run", help="Load a folder of reading files and publish the four reports.")
-    run.add_argument("--files", required=True, help="folder of JSON reading files")
-    run.add_argument("--reference", required=True, type=_reference_source, help="JDBC URL or folder of Parquet tables")
-    run.add_argument("--output-dir", required=True, help="folder for the reports, the ledger and the quarantine")
-    run.add_argument("--snapshot-day", required=True, type=date.fromisoformat, help="day of the active agreements")
-
+    for name, (_, purpose) in _RUNS.items():
+        _add_run_options(commands.add_parser(name, help=purpose, description=purpose))
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--save-to", help="new folder for the result; without it, its first rows are shown")
-        _add_keyword_options(command, job)
+        _add_job_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
     return parser
 
 
-def _add_keyword_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--files", required=True, help="folder of JSON reading files")
+    command.add_argument("--reference", required=True, help="JDBC URL or folder of Parquet tables")
+    command.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties, such as the login")
+    command.add_argument("--output-dir", required=True, help="folder for the reports, the ledger and the quarantine")
+    command.add_argument("--snapshot-day", required=True, type=date.fromisoformat, help="day of the active agreements")
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """The options that all jobs have, and one for each keyword parameter of this one."""
+    command.add_argument("data_dir", help="folder of the input tables")
+    command.add_argument("--save-to", help="new folder for the result; without it, its first rows are shown")
     hints = get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         kind = next(iter(get_args(hints[name])), hints[name])
@@ -64,5 +79,13 @@ def _add_keyword_options(command: argparse.ArgumentParser, job: Callable) -> Non
         command.add_argument(option, type=_FROM_TEXT.get(kind, kind), default=default, help="default: %(default)s")
 
 
-def _reference_source(text: str) -> Database | str:
-    return Database(text) if text.startswith("jdbc:") else text
+def _reference_source(location: str, properties: Path | None) -> Database | str:
+    if not location.startswith("jdbc:"):
+        return location
+    return Database(location, json.loads(properties.read_text()) if properties else {})
+
+
+def _log_quarantine(lake: Lake) -> None:
+    for table in (lake.rejected_files, lake.failed_rows, lake.malformed_agreements):
+        if count := table.read().count():
+            log.warning("%d entries in %s", count, table.path)

@@ -92,5 +92,8 @@ def run_batch(
             lambda: on_published(publish_snapshot(lake, reference, snapshot_day)),
             lambda: on_published(publish_product_days(lake, sheets, weights)),
         )
+        if lake.readings.exists():
+            # Incremental loads take it that the stored readings hold every file in the ledger.
+            lake.readings.overwrite(sheets)
         lake.ledger.append(ledger.entries_for(ledger.source_files(sheets), started_at))
     return lake

@@ -6,22 +6,25 @@ after a stop, or with the same input, and ends in the same state.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.times import days_between, utc_now
-from wattmill.jobs.loading import decode_once
+from wattmill.jobs import batch, loading
 from wattmill.operators import ledger, reports
+from wattmill.operators.agreements import tariff_weights
 from wattmill.operators.attribution import agreement_timeline
 from wattmill.operators.consumption import dated_product_daily_totals
-from wattmill.operators.files import accepted_files, decoded_rows, json_files, rejected_files
+from wattmill.operators.files import accepted_files, decode_files, decoded_rows, json_files, rejected_files
 from wattmill.operators.quality import failed_rows
 from wattmill.operators.sheets import BY_FILE, BY_POSITION, clean_sheets, merge_sheets, sheet_changes, unpack
 from wattmill.schemas import TIME
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import materialize
+from wattmill.sinks.scratch import cached, materialize
 from wattmill.sinks.table import StoredTable
 from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
@@ -55,23 +58,59 @@ def pending_files(files: DataFrame, lake: Lake) -> DataFrame:
     return recent.join(waiting, "file_name", "left_semi")
 
 
-def load_pending_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the new and changed files into the stored readings, and return the `sheet_changes`.
+@contextmanager
+def pending_load(files: DataFrame, lake: Lake) -> Iterator[DataFrame]:
+    """Merge the new and changed files into the stored readings, and hand the `sheet_changes` to the block.
 
-    The files are logged last, so a stop at any earlier point leaves them pending. Nothing is
-    deleted: a reading that a rewritten file no longer holds stays until the next full load.
+    The files are logged only once the block has succeeded, so a stop at any earlier point leaves them
+    pending. Nothing is deleted: a reading that a rewritten file no longer holds stays until the next
+    full run.
     """
     started_at = utc_now()
-    decoded = decode_once(pending_files(files, lake))
+    _store_logged_files_if_absent(files, lake)
+    decoded = loading.decode_once(pending_files(files, lake))
     raw = decoded_rows(decoded)
-    changes = merge_files(raw, lake.readings)
+    yield merge_files(raw, lake.readings)
     write_together(
         lake.spark,
         lambda: lake.failed_rows.insert_missing(failed_rows(raw), lake.failed_rows.schema.names),
         lambda: lake.rejected_files.append(rejected_files(decoded)),
     )
     lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
-    return changes
+
+
+def _store_logged_files_if_absent(files: DataFrame, lake: Lake) -> None:
+    """Full runs log files without keeping their readings, so the first incremental load has to catch up on those."""
+    if lake.ledger.exists() and not lake.readings.exists():
+        done = ledger.file_status(files, lake.ledger.read()).where(F.col("status") == "done")
+        lake.readings.overwrite(clean_sheets(decoded_rows(decode_files(files.join(done, "file_name", "left_semi")))))
+
+
+def run_increment(
+    spark: SparkSession,
+    files: loading.FileSource,
+    reference: loading.ReferenceSource,
+    output_dir: str,
+    snapshot_day: date,
+) -> Lake:
+    """Bring the reports under `output_dir` up to date with the `files` that its ledger lacks.
+
+    The days on which a reading changed are totalled again from the stored readings of all meters. The
+    result is that of `run_batch`, except that other days keep the agreements they were totalled with.
+    """
+    lake = Lake(spark, output_dir)
+    reference = loading.open_reference(spark, reference)
+    with pending_load(loading.open_files(spark, files), lake) as changes, cached(tariff_weights(reference)) as weights:
+        sheets = lake.readings.read(lake.readings.partitions_of(changes))
+        write_together(
+            spark,
+            lambda: lake.half_hour_totals.replace_partitions(reports.half_hour_totals(sheets)),
+            lambda: lake.product_half_hours.replace_partitions(reports.product_half_hour_average(sheets, weights)),
+            lambda: batch.publish_product_days(lake, sheets, weights),
+            lambda: batch.publish_snapshot(lake, reference, snapshot_day),
+            lambda: loading.quarantine_agreements(reference, lake),
+        )
+    return lake
 
 
 def refresh_half_hours(increment: DataFrame, lake: Lake) -> DataFrame:

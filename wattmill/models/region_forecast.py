@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
@@ -26,7 +26,7 @@ def train(demand: DataFrame, before: date) -> DataFrame:
     none, the other kind of day stands in, and failing that `flat_kwh`, the region's overall mean.
     """
     day = utc_date(TIME)
-    history = demand.where(day < F.lit(before)).withColumn("place", F.struct("region"))
+    history = demand.where(day < F.lit(before)).select("*", _place())
     medians = (
         history.where(day >= F.lit(before - timedelta(_CURVE_DAYS)))
         .groupBy("place", is_weekend(day).alias("weekend"), slot_of(TIME).alias("slot"))
@@ -49,9 +49,14 @@ def score_period(curves: DataFrame, demand: DataFrame, first_day: date, last_day
     forecasts = (
         curves.withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .where(is_weekend("date") == F.col("weekend"))
-        .select(F.struct("region").alias("place"), slot_start("date", F.col("slot")).alias(TIME), "flat_kwh", "forecast_kwh")
+        .select(_place(), slot_start("date", F.col("slot")).alias(TIME), "flat_kwh", "forecast_kwh")
     )
-    actual = demand.select(F.struct("region").alias("place"), TIME, (F.col("kwh") / F.col("meters")).alias("actual_kwh"))
+    actual = demand.select(_place(), TIME, (F.col("kwh") / F.col("meters")).alias("actual_kwh"))
     return forecasts.join(actual, ["place", TIME], "left").select(
         "place.region", TIME, "actual_kwh", "flat_kwh", "forecast_kwh"
     )
+
+
+def _place() -> Column:
+    """The region as a join key under which the null region matches itself."""
+    return F.struct("region").alias("place")

@@ -165,8 +165,9 @@ def active_counts_by_day(usable: DataFrame, first_day: date, last_day: date) ->
             }
         )
     )
+    every_day = F.explode(F.sequence("date", "level_until")).alias("date")
     return levels.where(F.col("agreement_count") > 0).select(
-        F.explode(F.sequence("date", "level_until")).alias("date"), "display_name", "agreement_count", "meterpoint_count"
+        every_day, "display_name", "agreement_count", "meterpoint_count"
     )
 
 

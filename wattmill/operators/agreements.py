@@ -20,7 +20,17 @@ from wattmill.sources.tables import ReferenceTables
 START = "agreement_valid_from"
 END = "agreement_valid_to"
 
-STAGED_COLUMNS = ("agreement_id", "product_id", METER, START, END, "display_name", "is_variable", "region", "account_id")
+STAGED_COLUMNS = (
+    "agreement_id",
+    "product_id",
+    METER,
+    START,
+    END,
+    "display_name",
+    "is_variable",
+    "region",
+    "account_id",
+)
 
 
 def date_defects() -> dict[str, Column]:
@@ -86,7 +96,8 @@ def tariff_weights(reference: ReferenceTables) -> DataFrame:
     """
     held = _with_products(reference).groupBy(METER, "display_name").agg(F.count("*").alias("agreements"))
     listed = reference.meterpoint.groupBy(METER).agg(F.count("*").alias("listings"))
-    return held.join(listed, METER).select(METER, "display_name", (F.col("agreements") * F.col("listings")).alias("weight"))
+    weight = F.col("agreements") * F.col("listings")
+    return held.join(listed, METER).select(METER, "display_name", weight.alias("weight"))
 
 
 def active_snapshot(staged: DataFrame, day: date) -> DataFrame:
@@ -100,6 +111,6 @@ def with_region(rows: DataFrame, meterpoint: DataFrame) -> DataFrame:
 
 
 def _with_products(reference: ReferenceTables) -> DataFrame:
-    agreements = parsed_agreements(reference.agreement).select("agreement_id", "product_id", METER, START, END, "account_id")
+    agreements = parsed_agreements(reference.agreement).select(*AGREEMENT.names)
     products = reference.product.select("product_id", F.col("id").alias("product_row"), "display_name", "is_variable")
     return agreements.join(products, "product_id")

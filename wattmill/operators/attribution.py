@@ -70,7 +70,8 @@ def _covered_stretches(terms: DataFrame) -> DataFrame:
 def attribute(days: DataFrame, timeline: DataFrame, how: str = "inner") -> DataFrame:
     """Add to sheets or meter days the `TERM_COLUMNS` of the agreement in force for their meter and `date`.
 
-    Rows without one are dropped, or kept with nulls if `how` is "left".
+    Rows without one are dropped, or kept with nulls if `how` is "left". A row is tried against its
+    meter's stretches, of which there is at most one per day, however many agreements the meter has.
     """
     in_force = (
         (F.col(METER) == F.col("timeline_meter"))

@@ -39,7 +39,10 @@ class PriceBands:
 def time_of_use_totals(sheets: DataFrame, timeline: DataFrame, bands: PriceBands) -> DataFrame:
     """Per account and month, its plausible readings and their sum in each price band."""
     calendar = {"weekend": is_weekend("date"), "month_start": month_start("date")}
-    totals = [sum_kwh_or_zero(F.when(inside, F.col(VALUE))).alias(f"{band}_kwh") for band, inside in bands.conditions().items()]
+    totals = [
+        sum_kwh_or_zero(F.when(in_band, F.col(VALUE))).alias(f"{band}_kwh")
+        for band, in_band in bands.conditions().items()
+    ]
     return (
         plausible_readings(attribute(sheets, timeline).withColumns(calendar))
         .groupBy("account_id", "month_start")

@@ -36,9 +36,9 @@ def movements(usable: DataFrame, opening_day: date, closing_day: date) -> DataFr
     """
 
     def side(own: str, other: str) -> Column:
-        return F.struct(F.lit(own == "opening").alias("at_opening"), F.col(own).alias("own"), F.col(other).alias("other"))
+        return F.struct(F.lit(own).alias("side"), F.col(own).alias("own"), F.col(other).alias("other"))
 
-    at_opening, unsupplied = F.col("at_opening"), F.col("other").isNull()
+    at_opening, unsupplied = F.col("side") == "opening", F.col("other").isNull()
     switched = ~unsupplied & ~F.col("own.display_name").eqNullSafe(F.col("other.display_name"))
     counts = {
         "opening": at_opening,

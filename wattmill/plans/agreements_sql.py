@@ -26,7 +26,8 @@ FROM (UNPIVOT checks ON COLUMNS(* EXCLUDE (agreement_id)) INTO NAME issue VALUE
 
 AGREEMENT_OVERLAPS = f"""
 WITH {AGREEMENTS}
-SELECT a.agreement_id, b.agreement_id AS other_agreement_id, meterpoint_id, greatest(a.starts, b.starts) AS overlap_from,
+SELECT a.agreement_id, b.agreement_id AS other_agreement_id, meterpoint_id,
+    greatest(a.starts, b.starts) AS overlap_from,
     nullif(least(a.ends, b.ends), DATE 'infinity') AS overlap_to, (overlap_to - overlap_from)::INT AS overlap_days
 FROM covering a JOIN covering b USING (meterpoint_id)
 WHERE a.agreement_id < b.agreement_id AND a.starts < b.ends AND b.starts < a.ends
@@ -36,7 +37,9 @@ SUPPLY_PERIODS = f"""
 WITH {AGREEMENTS},
 openings AS (
     SELECT DISTINCT meterpoint_id, starts AS period_from FROM covering a
-    WHERE NOT EXISTS (FROM covering b WHERE b.meterpoint_id = a.meterpoint_id AND b.starts < a.starts AND a.starts <= b.ends)
+    WHERE NOT EXISTS (
+        FROM covering b WHERE b.meterpoint_id = a.meterpoint_id AND b.starts < a.starts AND a.starts <= b.ends
+    )
 ),
 periods AS (
     SELECT c.meterpoint_id, period_from, nullif(max(ends), DATE 'infinity') AS period_to, count(*) AS agreements
@@ -49,7 +52,8 @@ FROM periods
 ACTIVE_AGREEMENTS_DAILY = f"""
 WITH {AGREEMENTS},
 days AS (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2021-01-31', INTERVAL 1 DAY))::DATE AS date)
-SELECT date, display_name, count(DISTINCT agreement_id) AS agreement_count, count(DISTINCT meterpoint_id) AS meterpoint_count
+SELECT date, display_name, count(DISTINCT agreement_id) AS agreement_count,
+    count(DISTINCT meterpoint_id) AS meterpoint_count
 FROM staged JOIN days ON {active_on("date")} GROUP BY ALL
 """
 
@@ -70,7 +74,8 @@ reached(origin, meterpoint_id) AS (
     SELECT meterpoint_id, meterpoint_id FROM holdings
     UNION
     SELECT origin, meterpoint_id
-    FROM (SELECT DISTINCT origin, account_id FROM reached JOIN holdings USING (meterpoint_id)) JOIN holdings USING (account_id)
+    FROM (SELECT DISTINCT origin, account_id FROM reached JOIN holdings USING (meterpoint_id))
+    JOIN holdings USING (account_id)
     WHERE origin < meterpoint_id
 ),
 members AS (SELECT meterpoint_id, min(origin) AS group_id FROM reached GROUP BY ALL),

@@ -86,11 +86,13 @@ file_readings AS ({latest("parsed_file_rows")})
 
 AGREEMENTS = f"""
 checked_agreements AS (
-    SELECT *, {_parsed("agreement_valid_from", _DAY, "DATE")} AS starts, {_parsed("agreement_valid_to", _DAY, "DATE")} AS ends
+    SELECT *, {_parsed("agreement_valid_from", _DAY, "DATE")} AS starts,
+        {_parsed("agreement_valid_to", _DAY, "DATE")} AS ends
     FROM agreement
 ),
 dated AS (
-    SELECT agreement_id, starts AS agreement_valid_from, ends AS agreement_valid_to, meterpoint_id, product_id, account_id
+    SELECT agreement_id, starts AS agreement_valid_from, ends AS agreement_valid_to,
+        meterpoint_id, product_id, account_id
     FROM checked_agreements a
     WHERE (a.agreement_valid_from IS NULL) = (starts IS NULL) AND (a.agreement_valid_to IS NULL) = (ends IS NULL)
 ),

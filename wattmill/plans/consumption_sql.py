@@ -4,7 +4,8 @@ from wattmill.plans.common_sql import ATTRIBUTED, READINGS, REGIONS, product_day
 
 DATED_READING_ATTRIBUTION = f"""
 WITH {ATTRIBUTED}
-SELECT meterpoint_id, interval_start, consumption_delta, agreement_id, product_id, account_id, display_name FROM in_force
+SELECT meterpoint_id, interval_start, consumption_delta, agreement_id, product_id, account_id, display_name
+FROM in_force
 """
 
 DATED_PRODUCT_DAILY_TOTALS = f"WITH {ATTRIBUTED} {product_days('attributed')}"

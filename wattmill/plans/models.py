@@ -23,7 +23,9 @@ def similar_meters(spark: SparkSession, data_dir: str, *, count: int = 5, recall
     return neighbours.nearest_meters(_stored_shapes(spark, data_dir), count, recall)
 
 
-def load_shape_clusters(spark: SparkSession, data_dir: str, *, segments: int = 5, output_dir: str | None = None) -> DataFrame:
+def load_shape_clusters(
+    spark: SparkSession, data_dir: str, *, segments: int = 5, output_dir: str | None = None
+) -> DataFrame:
     """Segment the meters by the shape of their day, and store the mean shapes for assigning new meters."""
     segmented = shapes.learn_segments(_stored_shapes(spark, data_dir), segments)
     means = Lake(spark, output_dir).segment_shapes

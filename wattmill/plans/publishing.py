@@ -5,12 +5,12 @@ from __future__ import annotations
 from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
 from wattmill.functions.times import instant
-from wattmill.jobs import batch
+from wattmill.jobs import batch, incremental
 from wattmill.operators import reports
 from wattmill.operators.agreements import stage_agreements, tariff_weights
 from wattmill.operators.sheets import clean_sheets
@@ -45,9 +45,25 @@ def meter_batch_run(
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
     lake.ledger.create_if_absent(tables.ledger())
     batch.run_batch(spark, tables.reading_files(input_dir), database or data_dir, lake.folder, snapshot_day)
-    stored = tagged_union({table.name: table.read() for table in lake.reports}, "table_name")
-    keys = (TIME, "date", "display_name", "agreement_id", METER)
-    return stored.select("table_name", *keys, "is_variable", "meterpoint_count", "total_kwh", "avg_kwh")
+    return _stored_reports(lake)
+
+
+def meter_incremental_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_run_at: datetime = datetime(2021, 1, 15),
+    output_dir: str | None = None,
+    snapshot_day: date = SNAPSHOT_DAY,
+) -> DataFrame:
+    """Update the four reports from only the files that are new or changed, and return what a full run would.
+
+    An output folder without a ledger first gets a run over the files written before `first_run_at`.
+    """
+    files, lake = InputTables(spark, data_dir).reading_files(), Lake(spark, output_dir)
+    if not lake.ledger.exists():
+        incremental.run_increment(spark, _written_before(files, first_run_at), data_dir, lake.folder, snapshot_day)
+    return _stored_reports(incremental.run_increment(spark, files, data_dir, lake.folder, snapshot_day))
 
 
 def meter_batch_restart(
@@ -69,7 +85,7 @@ def meter_batch_restart(
     def stop(table: StoredTable) -> None:
         raise _Stopped(table.name)
 
-    batch.run_batch(spark, files.where(F.col("modified_at") < instant(first_run_at)), data_dir, lake.folder, snapshot_day)
+    batch.run_batch(spark, _written_before(files, first_run_at), data_dir, lake.folder, snapshot_day)
     with suppress(_Stopped):
         batch.run_batch(spark, files, data_dir, lake.folder, snapshot_day, on_published=stop)
     batch.run_batch(spark, files, data_dir, lake.folder, snapshot_day)
@@ -93,7 +109,8 @@ def active_agreements(
     spark: SparkSession, data_dir: str, *, snapshot_day: date = SNAPSHOT_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the agreements that start before `snapshot_day` and end after it or never."""
-    return batch.publish_snapshot(Lake(spark, output_dir), InputTables(spark, data_dir).reference(), snapshot_day).read()
+    reference = InputTables(spark, data_dir).reference()
+    return batch.publish_snapshot(Lake(spark, output_dir), reference, snapshot_day).read()
 
 
 def product_daily_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -141,8 +158,18 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconciliation(clean_sheets(tables.raw_readings()), tariff_weights(tables.reference()))
 
 
+def _written_before(files: DataFrame, moment: datetime) -> DataFrame:
+    return files.where(F.col("modified_at") < instant(moment))
+
+
+def _stored_reports(lake: Lake) -> DataFrame:
+    stored = tagged_union({table.name: table.read() for table in lake.reports}, "table_name")
+    keys = (TIME, "date", "display_name", "agreement_id", METER)
+    return stored.select("table_name", *keys, "is_variable", "meterpoint_count", "total_kwh", "avg_kwh")
+
+
 def _control_totals(table: StoredTable) -> DataFrame:
-    def measure(*names: str):
+    def measure(*names: str) -> Column:
         return next((F.col(name) for name in names if name in table.schema.names), F.lit(None).cast("long"))
 
     return table.read().agg(

@@ -15,7 +15,9 @@ def _half_hours(readings: str) -> str:
 
 
 def _averages(readings: str) -> str:
-    return f"SELECT interval_start, display_name, avg(consumption_delta) AS avg_kwh FROM {_pairs(readings)} GROUP BY ALL"
+    return f"""
+    SELECT interval_start, display_name, avg(consumption_delta) AS avg_kwh FROM {_pairs(readings)} GROUP BY ALL
+    """
 
 
 _SNAPSHOT = f"""
@@ -40,12 +42,15 @@ SELECT table_name, interval_start, date, display_name, agreement_id, meterpoint_
 FROM published
 """
 
+METER_INCREMENTAL_RUN = METER_BATCH_RUN
+
 METER_BATCH_RESTART = f"""
 WITH {_PUBLISHED}, first_run AS ({latest("parsed_file_rows", "received_at < '2021-01-15'")})
 SELECT name AS table_name, count(table_name) AS row_count, sum(meterpoint_count)::BIGINT AS meter_sum,
     sum(coalesce(total_kwh, avg_kwh)) AS kwh_sum
 FROM unnest([
-    'gold_aggregate_per_half_hour', 'gold_avg_half_hour_by_product', 'active_agreements', 'consumption_per_product_per_day'
+    'gold_aggregate_per_half_hour', 'gold_avg_half_hour_by_product',
+    'active_agreements', 'consumption_per_product_per_day'
 ]) AS reports(name) LEFT JOIN published ON name = table_name GROUP BY name
 UNION ALL
 SELECT 'raw_ingestion_log',

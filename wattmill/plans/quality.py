@@ -46,7 +46,9 @@ def daily_completeness(
     return deliveries.daily_completeness(sheets, agreements, first_day, last_day)
 
 
-def silent_meters(spark: SparkSession, data_dir: str, *, report_day: date = date(2021, 1, 10), days: int = 7) -> DataFrame:
+def silent_meters(
+    spark: SparkSession, data_dir: str, *, report_day: date = date(2021, 1, 10), days: int = 7
+) -> DataFrame:
     """List the meters under an active agreement that have no reading for the last `days`."""
     tables = InputTables(spark, data_dir)
     return deliveries.silent_meters(tables.raw_readings(), usable_agreements(tables.reference()), report_day, days)

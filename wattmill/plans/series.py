@@ -39,12 +39,16 @@ def estimated_daily_consumption(
     return series.estimated_days(_sheets(spark, data_dir), first_day, last_day)
 
 
-def consumption_outliers(spark: SparkSession, data_dir: str, *, min_readings: int = 7, max_score: float = 3.5) -> DataFrame:
+def consumption_outliers(
+    spark: SparkSession, data_dir: str, *, min_readings: int = 7, max_score: float = 3.5
+) -> DataFrame:
     """Flag the readings that are far from what the same meter usually uses at that time of day."""
     return outliers.slot_outliers(_sheets(spark, data_dir), min_readings, max_score)
 
 
-def clipped_meter_baseline(spark: SparkSession, data_dir: str, *, deviations: float = 3.0, max_passes: int = 5) -> DataFrame:
+def clipped_meter_baseline(
+    spark: SparkSession, data_dir: str, *, deviations: float = 3.0, max_passes: int = 5
+) -> DataFrame:
     """Derive each meter's normal level and spread by repeatedly discarding its extreme readings."""
     return outliers.clipped_baseline(materialize(_sheets(spark, data_dir), "sheets"), deviations, max_passes)
 

@@ -14,7 +14,8 @@ READING_GAPS = f"""
 WITH {READINGS}
 SELECT meterpoint_id,
     lag(interval_start) OVER (PARTITION BY meterpoint_id ORDER BY interval_start) + INTERVAL 30 MINUTE AS gap_start,
-    interval_start - INTERVAL 30 MINUTE AS gap_end, date_diff('minute', gap_start, interval_start) // 30 AS missing_intervals
+    interval_start - INTERVAL 30 MINUTE AS gap_end,
+    date_diff('minute', gap_start, interval_start) // 30 AS missing_intervals
 FROM on_grid WHERE consumption_delta IS NOT NULL QUALIFY missing_intervals > 0
 """
 
@@ -82,7 +83,9 @@ passes(meterpoint_id, pass, kwh) AS (
     QUALIFY min(kwh) OVER meter = max(kwh) OVER meter
         OR round(abs(kwh - avg(kwh) OVER meter) / stddev_pop(kwh) OVER meter, 11) <= 3
 ),
-sizes AS (SELECT meterpoint_id, pass, count(*) AS n, avg(kwh) AS mean, stddev_pop(kwh) AS spread FROM passes GROUP BY ALL)
+sizes AS (
+    SELECT meterpoint_id, pass, count(*) AS n, avg(kwh) AS mean, stddev_pop(kwh) AS spread FROM passes GROUP BY ALL
+)
 SELECT meterpoint_id, max(n) AS readings, min(n) AS kept, (count(DISTINCT n) - 1)::INT AS rounds,
     arg_max(mean, pass) AS mean_kwh, arg_max(spread, pass) AS stddev_kwh
 FROM sizes GROUP BY ALL

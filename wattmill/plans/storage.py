@@ -16,8 +16,7 @@ from wattmill.functions.times import days_between, instant, utc_date
 from wattmill.jobs import export, incremental, loading, maintenance
 from wattmill.operators import reports
 from wattmill.operators.agreements import tariff_weights
-from wattmill.operators.files import decode_files, decoded_rows
-from wattmill.operators.ledger import file_status
+from wattmill.operators.files import decoded_rows
 from wattmill.operators.raw_rows import valid_rows
 from wattmill.operators.readings import changed_readings, meter_days
 from wattmill.operators.sheets import clean_sheets, unpack
@@ -34,12 +33,9 @@ def incremental_file_load(
     Returns the inserted and updated readings, with the value that each replaced.
     """
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
-    files = tables.reading_files(input_dir)
     lake.ledger.create_if_absent(tables.ledger())
-    done = file_status(files, lake.ledger.read()).where(F.col("status") == "done")
-    loaded_before = decoded_rows(decode_files(files.join(done, "file_name", "left_semi")))
-    lake.readings.create_if_absent(clean_sheets(loaded_before))
-    return changed_readings(incremental.load_pending_files(files, lake))
+    with incremental.pending_load(tables.reading_files(input_dir), lake) as changes:
+        return changed_readings(changes)
 
 
 def merge_files_into_history(

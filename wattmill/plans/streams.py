@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.schemas import DELIVERY_ORDER, METER, TIME, VALUE
 from wattmill.sinks.lake import Lake
-from wattmill.sources.folder import stream_folder
 from wattmill.sources.tables import InputTables
 from wattmill.streaming import ingest, monitoring, totals
 
@@ -25,10 +24,7 @@ def stream_file_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Decode reading files as they land, and append their rows to the raw layer exactly once."""
-    if input_dir:
-        files = stream_folder(spark, input_dir, files_per_batch)
-    else:
-        files = InputTables(spark, data_dir).stream("reading_files", files_per_batch)
+    files = InputTables(spark, data_dir).stream_reading_files(input_dir, files_per_batch)
     stored = ingest.file_ingest(files, Lake(spark, output_dir)).catch_up()
     return stored.select(*DELIVERY_ORDER, TIME, VALUE, METER, "received_at")
 

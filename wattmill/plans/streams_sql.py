@@ -40,7 +40,8 @@ QUALIFY coalesce(resumed_at, (SELECT max(received_at) FROM raw_readings)) > aler
 STREAM_FEED_MONITOR = f"""
 WITH {READINGS},
 repeated AS (
-    SELECT *, meterpoint_id IS NOT NULL AND interval_start IS NOT NULL AS is_valid, unnest(range(6)) AS hours FROM parsed
+    SELECT *, meterpoint_id IS NOT NULL AND interval_start IS NOT NULL AS is_valid, unnest(range(6)) AS hours
+    FROM parsed
 )
 SELECT date_trunc('hour', received_at) - INTERVAL 1 HOUR * hours AS window_start, count(*) AS row_count,
     count(*) FILTER (NOT is_valid) AS invalid_rows, count(*) FILTER (consumption_delta IS NULL) AS null_values,

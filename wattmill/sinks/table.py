@@ -7,7 +7,7 @@ time, and readers are not isolated from a write that is being committed.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -60,12 +60,8 @@ class StoredTable:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        """Whether anything is stored. A folder with other content is refused, never written over."""
-        names = filesystem.visible_names(self.spark, self.path)
-        foreign = [name for name in names if "=" not in name and not name.startswith("part-")]
-        if foreign:
-            raise NotATable(f"{self.path} holds {foreign[0]!r}, which is not part of a table")
-        return bool(names)
+        """Whether anything is stored."""
+        return any(self._entries())
 
     def scan(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows with their partition column, even a hidden one; none if the table is absent.
@@ -96,8 +92,11 @@ class StoredTable:
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
     def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False, arranged: bool = False) -> None:
-        """Replace the whole table, including partitions for which there are no new rows."""
-        if self.exists() and not allow_schema_change:
+        """Replace the whole table, including partitions for which there are no new rows.
+
+        A folder that holds anything but a table is refused, never written over.
+        """
+        if list(self._entries()) and not allow_schema_change:
             self._check_stored_schema()
         self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
@@ -110,8 +109,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add files, creating the table if need be. Earlier files are not touched."""
-        if self.exists():
-            self._check_stored_schema()
+        self._check_stored_schema()
         self._writer(rows, arranged).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
@@ -120,8 +118,7 @@ class StoredTable:
         Spark retires the old files only once all new ones are written, so `rows` may be computed
         from the partitions that they replace.
         """
-        if self.exists():
-            self._check_stored_schema()
+        self._check_stored_schema()
         self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace_exactly(self, rows: DataFrame, partitions: Collection) -> None:
@@ -157,10 +154,19 @@ class StoredTable:
         check_schema(rows.schema, self.schema, f"rows for {self.path}")
         return rows.select(*self.schema.names)
 
+    def _entries(self) -> Iterator[str]:
+        """The names of the table's partitions or files."""
+        for name in filesystem.visible_names(self.spark, self.path):
+            if "=" not in name and not name.startswith("part-"):
+                raise NotATable(f"{self.path} holds {name!r}, which is not part of a table")
+            yield name
+
     def _check_stored_schema(self) -> None:
-        """Every write is checked, so the first file or partition speaks for all of them."""
-        first = filesystem.join(self.path, min(filesystem.visible_names(self.spark, self.path)))
-        stored = self.spark.read.option("basePath", self.path).parquet(first)
+        """Every write is checked, so the first file or partition, if there is one, speaks for all of them."""
+        first = next(self._entries(), None)
+        if first is None:
+            return
+        stored = self.spark.read.option("basePath", self.path).parquet(filesystem.join(self.path, first))
         if self.partition and self.partition.name in stored.columns:
             # Folder names carry no type, so Spark's guess at it says nothing.
             stored = stored.withColumn(self.partition.name, F.lit(None).cast(self.partition.data_type))

@@ -5,6 +5,8 @@ They go through the session's Hadoop configuration, so they take any path that S
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +25,16 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder that Spark does not hide; none if the folder is missing."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The entries of a folder that Spark does not hide, listed only as far as they are taken; none if it is missing."""
     system, location = _open(spark, folder)
     if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return [name for name in names if not name.startswith(("_", "."))]
+        return
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

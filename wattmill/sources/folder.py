@@ -10,6 +10,8 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wattmill import schemas
 from wattmill.sources import filesystem
@@ -34,9 +36,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of `folder` as they land. Each name is read once, so move files in when complete."""
-    reader = spark.readStream.format("binaryFile").schema(schemas.BINARY_FILE)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
-    return _as_reading_files(reader.load(str(folder)))
+    reader = file_stream(spark, schemas.BINARY_FILE).option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
+    return _as_reading_files(reader.format("binaryFile").load(str(folder)))
+
+
+def file_stream(spark: SparkSession, columns: StructType) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark skips those dated a week before the newest it has seen."""
+    return spark.readStream.schema(columns).option("maxFileAge", "36500d")
 
 
 def _as_reading_files(scan: DataFrame) -> DataFrame:

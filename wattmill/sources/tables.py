@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill import schemas
 from wattmill.sources import filesystem
-from wattmill.sources.folder import read_folder
+from wattmill.sources.folder import file_stream, read_folder, stream_folder
 
 INPUT_SCHEMAS = {
     "raw_readings": schemas.RAW_READINGS,
@@ -52,7 +52,7 @@ class InputTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. By default a batch is sized to the cluster."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = file_stream(self.spark, INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
@@ -65,19 +65,18 @@ class InputTables:
         return self.read("raw_readings")
 
     def reading_files(self, landing_folder: str | None = None) -> DataFrame:
-        """The files to be parsed: those of `landing_folder` if given, else of the table, if there is one.
-
-        Parsing costs far more than reading. So a table that is too small to give every core a
-        split is spread over the cores, while a larger one is parsed where it is read.
-        """
+        """The files to be parsed: those of `landing_folder` if given, else of the table, if there is one."""
         if landing_folder:
             return read_folder(self.spark, landing_folder)
-        path = self._path("reading_files")
-        if not filesystem.exists(self.spark, path):
+        if not filesystem.exists(self.spark, self._path("reading_files")):
             return schemas.empty_frame(self.spark, schemas.READING_FILES)
-        files, cores = self.read("reading_files"), self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.size(self.spark, path) < cores * _SMALL_SPLIT_BYTES
-        return files.repartition(cores, "file_name") if is_small else files
+        return self._spread_if_small(self.read("reading_files"))
+
+    def stream_reading_files(self, landing_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """`reading_files` as they land."""
+        if landing_folder:
+            return stream_folder(self.spark, landing_folder, files_per_batch)
+        return self._spread_if_small(self.stream("reading_files", files_per_batch))
 
     def reference(self) -> ReferenceTables:
         return ReferenceTables(*map(self.read, ReferenceTables._fields))
@@ -88,5 +87,11 @@ class InputTables:
             return self.read("raw_ingestion_log")
         return schemas.empty_frame(self.spark, schemas.LEDGER)
 
+    def _spread_if_small(self, files: DataFrame) -> DataFrame:
+        """Parsing costs far more than reading, so a table too small to give every core a split is dealt out."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = filesystem.size(self.spark, self._path("reading_files")) < cores * _SMALL_SPLIT_BYTES
+        return files.repartition(cores, "file_name") if is_small else files
+
     def _path(self, name: str) -> str:
         return filesystem.join(self.folder, f"{name}.parquet")
