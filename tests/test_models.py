@@ -180,8 +180,13 @@ def test_planted_anomalies_are_found_with_their_cause_and_a_common_cold_day_is_n
     usage[4, 10] *= 0.3
     usage[5, 20:23] = np.resize([0.04, 0.05], 48)
     usage[6, 30, :12] += 3
+    usage[7, 22:26] *= 0.2
+    usage[8, 31:] *= 0.2
+    usage[9, 12, 40] = -0.1
+    usage[10, 15, 4:32] = 0.2
     planted = {(1, 3): "fault", (2, 5): "fault", (3, 8): "tampering", (4, 10): "tampering", (6, 30): "unusual_use"}
-    planted |= {(5, day): "empty_home" for day in (20, 21, 22)}
+    planted |= {(5, day): "empty_home" for day in (20, 21, 22)} | {(7, day): "empty_home" for day in range(22, 26)}
+    planted |= {(8, day): "tampering" for day in range(31, 35)} | {(9, 12): "fault", (10, 15): "fault"}
 
     ranked = rows(models.anomalous_meter_days(spark, tables_of(tmp_path, usage)))
 

@@ -17,7 +17,7 @@ from wattmill.functions.times import SLOTS_PER_DAY, is_weekend
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.ordering import with_positions
 from wattmill.operators.outliers import MAD_PER_SIGMA
-from wattmill.operators.readings import grid_readings
+from wattmill.operators.readings import day_profiles
 from wattmill.schemas import METER, VALUE
 from wattmill.sinks.scratch import materialize
 
@@ -28,6 +28,8 @@ _MIN_READINGS = 36
 _MIN_DAYS = 7
 _MIN_METERS_FOR_DAY_EFFECT = 20
 _NIGHT_SLOTS = 12
+_STUCK_REPEATS = 24
+_BACKWARD_READINGS = 3
 _FLOOR = 0.01
 
 
@@ -35,11 +37,11 @@ def anomalous_days(sheets: DataFrame, min_score: float) -> DataFrame:
     """All meter days with a `score` of at least `min_score`, ranked by `place`, with a `suspected_cause`.
 
     The score is the greatest departure of a trait, in robust standard deviations. Impossible
-    values and a flat line count without any history. The causes are:
+    values and a flat line count without any history. The cause is the first of these that applies:
 
-    - `fault`: values that no meter can measure, or the same value all day.
-    - `tampering`: the meter ran backwards, or shows far less than usual in its usual pattern.
-    - `empty_home`: far less than usual, and level, as when only standby loads are left.
+    - `fault`: a stray value that no meter can measure, or no change from one reading to the next for half the day.
+    - `empty_home`: far less than usual, and either level like standby loads or for a spell of days that ends.
+    - `tampering`: the meter ran backwards, or shows far less than usual in any other way.
     - `unusual_use`: any other departure.
 
     Days with under three quarters of their values are not judged; `daily_completeness` has these.
@@ -60,13 +62,14 @@ def _day_traits(sheets: DataFrame) -> DataFrame:
     mean = F.coalesce(mean_kwh(kwh), F.lit(0.0))
     night_kwh = sum_kwh(F.when(F.col("slot") < _NIGHT_SLOTS, kwh))
     return (
-        grid_readings(sheets)
+        day_profiles(sheets)
+        .select("*", F.posexplode_outer("slot_kwh").alias("slot", VALUE))
         .groupBy(METER, "date")
         .agg(
-            F.count("*").alias("readings"),
+            F.count(value).alias("readings"),
             F.count_if(value < 0).alias("negative"),
             F.count_if(value > MAX_PLAUSIBLE_KWH).alias("huge"),
-            (F.min(value) == F.max(value)).alias("flat"),
+            (F.count_if(value == F.get("slot_kwh", F.col("slot") + 1)) >= _STUCK_REPEATS).alias("flat"),
             (mean * SLOTS_PER_DAY).alias("day_kwh"),
             F.log(mean + _FLOOR).alias("level"),
             F.log((F.stddev_pop(kwh) + _FLOOR / 10) / (mean + _FLOOR)).alias("swing"),
@@ -110,21 +113,29 @@ def _scored(days: DataFrame, min_score: float) -> DataFrame:
 
     impossible = F.col("negative") + F.col("huge")
     evident = F.when((impossible > 0) | F.col("flat"), impossible + min_score)
-    far_less = F.col("level") <= -min_score / 2
-    cause = first_reason(
-        {
-            "fault": (F.col("huge") > 0) | F.col("flat"),
-            "tampering": (F.col("negative") > 0) | (far_less & (F.abs("swing") < min_score / 2)),
-            "empty_home": far_less & (F.col("swing") < 0),
-            "unusual_use": F.lit(True),
-        }
-    )
     return days.withColumns({trait: standardised(trait) for trait in _MIN_SCATTER}).select(
         METER,
         "date",
         F.round(F.greatest(evident, *[F.abs(trait) for trait in _MIN_SCATTER]), 2).alias("score"),
-        cause.alias("suspected_cause"),
+        _cause(clearly=min_score / 2).alias("suspected_cause"),
         F.round("day_kwh", 3).alias("day_kwh"),
         F.round("usual_kwh", 3).alias("usual_kwh"),
         impossible.alias("impossible_readings"),
     )
+
+
+def _cause(clearly: float) -> Column:
+    """The suspected cause of a day whose traits are standardised. Departures of under `clearly` say nothing."""
+    by_date = Window.partitionBy(METER).orderBy("date")
+    far_less = F.col("level") <= -clearly
+    in_spell = F.lag(far_less).over(by_date) | F.lead(far_less).over(by_date)
+    recovers = F.col("date") < F.max(F.when(~far_less, F.col("date"))).over(Window.partitionBy(METER))
+    backwards = F.col("negative") >= _BACKWARD_READINGS
+    return first_reason(
+        {
+            "fault": (F.col("huge") > 0) | ((F.col("negative") > 0) & ~backwards) | F.col("flat"),
+            "empty_home": far_less & ~backwards & ((F.col("swing") <= -clearly) | (in_spell & recovers)),
+            "tampering": backwards | far_less,
+            "unusual_use": F.lit(True),
+        }
+    )

@@ -13,12 +13,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "10",
+    # A file text takes up to 100 KB, and a batch of them has to fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Most jobs begin with the same stages. Without a stage number in its name, their code is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # State with a row per meter belongs on disk, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
