@@ -4,7 +4,7 @@ import json
 import random
 from datetime import timedelta
 
-from tests.support import HALF_HOUR, HEADER, at, envelope
+from tests.support import HALF_HOUR, HEADER, at, delivered, envelope
 
 METERS = ["00000000a1", "00000000A1", " 00000000a1", "0000012345", "12345e6789", "", "mètre", "unlisted"]
 # The first resembles one registered meter, the second several.
@@ -28,6 +28,7 @@ BAD_TIMES = [
     "0000-00-00 00:00:00",
 ]
 STRAY_TIMES = ["1969-12-31 23:30:00", "1970-01-01 00:00:00", "1500-03-01 12:10:00", "2036-02-07 06:30:00"]
+ENDS_OF_THE_CALENDAR = ["0001-01-01 00:00:00", "9999-12-31 23:30:00"]
 ODD_VALUES = [None, None, 0.0, -0.0, -1.5, 50.0, 50.001, 999.999, 1e15, 0.00012345, 2.0, 4.5]
 BAD_DATES = ["", "TBC", "2021-02-29", "2021-1-1", " 2021-01-01", "2021-01-01 00:00:00", "0000-00-00"]
 DATES = [
@@ -108,7 +109,13 @@ def _raw_readings(chance):
         raw += [(*entry, name, position, received) for position, entry in enumerate(_entries(chance, start))]
     raw += chance.choices(raw, k=300) + raw[:1] * 200
     chance.shuffle(raw)
-    return raw + _sent_again(raw)
+    reset_clock = [(time, 1.0, "mètre") for time in ENDS_OF_THE_CALENDAR]
+    return [
+        *raw,
+        *_sent_again(raw),
+        *delivered(reset_clock, "reset 1.json", "2021-01-02"),
+        *delivered(reset_clock, "reset 2.json", "2021-01-11"),
+    ]
 
 
 def _sent_again(raw):

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches, delivered, frame, rows, sql_result, write_tables
 from wattmill.operators.groups import connected_components
+from wattmill.operators.joins import join_many
 from wattmill.operators.ordering import adjacent_pairs, exact_percentiles, with_positions
 from wattmill.plans import agreements, agreements_sql, consumption, consumption_sql
 from wattmill.schemas import LONG, STRING, schema
@@ -61,6 +62,17 @@ def test_neighbours_are_found_across_all_bands(spark, groups):
     assert found == {key: list(pairwise(values)) for key, values in groups.items() if len(values) > 1}
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, groups, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    facts = [(key, number) for key in ("hot", "ties", "unmatched", None) for number in range(5)]
+    joined = join_many(frame(spark, schema(key=STRING, number=LONG), facts), keyed(spark, groups), "key")
+    found = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in found] == sorted(
+        (key, number, value) for key, number in facts if key for value in groups.get(key, [])
+    )
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 2
+
+
 def test_components_of_a_long_chain_a_large_star_and_many_small_trees(spark):
     chance = random.Random(4)
     nodes = iter(f"n{number}" for number in chance.sample(range(10**6), 4000))

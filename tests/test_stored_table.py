@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from threading import Barrier
 
 import pytest
@@ -11,7 +12,7 @@ from tests.support import data_files, frame, rows
 from wattmill.functions.times import days_between
 from wattmill.schemas import DATE, DOUBLE, STRING, SchemaMismatch, extended, schema
 from wattmill.sinks.lake import BY_DATE
-from wattmill.sinks.scratch import cached, materialize
+from wattmill.sinks.scratch import cached, materialize, materialized
 from wattmill.sinks.table import DuplicateKeys, NotATable, StoredTable
 from wattmill.sinks.together import write_together
 
@@ -113,6 +114,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, given):
     assert all(folder in path for path in kept.inputFiles())
 
 
+def test_scratch_space_is_given_back_when_its_block_fails(given):
+    with pytest.raises(ZeroDivisionError), materialized(given(*STORED), "test") as kept:
+        assert rows(kept) == STORED
+        folder = Path(kept.inputFiles()[0].removeprefix("file:")).parents[1]
+        raise ZeroDivisionError
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cache_is_released_when_its_block_fails(given):
     stored = given(*STORED)
     with pytest.raises(ZeroDivisionError), cached(stored):

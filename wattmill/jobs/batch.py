@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.functions.times import utc_now
 from wattmill.jobs import loading
 from wattmill.operators import agreements, ledger, reports
-from wattmill.operators.files import decoded_rows
+from wattmill.operators.files import decode_files, decoded_rows
 from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import cached
+from wattmill.sinks.scratch import materialized
 from wattmill.sinks.table import StoredTable
 from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
@@ -74,18 +74,19 @@ def run_batch(
     started_at = utc_now()
     lake = Lake(spark, output_dir)
     reference = loading.open_reference(spark, reference)
-    decoded = loading.decode_once(loading.open_files(spark, files))
-    raw = decoded_rows(decoded)
-
-    with cached(clean_sheets(raw)) as sheets, cached(agreements.tariff_weights(reference)) as weights:
-        # The first report fills the cache that the others read.
+    with (
+        materialized(decode_files(loading.open_files(spark, files)), "decoded-files") as decoded,
+        materialized(clean_sheets(decoded_rows(decoded)), "sheets") as sheets,
+    ):
+        # The totals need no agreements, so they go out first, beside the account of what was set aside.
         write_together(
             spark,
             lambda: on_published(publish_half_hour_totals(lake, sheets)),
             lambda: loading.quarantine_files(decoded, lake),
-            lambda: loading.quarantine_rows(raw, lake),
+            lambda: loading.quarantine_rows(decoded_rows(decoded), lake),
             lambda: loading.quarantine_agreements(reference, lake),
         )
+        weights = agreements.tariff_weights(reference)
         write_together(
             spark,
             lambda: on_published(publish_product_averages(lake, sheets, weights)),

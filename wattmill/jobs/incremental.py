@@ -24,7 +24,7 @@ from wattmill.operators.quality import failed_rows
 from wattmill.operators.sheets import BY_FILE, BY_POSITION, clean_sheets, merge_sheets, sheet_changes, unpack
 from wattmill.schemas import TIME
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import cached, materialize
+from wattmill.sinks.scratch import materialize, materialized
 from wattmill.sinks.table import StoredTable
 from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
@@ -35,10 +35,10 @@ def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
 
     Per meter and time, an arrival replaces the stored reading unless the name of its file is less.
     """
-    arrivals = materialize(clean_sheets(raw), "arrivals")
-    stored = table.read(table.partitions_of(arrivals))
-    changes = materialize(sheet_changes(stored, arrivals, BY_FILE), "changes")
-    table.replace_partitions(merge_sheets(stored, arrivals, BY_FILE))
+    with materialized(clean_sheets(raw), "arrivals") as arrivals:
+        stored = table.read(table.partitions_of(arrivals))
+        changes = materialize(sheet_changes(stored, arrivals, BY_FILE), "changes")
+        table.replace_partitions(merge_sheets(stored, arrivals, BY_FILE))
     return changes
 
 
@@ -100,7 +100,8 @@ def run_increment(
     """
     lake = Lake(spark, output_dir)
     reference = loading.open_reference(spark, reference)
-    with pending_load(loading.open_files(spark, files), lake) as changes, cached(tariff_weights(reference)) as weights:
+    weights = tariff_weights(reference)
+    with pending_load(loading.open_files(spark, files), lake) as changes:
         sheets = lake.readings.read(lake.readings.partitions_of(changes))
         write_together(
             spark,

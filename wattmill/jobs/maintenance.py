@@ -21,7 +21,7 @@ def append_by_delivery_day(table: StoredTable, rows: DataFrame) -> None:
 
     Every day gets its own writing tasks, as many as the largest day needs.
     """
-    day = utc_date("received_at")
+    day = F.unix_date(utc_date("received_at"))
     day_rows = dict(rows.groupBy(day).count().collect())
     if not day_rows:
         return
@@ -49,7 +49,7 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     if wanted_files:
         rows = (
             table.scan()
-            .where(F.col(name).isin(list(wanted_files)))
+            .where(table.belongs_in(wanted_files))
             .withColumn("split", F.xxhash64("_metadata.file_name", "_metadata.file_block_start"))
             .join(crowded, name)
             .repartition(sum(wanted_files.values()), name, F.pmod("split", "wanted_files"))

@@ -85,7 +85,7 @@ def stage_agreements(reference: ReferenceTables) -> DataFrame:
 
 def usable_agreements(reference: ReferenceTables) -> DataFrame:
     """The staged agreements without region, and so without the repeats of a meter listed twice."""
-    return _with_products(reference).join(reference.meterpoint, METER, "left_semi")
+    return join_lookup(_with_products(reference), reference.meterpoint.select(METER).distinct(), METER, "left_semi")
 
 
 def tariff_weights(reference: ReferenceTables) -> DataFrame:

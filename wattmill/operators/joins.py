@@ -1,4 +1,4 @@
-"""A join that stays parallel when one key holds much of the large side."""
+"""Joins that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.columns import evaluate_once
 
+_ROWS_PER_PART = 256
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join `facts`, where a key may be hot, to an aggregate that has few rows per key.
@@ -22,3 +24,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
     # millions of them. It never broadcasts the left side of a left join.
     marked = join_lookup(facts, lookup.withColumn("_found", F.lit(True)), on, "left")
     return marked.withColumn("_found", evaluate_once(F.col("_found"))).where("_found").drop("_found")
+
+
+def join_many(facts: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on both sides.
+
+    Adaptive execution goes by the bytes that enter a join, and cannot see that one key multiplies
+    them. So the `partners` of a key are dealt into parts of a few hundred, and only the facts of a
+    key with several parts are copied, once for each.
+    """
+    parts = partners.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("_parts"))
+    dealt = join_lookup(partners, parts, key).withColumn("_part", F.pmod(F.hash(*partners.columns), "_parts") + 1)
+    copied = join_lookup(facts, parts, key).withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
+    return join_lookup(copied, dealt, [key, "_parts", "_part"]).drop("_parts", "_part")

@@ -14,7 +14,7 @@ from wattmill.functions.energy import mean_kwh, sum_kwh, sum_kwh_or_zero
 from wattmill.functions.masks import holds, not_seen_before
 from wattmill.functions.times import slot_start
 from wattmill.operators.agreements import STAGED_COLUMNS, usable_agreements
-from wattmill.operators.joins import join_lookup
+from wattmill.operators.joins import join_lookup, join_many
 from wattmill.operators.readings import meter_days
 from wattmill.operators.sheets import unpack
 from wattmill.schemas import METER, TIME, VALUE
@@ -42,7 +42,7 @@ def half_hour_window_totals(sheets: DataFrame) -> DataFrame:
 def readings_with_agreements(sheets: DataFrame, staged: DataFrame) -> DataFrame:
     """Every reading beside each staged agreement of its meter."""
     details = [name for name in STAGED_COLUMNS if name != METER]
-    return unpack(join_lookup(sheets, staged, METER)).select(METER, TIME, VALUE, *details)
+    return unpack(join_many(sheets, staged, METER)).select(METER, TIME, VALUE, *details)
 
 
 def product_half_hour_average(sheets: DataFrame, weights: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ FROM silent LEFT JOIN readings USING (meterpoint_id) GROUP BY meterpoint_id
 DELIVERY_LATENCY = f"""
 WITH {READINGS},
 delays AS (
-    SELECT interval_start::DATE AS date, floor(epoch(min(received_at) - interval_start))::BIGINT AS delay
+    SELECT interval_start::DATE AS date,
+        date_diff('second', interval_start, date_trunc('second', min(received_at))) AS delay
     FROM valid GROUP BY meterpoint_id, interval_start
 )
 SELECT date, count(*) AS readings, count(*) FILTER (delay > 172800) AS late_readings,

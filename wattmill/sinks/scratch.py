@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,21 +13,26 @@ from wattmill.sources import filesystem
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder of this application's own under `spark.checkpoint.dir`, kept until it ends."""
-    path = filesystem.join(_shared_folder(spark), f"wattmill-{label}-{uuid.uuid4().hex}")
-    filesystem.make_transient_folder(spark, path)
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage, fixes the rows against later changes of their sources, and tells the
-    optimizer their real size.
+    optimizer their real size. They are kept until the application ends.
     """
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the actions inside the block, after which the space is given back."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -44,6 +48,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = filesystem.join(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, label: str) -> filesystem.TransientFolder:
+    return filesystem.TransientFolder(spark, _shared_folder(spark), label)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -91,6 +91,12 @@ class StoredTable:
         """The partitions that `rows` belong in."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
+    def belongs_in(self, partitions: Collection) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        # As text, since PySpark cannot make a literal of the year 1 that a reset meter clock sends.
+        values = [F.lit(str(value)).cast(self.partition.data_type.simpleString()) for value in partitions]
+        return self._partition_value().isin(values)
+
     def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False, arranged: bool = False) -> None:
         """Replace the whole table, including partitions for which there are no new rows.
 
@@ -123,7 +129,7 @@ class StoredTable:
 
     def replace_exactly(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `partitions` hold exactly their share of `rows`, emptying those that have none."""
-        with cached(rows.where(self._partition_value().isin(list(partitions)))) as share:
+        with cached(rows.where(self.belongs_in(partitions))) as share:
             emptied = set(partitions).difference(self.partitions_of(share))
             self.replace_partitions(share)
         for folder in self._folders_of(emptied):

@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so they take any path that S
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,20 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must not exist yet."""
-    system, location = _open(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A new folder with a random name, which goes away when it is discarded or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join(parent, f"wattmill-{label}-{uuid.uuid4().hex}")
+        self._system, self._location = _open(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _open(spark: SparkSession, path: str):

@@ -13,7 +13,7 @@ from wattmill.operators.joins import join_lookup
 from wattmill.operators.sheets import BY_POSITION, clean_sheets, keep_latest, merge_sheets
 from wattmill.schemas import METER
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import cached
+from wattmill.sinks.scratch import materialized
 from wattmill.sinks.table import StoredTable
 
 _BATCHES_PER_FOLD = 20
@@ -49,7 +49,7 @@ class Journal:
     @contextmanager
     def update(self, raw: DataFrame, batch_id: int) -> Iterator[Update]:
         """Let the block refresh its results from a batch of raw rows, then record the batch."""
-        with cached(clean_sheets(raw, keep_positions=True)) as arrivals:
+        with materialized(clean_sheets(raw, keep_positions=True), "arrivals") as arrivals:
             days = self.table.partitions_of(arrivals)
             yield Update(arrivals, days, self.table)
             self.table.append(arrivals)
