@@ -165,6 +165,40 @@ def test_a_forecast_does_not_look_ahead(spark, tmp_path, job, first_changed_day,
     assert before and forecasts("after") == before
 
 
+def test_the_stored_model_forecasts_an_unseen_day_as_it_did_when_scored(spark, tmp_path):
+    usage, output, day = households(3), tmp_path / "out", date(2021, 1, 10)
+    scored = rows(models.meter_day_ahead_forecast(spark, tables_of(tmp_path / "all", usage), output_dir=output))
+    until_eve = tables_of(tmp_path / "eve", usage[:, :-1])
+    forecast = rows(models.meter_next_day_forecast(spark, until_eve, day=day, output_dir=output))
+    assert len(forecast) == 3 * 48
+    assert forecast == [(*row[:2], row[4]) for row in scored if row[1].date() == day]
+
+
+def test_every_meter_heard_from_lately_gets_a_whole_day_of_forecasts(spark, awkward_tables):
+    statement = f"""
+    WITH {READINGS} SELECT DISTINCT meterpoint_id, 48 FROM plausible WHERE date BETWEEN '2020-12-14' AND '2021-01-10'
+    """
+    forecast = rows(models.meter_next_day_forecast(spark, awkward_tables))
+    assert Counter(row[0] for row in forecast) == dict(rows(sql_result(statement, awkward_tables)))
+    assert all(0 <= row[2] <= 50 for row in forecast)
+
+
+def test_a_meter_that_starts_heating_at_night_moves_to_the_segment_of_those_that_do(spark, tmp_path):
+    usage = households(8)
+    usage[5:, :, :14] += 2
+    usage[0, 21:, :14] += 2
+    usage[1, 21:] *= 2
+    usage[2, 21:] = -1
+    result = rows(models.load_shape_changes(spark, tables_of(tmp_path, usage), segments=2))
+
+    evening, night = result[0][1:3]
+    assert evening != night
+    assert [row[1:3] for row in result[1:]] == [(evening, evening)] * 3 + [(night, night)] * 3
+    means = [days.mean(axis=1) for days in np.split(np.delete(usage.round(3), 2, axis=0), [21], axis=1)]
+    earlier, later = (own / own.sum(axis=1, keepdims=True) for own in means)
+    assert [row[3] for row in result] == pytest.approx(np.linalg.norm(later - earlier, axis=1))
+
+
 @pytest.mark.parametrize("value", [0.0, 0.5])
 def test_a_meter_that_never_varies_is_forecast_to_stay_so(spark, tmp_path, value):
     result = rows(models.meter_day_ahead_forecast(spark, tables_of(tmp_path, np.full((1, 35, 48), value))))

@@ -98,7 +98,7 @@ def test_restarted_daily_totals_lose_and_double_nothing(spark, run_with_a_stop,
 def test_a_restarted_filter_passes_each_value_once(run_with_a_stop, awkward_tables):
     passed = run_with_a_stop(lambda raw, lake: ingest.drop_resends(raw, lake, 14))
     expected = sql_result(streams_sql.STREAM_DROP_RESENDS, awkward_tables)
-    assert_matches(passed.drop("source_file"), expected.drop_columns("source_file"))
+    assert_matches(passed.drop("source_file", "batch_id"), expected.drop_columns("source_file"))
 
 
 def test_a_restarted_ingest_accounts_for_each_file_once(spark, run_with_a_stop, awkward_tables, tmp_path):

@@ -2,7 +2,7 @@
 
 One linear model for all meters weighs what a meter used at the same time on earlier days. It works
 on logarithms, so that meters of all sizes count alike, a single spike does not, and the forecast
-lies near the median, which is what keeps the absolute error low. Both steps take `plausible_profiles`.
+lies near the median, which is what keeps the absolute error low. All steps take `plausible_profiles`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, mean_kwh
-from wattmill.functions.times import slot_start
+from wattmill.functions.times import SLOTS_PER_DAY, slot_start
+from wattmill.functions.vectors import blanks
 from wattmill.models.forecast_features import FEATURES, FLOOR_KWH, HISTORY_DAYS, add_features
 from wattmill.operators.joins import join_lookup
 from wattmill.schemas import DOUBLES, METER, TIME, VALUE, extended
@@ -55,8 +56,7 @@ def score_period(profiles: DataFrame, model: DataFrame, first_day: date, last_da
 
     The naive forecast is the value of a week earlier, or else the meter's mean before the period.
     """
-    earlier = _before(profiles, first_day).withColumn(VALUE, F.explode("slot_kwh"))
-    known = earlier.groupBy(METER).agg(mean_kwh(VALUE).alias("mean_kwh"))
+    known = _means(_before(profiles, first_day))
     with_history = profiles.where(F.col("date").between(first_day - timedelta(HISTORY_DAYS), last_day))
     days = _with_features(with_history).where(F.col("date") >= F.lit(first_day))
     return _examples(join_lookup(days, known, METER)).select(
@@ -68,6 +68,21 @@ def score_period(profiles: DataFrame, model: DataFrame, first_day: date, last_da
     )
 
 
+def forecast_day(profiles: DataFrame, model: DataFrame, day: date) -> DataFrame:
+    """The forecast for all half hours of a day yet to come, for each meter with a reading in the four weeks before."""
+    recent = _before(profiles, day).where(F.col("date") >= F.lit(day - timedelta(HISTORY_DAYS)))
+    known = _means(recent)
+    to_come = known.select(METER, F.lit(day).alias("date"), blanks(SLOTS_PER_DAY).alias("slot_kwh"))
+    days = _with_features(recent.unionByName(to_come)).where(F.col("date") == F.lit(day))
+    return _half_hours(join_lookup(days, known, METER)).select(
+        METER, slot_start("date", F.col("slot")).alias(TIME), _forecast(model, F.col("mean_kwh")).alias("forecast_kwh")
+    )
+
+
+def _means(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn(VALUE, F.explode("slot_kwh")).groupBy(METER).agg(mean_kwh(VALUE).alias("mean_kwh"))
+
+
 def _with_features(profiles: DataFrame) -> DataFrame:
     """Add the `FEATURES`. A long history is cut into periods, each with a copy of the days that lead up to it."""
 
@@ -80,14 +95,18 @@ def _with_features(profiles: DataFrame) -> DataFrame:
     return periods.groupBy(METER, "period").applyInArrow(add_features, columns).where(F.col("period") == own)
 
 
+def _half_hours(days: DataFrame) -> DataFrame:
+    """One row per half hour, with its own value of each feature."""
+    slots = days.select("*", F.posexplode("slot_kwh").alias("slot", VALUE))
+    return slots.withColumns({name: F.get(name, "slot") for name in FEATURES})
+
+
 def _examples(days: DataFrame) -> DataFrame:
-    """One row per reading, with its own value of each feature."""
-    readings = days.select("*", F.posexplode("slot_kwh").alias("slot", VALUE)).where(F.col(VALUE).isNotNull())
-    return readings.withColumns({name: F.get(name, "slot") for name in FEATURES})
+    return _half_hours(days).where(F.col(VALUE).isNotNull())
 
 
 def _forecast(model: DataFrame, fallback_kwh: Column) -> Column:
-    """The forecast for an example, or `fallback_kwh` if all its features are null."""
+    """The forecast for a half hour, or `fallback_kwh` if all its features are null."""
     weights = dict(model.select("feature", "weight").collect())
     intercept = F.lit(weights.pop(INTERCEPT))
     estimate = F.exp(sum((weights[name] * _log_feature(name) for name in sorted(weights)), intercept)) - FLOOR_KWH

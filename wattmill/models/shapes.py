@@ -67,7 +67,18 @@ def assign_segments(shapes: DataFrame, means: DataFrame) -> DataFrame:
     return (
         shapes.withColumn("means", _mean_by_segment(means))
         .withColumn("nearest", F.array_min(F.map_values(F.transform_values("means", option))))
-        .select(METER, "nearest.segment", "nearest.distance")
+        .select(METER, "nearest.segment", "nearest.distance", "shape")
+    )
+
+
+def shape_changes(earlier: DataFrame, later: DataFrame, means: DataFrame) -> DataFrame:
+    """For the meters that have a shape in both periods, the segment of each and the distance between the two."""
+    before, after = (assign_segments(own, means).alias(name) for name, own in (("earlier", earlier), ("later", later)))
+    return before.join(after, METER).select(
+        METER,
+        F.col("earlier.segment").alias("earlier_segment"),
+        F.col("later.segment").alias("later_segment"),
+        distance("earlier.shape", "later.shape").alias("shape_change"),
     )
 
 

@@ -1,0 +1,36 @@
+"""Telling a reading that is new, or has a new value, from a copy of one that has been seen before."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattmill.operators.joins import join_lookup
+from wattmill.operators.readings import reading_rows
+from wattmill.operators.sheets import SHEET_KEY, pack_every_row
+from wattmill.schemas import READING_KEY, READINGS, VALUE
+
+
+def distinct_sheets(rows: DataFrame) -> DataFrame:
+    """Sheets that hold every value of the valid `rows`. Of those that say the same, the least file is kept."""
+    alike = pack_every_row(rows).groupBy(*SHEET_KEY, "slots", "slot_kwh")
+    return alike.agg(F.min("source_file").alias("source_file"), F.lit(None).cast("int").alias("first_pos"))
+
+
+def first_seen_in(sheets: DataFrame, batch_id: int) -> DataFrame:
+    """Once each, the meters, times and values that the sheets of `batch_id` hold and those of earlier ones lack.
+
+    On most days no two sheets hold the same half hour, and these pass as they are. Only the other
+    days are unpacked to be compared reading by reading. `sheets` is read three times, so it should be stored.
+    """
+    of_batch = F.col("batch_id") == batch_id
+    overlap = F.sum(F.bit_count("slots")) > F.bit_count(F.bit_or("slots"))
+    contested = sheets.groupBy(*SHEET_KEY).agg((overlap & F.bool_or(of_batch)).alias("contested")).where("contested")
+    unopposed = reading_rows(join_lookup(sheets.where(of_batch), contested, list(SHEET_KEY), "left_anti"))
+    earliest = (
+        reading_rows(join_lookup(sheets, contested, list(SHEET_KEY), "left_semi"), "batch_id")
+        .groupBy(*READING_KEY, VALUE)
+        .agg(F.min(F.struct("batch_id", "source_file")).alias("first"))
+        .select(*READING_KEY, VALUE, "first.*")
+    )
+    return unopposed.unionByName(earliest.where(of_batch).select(*READINGS.names))

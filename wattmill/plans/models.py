@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmill.models import anomalies, meter_forecast, neighbours, region_forecast, shapes
 from wattmill.operators.consumption import region_demand
@@ -33,6 +34,26 @@ def load_shape_clusters(
     return shapes.distances_to_own_segment(segmented, means.read())
 
 
+def load_shape_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = date(2020, 12, 28),
+    segments: int = 5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Compare each meter's load shape and segment since a day with those before, to spot new heating or charging.
+
+    The segments are the stored ones. An output folder without any learns them from the earlier shapes.
+    """
+    sheets, is_later = materialize(_sheets(spark, data_dir), "sheets"), F.col("date") >= F.lit(since)
+    earlier = materialize(shapes.load_shapes(sheets.where(~is_later)), "shapes")
+    means = Lake(spark, output_dir).segment_shapes
+    if not means.exists():
+        means.overwrite(shapes.segment_shapes(shapes.learn_segments(earlier, segments)))
+    return shapes.shape_changes(earlier, shapes.load_shapes(sheets.where(is_later)), means.read())
+
+
 def meter_day_ahead_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -42,13 +63,24 @@ def meter_day_ahead_forecast(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store a day-ahead model from the readings before a period, and score it on that period."""
-    sheets = clean_sheets(InputTables(spark, data_dir).raw_readings())
-    profiles = materialize(plausible_profiles(sheets), "profiles")
-    model = Lake(spark, output_dir).day_ahead_weights
+    profiles, model = _stored_profiles(spark, data_dir), Lake(spark, output_dir).day_ahead_weights
     model.overwrite(meter_forecast.train(profiles, before=first_day))
     return meter_forecast.score_period(profiles, model.read(), first_day, last_day)
 
 
+def meter_next_day_forecast(
+    spark: SparkSession, data_dir: str, *, day: date = date(2021, 1, 11), output_dir: str | None = None
+) -> DataFrame:
+    """Forecast every half hour of a day that has no readings yet, for each meter that has reported lately.
+
+    The model is the stored one. An output folder without one learns it from the readings before `day`.
+    """
+    profiles, model = _stored_profiles(spark, data_dir), Lake(spark, output_dir).day_ahead_weights
+    if not model.exists():
+        model.overwrite(meter_forecast.train(profiles, before=day))
+    return meter_forecast.forecast_day(profiles, model.read(), day)
+
+
 def region_demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -67,8 +99,16 @@ def region_demand_forecast(
 
 def anomalous_meter_days(spark: SparkSession, data_dir: str, *, min_score: float = 5.0) -> DataFrame:
     """Learn each meter's normal days, and rank those that suggest a fault, tampering or an empty home."""
-    return anomalies.anomalous_days(clean_sheets(InputTables(spark, data_dir).raw_readings()), min_score)
+    return anomalies.anomalous_days(_sheets(spark, data_dir), min_score)
+
+
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_sheets(InputTables(spark, data_dir).raw_readings())
 
 
 def _stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(shapes.load_shapes(clean_sheets(InputTables(spark, data_dir).raw_readings())), "shapes")
+    return materialize(shapes.load_shapes(_sheets(spark, data_dir)), "shapes")
+
+
+def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(plausible_profiles(_sheets(spark, data_dir)), "profiles")

@@ -39,7 +39,7 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Pass each reading on once, suppressing re-sent copies while letting corrections through."""
     raw = InputTables(spark, data_dir).stream("raw_readings", files_per_batch)
-    return ingest.drop_resends(raw, Lake(spark, output_dir), max_delay_days).catch_up()
+    return ingest.drop_resends(raw, Lake(spark, output_dir), max_delay_days).catch_up().drop("batch_id")
 
 
 def stream_half_hour_totals(

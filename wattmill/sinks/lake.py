@@ -36,17 +36,14 @@ class Lake:
     def table(self, name: str, columns: StructType, partition: Partition | None = None, **layout) -> StoredTable:
         return StoredTable(self.spark, self.path(name), columns, partition, **layout)
 
-    def rows_table(self, name: str, columns: StructType = schemas.READINGS) -> StoredTable:
-        """A table with a row per reading: one folder per day, and a meter's readings side by side within it."""
-        return self.table(name, columns, by_date_of(schemas.TIME), sort_by=schemas.READING_KEY)
-
     def sheets_table(self, name: str) -> StoredTable:
-        """The same for readings that are packed into sheets."""
+        """A table of sheets: one folder per day, and a meter's sheets side by side within it."""
         return self.table(name, schemas.SHEETS, BY_DATE, sort_by=[schemas.METER])
 
     @property
     def delivered_rows(self) -> StoredTable:
-        return self.rows_table("raw/delivered_rows", extended(schemas.READINGS, row_pos=INT, received_at=TIMESTAMP))
+        columns = extended(schemas.READINGS, row_pos=INT, received_at=TIMESTAMP)
+        return self.table("raw/delivered_rows", columns, by_date_of(schemas.TIME), sort_by=schemas.READING_KEY)
 
     @property
     def readings(self) -> StoredTable:

@@ -10,11 +10,12 @@ from wattmill.functions.times import plus_hours, utc_now
 from wattmill.operators.files import accepted_files, decode_files, decoded_rows, rejected_files
 from wattmill.operators.ledger import entries_for
 from wattmill.operators.raw_rows import has_key, parsed_rows
-from wattmill.schemas import LEDGER, RAW_READINGS, READING_KEY, STRING, TIME, VALUE, extended
-from wattmill.sinks.lake import REJECTED_FILES, Lake
-from wattmill.sinks.scratch import cached
+from wattmill.operators.resends import distinct_sheets, first_seen_in
+from wattmill.schemas import LEDGER, LONG, METER, RAW_READINGS, READINGS, SHEETS, STRING, TIME, extended
+from wattmill.sinks.lake import BY_DATE, REJECTED_FILES, Lake
+from wattmill.sinks.scratch import cached, materialized
 from wattmill.sinks.together import write_together
-from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home
+from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home, with_batch_id
 
 
 def file_ingest(files: DataFrame, lake: Lake) -> StreamJob:
@@ -38,11 +39,12 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
     """Store each meter, time and value once. A correction has a new value, and so gets through.
 
     Rows that are `invalid`, `early` (received before their time) or `too_late` go to a side table.
-    The stored table is itself the memory of what has been passed on. The limit on the delay keeps
-    the days that a batch has to look at to about the last `max_delay_days`.
+    What has been seen is remembered as sheets, with the batch that brought each. The limit on the
+    delay keeps the days that a batch has to look at to about the last `max_delay_days`.
     """
     home = stream_home(lake, "drop_resends")
-    passed = home.rows_table("readings")
+    passed = batch_log(home, "readings", READINGS)
+    seen = home.table("seen", extended(SHEETS, batch_id=LONG), BY_DATE, sort_by=[METER])
     set_aside = batch_log(home, "set_aside", extended(RAW_READINGS, reason=STRING))
     reason = first_reason(
         {
@@ -52,13 +54,16 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
         }
     )
 
+    def pass_on(rows: DataFrame, batch_id: int) -> None:
+        with materialized(distinct_sheets(rows), "arrivals") as arrivals:
+            seen.append(with_batch_id(arrivals, batch_id))
+            append_once(passed, first_seen_in(seen.read(seen.partitions_of(arrivals)), batch_id), batch_id)
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         refused = batch.where(F.col("reason").isNotNull()).drop(TIME).withColumnRenamed("time_text", TIME)
-        identity = [*READING_KEY, VALUE]
-        firsts = batch.where(F.col("reason").isNull()).groupBy(*identity).agg(F.min("source_file").alias("source_file"))
         write_together(
             batch.sparkSession,
-            lambda: passed.insert_missing(firsts, identity),
+            lambda: pass_on(batch.where(F.col("reason").isNull()), batch_id),
             lambda: append_once(set_aside, refused, batch_id),
         )
 

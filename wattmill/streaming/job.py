@@ -71,4 +71,8 @@ def batch_log(home: Lake, name: str, columns: StructType) -> StoredTable:
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add the rows of a batch. A repeated batch replaces its own folder, so nothing is doubled."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), arranged=True)
+    table.replace_partitions(with_batch_id(rows, batch_id), arranged=True)
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
