@@ -43,11 +43,6 @@ def add_features(profiles: pa.Table) -> pa.Table:
 
 def _typical(logs: np.ndarray, rows: np.ndarray, days: int) -> np.ndarray:
     """For each of `rows`, the kWh that the mean of `logs` over the `days` before it stands for."""
-
-    def window_sums(values: np.ndarray) -> np.ndarray:
-        sums_before = np.vstack([np.zeros(values.shape[1]), values.cumsum(axis=0)])
-        return sums_before[rows] - sums_before[rows - days]
-
-    present = ~np.isnan(logs)
-    counts = window_sums(present)
-    return np.exp(window_sums(np.where(present, logs, 0.0)) / np.where(counts > 0, counts, np.nan)) - FLOOR_KWH
+    windows, present = rows[:, None] - np.arange(1, days + 1), ~np.isnan(logs)
+    sums, counts = np.where(present, logs, 0.0)[windows].sum(axis=1), present[windows].sum(axis=1)
+    return np.exp(sums / np.where(counts > 0, counts, np.nan)) - FLOOR_KWH
