@@ -1,7 +1,9 @@
 """The ways of writing to a stored table, and scratch space."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 from threading import Barrier
 
@@ -93,12 +95,36 @@ def test_replace_exactly_empties_partitions_without_new_rows_and_writes_no_other
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn("kwh", F.when(F.col("kwh") < 3, 0.0).otherwise(F.raise_error("task failed")))
-    for write in (table.overwrite, lambda broken: table.replace_partitions(broken, arranged=True)):
+    unshuffled = partial(table.replace_partitions, arranged=True)
+    for write in (table.overwrite, table.rewrite_partitions, unshuffled):
         with pytest.raises(Exception, match="task failed"):
             write(failing)
         assert rows(table.read()) == STORED
 
 
+def test_a_stop_while_a_partition_is_being_swapped_loses_no_row(table, given, monkeypatch):
+    def remove_and_stop(*_, **__):
+        shutil.rmtree(f"{table.path}/date={SECOND}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_swap_in", remove_and_stop)
+        table.upsert(given((None, SECOND, 7.0)), KEY)
+    assert rows(table.read()) == [STORED[1]]
+
+    for kwh in (8.0, 9.0):
+        table.upsert(given(("b", SECOND, kwh)), KEY)
+        assert rows(table.read()) == [(None, SECOND, 7.0), *STORED[1:], ("b", SECOND, kwh)]
+
+
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, table, given, tmp_path):
+    # Made-up remains of a task that had finished when its application was killed.
+    shutil.copytree(table.path, tmp_path / "new/_temporary/0/task_0")
+    restarted = StoredTable(spark, str(tmp_path / "new"), COLUMNS, BY_DATE)
+    assert restarted.create_if_absent(given(*STORED))
+    assert rows(restarted.read()) == STORED
+
+
 def test_a_range_is_read_without_opening_other_partitions(table):
     # Made-up damage: reading this file would fail.
     for path in data_files(f"{table.path}/date={SECOND}"):

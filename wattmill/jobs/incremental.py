@@ -36,9 +36,9 @@ def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
     Per meter and time, an arrival replaces the stored reading unless the name of its file is less.
     """
     with materialized(clean_sheets(raw), "arrivals") as arrivals:
-        stored = table.read(table.partitions_of(arrivals))
+        stored = table.read_for_update(table.partitions_of(arrivals))
         changes = materialize(sheet_changes(stored, arrivals, BY_FILE), "changes")
-        table.replace_partitions(merge_sheets(stored, arrivals, BY_FILE))
+        table.rewrite_partitions(merge_sheets(stored, arrivals, BY_FILE))
     return changes
 
 
@@ -121,7 +121,7 @@ def refresh_half_hours(increment: DataFrame, lake: Lake) -> DataFrame:
     """
     arrivals = materialize(clean_sheets(increment, keep_positions=True), "arrivals")
     days = lake.readings.partitions_of(arrivals)
-    lake.readings.replace_partitions(merge_sheets(lake.readings.read(days), arrivals, BY_POSITION))
+    lake.readings.rewrite_partitions(merge_sheets(lake.readings.read_for_update(days), arrivals, BY_POSITION))
     touched = unpack(arrivals).select(TIME).distinct()
     totals = reports.half_hour_totals(lake.readings.read(days))
     lake.half_hour_totals.upsert(totals.join(touched, TIME, "left_semi"), [TIME])

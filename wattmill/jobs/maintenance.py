@@ -38,21 +38,25 @@ def file_counts(table: StoredTable) -> DataFrame:
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for. Returns the `file_counts` before.
 
-    Old files are dealt out to the new ones split by split, so no value in the data can unbalance
-    the tasks. They are retired only once all new files are complete.
+    Rows are dealt out to the new files by where they lie, so no value in the data can unbalance the
+    tasks. The old files are retired only once all new ones are complete.
     """
+    table.finish_rewrite()
     name = table.partition.name
     before = materialize(file_counts(table), "file-counts")
     wanted = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
     crowded = before.where(F.col("files") > wanted).select(name, wanted.alias("wanted_files"))
     wanted_files = dict(crowded.collect())
-    if wanted_files:
-        rows = (
-            table.scan()
-            .where(table.belongs_in(wanted_files))
-            .withColumn("split", F.xxhash64("_metadata.file_name", "_metadata.file_block_start"))
+
+    def deal_out(rows: DataFrame) -> DataFrame:
+        stretch = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", 12))
+        return (
+            rows.withColumns({name: table.partition.value(), "stretch": stretch})
             .join(crowded, name)
-            .repartition(sum(wanted_files.values()), name, F.pmod("split", "wanted_files"))
+            .repartition(sum(wanted_files.values()), name, F.pmod("stretch", "wanted_files"))
+            .select(*table.schema.names)
         )
-        table.replace_partitions(rows.select(*table.schema.names), arranged=True)
+
+    if wanted_files:
+        table.rewrite_partitions(table.read(wanted_files.keys()), deal_out)
     return before

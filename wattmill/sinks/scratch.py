@@ -54,8 +54,10 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _new_folder(spark: SparkSession, label: str) -> filesystem.TransientFolder:
-    return filesystem.TransientFolder(spark, _shared_folder(spark), label)
+def _new_folder(spark: SparkSession, label: str) -> filesystem.OwnFolder:
+    folder = filesystem.OwnFolder(spark, _shared_folder(spark), f"wattmill-{label}")
+    folder.discard_at_exit()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,8 @@ time, and readers are not isolated from a write that is being committed.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+import secrets
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,9 @@ from wattmill.schemas import BINARY_FILE, check_schema, empty_frame, extended
 from wattmill.sinks.scratch import cached
 from wattmill.sources import filesystem
 
+# A file in a table's folder that names the staged rows of a rewrite for as long as it is unfinished.
+_UNFINISHED = "_unfinished_rewrite"
+
 
 class NotATable(ValueError):
     """The target folder holds something other than a Parquet table."""
@@ -38,6 +42,13 @@ class Partition:
     data_type: DataType
     derived_from: Column | None = None
 
+    def value(self) -> Column:
+        return F.col(self.name) if self.derived_from is None else self.derived_from
+
+    def is_among(self, values: Collection) -> Column:
+        # As text, since PySpark cannot make a literal of the year 1 that a reset meter clock sends.
+        return self.value().isin([F.lit(str(value)).cast(self.data_type.simpleString()) for value in values])
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
@@ -80,6 +91,11 @@ class StoredTable:
         """`scan` with exactly the declared columns."""
         return self.scan(partitions).select(*self.schema.names)
 
+    def read_for_update(self, partitions: Collection | None = None) -> DataFrame:
+        """`read` for the table's writer, which must not build on a rewrite that was left half done."""
+        self.finish_rewrite()
+        return self.read(partitions)
+
     def files(self) -> DataFrame:
         """One row per data file, with its partition and its `length` in bytes. No file is opened."""
         columns = extended(BINARY_FILE, **{self.partition.name: self.partition.data_type})
@@ -89,13 +105,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong in."""
-        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
-
-    def belongs_in(self, partitions: Collection) -> Column:
-        """Whether a row belongs in one of the partitions."""
-        # As text, since PySpark cannot make a literal of the year 1 that a reset meter clock sends.
-        values = [F.lit(str(value)).cast(self.partition.data_type.simpleString()) for value in partitions]
-        return self._partition_value().isin(values)
+        return [row[0] for row in rows.select(self.partition.value()).distinct().collect()]
 
     def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False, arranged: bool = False) -> None:
         """Replace the whole table, including partitions for which there are no new rows.
@@ -108,30 +118,55 @@ class StoredTable:
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Store `rows` unless the table exists, and tell whether they were stored."""
+        self.finish_rewrite()
         absent = not self.exists()
         if absent:
-            self._writer(rows).mode("append").parquet(self.path)
+            self.append(rows)
         return absent
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add files, creating the table if need be. Earlier files are not touched."""
+        self.finish_rewrite()
         self._check_stored_schema()
-        self._writer(rows, arranged).mode("append").parquet(self.path)
+        # Appends share one folder for finished tasks unless their attempts differ, and the next
+        # would then commit whatever a killed one had left there.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows, arranged).mode("append").options(**attempt).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Replace the partitions that `rows` belong in, and keep all others.
+        """Replace the partitions that `rows` belong in, and keep all others. After a stop, write `rows` again."""
+        self.finish_rewrite()
+        self._check_stored_schema()
+        self._swap_in(rows, arranged)
 
-        Spark retires the old files only once all new ones are written, so `rows` may be computed
-        from the partitions that they replace.
+    def rewrite_partitions(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """`replace_partitions` for rows that are computed from the partitions they replace.
+
+        Spark swaps partitions in one by one, and a stop between removing an old one and moving in
+        the new would lose rows that exist nowhere else. So they are first staged in a hidden folder,
+        from which the next writer can finish. `arrange` may say which task is to write which of them.
         """
+        if self.create_if_absent(rows):
+            return
         self._check_stored_schema()
-        self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        staged = self._stage(rows)
+        filesystem.write_note(self.spark, filesystem.join(self.path, _UNFINISHED), staged.name)
+        self.finish_rewrite(arrange)
+        staged.discard()
+
+    def finish_rewrite(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Swap in the staged rows of an unfinished rewrite, if there is one."""
+        note = filesystem.join(self.path, _UNFINISHED)
+        if staged := filesystem.read_note(self.spark, note):
+            rows = self.spark.read.schema(self.schema).parquet(filesystem.join(self.path, staged, "rows"))
+            self._swap_in(arrange(rows) if arrange else rows, arranged=arrange is not None)
+            filesystem.write_note(self.spark, note, "")
 
     def replace_exactly(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `partitions` hold exactly their share of `rows`, emptying those that have none."""
-        with cached(rows.where(self.belongs_in(partitions))) as share:
+        with cached(rows.where(self.partition.is_among(partitions))) as share:
             emptied = set(partitions).difference(self.partitions_of(share))
-            self.replace_partitions(share)
+            self.rewrite_partitions(share)
         for folder in self._folders_of(emptied):
             empty_frame(self.spark, self.schema).drop(self.partition.name).write.mode("overwrite").parquet(folder)
 
@@ -142,12 +177,12 @@ class StoredTable:
         `rows` touch are read and rewritten. An absent table is created.
         """
         with cached(rows):
-            per_key = rows.groupBy(self._partition_value().alias("_partition"), *keys).count()
+            per_key = rows.groupBy(self.partition.value().alias("_partition"), *keys).count()
             most_copies = dict(per_key.groupBy("_partition").max("count").collect())
             if any(copies > 1 for copies in most_copies.values()):
                 raise DuplicateKeys(f"rows for {self.path} repeat a key of {', '.join(keys)}")
-            untouched = _without(self.read(most_copies.keys()), rows, keys)
-            self.replace_partitions(untouched.unionByName(self._conform(rows)))
+            untouched = _without(self.read_for_update(most_copies.keys()), rows, keys)
+            self.rewrite_partitions(untouched.unionByName(self._conform(rows)))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of `rows` whose keys are not stored yet. The keys have to determine the partition."""
@@ -156,6 +191,24 @@ class StoredTable:
                 stored = self.read(self.partitions_of(rows) if self.partition else None)
                 self.append(_without(rows, stored, keys))
 
+    def _stage(self, rows: DataFrame) -> filesystem.OwnFolder:
+        rows = self._conform(rows)
+        if self.summary:
+            rows = self._whole_partitions(rows)
+        staged = filesystem.OwnFolder(self.spark, self.path, "_staged")
+        try:
+            rows.write.parquet(filesystem.join(staged.path, "rows"))
+        except BaseException:
+            staged.discard()
+            raise
+        return staged
+
+    def _whole_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition.value())
+
+    def _swap_in(self, rows: DataFrame, arranged: bool) -> None:
+        self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         check_schema(rows.schema, self.schema, f"rows for {self.path}")
         return rows.select(*self.schema.names)
@@ -189,18 +242,14 @@ class StoredTable:
         if not self.partition:
             return rows.write
         name = self.partition.name
-        rows = rows.withColumn(name, self._partition_value())
+        rows = rows.withColumn(name, self.partition.value())
         if self.summary:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, name)
+            rows = self._whole_partitions(rows)
         elif not arranged:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", name)
         return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
 
-    def _partition_value(self) -> Column:
-        derived = self.partition.derived_from
-        return F.col(self.partition.name) if derived is None else derived
-
     def _stored_schema(self) -> StructType:
         if not self.partition or self.partition.derived_from is None:
             return self.schema

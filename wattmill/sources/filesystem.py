@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,15 +39,34 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
-class TransientFolder:
-    """A new folder with a random name, which goes away when it is discarded or else when the application ends."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a short text in a file, for `read_note`."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that `write_note` kept; empty if it has not written any."""
+    system, location = _open(spark, path)
+    if not system.exists(location) or not size(spark, path):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readUTF()
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = join(parent, f"wattmill-{label}-{uuid.uuid4().hex}")
+
+class OwnFolder:
+    """A new folder with a random name. Only the run that made it can remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._location = _open(spark, self.path)
         if self._system.exists(self._location):
             raise FileExistsError(self.path)
         self._system.mkdirs(self._location)
+
+    def discard_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
 
     def discard(self) -> None:

@@ -29,7 +29,7 @@ class Update:
 
     def sheets(self, days: Collection[date], meters: DataFrame | None = None) -> DataFrame:
         """The clean sheets of `days` and `meters`, which include the batch's, with the arrivals applied."""
-        earlier = self.earlier.read(days)
+        earlier = self.earlier.read_for_update(days)
         if meters is not None:
             earlier = join_lookup(earlier, meters, METER, "left_semi")
         return merge_sheets(earlier, self.arrivals, BY_POSITION)
@@ -58,4 +58,4 @@ class Journal:
 
     def fold(self, days: Collection[date]) -> None:
         """Rewrite `days` without superseded rows and small files. No batch may be under way."""
-        self.table.replace_partitions(keep_latest(self.table.read(days)))
+        self.table.rewrite_partitions(keep_latest(self.table.read_for_update(days)))

@@ -68,7 +68,7 @@ def high_usage_alerts(raw: DataFrame, lake: Lake, window_slots: int, limit_kwh:
             alert_days = _with_neighbours(update.days, -1)
             meters = update.arrivals.select(METER).distinct()
             fresh = high_usage_windows(update.sheets(_with_neighbours(alert_days, 1), meters), window_slots, limit_kwh)
-            of_others = alerts.read(alert_days).join(meters, METER, "left_anti")
+            of_others = alerts.read_for_update(alert_days).join(meters, METER, "left_anti")
             alerts.replace_exactly(of_others.unionByName(fresh), alert_days)
 
     return StreamJob(home, raw, apply_batch, alerts)
