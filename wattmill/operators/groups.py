@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.joins import join_lookup
 from wattmill.schemas import METER
-from wattmill.sinks.scratch import materialize
+from wattmill.sinks.scratch import Workspace, materialize
 
 
 def account_groups(agreement: DataFrame) -> DataFrame:
@@ -45,22 +43,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes, which is expected to shrink the graph by a constant factor. So a chain of any length
     takes a logarithmic number of ever cheaper steps, and no neighbourhood is gathered in one task.
     """
-    edges = materialize(_undirected(edges), "edges")
-    steps = []
-    for step in count():
-        labels = materialize(_merge_neighbours(edges, seed=step), "labels")
-        steps.append(labels)
-        for end in ("a", "b"):
-            edges = edges.join(labels.toDF(end, f"label_{end}"), end)
-        edges = materialize(_undirected(edges.select("label_a", "label_b")), "edges")
-        if edges.isEmpty():
-            break
-
-    final = steps.pop()
-    for labels in reversed(steps):
-        followed = labels.join(final.toDF("label", "later"), "label", "left")
-        final = followed.select("node", F.coalesce("later", "label").alias("label"))
-    return final
+    with Workspace() as space:
+        edges = space.keep(_undirected(edges), "edges")
+        steps = []
+        while not steps or not edges.isEmpty():
+            labels = space.keep(_merge_neighbours(edges, seed=len(steps)), "labels")
+            steps.append(labels)
+            merged = edges.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
+            contracted = space.keep(_undirected(merged.select("label_a", "label_b")), "edges")
+            space.release(edges)
+            edges = contracted
+
+        final = steps.pop()
+        for labels in reversed(steps):
+            followed = labels.join(final.toDF("label", "later"), "label", "left")
+            final = followed.select("node", F.coalesce("later", "label").alias("label"))
+        return materialize(final, "components")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

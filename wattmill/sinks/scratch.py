@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.sources import filesystem
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder of this application's own under `spark.checkpoint.dir`, kept until it ends."""
@@ -20,19 +22,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage, fixes the rows against later changes of their sources, and tells the
-    optimizer their real size. They are kept until the application ends.
+    optimizer their real size. They are kept until the application ends, so this is for tables
+    that a returned frame reads. The steps on the way there belong in a `Workspace`.
     """
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Workspace:
+    """The intermediate tables of one computation. Leaving its `with` block gives their space back."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, filesystem.OwnFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """`materialize` until the table is released."""
+        folder = _new_folder(rows.sparkSession, label)
+        table = _written(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Give back the space of tables from `keep` that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for the actions inside the block, after which the space is given back."""
-    folder = _new_folder(rows.sparkSession, label)
-    try:
-        yield _written(rows, folder.path)
-    finally:
-        folder.discard()
+    with Workspace() as space:
+        yield space.keep(rows, label)
 
 
 @contextmanager
@@ -48,6 +73,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of written tables then needs the disk of its largest step instead of the sum of all.
+    """
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
@@ -61,11 +100,11 @@ def _new_folder(spark: SparkSession, label: str) -> filesystem.OwnFolder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """Only a session without executors of its own may fall back on this machine's temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattmill-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as code outside Spark needs it."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _open(spark, path)
