@@ -75,7 +75,7 @@ def _with_buckets(points: DataFrame, hashing: CrossPolytope) -> DataFrame:
                 buckets[some] = hashing.buckets(_unit_rows(vectors.take(some)))
         return pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size).cast(pa.list_(pa.int64()))
 
-    return points.withColumn("buckets", F.arrow_udf(hash_vectors, "array<long>", F.ArrowUDFType.SCALAR)("vector"))
+    return points.withColumn("buckets", F.arrow_udf(hash_vectors, "array<long>")("vector"))
 
 
 def _tiles(points: DataFrame, hashing: CrossPolytope, tile_points: int) -> DataFrame:

@@ -52,7 +52,7 @@ def fingerprint(text: Column | str, *, signatures: int = SIGNATURES, min_bytes:
         found = [each for part in slices for each in _fingerprints(part["text"], signatures, min_bytes)]
         return pa.array(found, pa.string())
 
-    return F.arrow_udf(compute, "string", F.ArrowUDFType.SCALAR)(text)
+    return F.arrow_udf(compute, "string")(text)
 
 
 def likeness(left: Column | str, right: Column | str, *, signatures: int = SIGNATURES) -> Column:

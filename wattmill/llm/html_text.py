@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array(map(main_text, as_strings(sources)), pa.string())
 
-    text = F.arrow_udf(extract, "string", F.ArrowUDFType.SCALAR)(F.col("html").cast("string"))
+    text = F.arrow_udf(extract, "string")(F.col("html").cast("string"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

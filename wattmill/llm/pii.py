@@ -70,7 +70,7 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     rows = join_lookup(keyed_rows(docs), _spans(docs, bootstrap), "key", "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string"))
-    return with_new_text(rows, F.arrow_udf(mask, "string", F.ArrowUDFType.SCALAR)(affected, "spans"))
+    return with_new_text(rows, F.arrow_udf(mask, "string")(affected, "spans"))
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -234,4 +234,4 @@ def _outside_spans(data: Column, whole_characters: bool) -> Column:
         rows = zip(values.to_pylist(), spans.to_pylist())
         return pa.array([cut_one(value, own) if own else None for value, own in rows], pa.binary())
 
-    return F.arrow_udf(cut, "binary", F.ArrowUDFType.SCALAR)(F.when(F.col("spans").isNotNull(), data), "spans")
+    return F.arrow_udf(cut, "binary")(F.when(F.col("spans").isNotNull(), data), "spans")
