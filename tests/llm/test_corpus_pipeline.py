@@ -19,18 +19,19 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     clean = [(100 + n, prose(70, n)) for n in range(60)]
     toxic = [(200 + n, f"{prose(30, -n - 1)} grobble snarfwit") for n in range(15)]
     original, passage = prose(300, "original"), prose(60, "passage")
-    planted = [(300, original), (301, f"{original} too"), (302, f"One|{passage}|1"), (303, f"Two/{passage}/2")]
+    one, two = prose(30, "before"), prose(30, "after")
+    planted = [(300, original), (301, f"{original} too"), (302, f"{one}|{passage}|"), (303, f"/{passage}/{two}")]
     planted += [(304, "Write to someone@mail.example.com today.")]
     labels = {doc_id: int(doc_id >= 200) for doc_id, _ in clean[:50] + toxic[:10]}
     folder = write_corpus(spark, tmp_path, [*odd_rows(), *clean, *toxic, *planted], labels)
 
-    survivors = [*set(odd_rows()), *clean, (300, original), (302, "One||1"), (303, "Two//2")]
+    survivors = [*set(odd_rows()), *clean, (300, original), (302, f"{one}||"), (303, f"//{two}")]
     survivors += [(304, "Write to [EMAIL] today.")]
     # This text is mostly long runs, which repeat themselves.
     survivors = [(doc_id, "\n" * 70 + "'s" * 90 if doc_id == 13 else text) for doc_id, text in survivors]
     encode = library_encoder("word_bpe_49k.json", 1)
     ids = [(doc_id, np.array(encode(text), "<u4")) for doc_id, text in survivors]
-    pieces = [(doc_id, own[start : start + 4096].tobytes()) for doc_id, own in ids for start in range(0, len(own), 4096)]
+    pieces = [(doc_id, own[at : at + 4096].tobytes()) for doc_id, own in ids for at in range(0, len(own), 4096)]
     assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id", "ids"), pieces)
 
 

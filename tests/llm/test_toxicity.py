@@ -52,7 +52,7 @@ def test_the_search_skips_blocks_that_cannot_win(monkeypatch):
 
 def test_terms_are_lower_case_words_and_their_stems():
     texts, vocabulary = pa.array(["“Élan”—élans, ÉLAN!", None, "éla"]), pa.array(["élan", "éla-", "élan-"])
-    assert [part.tolist() for part in term_counts(texts, vocabulary)] == [[0, 0, 0], [0, 1, 2], [2, 3, 1]]
+    assert [part.tolist() for part in term_counts(texts, vocabulary)] == [[0] * 4, [0, 1, 2, 3], [2, 3, 1, 3]]
 
 
 def test_an_insult_counts_anywhere_in_a_long_text_and_comes_with_evidence(spark, model):
@@ -60,7 +60,7 @@ def test_an_insult_counts_anywhere_in_a_long_text_and_comes_with_evidence(spark,
     (_, score, terms, neighbours), *harmless = sorted(tuples_of(score_documents(documents(spark, texts), model)))
     assert score > 0.9 and {"grobble", "snarfwit"} <= set(terms)
     cosines = [neighbour["cosine"] for neighbour in neighbours]
-    assert len(cosines) == 9 and cosines == sorted(cosines, reverse=True) and 0.9 < cosines[0] < 1.000001
+    assert len(cosines) == 25 and cosines == sorted(cosines, reverse=True) and 0.5 < cosines[0] < 1
     assert all(neighbour["toxic"] and neighbour["doc_id"] % 5 == 0 for neighbour in neighbours)
     assert all(0 < row[1] < 0.05 and row[2:] == ([], []) for row in harmless)
 

@@ -16,15 +16,20 @@ _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the term number and the count of each term of `vocabulary` in each text, in that order."""
+    """The row, the term number and the count of each term of `vocabulary` in each text, in that order.
+
+    A text that has any also gets its number of words, as one more term after the vocabulary.
+    """
     words, occurrences, rows = _words(texts)
     entries = []
     for terms in _terms_of(words):
         numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[occurrences]
         known = np.flatnonzero(numbers >= 0)
         entries.append(rows[known] << 32 | numbers[known])
-    entries, counts = np.unique(np.concatenate(entries), return_counts=True)
-    return entries >> 32, entries & 0xFFFFFFFF, counts
+    entries = np.concatenate(entries)
+    entries, counts = np.unique(np.append(entries, entries >> 32 << 32 | len(vocabulary)), return_counts=True)
+    found_in, numbers = entries >> 32, entries & 0xFFFFFFFF
+    return found_in, numbers, np.where(numbers < len(vocabulary), counts, np.bincount(rows)[found_in])
 
 
 def texts_per_term(texts: pa.Array, marked: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Over all words, the nearest texts are those on the same subject in the same language. So vectors hold only the terms
-that the examples show to go with toxicity, and two texts are near when they use those terms alike. The nearest
-examples vote, nearer ones with more weight, and a logistic curve turns the vote into a probability.
+that the examples show to go with toxicity, and one more for all words together, which tells a stray term in a long
+text from a tirade. The nearest examples vote, nearer ones with more weight, and a logistic curve turns the vote into a
+probability.
 
 The examples are a sample of bounded size, so their index travels to every task and the corpus is never shuffled.
 """
@@ -70,7 +71,7 @@ class ToxicityModel:
             found, cosines = self.index.search(terms, weights, self.n_neighbours)
             neighbours = list(zip(self.example_ids[found].tolist(), cosines.tolist(), self.is_toxic[found].tolist()))
             score = _logistic(self.intercept + self.slope * self.vote(found, cosines))
-            verdicts[row] = score, self.vocabulary.take(terms).to_pylist(), neighbours
+            verdicts[row] = score, self.vocabulary.take(terms[:-1]).to_pylist(), neighbours
         return verdicts
 
 
@@ -90,7 +91,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJEC
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_terms: int = 2048, n_neighbours: int = 9
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_terms: int = 2048, n_neighbours: int = 25
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks. Document frequencies cover all `docs`.
 
@@ -173,13 +174,14 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             yield pa.record_batch({"term": terms, "n_texts": n_texts})
 
     counts = texts.select("text").mapInArrow(count, "term long, n_texts long").groupBy("term").sum("n_texts").toArrow()
-    frequencies = np.zeros(len(vocabulary))
+    frequencies = np.zeros(len(vocabulary) + 1)
     frequencies[counts[0].to_numpy()] = counts[1].to_numpy()
-    return np.log((1 + texts.count()) / (1 + frequencies)) + 1
+    return np.log((1 + texts.count()) / (1 + frequencies[:-1])) + 1
 
 
 def _unit_weights(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    weights = (1 + np.log(counts)) * idf[terms]
+    """Counts are damped by their square root, and that of all words more, so that padding cannot hide an insult."""
+    weights = np.where(terms < len(idf), np.sqrt(counts) * np.append(idf, 0)[terms], np.cbrt(counts))
     return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
