@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from tests.support import delivered, frame, rows, series, sql_result, write_tables
-from wattmill.models import neighbours, shapes
+from wattmill.models import meter_forecast, neighbours, shapes
+from wattmill.operators.readings import plausible_profiles
+from wattmill.operators.sheets import clean_sheets
 from wattmill.plans import models
 from wattmill.plans.common_sql import READINGS, REGIONS
 from wattmill.schemas import DOUBLES, STRING, schema
@@ -53,12 +55,27 @@ def test_similar_meters_are_nearly_all_the_nearest(spark, tables):
     assert recall_of(models.similar_meters(spark, tables), exact_shapes(tables)) >= 0.95
 
 
+def test_candidates_grow_far_slower_than_the_meters_even_without_clusters(spark, monkeypatch):
+    candidates, search = [], neighbours._search_cells
+
+    def counting_search(placed, count):
+        cells = np.array(placed.select("cells").toArrow()["cells"].to_pylist())
+        candidates.append(np.bincount(cells[:, 0], minlength=cells.max() + 1)[cells].sum(axis=1).mean())
+        return search(placed, count)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting_search)
+    for meters in (500, 4000):
+        by_meter = {f"m{n}": shape for n, shape in enumerate(np.random.default_rng(0).dirichlet(np.ones(48), meters))}
+        assert recall_of(neighbours.nearest_meters(shape_frame(spark, by_meter), 5), by_meter) >= 0.9
+    assert candidates[1] < 5 * candidates[0]
+
+
 def test_the_search_adapts_to_shapes_without_clusters_and_to_a_crowd_of_twins(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 40)
     vectors = np.random.default_rng(0).dirichlet(np.ones(48), 1500)
     vectors[1000:] = vectors[0]
     by_meter = {f"m{number}": shape for number, shape in enumerate(vectors)}
-    assert recall_of(neighbours.nearest_meters(shape_frame(spark, by_meter), 5), by_meter) >= 0.95
+    assert recall_of(neighbours.nearest_meters(shape_frame(spark, by_meter), 5, recall=0.98), by_meter) >= 0.95
 
 
 @pytest.mark.parametrize("meters", [1, 2, 4, 200])
@@ -90,6 +107,17 @@ def test_fewer_shapes_than_segments(spark, tmp_path):
     assert a[1] == b[1] != c[1] and [a[2], b[2], c[2]] == pytest.approx([0, 0, 0])
 
 
+def test_a_distant_segment_of_one_meter_in_a_thousand_is_found(spark, caplog):
+    chance = np.random.default_rng(5)
+    kinds = np.vstack([chance.dirichlet(np.full(48, 5), 4), np.eye(48)[0]])
+    planted = np.append(np.arange(2997) % 4, [4] * 3)
+    by_meter = {f"m{number:04}": kinds[kind] + chance.normal(0, 0.001, 48) for number, kind in enumerate(planted)}
+    found = [row[1] for row in rows(shapes.learn_segments(shape_frame(spark, by_meter), 5).drop("shape"))]
+    assert len(set(found)) == len(set(zip(found, planted))) == 5 and "not settled" not in caplog.text
+    shapes.learn_segments(shape_frame(spark, by_meter), 2, max_passes=1)
+    assert "not settled after 1 passes" in caplog.text
+
+
 def error_ratio(result):
     """The mean absolute error of the last column as a share of that of the column before it."""
     actual, baseline, forecast = np.array([row[2:] for row in result], dtype=float).T
@@ -165,6 +193,23 @@ def test_a_forecast_does_not_look_ahead(spark, tmp_path, job, first_changed_day,
     assert before and forecasts("after") == before
 
 
+def test_a_region_with_only_old_history_gets_its_curve(spark, tmp_path):
+    day = [0.1] * 14 + [1.0] * 34
+    tables = write_tables(tmp_path, raw_readings=delivered(series("m", "1990-10-01", day * 28)))
+    assert [row[4] for row in rows(models.region_demand_forecast(spark, tables))] == day * 7
+
+
+def test_the_learned_weights_move_smoothly_from_the_prior_as_examples_grow(spark):
+    def weights(examples):
+        values = households(1).ravel()[: 48 + examples].round(3).tolist()
+        sheets = clean_sheets(frame(spark, "raw_readings", delivered(series("m", "2020-12-07", values))))
+        return dict(rows(meter_forecast.train(plausible_profiles(sheets), date(2021, 1, 1))))
+
+    untrained, fewer, more = weights(0), weights(99), weights(100)
+    assert untrained == {**dict.fromkeys(more, 0.0), "like_days_kwh": 1.0}
+    assert fewer == pytest.approx(more, abs=0.02) and fewer != pytest.approx(untrained, abs=0.1)
+
+
 def test_the_stored_model_forecasts_an_unseen_day_as_it_did_when_scored(spark, tmp_path):
     usage, output, day = households(3), tmp_path / "out", date(2021, 1, 10)
     scored = rows(models.meter_day_ahead_forecast(spark, tables_of(tmp_path / "all", usage), output_dir=output))
@@ -230,6 +275,16 @@ def test_planted_anomalies_are_found_with_their_cause_and_a_common_cold_day_is_n
     assert [row[3] for row in ranked] == sorted((row[3] for row in ranked), reverse=True)
 
 
+def test_short_days_and_short_histories_are_judged_on_what_they_show(spark, tmp_path):
+    usual = households(1).ravel().round(3).tolist()
+    entries = series("backwards", "2021-01-01", [-5.0] * 35) + [("2021-01-01 00:07:00", 99.0, "off grid")]
+    entries += series("cut short", "2020-12-07", usual[: 20 * 48 + 10])
+    entries += series("new", "2020-12-07", [*usual[: 4 * 48], *(kwh / 20 for kwh in usual[:48])])
+    ranked = models.anomalous_meter_days(spark, write_tables(tmp_path, raw_readings=delivered(entries)))
+    found = rows(ranked.select("place", "meterpoint_id", "impossible_readings", "coverage"))
+    assert found == [(1, "backwards", 35, 35 / 48), (2, "new", 0, 1.0), (3, "off grid", 1, 0.0)]
+
+
 def test_few_of_the_sample_days_are_anomalous(spark, medium_tables):
     statement = f"WITH {READINGS} SELECT count(DISTINCT (meterpoint_id, date)) FROM on_grid"
     [(days,)] = rows(sql_result(statement, medium_tables))

@@ -4,6 +4,10 @@ A day is described by three traits: its `level` of use, the `swing` of its value
 level, and the share of it that falls in the `night`. Each is compared with the meter's median for
 that kind of day, less what all meters did on that date (weather, holidays), and measured in the
 meter's own usual scatter. Medians make all of this hold while up to half the days are odd.
+
+Every meter day is scored. Thin evidence is not cut off but counts for less: a departure shrinks
+with the share of the day that is missing and with the shortness of the meter's history, and what
+all meters did shrinks with their number.
 """
 
 from __future__ import annotations
@@ -17,16 +21,16 @@ from wattmill.functions.times import SLOTS_PER_DAY, is_weekend
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.ordering import with_positions
 from wattmill.operators.outliers import MAD_PER_SIGMA
-from wattmill.operators.readings import day_profiles
+from wattmill.operators.sheets import combine_files
 from wattmill.schemas import METER, VALUE
 from wattmill.sinks.scratch import materialize
 
 # Per trait, the least scatter assumed, so that a very regular meter is not flagged for trifles.
 _MIN_SCATTER = {"level": 0.1, "swing": 0.15, "night": 0.05}
 
-_MIN_READINGS = 36
-_MIN_DAYS = 7
-_MIN_METERS_FOR_DAY_EFFECT = 20
+# With this many days of its own, or other meters on a date, an estimate counts half.
+_PRIOR_DAYS = 2
+_PRIOR_METERS = 3
 _NIGHT_SLOTS = 12
 _STUCK_REPEATS = 24
 _BACKWARD_READINGS = 3
@@ -44,7 +48,7 @@ def anomalous_days(sheets: DataFrame, min_score: float) -> DataFrame:
     - `tampering`: the meter ran backwards, or shows far less than usual in any other way.
     - `unusual_use`: any other departure.
 
-    Days with under three quarters of their values are not judged; `daily_completeness` has these.
+    `coverage` is the share of the day's half hours that have a value.
     """
     days = materialize(_against_own_habit(_day_traits(sheets)), "meter-day-traits")
     flagged = _scored(_against_other_meters(days), min_score).where(F.col("score") >= min_score)
@@ -58,15 +62,16 @@ def anomalous_days(sheets: DataFrame, min_score: float) -> DataFrame:
 
 def _day_traits(sheets: DataFrame) -> DataFrame:
     value = F.col(VALUE)
-    kwh = F.when(is_plausible(value), value)
+    on_grid = F.when(F.col("offset") == 0, value)
+    kwh = F.when(is_plausible(on_grid), value)
     mean = F.coalesce(mean_kwh(kwh), F.lit(0.0))
     night_kwh = sum_kwh(F.when(F.col("slot") < _NIGHT_SLOTS, kwh))
     return (
-        day_profiles(sheets)
+        combine_files(sheets)
         .select("*", F.posexplode_outer("slot_kwh").alias("slot", VALUE))
         .groupBy(METER, "date")
         .agg(
-            F.count(value).alias("readings"),
+            (F.count(on_grid) / SLOTS_PER_DAY).alias("coverage"),
             F.count_if(value < 0).alias("negative"),
             F.count_if(value > MAX_PLAUSIBLE_KWH).alias("huge"),
             (F.count_if(value == F.get("slot_kwh", F.col("slot") + 1)) >= _STUCK_REPEATS).alias("flat"),
@@ -75,33 +80,34 @@ def _day_traits(sheets: DataFrame) -> DataFrame:
             F.log((F.stddev_pop(kwh) + _FLOOR / 10) / (mean + _FLOOR)).alias("swing"),
             F.try_divide(night_kwh, sum_kwh(kwh)).alias("night"),
         )
-        .where(F.col("readings") >= _MIN_READINGS)
     )
 
 
 def _against_own_habit(days: DataFrame) -> DataFrame:
     like_days = Window.partitionBy(METER, "weekend")
-    departures = {trait: F.col(trait) - F.median(trait).over(like_days) for trait in _MIN_SCATTER}
-    return days.withColumn("weekend", is_weekend("date")).withColumns(
-        {"usual_kwh": F.median("day_kwh").over(like_days), **departures}
-    )
+    weight = F.col("coverage") ** 2
+
+    def usual(measure: str) -> Column:
+        return F.percentile(measure, 0.5, F.round(weight * SLOTS_PER_DAY**2).cast("long")).over(like_days)
+
+    departures = {trait: weight * (F.col(trait) - usual(trait)) for trait in _MIN_SCATTER}
+    return days.withColumn("weekend", is_weekend("date")).withColumns({"usual_kwh": usual("day_kwh"), **departures})
 
 
 def _against_other_meters(days: DataFrame) -> DataFrame:
-    """Take off the mean departure of the date, to which no meter can add more than its clipped share."""
+    """Take off the mean departure of the date's other meters, to which none can add more than its clipped share."""
 
     def clipped(trait: str) -> Column:
         limit = 3 * _MIN_SCATTER[trait]
         return F.when(F.abs(trait) > limit, F.signum(trait) * limit).otherwise(F.col(trait))
 
-    effects = (
-        days.groupBy("date")
-        .agg(F.count("*").alias("meters"), *[F.avg(clipped(trait)).alias(f"common_{trait}") for trait in _MIN_SCATTER])
-        .where(F.col("meters") >= _MIN_METERS_FOR_DAY_EFFECT)
-    )
-    return join_lookup(days, effects, "date", "left").withColumns(
-        {trait: F.col(trait) - F.coalesce(f"common_{trait}", F.lit(0.0)) for trait in _MIN_SCATTER}
-    )
+    def common(trait: str) -> Column:
+        return (F.col(f"all_{trait}") - clipped(trait)) / (F.col("meters") - 1 + _PRIOR_METERS)
+
+    sums = [F.sum(clipped(trait)).alias(f"all_{trait}") for trait in _MIN_SCATTER]
+    effects = days.groupBy("date").agg(F.count("*").alias("meters"), *sums)
+    own = {trait: F.col(trait) - common(trait) for trait in _MIN_SCATTER}
+    return join_lookup(days, effects, "date", "left").withColumns(own)
 
 
 def _scored(days: DataFrame, min_score: float) -> DataFrame:
@@ -109,18 +115,20 @@ def _scored(days: DataFrame, min_score: float) -> DataFrame:
 
     def standardised(trait: str) -> Column:
         scatter = F.greatest(F.median(F.abs(trait)).over(own_days) / MAD_PER_SIGMA, F.lit(_MIN_SCATTER[trait]))
-        return F.when(F.count("*").over(own_days) >= _MIN_DAYS, F.col(trait) / scatter)
+        other_days = F.sum("coverage").over(own_days) - F.col("coverage")
+        return F.col(trait) / scatter * other_days / (other_days + _PRIOR_DAYS)
 
     impossible = F.col("negative") + F.col("huge")
     evident = F.when((impossible > 0) | F.col("flat"), impossible + min_score)
     return days.withColumns({trait: standardised(trait) for trait in _MIN_SCATTER}).select(
         METER,
         "date",
-        F.round(F.greatest(evident, *[F.abs(trait) for trait in _MIN_SCATTER]), 2).alias("score"),
+        F.round(F.greatest(F.lit(0.0), evident, *[F.abs(trait) for trait in _MIN_SCATTER]), 2).alias("score"),
         _cause(clearly=min_score / 2).alias("suspected_cause"),
         F.round("day_kwh", 3).alias("day_kwh"),
         F.round("usual_kwh", 3).alias("usual_kwh"),
         impossible.alias("impossible_readings"),
+        "coverage",
     )
 
 

@@ -20,29 +20,29 @@ FLOOR_KWH = 0.01
 
 
 def add_features(profiles: pa.Table) -> pa.Table:
-    """One meter's profiles, each with 48 values per feature, or null where no earlier day has one.
+    """The profiles of some meters, each with 48 values per feature, or null where no earlier day has one.
 
     `like_days_kwh` is the geometric mean over the weekdays, or the weekend days, of the last four
     weeks, and `last_week_kwh` that over the last seven days.
     """
+    profiles = profiles.sort_by([("meterpoint_id", "ascending"), ("date", "ascending")])
     dates = profiles["date"].to_numpy()
-    calendar = np.arange(dates.min() - HISTORY_DAYS, dates.max() + 1)
-    rows = (dates - calendar[0]).astype(int)
-    known = as_matrix(profiles["slot_kwh"])
-    usage = np.full((len(calendar), known.shape[1]), np.nan)
-    usage[rows] = known
-
-    logs, is_weekday = np.log(usage + FLOOR_KWH), np.is_busday(calendar)[:, None]
-    on_weekdays = _typical(np.where(is_weekday, logs, np.nan), rows, HISTORY_DAYS)
-    at_weekends = _typical(np.where(is_weekday, np.nan, logs), rows, HISTORY_DAYS)
-    like_days = np.where(is_weekday[rows], on_weekdays, at_weekends)
-    for name, values in zip(FEATURES, (like_days, _typical(logs, rows, 7), usage[rows - 1], usage[rows - 7])):
+    meters = profiles["meterpoint_id"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    keys, lags = (meters << 32) + dates.astype(np.int64), np.arange(1, HISTORY_DAYS + 1)[:, None]
+    # For each lag, the row of that earlier day. The blank row at the end stands for the missing ones.
+    found = np.searchsorted(keys, keys - lags)
+    earlier = np.where(keys[found] == keys - lags, found, -1)
+    usage = np.pad(as_matrix(profiles["slot_kwh"]), ((0, 1), (0, 0)), constant_values=np.nan)
+
+    like_days = _typical(usage, np.where(np.is_busday(dates - lags) == np.is_busday(dates), earlier, -1))
+    for name, values in zip(FEATURES, (like_days, _typical(usage, earlier[:7]), usage[earlier[0]], usage[earlier[6]])):
         profiles = profiles.append_column(name, as_lists(values))
     return profiles
 
 
-def _typical(logs: np.ndarray, rows: np.ndarray, days: int) -> np.ndarray:
-    """For each of `rows`, the kWh that the mean of `logs` over the `days` before it stands for."""
-    windows, present = rows[:, None] - np.arange(1, days + 1), ~np.isnan(logs)
-    sums, counts = np.where(present, logs, 0.0)[windows].sum(axis=1), present[windows].sum(axis=1)
+def _typical(usage: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """For each column of `earlier`, the geometric mean of the rows of `usage` that it names."""
+    present = ~np.isnan(usage)
+    logs = np.where(present, np.log(usage + FLOOR_KWH), 0.0)
+    sums, counts = sum(logs[rows] for rows in earlier), present[earlier].sum(axis=0, dtype=np.uint8)
     return np.exp(sums / np.where(counts > 0, counts, np.nan)) - FLOOR_KWH

@@ -46,17 +46,39 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.
 
 def nearest_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
     """Each query meter with its `count` nearest candidates, possibly itself, and the exact distances."""
-    query_rows = candidate_rows = np.empty(0, dtype=np.int64)
-    distances = np.empty(0)
+    found = [_nearest(as_matrix(queries["shape"]), as_matrix(candidates["shape"]), count)] if len(candidates) else []
+    return _best_pairs(queries, candidates, found, count)
+
+
+def nearest_in_cells(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """`nearest_pairs` among only the candidates whose one entry in `cells` is among those of the query."""
+    found = []
     if len(queries) and len(candidates):
         query_shapes, candidate_shapes = as_matrix(queries["shape"]), as_matrix(candidates["shape"])
-        nearest = nearest_rows(query_shapes, candidate_shapes, count)
-        query_rows, candidate_rows = np.arange(len(queries)).repeat(nearest.shape[1]), nearest.ravel()
-        distances = np.linalg.norm(query_shapes[query_rows] - candidate_shapes[candidate_rows], axis=1)
+        visits, homes = queries["cells"].combine_chunks(), as_matrix(candidates["cells"])[:, 0]
+        visitors, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+        for cell in np.intersect1d(visited, homes):
+            guests, hosts = visitors[visited == cell], np.flatnonzero(homes == cell)
+            guest, host, distances = _nearest(query_shapes[guests], candidate_shapes[hosts], count)
+            found.append((guests[guest], hosts[host], distances))
+    return _best_pairs(queries, candidates, found, count)
+
+
+def _nearest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    nearest = nearest_rows(queries, candidates, count)
+    distances = np.linalg.norm(queries[:, None] - candidates[nearest], axis=2)
+    return np.arange(len(queries)).repeat(nearest.shape[1]), nearest.ravel(), distances.ravel()
+
+
+def _best_pairs(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, found: list[tuple], count: int) -> pa.Table:
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    query_rows, candidate_rows, distances = map(np.concatenate, zip(nothing, *found))
+    order = np.lexsort((distances, query_rows))
+    best = order[np.arange(len(order)) - np.searchsorted(query_rows[order], query_rows[order]) < count]
     return pa.table(
         {
-            "meterpoint_id": queries["meterpoint_id"].take(query_rows),
-            "neighbour_id": candidates["meterpoint_id"].take(candidate_rows),
-            "distance": distances,
+            "meterpoint_id": queries["meterpoint_id"].take(query_rows[best]),
+            "neighbour_id": candidates["meterpoint_id"].take(candidate_rows[best]),
+            "distance": distances[best],
         }
     )

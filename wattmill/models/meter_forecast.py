@@ -2,7 +2,8 @@
 
 One linear model for all meters weighs what a meter used at the same time on earlier days. It works
 on logarithms, so that meters of all sizes count alike, a single spike does not, and the forecast
-lies near the median, which is what keeps the absolute error low. All steps take `plausible_profiles`.
+lies near the median, which is what keeps the absolute error low. All steps take stored
+`plausible_profiles`.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from wattmill.schemas import DOUBLES, METER, TIME, VALUE, extended
 INTERCEPT = "intercept"
 
 _PERIOD_DAYS = 512
-_MIN_EXAMPLES = 100
-_UNTRAINED = {INTERCEPT: 0.0, "like_days_kwh": 1.0}
+_PROFILES_PER_CALL = 4000
+# Before any data, like days alone count. That belief weighs about as much as one example.
+_PRIOR_WEIGHTS = {"like_days_kwh": 1.0}
+_PRIOR_STRENGTH = 1.0
 
 
 def train(profiles: DataFrame, before: date) -> DataFrame:
-    """The model learned from all readings before a day: each `feature` with its least-squares `weight`.
+    """The model learned from all readings before a day: each `feature` with its `weight`.
 
     One aggregation sums the products of the terms, and only these 30 numbers are solved locally.
-    With too few examples to learn from, like days alone count.
+    It is ridge regression towards the prior weights, which therefore fade as the examples grow.
     """
     names = (INTERCEPT, *FEATURES)
     terms = (
@@ -42,13 +45,11 @@ def train(profiles: DataFrame, before: date) -> DataFrame:
         .toDF(*names, "label")
     )
     sums = terms.agg(*[F.sum(F.col(name) * F.col(other)) for name in names for other in terms.columns]).first()
-    products = np.array(sums, dtype=float).reshape(len(names), -1)
-    weights = _UNTRAINED
-    if products[0, 0] >= _MIN_EXAMPLES:
-        weights = dict(zip(names, np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=1e-9)[0]))
+    products = np.nan_to_num(np.array(sums, dtype=float)).reshape(len(names), -1)
+    ridge, prior = _PRIOR_STRENGTH * np.eye(len(names)), [_PRIOR_WEIGHTS.get(name, 0.0) for name in names]
+    weights = np.linalg.solve(products[:, :-1] + ridge, products[:, -1] + ridge @ prior)
     # The last digits depend on the order in which tasks finish; without them, a rerun gives the same model.
-    rounded = [round(float(weight), 4) for weight in weights.values()]
-    return profiles.sparkSession.createDataFrame(pa.table({"feature": list(weights), "weight": rounded}))
+    return profiles.sparkSession.createDataFrame(pa.table({"feature": names, "weight": weights.round(4)}))
 
 
 def score_period(profiles: DataFrame, model: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -68,10 +69,11 @@ def score_period(profiles: DataFrame, model: DataFrame, first_day: date, last_da
     )
 
 
-def forecast_day(profiles: DataFrame, model: DataFrame, day: date) -> DataFrame:
-    """The forecast for all half hours of a day yet to come, for each meter with a reading in the four weeks before."""
-    recent = _before(profiles, day).where(F.col("date") >= F.lit(day - timedelta(HISTORY_DAYS)))
-    known = _means(recent)
+def forecast_day(profiles: DataFrame, model: DataFrame, day: date, max_silent_days: int) -> DataFrame:
+    """The forecast for all half hours of a day yet to come, for each meter with a reading in the days before."""
+    age = F.datediff(F.lit(day), "date")
+    recent = profiles.where(age.between(1, HISTORY_DAYS))
+    known = _means(profiles.where(age.between(1, max_silent_days)))
     to_come = known.select(METER, F.lit(day).alias("date"), blanks(SLOTS_PER_DAY).alias("slot_kwh"))
     days = _with_features(recent.unionByName(to_come)).where(F.col("date") == F.lit(day))
     return _half_hours(join_lookup(days, known, METER)).select(
@@ -91,8 +93,9 @@ def _with_features(profiles: DataFrame) -> DataFrame:
 
     own = period_of(F.col("date"))
     periods = profiles.withColumn("period", F.explode(F.sequence(own, period_of(F.date_add("date", HISTORY_DAYS)))))
+    periods = periods.withColumn("bucket", F.pmod(F.hash(METER), profiles.count() // _PROFILES_PER_CALL + 1))
     columns = extended(periods.schema, **dict.fromkeys(FEATURES, DOUBLES))
-    return periods.groupBy(METER, "period").applyInArrow(add_features, columns).where(F.col("period") == own)
+    return periods.groupBy("bucket", "period").applyInArrow(add_features, columns).where(F.col("period") == own)
 
 
 def _half_hours(days: DataFrame) -> DataFrame:

@@ -1,39 +1,40 @@
 """The meters whose load shapes are nearest to each other, found without comparing all pairs.
 
-This is an inverted-file index (Jégou, Douze and Schmid, 2011). K-means cuts the shapes into about
-as many cells as there are shapes in a cell. A meter lives in its nearest cell and looks for
-neighbours in its nearest few. How many it needs depends on the data, so that is measured: a sample
-of meters is searched exactly, and all meters visit as many cells as the sample needed for the
-wanted share of its true neighbours.
+This is an inverted-file index (Jégou, Douze and Schmid, 2011). K-means cuts the shapes into small
+cells of a fixed size. A meter lives in its nearest cell and looks for neighbours in its nearest
+few. How many it needs depends on the data, so that is measured: a sample of meters is searched
+exactly, and all meters visit as many cells as the sample needed for the wanted share of its true
+neighbours. Nearby cells form a district, and a shape is shuffled once per district that it visits.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.models.kernels import as_matrix, nearest_pairs, nearest_rows
+from wattmill.models.kernels import as_matrix, nearest_in_cells, nearest_pairs, nearest_rows
 from wattmill.models.kmeans import nearest_centres, refine_centres, sample_shapes
 from wattmill.operators.joins import join_lookup
 from wattmill.schemas import METER
 from wattmill.sinks.scratch import materialize
 
-# The centres go to every executor: at 48 doubles each, at most 12 MB.
+_METERS_PER_CELL = 16
+_CELLS_PER_DISTRICT = 128
+# The centres go to every executor: at 48 doubles each, at most 12 MB. Beyond that the cells grow.
 _MAX_CELLS = 32_768
 _CELL_PASSES = 3
 _CALIBRATION_METERS = 256
-# A task holds about this many residents of a cell and visitors to it at a time.
+# A task holds about this many residents of a district and visitors to it at a time.
 _BLOCK_ROWS = 20_000
 
 _PAIRS = "meterpoint_id string, neighbour_id string, distance double"
 
 
-def nearest_meters(shapes: DataFrame, count: int, recall: float = 0.98) -> DataFrame:
+def nearest_meters(shapes: DataFrame, count: int, recall: float = 0.94) -> DataFrame:
     """For each meter, `count` others as `neighbour_id`, with their `place` and exact `distance`.
 
     About the share `recall` of them are true nearest neighbours; 1 makes the search exhaustive.
@@ -45,8 +46,8 @@ def nearest_meters(shapes: DataFrame, count: int, recall: float = 0.98) -> DataF
     pairs = _pairs_of_left_out_twins(shapes, indexed, count)
     size = indexed.count()
     if size > 1:
-        start = sample_shapes(indexed, min(math.isqrt(size), _MAX_CELLS), seed=0)
-        centres = refine_centres(indexed, as_matrix(start["shape"]), _CELL_PASSES)
+        start = sample_shapes(indexed, min(size // _METERS_PER_CELL + 1, _MAX_CELLS), seed=0)
+        centres = _by_district(refine_centres(indexed, as_matrix(start["shape"]), _CELL_PASSES)[0])
         visits = len(centres) if recall >= 1 else _visits_needed(indexed, centres, count, recall)
         placed = materialize(indexed.withColumn("cells", nearest_centres(indexed, centres, visits)), "cell-visits")
         pairs = pairs.union(_search_cells(placed, count))
@@ -59,6 +60,16 @@ def _pairs_of_left_out_twins(shapes: DataFrame, indexed: DataFrame, count: int)
     return left_out.select(METER, F.explode("twins").alias("neighbour_id"), F.lit(0.0).alias("distance"))
 
 
+def _by_district(centres: np.ndarray) -> np.ndarray:
+    """Order the centres by halving them again and again along their widest direction, between districts."""
+    districts = -(-len(centres) // _CELLS_PER_DISTRICT)
+    if districts == 1:
+        return centres
+    widest = np.linalg.eigh(np.cov(centres.T))[1][:, -1]
+    halves = np.split(centres[np.argsort(centres @ widest, kind="stable")], [districts // 2 * _CELLS_PER_DISTRICT])
+    return np.concatenate([_by_district(half) for half in halves])
+
+
 def _visits_needed(indexed: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """How many cells to visit; never so few that they could hold less than `count` other meters."""
     fewest = count + 1
@@ -80,35 +91,37 @@ def _visits_needed(indexed: DataFrame, centres: np.ndarray, count: int, recall:
 
 
 def _search_cells(placed: DataFrame, count: int) -> DataFrame:
-    """Each visitor's nearest residents in every cell that it visits.
+    """In every district that it visits, each visitor's nearest residents of the cells that it visits.
 
-    A crowded cell is cut into a grid of blocks. Residents pick a row and visitors a column, so
+    A crowded district is cut into a grid of blocks. Residents pick a row and visitors a column, so
     each visitor still meets each resident, and no task holds more than one block.
     """
-    visitors = placed.select(METER, "shape", F.posexplode("cells").alias("visit", "cell"))
-    grids = visitors.groupBy("cell").agg(
+    districts = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / _CELLS_PER_DISTRICT)))
+    visitors = placed.select(METER, "shape", "cells", F.posexplode(districts).alias("visit", "district"))
+    grids = visitors.groupBy("district").agg(
         F.greatest(F.ceil(F.count_if(F.col("visit") == 0) / _BLOCK_ROWS), F.lit(1)).alias("rows"),
         F.ceil(F.count("*") / _BLOCK_ROWS).alias("columns"),
     )
 
-    def in_blocks(meters: DataFrame, picked: str, spanned: str):
+    def in_blocks(meters: DataFrame, cells: Column, picked: str, spanned: str):
         return (
-            join_lookup(meters, grids, "cell")
+            join_lookup(meters, grids, "district")
             .select(
                 # Both sides come from one table; aliases let Spark tell their columns apart.
-                *[F.col(name).alias(name) for name in (METER, "shape", "cell")],
+                *[F.col(name).alias(name) for name in (METER, "shape", "district")],
+                cells.alias("cells"),
                 F.pmod(F.hash(METER), f"{picked}s").alias(picked),
                 F.explode(F.sequence(F.lit(0), F.col(f"{spanned}s") - 1)).alias(spanned),
             )
-            .groupBy("cell", "row", "column")
+            .groupBy("district", "row", "column")
         )
 
     def search_block(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        return nearest_pairs(visiting, resident.sort_by("meterpoint_id"), count + 1)
+        return nearest_in_cells(visiting, resident.sort_by("meterpoint_id"), count + 1)
 
-    residents = placed.select(METER, "shape", F.col("cells")[0].alias("cell"))
-    blocks = in_blocks(visitors, "column", "row").cogroup(in_blocks(residents, "row", "column"))
-    return blocks.applyInArrow(search_block, _PAIRS)
+    visited_here = F.filter("cells", lambda cell: F.floor(cell / _CELLS_PER_DISTRICT) == F.col("district"))
+    residents = in_blocks(visitors.where("visit = 0"), F.slice("cells", 1, 1), "row", "column")
+    return in_blocks(visitors, visited_here, "column", "row").cogroup(residents).applyInArrow(search_block, _PAIRS)
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:

@@ -5,7 +5,7 @@ Both steps work on `region_demand`, which has one row per region and half hour.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,22 +15,26 @@ from wattmill.functions.times import is_weekend, slot_of, slot_start, utc_date
 from wattmill.functions.vectors import all_slots
 from wattmill.schemas import TIME
 
-# Demand follows the season, so the curves come from recent weeks only.
-_CURVE_DAYS = 56
 
-
-def train(demand: DataFrame, before: date) -> DataFrame:
+def train(demand: DataFrame, before: date, half_life_days: float) -> DataFrame:
     """Per region with demand before that day, `forecast_kwh` for each slot of both kinds of day.
 
-    It is the median demand at such times, which holidays and outages do not move. Where there was
-    none, the other kind of day stands in, and failing that `flat_kwh`, the region's overall mean.
+    It is the median demand at such times, which holidays and outages do not move. All history counts,
+    but demand follows the season, so a day's weight halves with every `half_life_days` of age. Where
+    there was none, the other kind of day stands in, and failing that `flat_kwh`, the region's overall mean.
     """
     day = utc_date(TIME)
     history = demand.where(day < F.lit(before)).select("*", _place())
+    like_times = Window.partitionBy("place", "weekend", "slot")
+    weight = F.pow(0.5, F.datediff(F.max(day).over(like_times), day) / half_life_days)
+    share_up_to = F.sum("weight").over(like_times.orderBy("demand", TIME)) / F.sum("weight").over(like_times)
     medians = (
-        history.where(day >= F.lit(before - timedelta(_CURVE_DAYS)))
-        .groupBy("place", is_weekend(day).alias("weekend"), slot_of(TIME).alias("slot"))
-        .agg(F.median(F.col("kwh") / F.col("meters")).alias("median_kwh"))
+        history.withColumns({"weekend": is_weekend(day), "slot": slot_of(TIME), "demand": F.expr("kwh / meters")})
+        .withColumn("weight", weight)
+        .withColumn("share", share_up_to)
+        .where(F.col("share") >= 0.5)
+        .groupBy("place", "weekend", "slot")
+        .agg(F.min("demand").alias("median_kwh"))
     )
     either_day = F.avg("median_kwh").over(Window.partitionBy("place", "slot"))
     return (

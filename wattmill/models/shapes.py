@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.columns import evaluate_once
 from wattmill.functions.times import SLOTS_PER_DAY
 from wattmill.functions.vectors import count_of_entries, distance, mean_vector, sum_of_entries
-from wattmill.models.kernels import as_matrix
-from wattmill.models.kmeans import nearest_centres, refine_centres, sample_shapes, spread_centres
+from wattmill.models.kmeans import nearest_centres, refine_centres, seed_centres
 from wattmill.operators.readings import plausible_values
 from wattmill.schemas import METER
 
-_SEEDING_METERS = 256
-_MAX_PASSES = 100
+log = logging.getLogger(__name__)
+
 # Segments lie about 0.1 apart, so a centre that moves less than this changes next to no meter's segment.
 _SETTLED = 1e-4
 
@@ -34,16 +35,17 @@ def load_shapes(sheets: DataFrame) -> DataFrame:
     )
 
 
-def learn_segments(shapes: DataFrame, segments: int) -> DataFrame:
+def learn_segments(shapes: DataFrame, segments: int, max_passes: int = 100) -> DataFrame:
     """Add to each shape its `segment`, one of at most `segments` that k-means finds among all shapes.
 
-    `shapes` is read once per pass, so it should be stored.
+    `shapes` is read once per pass, so it should be stored. If the segments are still moving after
+    `max_passes`, those of the last pass are used and a warning is logged.
     """
-    sample = sample_shapes(shapes, _SEEDING_METERS, seed=0)
-    if not len(sample):
+    if shapes.isEmpty():
         return shapes.withColumn("segment", F.lit(0))
-    start = spread_centres(as_matrix(sample["shape"]), segments)
-    centres = refine_centres(shapes, start, _MAX_PASSES, _SETTLED)
+    centres, settled = refine_centres(shapes, seed_centres(shapes, segments), max_passes, _SETTLED)
+    if not settled:
+        log.warning("The segments had not settled after %d passes.", max_passes)
     return shapes.withColumn("segment", nearest_centres(shapes, centres, 1)[0])
 
 

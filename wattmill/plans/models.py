@@ -19,16 +19,16 @@ HELD_OUT_FROM = date(2021, 1, 4)
 HELD_OUT_TO = date(2021, 1, 10)
 
 
-def similar_meters(spark: SparkSession, data_dir: str, *, count: int = 5, recall: float = 0.98) -> DataFrame:
+def similar_meters(spark: SparkSession, data_dir: str, *, count: int = 5, recall: float = 0.94) -> DataFrame:
     """Find for each meter those with the most similar daily load shape, for peer comparison."""
     return neighbours.nearest_meters(_stored_shapes(spark, data_dir), count, recall)
 
 
 def load_shape_clusters(
-    spark: SparkSession, data_dir: str, *, segments: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, segments: int = 5, max_passes: int = 100, output_dir: str | None = None
 ) -> DataFrame:
     """Segment the meters by the shape of their day, and store the mean shapes for assigning new meters."""
-    segmented = shapes.learn_segments(_stored_shapes(spark, data_dir), segments)
+    segmented = shapes.learn_segments(_stored_shapes(spark, data_dir), segments, max_passes)
     means = Lake(spark, output_dir).segment_shapes
     means.overwrite(shapes.segment_shapes(segmented))
     return shapes.distances_to_own_segment(segmented, means.read())
@@ -69,7 +69,12 @@ def meter_day_ahead_forecast(
 
 
 def meter_next_day_forecast(
-    spark: SparkSession, data_dir: str, *, day: date = date(2021, 1, 11), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = date(2021, 1, 11),
+    max_silent_days: int = 28,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every half hour of a day that has no readings yet, for each meter that has reported lately.
 
@@ -78,7 +83,7 @@ def meter_next_day_forecast(
     profiles, model = _stored_profiles(spark, data_dir), Lake(spark, output_dir).day_ahead_weights
     if not model.exists():
         model.overwrite(meter_forecast.train(profiles, before=day))
-    return meter_forecast.forecast_day(profiles, model.read(), day)
+    return meter_forecast.forecast_day(profiles, model.read(), day, max_silent_days)
 
 
 def region_demand_forecast(
@@ -87,13 +92,14 @@ def region_demand_forecast(
     *,
     first_day: date = HELD_OUT_FROM,
     last_day: date = HELD_OUT_TO,
+    half_life_days: float = 28.0,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store each region's demand curves from the readings before a period, and forecast it."""
     tables = InputTables(spark, data_dir)
     demand = materialize(region_demand(clean_sheets(tables.raw_readings()), tables.read("meterpoint")), "demand")
     curves = Lake(spark, output_dir).region_curves
-    curves.overwrite(region_forecast.train(demand, before=first_day))
+    curves.overwrite(region_forecast.train(demand, first_day, half_life_days))
     return region_forecast.score_period(curves.read(), demand, first_day, last_day)
 
 
