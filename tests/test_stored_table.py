@@ -14,9 +14,10 @@ from tests.support import data_files, frame, rows
 from wattmill.functions.times import days_between
 from wattmill.schemas import DATE, DOUBLE, STRING, SchemaMismatch, extended, schema
 from wattmill.sinks.lake import BY_DATE
-from wattmill.sinks.scratch import cached, materialize, materialized
+from wattmill.sinks.scratch import Workspace, cached, materialize, materialized
 from wattmill.sinks.table import DuplicateKeys, NotATable, StoredTable
 from wattmill.sinks.together import write_together
+from wattmill.sources import filesystem
 
 COLUMNS = schema(name=STRING, date=DATE, kwh=DOUBLE)
 KEY = ["name", "date"]
@@ -102,6 +103,33 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
         assert rows(table.read()) == STORED
 
 
+@pytest.mark.parametrize("partition", [BY_DATE, None], ids=["partitioned", "plain"])
+def test_an_overwrite_that_fails_in_its_writing_tasks_keeps_the_earlier_rows(spark, tmp_path, given, partition):
+    class Failing(StoredTable):
+        def laid_out(self, *arguments):
+            failure = F.when(F.spark_partition_id() >= 0, F.raise_error("disk full")).otherwise(0.0)
+            return super().laid_out(*arguments).withColumn("kwh", failure)
+
+    table = StoredTable(spark, str(tmp_path / "table"), COLUMNS, partition)
+    table.overwrite(given(*STORED))
+    with pytest.raises(Exception, match="disk full"):
+        Failing(**vars(table)).overwrite(given(("b", THIRD, 9.0)))
+    assert rows(table.read()) == STORED
+    table.overwrite(table.read().where("kwh = 1"))
+    assert rows(table.read()) == [STORED[1]] and data_files(tmp_path) == data_files(table.path)
+
+
+def test_the_next_writer_finishes_an_overwrite_that_stopped_while_moving_in(table, given, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move_entries", stop)
+        table.overwrite(given(("b", THIRD, 9.0)))
+    table.append(given(STORED[0]))
+    assert rows(table.read()) == [STORED[0], ("b", THIRD, 9.0)]
+
+
 def test_a_stop_while_a_partition_is_being_swapped_loses_no_row(table, given, monkeypatch):
     def remove_and_stop(*_, **__):
         shutil.rmtree(f"{table.path}/date={SECOND}")
@@ -132,12 +160,21 @@ def test_a_range_is_read_without_opening_other_partitions(table):
     assert rows(table.read(days_between(date(2020, 1, 1), FIRST))) == rows(table.read([FIRST])) == [STORED[1]]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, given):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+def test_intermediate_results_go_to_the_shared_folder(spark, given, tmp_path_factory):
+    shared = str(tmp_path_factory.mktemp("shared"))
+    spark.sparkContext.setCheckpointDir(shared)
     kept = materialize(given(*STORED), "test")
     assert rows(kept) == STORED
-    folder = (shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:")
-    assert all(folder in path for path in kept.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir", shared) in path for path in kept.inputFiles())
+
+
+def test_a_workspace_gives_back_each_table_when_it_is_released_or_left(given):
+    with Workspace() as space:
+        tables = [space.keep(given(*STORED), "test") for _ in range(2)]
+        first, second = (Path(kept.inputFiles()[0].removeprefix("file:")) for kept in tables)
+        space.release(tables[0])
+        assert second.exists() and not first.exists()
+    assert not second.exists()
 
 
 def test_scratch_space_is_given_back_when_its_block_fails(given):

@@ -43,7 +43,11 @@ class Workspace:
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """`materialize` until the table is released."""
         folder = _new_folder(rows.sparkSession, label)
-        table = _written(rows, folder.path)
+        try:
+            table = _written(rows, folder.path)
+        except BaseException:
+            folder.discard()
+            raise
         self._folders[table] = folder
         return table
 

@@ -7,6 +7,7 @@ time, and readers are not isolated from a write that is being committed.
 
 from __future__ import annotations
 
+import posixpath
 import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -68,7 +69,7 @@ class StoredTable:
 
     @property
     def name(self) -> str:
-        return self.path.rpartition("/")[2]
+        return posixpath.basename(self.path.rstrip("/"))
 
     def exists(self) -> bool:
         """Whether anything is stored."""
@@ -110,11 +111,20 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, *, allow_schema_change: bool = False, arranged: bool = False) -> None:
         """Replace the whole table, including partitions for which there are no new rows.
 
-        A folder that holds anything but a table is refused, never written over.
+        Spark's own overwrite empties a folder before it writes. So the new table is first completed beside the old
+        one, which a failure leaves as it was, and only then moved in. If that is interrupted, the next writer finishes
+        it. A folder that holds anything but a table is refused, never written over.
         """
-        if list(self._entries()) and not allow_schema_change:
+        self._finish_overwrite()
+        if not list(self._entries()) and not filesystem.exists(self.spark, filesystem.join(self.path, _UNFINISHED)):
+            self.append(rows, arranged=arranged)
+            return
+        if not allow_schema_change:
             self._check_stored_schema()
-        self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        staged = self._stage(self._writer(rows, arranged), self._beside())
+        filesystem.write_note(self.spark, self._overwrite_note(), f"clear {staged.name}")
+        self._finish_overwrite()
+        staged.discard()
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Store `rows` unless the table exists, and tell whether they were stored."""
@@ -124,14 +134,15 @@ class StoredTable:
             self.append(rows)
         return absent
 
-    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
+    def append(self, rows: DataFrame, *, arranged: bool = False, max_rows_per_file: int = 0) -> None:
         """Add files, creating the table if need be. Earlier files are not touched."""
         self.finish_rewrite()
         self._check_stored_schema()
         # Appends share one folder for finished tasks unless their attempts differ, and the next
         # would then commit whatever a killed one had left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows, arranged).mode("append").options(**attempt).parquet(self.path)
+        writer = self._writer(rows, arranged).options(**attempt, maxRecordsPerFile=max_rows_per_file)
+        writer.mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the partitions that `rows` belong in, and keep all others. After a stop, write `rows` again."""
@@ -149,13 +160,15 @@ class StoredTable:
         if self.create_if_absent(rows):
             return
         self._check_stored_schema()
-        staged = self._stage(rows)
+        rows = self._conform(rows)
+        staged = self._stage((self._whole_partitions(rows) if self.summary else rows).write, self.path)
         filesystem.write_note(self.spark, filesystem.join(self.path, _UNFINISHED), staged.name)
         self.finish_rewrite(arrange)
         staged.discard()
 
     def finish_rewrite(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Swap in the staged rows of an unfinished rewrite, if there is one."""
+        """Swap in the staged rows of an unfinished rewrite or overwrite, if there is one."""
+        self._finish_overwrite()
         note = filesystem.join(self.path, _UNFINISHED)
         if staged := filesystem.read_note(self.spark, note):
             rows = self.spark.read.schema(self.schema).parquet(filesystem.join(self.path, staged, "rows"))
@@ -191,18 +204,48 @@ class StoredTable:
                 stored = self.read(self.partitions_of(rows) if self.partition else None)
                 self.append(_without(rows, stored, keys))
 
-    def _stage(self, rows: DataFrame) -> filesystem.OwnFolder:
+    def laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """`rows` as they reach the files: checked, dealt to the writing tasks and sorted."""
         rows = self._conform(rows)
+        if not self.partition:
+            return rows
+        name = self.partition.name
+        rows = rows.withColumn(name, self.partition.value())
         if self.summary:
             rows = self._whole_partitions(rows)
-        staged = filesystem.OwnFolder(self.spark, self.path, "_staged")
+        elif not arranged:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", name)
+        return rows.sortWithinPartitions(name, *self.sort_by)
+
+    def _stage(self, writer: DataFrameWriter, parent: str) -> filesystem.OwnFolder:
+        staged = filesystem.OwnFolder(self.spark, parent, "_staged")
         try:
-            rows.write.parquet(filesystem.join(staged.path, "rows"))
+            writer.parquet(filesystem.join(staged.path, "rows"))
         except BaseException:
             staged.discard()
             raise
         return staged
 
+    def _finish_overwrite(self) -> None:
+        """The note says which step is next: to `clear` the table, or to `move` the staged one in."""
+        note = self._overwrite_note()
+        step, _, staged = filesystem.read_note(self.spark, note).partition(" ")
+        if step == "clear":
+            # A partitioned write of no rows leaves no data file behind.
+            nothing = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            filesystem.write_note(self.spark, note, f"move {staged}")
+        if step:
+            filesystem.move_entries(self.spark, self._beside(staged, "rows"), self.path)
+            filesystem.write_note(self.spark, note, "")
+
+    def _overwrite_note(self) -> str:
+        return self._beside(f"_unfinished_overwrite_of_{self.name}")
+
+    def _beside(self, *names: str) -> str:
+        return filesystem.join(posixpath.dirname(self.path.rstrip("/")) or ".", *names)
+
     def _whole_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition.value())
 
@@ -238,17 +281,8 @@ class StoredTable:
         return [filesystem.join(self.path, name) for name in sorted(found)]
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        rows = self._conform(rows)
-        if not self.partition:
-            return rows.write
-        name = self.partition.name
-        rows = rows.withColumn(name, self.partition.value())
-        if self.summary:
-            rows = self._whole_partitions(rows)
-        elif not arranged:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", name)
-        return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+        writer = self.laid_out(rows, arranged).write
+        return writer.partitionBy(self.partition.name) if self.partition else writer
 
     def _stored_schema(self) -> StructType:
         if not self.partition or self.partition.derived_from is None:

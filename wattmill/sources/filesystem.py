@@ -22,9 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, as code outside Spark needs it."""
+    """The path with its scheme and host, as PyArrow's file systems take it."""
     system, location = _open(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def move_entries(spark: SparkSession, source: str, folder: str) -> None:
+    """Move the visible entries of `source` into `folder`."""
+    for entry in list(visible_names(spark, source)):
+        system, location = _open(spark, join(source, entry))
+        if not system.rename(location, _open(spark, join(folder, entry))[1]):
+            raise OSError(f"could not move {entry} into {folder}")
 
 
 def size(spark: SparkSession, path: str) -> int:
