@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from wattmill.operators.agreements import with_region
 from wattmill.operators.files import decode_files, decoded_rows
-from wattmill.operators.readings import meter_days, plausible_readings
 from wattmill.operators.sheets import clean_sheets
-from wattmill.plans import consumption, storage
+from wattmill.plans import consumption, quality, series, storage
 from wattmill.sources.tables import InputTables
 
 
@@ -20,12 +19,19 @@ def tables(spark, small_tables):
     return InputTables(spark, small_tables)
 
 
-def test_times_are_parsed_once_and_single_readings_are_never_shuffled(tables):
-    plan = plan_of(meter_days(plausible_readings(clean_sheets(tables.raw_readings()))))
-    after_shuffles, *between, before_shuffles = plan.split("Exchange")
-    assert "partial_max_by" in before_shuffles
-    assert "posexplode" in after_shuffles and "posexplode" not in "".join(between)
-    assert plan.count("RLIKE") == 1 and "received_at" not in plan
+def test_times_are_parsed_once_and_readings_are_shuffled_packed_or_narrow(tables):
+    plan = plan_of(clean_sheets(tables.raw_readings()))
+    on_grid, off_grid, _ = plan.split("FileScan")
+    assert on_grid.count("Exchange") == 3 and "partial_max_by" in on_grid.split("Exchange")[-1]
+    assert off_grid.count("Exchange") == 1 and "slot_kwh" not in off_grid.split("Exchange")[-1]
+    assert on_grid.count("RLIKE") == off_grid.count("RLIKE") == 1 and "received_at" not in plan
+
+
+@pytest.mark.parametrize("job", [quality.daily_completeness, series.estimated_daily_consumption])
+def test_a_period_bounds_the_scan_of_the_raw_rows(spark, small_tables, settings, job):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(job(spark, small_tables))))
+    assert "GreaterThanOrEqual(interval_start,2020-12-07)" in pushed and "(interval_start,2021-01-10~)" in pushed
 
 
 def test_a_sound_file_is_parsed_once_and_without_a_shuffle(tables):

@@ -39,6 +39,12 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(_is_full_width(text) | text.rlike(_TIME_PATTERN), F.timestamp_seconds(seconds))
 
 
+def spells_grid_time(text: ColumnOrName) -> Column:
+    """Whether a time, if it is valid, is on the grid. This is much cheaper than parsing it."""
+    text = F.rtrim(text)
+    return text.endswith(":00:00") | text.endswith(":30:00")
+
+
 def _is_full_width(text: Column) -> Column:
     """A quick test that spares the usual times the pattern, which costs three times as much as the cast.
 
@@ -115,6 +121,12 @@ def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= 5
 
 
+def days_within(start: ColumnOrName, end: ColumnOrName, first_day: date, last_day: date) -> Column:
+    """The days of a period from `start` up to, but not including, `end`; null if none. A null end is open."""
+    first, last = F.greatest(start, F.lit(first_day)), F.least(F.date_sub(end, 1), F.lit(last_day))
+    return F.when(as_column(start).isNotNull() & (first <= last), F.sequence(first, last))
+
+
 def days_between(first_day: date, last_day: date) -> list[date]:
     """The days of a period, both ends included."""
     return [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]

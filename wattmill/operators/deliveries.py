@@ -30,7 +30,7 @@ def daily_completeness(sheets: DataFrame, agreements: DataFrame, first_day: date
     arrived = meter_days(grid_readings(sheets)).where(F.col("date").between(first_day, last_day))
     present = F.coalesce("readings", F.lit(0))
     status = F.when(present == SLOTS_PER_DAY, "complete").when(present == 0, "missing").otherwise("partial")
-    # Both sides have a row per meter and day, and are already partitioned that way.
+    # Both sides have a row per meter and day.
     return expected.join(arrived.hint("merge"), [METER, "date"], "left").select(
         METER, "date", present.alias("present"), status.alias("status")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,13 @@ def has_key() -> Column:
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have a meter and a valid time, parsed. Repeats stay."""
     return parsed_rows(raw).where(has_key()).drop("time_text")
+
+
+def dated_within(raw: DataFrame, first_day: date, last_day: date = date.max) -> DataFrame:
+    """The raw rows whose time, if it is valid, falls on one of these days.
+
+    Valid times sort like their text, so the bounds reach the Parquet scan and skip whole row groups. Only times
+    with leading spaces, which sort before all others, have to be looked at one by one.
+    """
+    text, first, last = F.col(TIME), first_day.isoformat(), f"{last_day.isoformat()}~"
+    return raw.where((text.between(first, last) | text.startswith(" ")) & F.ltrim(text).between(first, last))

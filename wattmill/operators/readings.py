@@ -44,7 +44,7 @@ def plausible_readings(sheets: DataFrame) -> DataFrame:
 def meter_days(readings: DataFrame, *more: Column) -> DataFrame:
     """Per meter and date of unpacked readings: their number as `readings`, `total_kwh`, `max_kwh` and `more`.
 
-    Fresh from `clean_sheets`, the readings are already partitioned that way, so nothing is shuffled.
+    The readings of a sheet are added up where they are unpacked, so only the totals are shuffled.
     """
     return readings.groupBy(METER, "date").agg(
         F.count("*").alias("readings"),

@@ -21,11 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.masks import holds, mask_of, not_seen_before
-from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_of, slot_start, utc_date
-from wattmill.functions.vectors import overlay, per_slot
+from wattmill.functions.masks import holds, mask_of, not_seen_before, single_bit
+from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_of, slot_start, spells_grid_time, utc_date
+from wattmill.functions.vectors import blanks, overlay, per_slot
 from wattmill.operators.raw_rows import valid_rows
-from wattmill.schemas import METER, SHEETS, TIME, VALUE
+from wattmill.schemas import DELIVERY_ORDER, METER, SHEETS, TIME, VALUE
 
 SHEET_KEY = (METER, "date", "offset")
 
@@ -40,10 +40,27 @@ _SALTS = 4096
 def clean_sheets(raw: DataFrame, *, keep_positions: bool = False) -> DataFrame:
     """The readings in `raw`: per meter and time, the last row of the greatest file, even if its value is null.
 
-    Set `keep_positions` if the result will be merged with more rows of the same files.
+    Only rows on the grid are packed. A drifting clock would give each of the others a sheet of its own, so they are
+    deduplicated as narrow rows. Set `keep_positions` if the result will be merged with more rows of the same files.
     """
-    rows = valid_rows(raw)
-    return keep_latest(pack_every_row(rows) if keep_positions else pack_last_rows(rows))
+    is_on_grid = spells_grid_time(TIME)
+    on_grid, off_grid = valid_rows(raw.where(is_on_grid)), valid_rows(raw.where(~is_on_grid))
+    packed = pack_every_row(on_grid) if keep_positions else pack_last_rows(on_grid)
+    return keep_latest(packed).union(_latest_singly(off_grid))
+
+
+def _latest_singly(rows: DataFrame) -> DataFrame:
+    """The readings among valid rows, each in a clean sheet of its own."""
+    latest = rows.groupBy(METER, TIME).agg(F.max(F.struct(*DELIVERY_ORDER, VALUE)).alias("last"))
+    return latest.select(METER, TIME, "last.*", slot_of(TIME).alias("slot")).select(
+        METER,
+        utc_date(TIME).alias("date"),
+        F.pmod(F.unix_seconds(TIME), SLOT_SECONDS).cast("int").alias("offset"),
+        "source_file",
+        (F.col("row_pos") - F.col("slot")).alias("first_pos"),
+        single_bit("slot").alias("slots"),
+        F.array_insert(blanks(SLOTS_PER_DAY - 1), F.col("slot") + 1, F.col(VALUE)).alias("slot_kwh"),
+    )
 
 
 def pack_last_rows(rows: DataFrame) -> DataFrame:

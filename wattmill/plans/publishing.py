@@ -13,6 +13,7 @@ from wattmill.functions.times import instant
 from wattmill.jobs import batch, incremental
 from wattmill.operators import reports
 from wattmill.operators.agreements import stage_agreements, tariff_weights
+from wattmill.operators.raw_rows import dated_within
 from wattmill.operators.sheets import clean_sheets
 from wattmill.operators.unions import tagged_union
 from wattmill.schemas import METER, TIME
@@ -136,7 +137,7 @@ def product_daily_upsert(
     raw, weights = tables.raw_readings(), tariff_weights(tables.reference())
     early = clean_sheets(raw.where(F.col("received_at") < instant(first_run_at)))
     lake.product_days.create_if_absent(reports.product_daily_totals(early, weights))
-    recent = clean_sheets(raw).where(F.col("date") >= F.lit(refresh_from))
+    recent = clean_sheets(dated_within(raw, refresh_from))
     return batch.publish_product_days(lake, recent, weights).read()
 
 

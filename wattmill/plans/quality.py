@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.jobs.loading import quarantine_rows
 from wattmill.operators import deliveries, quality, repairs
 from wattmill.operators.agreements import usable_agreements
+from wattmill.operators.raw_rows import dated_within
 from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialize
@@ -42,8 +43,8 @@ def daily_completeness(
 ) -> DataFrame:
     """Count how many of a day's 48 readings arrived from each meter under an active agreement."""
     tables = InputTables(spark, data_dir)
-    sheets, agreements = clean_sheets(tables.raw_readings()), usable_agreements(tables.reference())
-    return deliveries.daily_completeness(sheets, agreements, first_day, last_day)
+    sheets = clean_sheets(dated_within(tables.raw_readings(), first_day, last_day))
+    return deliveries.daily_completeness(sheets, usable_agreements(tables.reference()), first_day, last_day)
 
 
 def silent_meters(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.operators import outliers, series
+from wattmill.operators.raw_rows import dated_within
 from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
@@ -36,7 +37,8 @@ def estimated_daily_consumption(
     spark: SparkSession, data_dir: str, *, first_day: date = date(2020, 12, 7), last_day: date = date(2021, 1, 10)
 ) -> DataFrame:
     """Complete each meter's daily totals by estimating missing half hours from its own like days."""
-    return series.estimated_days(_sheets(spark, data_dir), first_day, last_day)
+    sheets = clean_sheets(dated_within(InputTables(spark, data_dir).raw_readings(), first_day, last_day))
+    return series.estimated_days(sheets, first_day, last_day)
 
 
 def consumption_outliers(
