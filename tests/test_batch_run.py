@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, data_files, envelope, land, rows, write_tables
+from tests.support import at, data_files, envelope, land, rows, write_table, write_tables
 from wattmill import cli
 from wattmill.jobs.batch import run_batch
 from wattmill.sinks.lake import Lake
@@ -102,7 +102,7 @@ def test_a_failed_update_leaves_its_files_pending(spark, paths):
     land(obstacle.parent, obstacle.name, "")
     with pytest.raises(NotATable):
         command(spark, "update", *paths)
-    assert lake.readings.exists() and not lake.ledger.exists()
+    assert lake.half_hour_totals.exists() and not lake.ledger.exists()
 
     obstacle.unlink()
     assert reports(command(spark, "update", *paths)) == REPORTS
@@ -132,6 +132,27 @@ def test_updates_know_of_the_files_that_a_full_run_between_them_loaded(spark, pa
     assert rows(command(spark, "update", *paths).half_hour_totals.read())[1] == (at(MIDNIGHT), 3, 3.5)
 
 
+@pytest.mark.parametrize("first_command", ["run", "update"])
+def test_an_update_ends_as_a_full_run_after_files_withdraw_readings(spark, paths, tmp_path, first_command):
+    files, reference, _ = paths
+    land(Path(files), "e.json", envelope([["2021-01-05 00:00:00", 7.0, "m1"]]))
+    command(spark, first_command, *paths)
+    land(Path(files), "a.json", envelope([[EARLY, 1.0, "m1"], ["2021-01-03 00:00:00", 2.0, "m1"]]), "2099-01-01")
+    land(Path(files), "c.json", envelope([[EARLY, 0.5, "m3"]]), "2099-01-01")
+    land(Path(files), "e.json", "made-up damage", "2099-01-01")
+
+    updated = reports(command(spark, "update", *paths))
+
+    assert updated[0] == [(at(EARLY), 3, 9.5), (at(MIDNIGHT), 1, None), (at("2021-01-03"), 1, 2.0)]
+    assert updated == reports(command(spark, "run", files, reference, str(tmp_path / "fresh")))
+
+
+def test_an_update_applies_changed_agreements_to_past_days(spark, paths):
+    command(spark, "update", *paths)
+    write_table(Path(paths[1], "agreement.parquet"), "agreement", [(1, "2020-01-01", None, "m1", "P2", "A")])
+    assert rows(command(spark, "update", *paths).product_days.read()) == [("Flex", FIRST, 1, 1), ("Flex", SECOND, 1, 2)]
+
+
 def test_a_named_job_takes_its_parameters_from_the_command_line(spark, paths, tmp_path):
     saved = str(tmp_path / "saved")
     cli.main(["active_agreements", paths[1], "--snapshot-day", "2020-03-01", "--save-to", saved], spark)

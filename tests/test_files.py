@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import HEADER, assert_matches, at, envelope, frame, land, rows, sql_result
+from tests.support import HEADER, assert_matches, at, envelope, frame, land, plan_of, rows, sql_result
 from wattmill.operators import files
-from wattmill.plans import loading, loading_sql
+from wattmill.plans import loading, loading_sql, publishing, streams
 from wattmill.sinks.lake import Lake
+from wattmill.sources.folder import read_folder
 
 ENTRY = ["2021-01-01 00:30:00", 0.5, "0000012345"]
 SOUND = envelope([ENTRY])
@@ -23,6 +24,7 @@ VERDICTS = {
     SOUND + "]}": "bad_json",
     SOUND + ",null": "bad_json",
     SOUND + '],"more":[1': "bad_json",
+    SOUND + ',null],"x":[1': "bad_json",
     SOUND.replace('"', "'"): "bad_json",
     SOUND.replace("0.5", "NaN"): "bad_json",
     SOUND.replace("0.5", "00.5"): "bad_json",
@@ -64,7 +66,7 @@ def test_a_folder_loads_by_header_and_reports_every_bad_file(spark, tmp_path):
         ("0000012345", at("2021-01-01 00:30"), 0.75, "b+é.json"),
         ("0000012345", at("2021-01-01 01:00"), 1.0, "a 1%.json"),
     ]
-    rejected = Lake(spark, output).rejected_files.read().drop("modified_at")
+    rejected = Lake(spark, output).rejected_files.read().select("file_name", "reason")
     assert rows(rejected) == [("binary.json", "bad_json"), ("empty é.json", "bad_json")]
 
 
@@ -81,3 +83,49 @@ def test_a_folder_gives_the_same_as_the_table_of_its_files(spark, medium_tables,
     for job in (loading.load_reading_files, loading.recent_files_load, loading.rejected_reading_files):
         expected = sql_result(getattr(loading_sql, job.__name__.upper()), medium_tables)
         assert_matches(job(spark, "", input_dir=str(tmp_path)), expected)
+
+
+@pytest.fixture
+def untidy(tmp_path):
+    """A made-up landing folder, the names in it that load, and those that do not."""
+    folder = tmp_path / "landing é"
+    sound = ["a.json", "_b.json", ".c.json", "m2_2021-01-01T00:30.json", "[d]{*}.json", "checked.json"]
+    for name in [*sound, "year=2020/old.json", "inner.json/deep.json"]:
+        land(folder, name, envelope([[ENTRY[0], 1.0, name]]))
+    land(folder, ".checked.json.crc", b"crc\0 made-up, wrong checksum")
+    land(folder, "zero.json", "")
+    land(folder, "glued.json", SOUND + ',null],"x":[1')
+    (folder / "unreadable.json").symlink_to(folder / "nowhere")
+    return str(folder), sorted(sound), ["glued.json", "unreadable.json", "zero.json"]
+
+
+@pytest.mark.parametrize("job", [loading.load_reading_files, loading.recent_files_load, publishing.meter_batch_run])
+def test_every_json_file_of_an_untidy_folder_is_loaded_or_reported(spark, untidy, empty_tables, tmp_path, job):
+    folder, sound, bad = untidy
+    clock = {"now": at("2200-01-01"), "hours": 24 * 365 * 200} if job is loading.recent_files_load else {}
+    lake = Lake(spark, tmp_path / "out")
+    result = job(spark, empty_tables, input_dir=folder, output_dir=lake.folder, **clock)
+    loaded = lake.ledger.read().select("file_name") if lake.ledger.exists() else result.select("source_file")
+    assert [name for (name,) in rows(loaded)] == sound
+    assert [row[0] for row in rows(lake.rejected_files.read())] == bad
+
+
+def test_the_stream_loads_or_reports_them_too(spark, untidy, tmp_path):
+    folder, sound, bad = untidy
+    loaded = streams.stream_file_ingest(spark, "", input_dir=folder, output_dir=tmp_path / "out", files_per_batch=6)
+    assert [row[0] for row in rows(loaded)] == sound
+    assert [row[0] for row in rows(spark.read.parquet(f"{tmp_path}/out/streams/file_ingest/rejected_files"))] == bad
+
+
+def test_names_are_never_collected_and_files_are_filtered_before_they_are_opened(spark, untidy):
+    plan = plan_of(files.json_files(read_folder(spark, untidy[0])))
+    assert "LocalTableScan" not in plan and plan.index("ArrowEvalPython") < plan.index("EndsWith")
+
+
+def test_lists_that_join_to_one_header_but_depart_differently_keep_their_rows(spark):
+    headers = [HEADER, ["interval_start,consumption_delta", "meterpoint_id"]]
+    given = frame(spark, "reading_files", [("a.json", at("2021-01-02"), envelope([], names)) for names in headers])
+    assert rows(files.header_drift(given).select("files", "missing_columns", "extra_columns")) == [
+        (1, "", ""),
+        (1, "consumption_delta,interval_start", "interval_start,consumption_delta"),
+    ]

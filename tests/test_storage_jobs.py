@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.support import assert_matches, at, data_files, delivered, envelope, land, rows, sql_result, write_tables
 from wattmill.jobs import maintenance
 from wattmill.operators.readings import reading_rows
@@ -37,7 +39,35 @@ def test_a_rewritten_or_repaired_file_is_loaded_again(spark, empty_tables, tmp_p
     land(folder, "b.json", envelope([[FIRST, 2.0, "m"]]), modified="2099-01-01")
     land(folder, "c.json", envelope([[SECOND, 3.0, "m"]]))
     assert load() == [("m", at(FIRST), 2.0, "b.json", "update", 1.0), ("m", at(SECOND), 3.0, "c.json", "insert", None)]
-    assert rows(Lake(spark, output).rejected_files.read()) == [("c.json", None, "bad_json")]
+    assert rows(Lake(spark, output).rejected_files.read()) == [("c.json", at("2021-01-02"), "bad_json", False)]
+
+
+def test_a_file_that_could_not_be_opened_stays_pending(spark, tmp_path):
+    def load(text):
+        tables = write_tables(tmp_path / str(bool(text)), reading_files=[("a.json", at(SECOND), text)])
+        return rows(storage.incremental_file_load(spark, tables, output_dir=tmp_path / "out"))
+
+    assert load(None) == []
+    assert load(envelope([[FIRST, 1.0, "m"]])) == [("m", at(FIRST), 1.0, "a.json", "insert", None)]
+
+
+def test_erasure_leaves_no_trace_of_a_former_customer_and_touches_no_other_day(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        raw_readings=delivered([("2020-12-31 23:59:59", 7.0, "m"), (FIRST, 1.0, "m"), (FIRST, 2.0, "n")]),
+        agreement=[(1, "2020-01-01", "2021-01-01", "m", "P", "left"), (2, "2021-01-01", None, "m", "P", "stays")],
+        product=[(1, "P", "Fixed", 0)],
+        meterpoint=[("m", None)],
+    )
+    lake = Lake(spark, tmp_path / "out")
+    storage.date_range_consumption(spark, tables, output_dir=lake.folder)
+    untouched, stays = data_files(f"{lake.readings.path}/date=2021-01-01"), (date(2021, 1, 1), 0, 2, 2, 3.0)
+    erased = storage.closed_account_erasure(spark, tables, output_dir=lake.folder)
+    assert rows(erased) == [(date(2020, 12, 31), 1, 0, 0, None), stays]
+    files = data_files(lake.folder)
+    assert untouched < files and not any(pq.read_metadata(path).num_rows for path in files - untouched)
+    assert rows(storage.closed_account_erasure(spark, tables, output_dir=lake.folder)) == [stays]
+    assert data_files(lake.folder) == files
 
 
 def test_merging_files_rewrites_only_their_days_and_can_be_repeated(spark, tmp_path):

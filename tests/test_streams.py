@@ -2,11 +2,13 @@
 
 import random
 from dataclasses import replace
-from datetime import date
 from itertools import count
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_rows
 from tests.support import (
@@ -15,20 +17,21 @@ from tests.support import (
     data_files,
     delivered,
     envelope,
+    frame,
     land,
+    reference_frames,
     rows,
     series,
     sql_result,
     write_table,
 )
-from wattmill.operators.readings import reading_rows
 from wattmill.plans import loading_sql, streams, streams_sql
 from wattmill.plans.common_sql import FILES
+from wattmill.schemas import INT, schema
 from wattmill.sinks.lake import Lake
+from wattmill.sinks.table import StoredTable
 from wattmill.sources.tables import InputTables
-from wattmill.streaming import ingest, monitoring, totals
-from wattmill.streaming.job import stream_home
-from wattmill.streaming.journal import Journal
+from wattmill.streaming import ingest, monitoring, results, totals
 
 
 @pytest.fixture
@@ -156,23 +159,64 @@ def test_a_silence_alert_opens_closes_and_is_withdrawn(spark, tmp_path, arrive):
     assert alerts_after(("m", "2021-01-05")) == []
 
 
-def test_folding_the_journal_drops_only_superseded_rows(spark, tmp_path, arrive):
-    def totals_after(file, values):
-        arrive(delivered(series("m", "2021-01-01", values), file))
-        return [row[2] for row in rows(streams.stream_half_hour_totals(spark, tmp_path, output_dir=tmp_path / "out"))]
+def test_a_corrected_absurd_value_leaves_no_trace_and_a_lesser_file_changes_nothing(spark, tmp_path, arrive):
+    def totals_after(file, values, others=()):
+        arrive(delivered([*series("m", "2021-01-01", values), *others], file))
+        return [row[1:] for row in rows(streams.stream_half_hour_totals(spark, tmp_path, output_dir=tmp_path / "out"))]
 
-    assert totals_after("a.json", [1.0, 2.0]) == [1.0, 2.0]
-    assert totals_after("c.json", [3.0]) == [3.0, 2.0]
-    journal = Journal(stream_home(Lake(spark, tmp_path / "out"), "half_hour_totals"))
-    journal.fold([date(2021, 1, 1)])
-    assert [row[2:] for row in rows(reading_rows(journal.table.read()))] == [(3.0, "c.json"), (2.0, "a.json")]
-    assert totals_after("b.json", [5.0, 6.0]) == [3.0, 6.0]
+    assert totals_after("a.json", [1e30, 2.0], series("n", "2021-01-01", [0.125])) == [(2, pytest.approx(1e30)), (1, 2)]
+    assert totals_after("c.json", [3.0]) == [(2, 3.125), (1, 2.0)]
+    assert totals_after("b.json", [5.0, None]) == [(2, 3.125), (1, None)]
 
 
-def test_a_running_stream_folds_its_journal(spark, tmp_path, arrive, monkeypatch):
-    monkeypatch.setattr("wattmill.streaming.journal._BATCHES_PER_FOLD", 2)
-    for file, value in (("b.json", 2.0), ("a.json", 1.0)):
-        arrive(delivered(series("m", "2021-01-01", [value]), file))
-    stored = streams.stream_half_hour_totals(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
-    assert rows(stored) == [(at("2021-01-01"), 1, 2.0)]
-    assert len(data_files(tmp_path / "out/streams/half_hour_totals/journal")) == 1
+def test_current_rows_survive_merges_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "FOLDERS_PER_LEVEL", 2)
+    columns = schema(key=INT, value=INT)
+    current, expected = results.CurrentRows(Lake(spark, tmp_path), "rows", columns, ["key"]), {}
+    for batch_id in range(9):
+        changes = {batch_id % 4: batch_id, 10 + batch_id: batch_id, 8 + batch_id: None} if batch_id != 5 else {}
+        expected |= changes
+        for _ in range(1 + (batch_id == 3)):
+            current.apply(frame(spark, columns, changes.items()), batch_id, withdrawn=F.col("value").isNull())
+        assert dict(rows(current.read())) == {key: value for key, value in expected.items() if value is not None}
+    assert len({path.parent for path in data_files(tmp_path)}) == 4
+
+
+@pytest.mark.parametrize(
+    "build_job",
+    [
+        lambda raw, _, lake: totals.half_hour_totals(raw, lake),
+        totals.product_daily_totals,
+        lambda raw, _, lake: totals.high_usage_alerts(raw, lake, 4, 8.0),
+        lambda raw, _, lake: ingest.drop_resends(raw, lake, 99),
+        lambda raw, _, lake: monitoring.last_readings(raw, lake),
+        lambda raw, _, lake: monitoring.silence_alerts(raw, lake, 168),
+    ],
+    ids=["half_hour_totals", "product_daily_totals", "high_usage_alerts", "drop_resends", "last_readings", "silences"],
+)
+def test_a_batch_costs_what_it_brings_however_long_the_history(spark, settings, tmp_path, arrive, build_job):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    meters = [f"m{number:03}" for number in range(160)]
+    for batch in range(8):
+        arrive(delivered([entry for meter in meters[batch::8] for entry in series(meter, "2021-01-01", [2.5] * 50)]))
+    agreements = [(number, "2020-01-01", None, meter, "P", "A") for number, meter in enumerate(meters)]
+    register = [(meter, None) for meter in meters]
+    reference = reference_frames(spark, agreement=agreements, product=[(1, "P", "Fixed", 0)], meterpoint=register)
+    job = build_job(InputTables(spark, tmp_path).stream("raw_readings", 1), reference, Lake(spark, tmp_path / "out"))
+    opened, costs, scan = [], [], StoredTable.scan
+
+    def noting_scan(*arguments):
+        stored = scan(*arguments)
+        opened.extend(pq.read_metadata(path.removeprefix("file://")).num_rows for path in stored.inputFiles())
+        return stored
+
+    def measure(batch, batch_id):
+        before = data_files(tmp_path / "out")
+        job.apply_batch(batch, batch_id)
+        written = [pq.read_metadata(path).num_rows for path in data_files(tmp_path / "out") - before]
+        costs.append((sum(opened), sum(written)))
+        opened.clear()
+
+    with patch.object(StoredTable, "scan", noting_scan):
+        replace(job, apply_batch=measure).catch_up()
+    assert len(costs) == 8 and set(costs[1:]) == {costs[1]} and costs[1][1] > 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,25 +14,19 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# New in every run, so that no file can imitate the end of the frame.
+_MARK = f"end_{uuid.uuid4().hex}"
 _NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def parse_document(text: ColumnOrName, value_type: str) -> Column:
-    """Parse `text` as one JSON value of a DDL type, for `is_whole` and `document_value` to read.
-
-    `from_json` stops after the first value and ignores what follows, so two files glued together
-    would pass for one. Here the text is parsed inside a list, with markers behind it that the
-    parser reaches in their places only if the text is exactly one value.
-    """
-    framed = F.concat(F.lit('{"framed":['), as_column(text), F.lit(',null],"closed":true}'))
-    return F.from_json(framed, f"framed array<{value_type}>, closed boolean, corrupt string", _STRICT)
+def parse_document(text: ColumnOrName, fields: str) -> Column:
+    """Parse `text` as one JSON object with the DDL `fields`, for `is_whole` and `document_value` to read."""
+    return _framed(text, f"struct<{fields}, {_MARK}: boolean>", f'{{"{_MARK}":true}}')
 
 
 def is_whole(document: Column) -> Column:
-    """Whether the text was one valid JSON value, all of which fits the type. Never null."""
-    values = document["framed"]
-    whole = document["closed"] & document["corrupt"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull()
-    return F.coalesce(whole, F.lit(False))
+    """Whether the text was one valid JSON value, all of which fits the fields. Never null."""
+    return _ends_in(document, F.get(document["framed"], 1)[_MARK])
 
 
 def document_value(document: Column) -> Column:
@@ -40,7 +36,21 @@ def document_value(document: Column) -> Column:
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether `text` is one valid JSON value of any shape."""
-    return F.exists(F.array(parse_document(text, "string")), is_whole)
+    parsed = F.array(_framed(text, "string", f'"{_MARK}"'))
+    return F.exists(parsed, lambda document: _ends_in(document, F.get(document["framed"], 1) == _MARK))
+
+
+def _framed(text: ColumnOrName, value_type: str, marker: str) -> Column:
+    """`from_json` stops after the first value and ignores what follows, so two files glued together would pass for one.
+
+    Here the text is parsed inside a list, whose second entry is the marker only if the text is exactly one value.
+    """
+    framed = F.concat(F.lit('{"framed":['), as_column(text), F.lit(f",{marker}]}}"))
+    return F.from_json(framed, f"framed array<{value_type}>, corrupt string", _STRICT)
+
+
+def _ends_in(document: Column, is_marker: Column) -> Column:
+    return F.coalesce(is_marker & document["corrupt"].isNull(), F.lit(False))
 
 
 def finite_number(cell: Column) -> Column:

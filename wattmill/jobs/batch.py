@@ -12,7 +12,8 @@ from wattmill.functions.times import utc_now
 from wattmill.jobs import loading
 from wattmill.operators import agreements, ledger, reports
 from wattmill.operators.files import decode_files, decoded_rows
-from wattmill.operators.sheets import clean_sheets
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.sheets import clean_sheets, pack_last_rows
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.scratch import materialized
 from wattmill.sinks.table import StoredTable
@@ -93,8 +94,25 @@ def run_batch(
             lambda: on_published(publish_snapshot(lake, reference, snapshot_day)),
             lambda: on_published(publish_product_days(lake, sheets, weights)),
         )
-        if lake.readings.exists():
-            # Incremental loads take it that the stored readings hold every file in the ledger.
-            lake.readings.overwrite(sheets)
-        lake.ledger.append(ledger.entries_for(ledger.source_files(sheets), started_at))
+        if lake.file_days.exists():
+            _store_for_updates(lake, decoded, sheets)
+        write_together(
+            spark,
+            lambda: lake.published_weights.overwrite(weights),
+            lambda: lake.ledger.append(ledger.entries_for(ledger.source_files(sheets), started_at)),
+        )
     return lake
+
+
+def days_of_files(sheets: DataFrame) -> DataFrame:
+    return sheets.select("source_file", "date").distinct()
+
+
+def _store_for_updates(lake: Lake, decoded: DataFrame, sheets: DataFrame) -> None:
+    """Incremental loads, once in use, take it that their tables hold every file in the ledger."""
+    write_together(
+        lake.spark,
+        lambda: lake.readings.overwrite(sheets),
+        lambda: lake.file_sheets.overwrite(pack_last_rows(valid_rows(decoded_rows(decoded)))),
+    )
+    lake.file_days.overwrite(days_of_files(lake.file_sheets.read()))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,20 @@ from wattmill.operators.attribution import agreement_timeline
 from wattmill.operators.consumption import dated_product_daily_totals
 from wattmill.operators.files import accepted_files, decode_files, decoded_rows, json_files, rejected_files
 from wattmill.operators.quality import failed_rows
-from wattmill.operators.sheets import BY_FILE, BY_POSITION, clean_sheets, merge_sheets, sheet_changes, unpack
-from wattmill.schemas import TIME
+from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.sheets import (
+    BY_FILE,
+    BY_POSITION,
+    clean_sheets,
+    keep_latest,
+    merge_sheets,
+    pack_last_rows,
+    sheet_changes,
+    unpack,
+)
+from wattmill.schemas import METER, TIME
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import materialize, materialized
+from wattmill.sinks.scratch import Workspace, materialize, materialized
 from wattmill.sinks.table import StoredTable
 from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
@@ -43,47 +54,85 @@ def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def pending_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """The JSON files whose present version is neither in the ledger nor in quarantine.
+    """The JSON files whose present version is neither in the ledger nor in quarantine for what it holds.
 
-    They are chosen by name and time alone. The time of the oldest becomes a filter on the scan,
-    so the bulk of the files that are done is never opened.
+    They are chosen by name and time alone, so a file in a folder that is done is never opened. One that was empty or
+    could not be read is tried again.
     """
-    files = json_files(files)
-    version = F.struct("file_name", "modified_at").alias("version")
-    unlogged = ledger.file_status(files, lake.ledger.read()).where(F.col("status") != "done").select(version)
-    waiting = unlogged.join(lake.rejected_files.read().select(version), "version", "left_anti")
-    waiting = materialize(waiting.select("version.*"), "pending-files")
-    oldest = F.timestamp_micros(F.lit(waiting.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long"))
-    recent = files.where((F.col("modified_at") >= oldest) | F.col("modified_at").isNull())
-    return recent.join(waiting, "file_name", "left_semi")
+    files, version = json_files(files), ["file_name", "modified_at"]
+    unlogged = ledger.file_status(files, lake.ledger.read()).where(F.col("status") != "done")
+    waiting = unlogged.join(lake.rejected_files.read_for_update().where("had_text"), version, "left_anti")
+    return files.join(waiting.select("file_name"), "file_name", "left_semi")
+
+
+@dataclass(frozen=True, eq=False)
+class Load:
+    """The `days` whose readings some `files` may change, with their clean sheets `before` and `after`."""
+
+    files: DataFrame
+    days: set[date]
+    before: DataFrame
+    after: DataFrame
+
+    def changes(self) -> DataFrame:
+        """The `sheet_changes` for the readings that the files win."""
+        return sheet_changes(self.before, self.after.join(self.files, "source_file", "left_semi"), precedence=())
 
 
 @contextmanager
-def pending_load(files: DataFrame, lake: Lake) -> Iterator[DataFrame]:
-    """Merge the new and changed files into the stored readings, and hand the `sheet_changes` to the block.
+def pending_load(files: DataFrame, lake: Lake) -> Iterator[Load]:
+    """Show the block what the new and changed files do to the stored readings, and then store it.
 
-    The files are logged only once the block has succeeded, so a stop at any earlier point leaves them
-    pending. Nothing is deleted: a reading that a rewritten file no longer holds stays until the next
-    full run.
+    A file's new version replaces all that its earlier ones said, and the days of both are settled again. So a reading
+    that it has withdrawn goes, or passes back to an older file, just as in a full load. A file that has left the
+    folder counts as archived, and keeps its readings. The files are logged last, so a stop leaves them pending.
     """
     started_at = utc_now()
     _store_logged_files_if_absent(files, lake)
-    decoded = loading.decode_once(pending_files(files, lake))
-    raw = decoded_rows(decoded)
-    yield merge_files(raw, lake.readings)
-    write_together(
-        lake.spark,
-        lambda: lake.failed_rows.insert_missing(failed_rows(raw), lake.failed_rows.schema.names),
-        lambda: lake.rejected_files.append(rejected_files(decoded)),
-    )
-    lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
+    with Workspace() as space:
+        decoded = space.keep(decode_files(pending_files(files, lake)), "decoded-files")
+        raw, names = decoded_rows(decoded), decoded.select(F.col("file_name").alias("source_file")).distinct()
+        arrivals = space.keep(pack_last_rows(valid_rows(raw)), "arrivals")
+        old_days = lake.readings.partitions_of(lake.file_days.read_for_update().join(names, "source_file", "left_semi"))
+        days = {*old_days, *lake.readings.partitions_of(arrivals)}
+        # Noted first, so that after a stop these days are settled again even if the file has changed once more.
+        lake.file_days.append(batch.days_of_files(arrivals))
+
+        before = lake.readings.read_for_update(days)
+        versions = lake.file_sheets.read_for_update(days).join(names, "source_file", "left_anti").unionByName(arrivals)
+        rivals = versions.unionByName(before.join(names, "source_file", "left_anti"))
+        after = space.keep(keep_latest(rivals), "settled-days")
+        won_days = lake.readings.partitions_of(after.join(names, "source_file", "left_semi"))
+        changed_days = {*old_days, *won_days}
+        yield Load(names, changed_days, before, after.where(lake.readings.partition.is_among(changed_days)))
+        write_together(
+            lake.spark,
+            lambda: lake.file_sheets.replace_exactly(versions, days),
+            lambda: lake.readings.replace_exactly(after, days),
+            lambda: lake.failed_rows.insert_missing(failed_rows(raw), lake.failed_rows.schema.names),
+        )
+        lake.rejected_files.insert_missing(rejected_files(decoded), lake.rejected_files.schema.names)
+        lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
 
 
 def _store_logged_files_if_absent(files: DataFrame, lake: Lake) -> None:
-    """Full runs log files without keeping their readings, so the first incremental load has to catch up on those."""
-    if lake.ledger.exists() and not lake.readings.exists():
-        done = ledger.file_status(files, lake.ledger.read()).where(F.col("status") == "done")
-        lake.readings.overwrite(clean_sheets(decoded_rows(decode_files(files.join(done, "file_name", "left_semi")))))
+    """Full runs log files without keeping their readings, so the first incremental load has to catch up on those.
+
+    What a changed file said when it was logged is not known, so it is taken to have touched every published day.
+    """
+    if lake.file_days.exists() or not lake.ledger.exists():
+        return
+    status = ledger.file_status(files, lake.ledger.read())
+    done = files.join(status.where("status = 'done'").select("file_name"), "file_name", "left_semi")
+    published = lake.half_hour_totals.scan().agg(F.collect_set("date")).scalar()
+    changed = status.where("status = 'changed'").select("file_name", published.alias("days"))
+    with materialized(pack_last_rows(valid_rows(decoded_rows(decode_files(done)))), "logged-files") as sheets:
+        write_together(
+            lake.spark,
+            lambda: lake.file_sheets.overwrite(sheets),
+            lambda: lake.readings.overwrite(keep_latest(lake.readings.read_for_update().unionByName(sheets))),
+        )
+        lake.file_days.overwrite(batch.days_of_files(sheets).union(changed.select("file_name", F.explode("days"))))
 
 
 def run_increment(
@@ -93,27 +142,37 @@ def run_increment(
     output_dir: str,
     snapshot_day: date,
 ) -> Lake:
-    """Bring the reports under `output_dir` up to date with the `files` that its ledger lacks.
+    """Bring the reports under `output_dir` to what `run_batch` would publish, from the `files` that its ledger lacks.
 
-    The days on which a reading changed are totalled again from the stored readings of all meters. The
-    result is that of `run_batch`, except that other days keep the agreements they were totalled with.
+    The days that those files touch are totalled again from the stored readings of all meters. So are, for the tariff
+    reports, the days of meters whose agreements have changed.
     """
     lake = Lake(spark, output_dir)
     reference = loading.open_reference(spark, reference)
-    weights = tariff_weights(reference)
-    with pending_load(loading.open_files(spark, files), lake) as changes:
-        sheets = lake.readings.read(lake.readings.partitions_of(changes))
+    with (
+        materialized(tariff_weights(reference), "weights") as weights,
+        pending_load(loading.open_files(spark, files), lake) as load,
+    ):
+        reweighed = set(_days_with_changed_weights(weights, lake)).difference(load.days)
+        sheets, days = load.after.unionByName(lake.readings.read(reweighed)), [*load.days, *reweighed]
         write_together(
             spark,
-            lambda: lake.half_hour_totals.replace_partitions(reports.half_hour_totals(sheets)),
-            lambda: lake.product_half_hours.replace_partitions(reports.product_half_hour_average(sheets, weights)),
-            lambda: batch.publish_product_days(lake, sheets, weights),
+            lambda: lake.half_hour_totals.replace_exactly(reports.half_hour_totals(load.after), load.days),
+            lambda: lake.product_half_hours.replace_exactly(reports.product_half_hour_average(sheets, weights), days),
+            lambda: lake.product_days.replace_exactly(reports.product_daily_totals(sheets, weights), days),
             lambda: batch.publish_snapshot(lake, reference, snapshot_day),
             lambda: loading.quarantine_agreements(reference, lake),
         )
+        lake.published_weights.overwrite(weights)
     return lake
 
 
+def _days_with_changed_weights(weights: DataFrame, lake: Lake) -> list[date]:
+    both = weights.unionByName(lake.published_weights.read_for_update())
+    changed = both.groupBy(*both.columns).count().where("count = 1").select(METER)
+    return lake.readings.partitions_of(lake.readings.read().join(changed, METER, "left_semi"))
+
+
 def refresh_half_hours(increment: DataFrame, lake: Lake) -> DataFrame:
     """Merge raw rows into the stored readings, and total the times they touch again. Returns those times.
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmill.functions.energy import sum_kwh
 from wattmill.operators.agreements import malformed_agreements
-from wattmill.operators.files import decode_files, rejected_files
+from wattmill.operators.files import accepted_files, decode_files, decoded_rows, rejected_files
 from wattmill.operators.quality import failed_rows
+from wattmill.operators.sheets import clean_sheets, unpack
+from wattmill.schemas import VALUE
 from wattmill.sinks.lake import Lake
-from wattmill.sinks.scratch import materialize
+from wattmill.sinks.scratch import materialize, materialized
 from wattmill.sources.database import Database
 from wattmill.sources.folder import read_folder
 from wattmill.sources.tables import InputTables, ReferenceTables
@@ -31,16 +38,25 @@ def open_reference(spark: SparkSession, source: ReferenceSource) -> ReferenceTab
     return source if isinstance(source, ReferenceTables) else InputTables(spark, source).reference()
 
 
-def decode_once(files: DataFrame) -> DataFrame:
-    """Decode `files` into scratch space, so that each is opened once and all later steps see one version."""
-    return materialize(decode_files(files), "decoded-files")
+@contextmanager
+def decoded_files(files: DataFrame, lake: Lake) -> Iterator[DataFrame]:
+    """Decode `files` for the block, and put those that cannot be loaded in quarantine.
+
+    They are decoded into scratch space, so that each is opened once and all steps see one version.
+    """
+    with materialized(decode_files(files), "decoded-files") as decoded:
+        quarantine_files(decoded, lake)
+        yield decoded
 
 
-def load_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Decode `files`, and put those that cannot be loaded in quarantine."""
-    decoded = decode_once(files)
-    quarantine_files(decoded, lake)
-    return decoded
+def intake_report(files: DataFrame, lake: Lake) -> DataFrame:
+    """Load `files`, and give each JSON one its `status`, and the number and sum of the readings that it wins."""
+    with decoded_files(files, lake) as decoded:
+        verdicts = accepted_files(decoded).unionByName(rejected_files(decoded), allowMissingColumns=True)
+        verdicts = verdicts.select("file_name", F.coalesce("reason", F.lit("loaded"))).toDF("source_file", "status")
+        won = unpack(clean_sheets(decoded_rows(decoded))).groupBy("source_file")
+        won = won.agg(F.count("*").alias("readings"), sum_kwh(VALUE).alias("total_kwh"))
+        return materialize(verdicts.join(won, "source_file", "left").fillna(0, ["readings"]), "intake")
 
 
 def quarantine_files(checked: DataFrame, lake: Lake) -> None:

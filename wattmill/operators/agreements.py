@@ -105,6 +105,13 @@ def active_snapshot(staged: DataFrame, day: date) -> DataFrame:
     return staged.where(is_active(day)).select("agreement_id", METER, "display_name", "is_variable")
 
 
+def closed_accounts(agreement: DataFrame, cut_off: date) -> DataFrame:
+    """Each `account_id` all of whose raw agreements have ended by the cut-off. An end that is not a date has not."""
+    has_ended = F.coalesce(parse_date(END) <= F.lit(cut_off), F.lit(False))
+    accounts = agreement.where(F.col("account_id").isNotNull()).groupBy("account_id")
+    return accounts.agg(F.bool_and(has_ended).alias("closed")).where("closed").drop("closed")
+
+
 def with_region(rows: DataFrame, meterpoint: DataFrame) -> DataFrame:
     """Add the one `region` of each row's meter: the least listed for it, or null."""
     return join_lookup(rows, meterpoint.groupBy(METER).agg(F.min("region").alias("region")), METER, "left")

@@ -20,7 +20,7 @@ from wattmill.schemas import METER, RAW_READINGS, TIME, VALUE
 REQUIRED_COLUMNS = (VALUE, TIME, METER)
 
 # Cells are read as text, which keeps the leading zeros of a meter id and any malformed value.
-_ENVELOPE = "struct<columns: array<string>, data: array<array<string>>>"
+_ENVELOPE = "columns: array<string>, data: array<array<string>>"
 
 
 def json_files(files: DataFrame) -> DataFrame:
@@ -52,7 +52,12 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .otherwise("bad_json")
     )
     return parsed.select(
-        "file_name", "modified_at", header.alias("columns"), data.alias("data"), evaluate_once(reason).alias("reason")
+        "file_name",
+        "modified_at",
+        F.coalesce(F.col("file_text") != "", F.lit(False)).alias("had_text"),
+        header.alias("columns"),
+        data.alias("data"),
+        evaluate_once(reason).alias("reason"),
     )
 
 
@@ -76,6 +81,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         "file_name",
         "modified_at",
         "reason",
+        "had_text",
         "row_pos",
         cell(TIME).alias(TIME),
         finite_number(cell(VALUE)).alias(VALUE),
@@ -96,14 +102,14 @@ def accepted_files(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
-    """Those of the inspected or decoded files that cannot be loaded, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "modified_at", "reason")
+    """Those of the inspected or decoded files that cannot be loaded, with the reason and whether they `had_text`."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "modified_at", "reason", "had_text")
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Each header in use, when it was first and last seen, and which names it lacks or adds."""
     # A variant keeps the JSON types of the names, so that 1 is not taken for "1".
-    document = evaluate_once(parse_document("file_text", "struct<columns: variant>"))
+    document = evaluate_once(parse_document("file_text", "columns: variant"))
     listed = document_value(F.col("document"))["columns"]
     names = F.try_variant_get(listed, "$", "array<string>")
     all_text = F.schema_of_variant(listed).isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(names, F.isnotnull)
@@ -115,15 +121,16 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
     def in_words(some_names: Column) -> Column:
-        return F.min(F.array_join(F.sort_array(some_names), ","))
+        return F.array_join(F.sort_array(some_names), ",")
 
-    return headers.groupBy(F.array_join("names", ",").alias("header")).agg(
-        F.count("*").alias("files"),
-        F.min("modified_at").alias("first_seen"),
-        F.max("modified_at").alias("last_seen"),
+    layouts = headers.groupBy(
+        F.array_join("names", ",").alias("header"),
         in_words(F.array_except(_required_columns(), "names")).alias("missing_columns"),
         in_words(F.array_except("names", _required_columns())).alias("extra_columns"),
+    ).agg(
+        F.count("*").alias("files"), F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen")
     )
+    return layouts.select("header", "files", "first_seen", "last_seen", "missing_columns", "extra_columns")
 
 
 def _required_columns() -> Column:

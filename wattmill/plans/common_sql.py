@@ -30,6 +30,22 @@ def active_on(day: str) -> str:
     return f"agreement_valid_from < {day} AND (agreement_valid_to IS NULL OR agreement_valid_to > {day})"
 
 
+def valid_date(text: str) -> str:
+    return _parsed(text, _DAY, "DATE")
+
+
+def supplied_days(first_day: str, last_day: str) -> str:
+    """Each meter's days in a period with the staged agreement in force."""
+    return f"""
+    SELECT meterpoint_id, day::DATE AS date, product_id, account_id
+    FROM staged JOIN generate_series(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY) t(day)
+        ON agreement_valid_from <= day AND day < coalesce(agreement_valid_to, DATE 'infinity')
+    QUALIFY row_number() OVER (
+        PARTITION BY meterpoint_id, day ORDER BY agreement_valid_from DESC, agreement_id DESC
+    ) = 1
+    """
+
+
 def product_days(pairs: str) -> str:
     return f"""
     SELECT display_name, date, count(DISTINCT meterpoint_id) AS meterpoint_count, sum(consumption_delta) AS total_kwh

@@ -12,6 +12,7 @@ from wattmill.operators.joins import join_lookup
 from wattmill.operators.sheets import clean_sheets
 from wattmill.operators.unions import tagged_union
 from wattmill.sinks.lake import Lake
+from wattmill.sinks.scratch import materialize
 from wattmill.sources.database import Database
 from wattmill.sources.tables import InputTables
 
@@ -24,8 +25,16 @@ def load_reading_files(
     The files are those of the folder `input_dir` if given, else the rows of `reading_files`. Bad
     files are skipped and listed in quarantine.
     """
-    decoded = loading.load_files(InputTables(spark, data_dir).reading_files(input_dir), Lake(spark, output_dir))
-    return readings.reading_rows(clean_sheets(files.decoded_rows(decoded)))
+    landed = InputTables(spark, data_dir).reading_files(input_dir)
+    with loading.decoded_files(landed, Lake(spark, output_dir)) as decoded:
+        return readings.reading_rows(materialize(clean_sheets(files.decoded_rows(decoded)), "sheets"))
+
+
+def file_intake_report(
+    spark: SparkSession, data_dir: str, *, input_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Account for every JSON file of a load: whether it was loaded or why not, and the readings that it contributes."""
+    return loading.intake_report(InputTables(spark, data_dir).reading_files(input_dir), Lake(spark, output_dir))
 
 
 def recent_files_load(
@@ -39,10 +48,10 @@ def recent_files_load(
 ) -> DataFrame:
     """Load only the files written in the `hours` up to `now`; the others are not parsed."""
     recent = files.written_within(InputTables(spark, data_dir).reading_files(input_dir), now, hours)
-    decoded = loading.load_files(recent, Lake(spark, output_dir))
-    written = files.accepted_files(decoded).withColumnRenamed("file_name", "source_file")
-    sheets = join_lookup(clean_sheets(files.decoded_rows(decoded)), written, "source_file")
-    return readings.reading_rows(sheets, "modified_at")
+    with loading.decoded_files(recent, Lake(spark, output_dir)) as decoded:
+        written = files.accepted_files(decoded).withColumnRenamed("file_name", "source_file")
+        sheets = join_lookup(clean_sheets(files.decoded_rows(decoded)), written, "source_file")
+        return readings.reading_rows(materialize(sheets, "sheets"), "modified_at")
 
 
 def rejected_reading_files(

@@ -14,6 +14,13 @@ FROM ({latest("parsed_file_rows", "received_at > '2021-01-16 12:00:00' AND recei
 
 REJECTED_READING_FILES = f"WITH {FILES} SELECT file_name, reason FROM verdicts WHERE reason IS NOT NULL"
 
+FILE_INTAKE_REPORT = f"""
+WITH {FILES}
+SELECT file_name AS source_file, coalesce(reason, 'loaded') AS status, count(interval_start) AS readings,
+    sum(consumption_delta) AS total_kwh
+FROM verdicts LEFT JOIN file_readings ON file_name = file_readings.source_file GROUP BY file_name, reason
+"""
+
 FILE_HEADER_DRIFT = f"""
 WITH {FILES},
 headers AS (
@@ -26,7 +33,7 @@ SELECT coalesce(array_to_string(names, ','), '') AS header, count(*) AS files,
     coalesce(array_to_string([n FOR n IN expected IF NOT list_contains(names, n)], ','), '') AS missing_columns,
     coalesce(array_to_string(list_sort(list_distinct([n FOR n IN names IF NOT list_contains(expected, n)])), ','), '')
         AS extra_columns
-FROM headers GROUP BY names, expected
+FROM headers GROUP BY 1, 5, 6
 """
 
 LOAD_REFERENCE_TABLES = f"""

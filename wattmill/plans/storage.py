@@ -1,4 +1,4 @@
-"""Jobs on stored tables: incremental loads, backfill, range reads, compaction and export.
+"""Jobs on stored tables: incremental loads, backfill, range reads, compaction, erasure and export.
 
 A job that changes a table first builds it from the input tables if the output folder lacks it.
 """
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from wattmill.functions.energy import sum_kwh
 from wattmill.functions.masks import without
 from wattmill.functions.times import days_between, instant, utc_date
-from wattmill.jobs import export, incremental, loading, maintenance
+from wattmill.jobs import erasure, export, incremental, loading, maintenance
 from wattmill.operators import reports
 from wattmill.operators.agreements import tariff_weights
 from wattmill.operators.files import decoded_rows
-from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.raw_rows import dated_within, valid_rows
 from wattmill.operators.readings import changed_readings, meter_days
 from wattmill.operators.sheets import clean_sheets, unpack
 from wattmill.schemas import METER, TIME, VALUE
 from wattmill.sinks.lake import Lake
+from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
 
 
@@ -34,8 +35,8 @@ def incremental_file_load(
     """
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
     lake.ledger.create_if_absent(tables.ledger())
-    with incremental.pending_load(tables.reading_files(input_dir), lake) as changes:
-        return changed_readings(changes)
+    with incremental.pending_load(tables.reading_files(input_dir), lake) as load:
+        return changed_readings(materialize(load.changes(), "changes"))
 
 
 def merge_files_into_history(
@@ -47,8 +48,8 @@ def merge_files_into_history(
     """
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
     lake.readings.create_if_absent(clean_sheets(tables.raw_readings()))
-    arrived = decoded_rows(loading.load_files(tables.reading_files(input_dir), lake))
-    changes = incremental.merge_files(arrived, lake.readings)
+    with loading.decoded_files(tables.reading_files(input_dir), lake) as decoded:
+        changes = incremental.merge_files(decoded_rows(decoded), lake.readings)
     inserted = F.sum(F.bit_count(without("slots", "stored_slots")))
     replaced = F.sum(F.bit_count("slots")) - inserted
     counts = changes.groupBy("date").agg(inserted.alias("inserted"), replaced.alias("replaced"))
@@ -91,8 +92,9 @@ def backfill_product_days(
 ) -> DataFrame:
     """Replace a range of days in the daily tariff totals with figures that follow the agreement dates."""
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
-    sheets, reference = clean_sheets(tables.raw_readings()), tables.reference()
-    lake.product_days.create_if_absent(reports.product_daily_totals(sheets, tariff_weights(reference)))
+    raw, reference = tables.raw_readings(), tables.reference()
+    lake.product_days.create_if_absent(reports.product_daily_totals(clean_sheets(raw), tariff_weights(reference)))
+    sheets = clean_sheets(dated_within(raw, first_day, last_day))
     incremental.backfill_product_days(sheets, reference, lake, first_day, last_day)
     return lake.product_days.read()
 
@@ -132,6 +134,25 @@ def compact_stored_readings(
     return totals
 
 
+def closed_account_erasure(
+    spark: SparkSession, data_dir: str, *, cut_off: date = date(2021, 1, 1), output_dir: str | None = None
+) -> DataFrame:
+    """Erase from the stored history the readings of customers who had left by the cut-off, and no others.
+
+    Returns per day how many readings were `erased`, and control totals of those that stay.
+    """
+    tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)
+    lake.readings.create_if_absent(clean_sheets(tables.raw_readings()))
+    erased = erasure.erase_closed_accounts(lake, tables.reference(), cut_off)
+    left = meter_days(unpack(lake.readings.read())).groupBy("date")
+    totals = left.agg(
+        F.sum("readings").alias("readings"),
+        F.count("*").alias("meterpoint_count"),
+        sum_kwh("total_kwh").alias("total_kwh"),
+    )
+    return erased.join(totals, "date", "full").fillna(0, ["erased", "readings", "meterpoint_count"])
+
+
 def region_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the readings to one folder per region, and return control totals of what was written."""
     tables, lake = InputTables(spark, data_dir), Lake(spark, output_dir)

@@ -1,6 +1,15 @@
 """The results of the jobs on stored tables, in DuckDB SQL. File counts have no such statement."""
 
-from wattmill.plans.common_sql import ATTRIBUTED, FILE_STATUS, FILES, READINGS, REGIONS, latest, product_days
+from wattmill.plans.common_sql import (
+    ATTRIBUTED,
+    FILE_STATUS,
+    FILES,
+    READINGS,
+    REGIONS,
+    latest,
+    product_days,
+    valid_date,
+)
 
 INCREMENTAL_FILE_LOAD = f"""
 WITH {FILES}, {FILE_STATUS},
@@ -50,3 +59,15 @@ SELECT region, date, count(*) AS readings, count(DISTINCT meterpoint_id) AS mete
     sum(consumption_delta) AS total_kwh
 FROM readings LEFT JOIN regions USING (meterpoint_id) GROUP BY ALL
 """
+
+CLOSED_ACCOUNT_ERASURE = f"""
+WITH {ATTRIBUTED},
+closed AS (
+    SELECT account_id, true AS is_closed FROM agreement GROUP BY account_id
+    HAVING count(*) FILTER ({valid_date("agreement_valid_to")} <= '2021-01-01') = count(*)
+)
+SELECT date, count(is_closed) AS erased, count(*) - erased AS readings,
+    count(DISTINCT meterpoint_id) FILTER (is_closed IS NULL) AS meterpoint_count,
+    sum(consumption_delta) FILTER (is_closed IS NULL) AS total_kwh
+FROM in_force LEFT JOIN closed USING (account_id) GROUP BY date
+"""

@@ -24,8 +24,14 @@ def stream_file_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Decode reading files as they land, and append their rows to the raw layer exactly once."""
-    files = InputTables(spark, data_dir).stream_reading_files(input_dir, files_per_batch)
-    stored = ingest.file_ingest(files, Lake(spark, output_dir)).catch_up()
+    lake = Lake(spark, output_dir)
+    if input_dir:
+        landing = input_dir, lake, files_per_batch or ingest.FILES_PER_BATCH
+        ingest.watch_folder(*landing).catch_up()
+        files = ingest.landed_files(*landing)
+    else:
+        files = InputTables(spark, data_dir).stream("reading_files", files_per_batch)
+    stored = ingest.file_ingest(files, lake).catch_up()
     return stored.select(*DELIVERY_ORDER, TIME, VALUE, METER, "received_at")
 
 

@@ -68,6 +68,17 @@ AGREEMENT = schema(
 )
 PRODUCT = schema(id=LONG, product_id=STRING, display_name=STRING, is_variable=INT)
 METERPOINT = schema(meterpoint_id=STRING, region=STRING)
+TARIFF_RATE = schema(
+    rate_id=LONG,
+    product_id=STRING,
+    valid_from=STRING,
+    valid_to=STRING,
+    night_rate=DOUBLE,
+    day_rate=DOUBLE,
+    peak_rate=DOUBLE,
+    standing_charge=DOUBLE,
+)
+REGION_WEATHER = schema(observation_id=LONG, region=STRING, weather_date=STRING, temperature_c=DOUBLE)
 LEDGER = schema(file_name=STRING, logged_at=STRING)
 # The rows of Spark's `binaryFile` source.
 BINARY_FILE = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)

@@ -15,7 +15,7 @@ from wattmill.sources import filesystem
 BY_DATE = Partition("date", DATE)
 
 PRODUCT_DAYS = schema(display_name=STRING, date=DATE, meterpoint_count=LONG, total_kwh=DOUBLE)
-REJECTED_FILES = schema(file_name=STRING, modified_at=TIMESTAMP, reason=STRING)
+REJECTED_FILES = schema(file_name=STRING, modified_at=TIMESTAMP, reason=STRING, had_text=BOOLEAN)
 
 
 def by_date_of(time: str) -> Partition:
@@ -49,6 +49,21 @@ class Lake:
     def readings(self) -> StoredTable:
         return self.sheets_table("staging/readings")
 
+    @property
+    def file_sheets(self) -> StoredTable:
+        """What each loaded file says, also where it lost: it may win again when another file is rewritten."""
+        return self.sheets_table("staging/file_sheets")
+
+    @property
+    def file_days(self) -> StoredTable:
+        """The days on which any version of a file has had readings."""
+        return self.table("staging/file_days", schema(source_file=STRING, date=DATE))
+
+    @property
+    def published_weights(self) -> StoredTable:
+        """The tariff weights with which the reports were last brought up to date."""
+        return self.table("staging/published_weights", schema(meterpoint_id=STRING, display_name=STRING, weight=LONG))
+
     @property
     def half_hour_totals(self) -> StoredTable:
         columns = schema(interval_start=TIMESTAMP, meterpoint_count=LONG, total_kwh=DOUBLE)

@@ -1,43 +1,73 @@
 """A landing folder of reading files, as one row per file in the `READING_FILES` schema.
 
-Executors read the files. Spark hides names that start with `_` or `.`.
+Spark's own file sources would lose files here: they hide names that start with `_` or `.`, skip empty files, fail on
+a colon in a local name, and take a subfolder such as `year=2020` for the whole input. So tasks list and open the
+files through PyArrow, which reaches mounted folders, HDFS, S3 and GCS.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import os
+import sys
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wattmill import schemas
+from wattmill.schemas import STRING, TIMESTAMP, schema
+from wattmill.sinks.scratch import materialize
 from wattmill.sources import filesystem
 
-_FILES_PER_BATCH = 100_000
+# Tasks get these functions themselves, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LISTING = schema(file_name=STRING, modified_at=TIMESTAMP)
+
+_FILES_PER_TASK = 1000
+_NAMES_PER_BATCH = 10_000
+_LISTED = pa.struct({"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in `folder`; none if it is empty or missing.
 
-    Spark lists a file of zero bytes but never opens it. So that it is reported like any other
-    bad file, it gets a row from the listing, with no text and no `modified_at`.
+    The folder is listed once. A file is opened only if its text is needed after all filters on name and time.
     """
-    if not filesystem.exists(spark, folder):
-        return schemas.empty_frame(spark, schemas.READING_FILES)
-    scan = spark.read.format("binaryFile").schema(schemas.BINARY_FILE).load(str(folder))
-    opened = _as_reading_files(scan)
-    names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return opened.unionByName(listed.join(opened, "file_name", "left_anti"), allowMissingColumns=True)
+    listing = materialize(list_folder(spark, folder), "listing")
+    return with_texts(listing, folder, listing.count())
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `LISTING` of all entries directly in `folder` that are not folders themselves."""
+    uri = filesystem.uri(spark, folder)
+
+    def list_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = _entries(*FileSystem.from_uri(uri))
+        while some := list(islice(entries, _NAMES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _LISTED))
 
+    return spark.range(1, numPartitions=1).mapInArrow(list_entries, LISTING)
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of `folder` as they land. Each name is read once, so move files in when complete."""
-    reader = file_stream(spark, schemas.BINARY_FILE).option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
-    return _as_reading_files(reader.format("binaryFile").load(str(folder)))
+
+def with_texts(listing: DataFrame, folder: str, max_files: int) -> DataFrame:
+    """Add `file_text` to a listing of up to `max_files`: null if the file cannot be read as UTF-8."""
+    spark = listing.sparkSession
+    uri = filesystem.uri(spark, folder)
+
+    @F.arrow_udf("string")
+    def text_of(names: pa.Array) -> pa.Array:
+        system, path = FileSystem.from_uri(uri)
+        return pa.array([_text(system, f"{path}/{name}") for name in names.to_pylist()], pa.string())
+
+    tasks = max(spark.sparkContext.defaultParallelism, max_files // _FILES_PER_TASK)
+    return listing.repartition(tasks, "file_name").withColumn("file_text", text_of("file_name"))
 
 
 def file_stream(spark: SparkSession, columns: StructType) -> DataStreamReader:
@@ -45,11 +75,23 @@ def file_stream(spark: SparkSession, columns: StructType) -> DataStreamReader:
     return spark.readStream.schema(columns).option("maxFileAge", "36500d")
 
 
-def _as_reading_files(scan: DataFrame) -> DataFrame:
-    # Filters on the metadata columns prune the listing, so files left out are never opened.
-    # The name comes as part of a URI, in which a plus sign stands for itself.
-    return scan.select(
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+def _entries(system: FileSystem, path: str) -> Iterator[tuple[str, int]]:
+    """Names and times in microseconds. PyArrow would leave out a local link that leads nowhere."""
+    if system.type_name != "local":
+        listed = system.get_file_info(FileSelector(path, allow_not_found=True))
+        yield from ((info.base_name, info.mtime_ns // 1000) for info in listed if info.type != FileType.Directory)
+    elif os.path.exists(path):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if not os.path.isdir(entry):
+                        status = entry.stat(follow_symlinks=os.path.exists(entry))
+                        yield os.fsencode(entry.name).decode(errors="replace"), status.st_mtime_ns // 1000
+
+
+def _text(system: FileSystem, path: str) -> str | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read().decode()
+    except (OSError, UnicodeDecodeError):
+        return None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill import schemas
 from wattmill.sources import filesystem
-from wattmill.sources.folder import file_stream, read_folder, stream_folder
+from wattmill.sources.folder import file_stream, read_folder
 
 INPUT_SCHEMAS = {
     "raw_readings": schemas.RAW_READINGS,
@@ -18,10 +18,11 @@ INPUT_SCHEMAS = {
     "product": schemas.PRODUCT,
     "meterpoint": schemas.METERPOINT,
     "raw_ingestion_log": schemas.LEDGER,
+    "tariff_rate": schemas.TARIFF_RATE,
+    "region_weather": schemas.REGION_WEATHER,
 }
 
 _BATCH_BYTES_PER_CORE = 64 * 2**20
-_SMALL_SPLIT_BYTES = 8 * 2**20
 
 
 class ReferenceTables(NamedTuple):
@@ -70,13 +71,7 @@ class InputTables:
             return read_folder(self.spark, landing_folder)
         if not filesystem.exists(self.spark, self._path("reading_files")):
             return schemas.empty_frame(self.spark, schemas.READING_FILES)
-        return self._spread_if_small(self.read("reading_files"))
-
-    def stream_reading_files(self, landing_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """`reading_files` as they land."""
-        if landing_folder:
-            return stream_folder(self.spark, landing_folder, files_per_batch)
-        return self._spread_if_small(self.stream("reading_files", files_per_batch))
+        return self.read("reading_files")
 
     def reference(self) -> ReferenceTables:
         return ReferenceTables(*map(self.read, ReferenceTables._fields))
@@ -87,11 +82,5 @@ class InputTables:
             return self.read("raw_ingestion_log")
         return schemas.empty_frame(self.spark, schemas.LEDGER)
 
-    def _spread_if_small(self, files: DataFrame) -> DataFrame:
-        """Parsing costs far more than reading, so a table too small to give every core a split is dealt out."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.size(self.spark, self._path("reading_files")) < cores * _SMALL_SPLIT_BYTES
-        return files.repartition(cores, "file_name") if is_small else files
-
     def _path(self, name: str) -> str:
         return filesystem.join(self.folder, f"{name}.parquet")

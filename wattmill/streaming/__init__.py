@@ -1,7 +1,14 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Meter files come days late and in any order, and no result may depend on that. So no job sets a
-watermark, which would drop late rows. State that stays small (a row per meter or per hour) is
-left to Spark's state store. State that grows with the readings is kept in tables partitioned by
-day, of which a batch reads only the days it touches.
+watermark, which would drop late rows. What a job has to remember is in Spark's state store, where
+a batch looks up only its own keys, and a batch writes only what it changes. Its cost therefore
+follows what it brings, not the history. Use the RocksDB store of the recommended settings.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's functions themselves, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +13,39 @@ from wattmill.functions.times import plus_hours, utc_now
 from wattmill.operators.files import accepted_files, decode_files, decoded_rows, rejected_files
 from wattmill.operators.ledger import entries_for
 from wattmill.operators.raw_rows import has_key, parsed_rows
-from wattmill.operators.resends import distinct_sheets, first_seen_in
-from wattmill.schemas import LEDGER, LONG, METER, RAW_READINGS, READINGS, SHEETS, STRING, TIME, extended
-from wattmill.sinks.lake import BY_DATE, REJECTED_FILES, Lake
-from wattmill.sinks.scratch import cached, materialized
-from wattmill.sinks.together import write_together
-from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home, with_batch_id
+from wattmill.schemas import LEDGER, RAW_READINGS, READING_KEY, READINGS, STRING, TIME, VALUE, extended
+from wattmill.sinks.lake import REJECTED_FILES, Lake
+from wattmill.sinks.scratch import cached
+from wattmill.sinks.table import StoredTable
+from wattmill.sources.folder import LISTING, file_stream, list_folder, with_texts
+from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home
+
+FILES_PER_BATCH = 20_000
+
+
+def watch_folder(folder: str, lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> StreamJob:
+    """At each trigger, note the names that are new in a landing folder, whatever their age, for `landed_files`.
+
+    Each name is taken once, so move files in when they are complete.
+    """
+    names = _landed_names(lake)
+
+    def apply_batch(_tick: DataFrame, _batch_id: int) -> None:
+        new = list_folder(lake.spark, folder).join(names.read(), "file_name", "left_anti")
+        names.append(new, max_rows_per_file=files_per_batch)
+
+    ticks = lake.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return StreamJob(stream_home(lake, "folder_watch"), ticks, apply_batch, names.read)
+
+
+def landed_files(folder: str, lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files that `watch_folder`, which has to have run once, finds: a stream like that of `reading_files`."""
+    names = file_stream(lake.spark, LISTING).option("maxFilesPerTrigger", 1).parquet(_landed_names(lake).path)
+    return with_texts(names, folder, files_per_batch)
+
+
+def _landed_names(lake: Lake) -> StoredTable:
+    return stream_home(lake, "folder_watch").table("names", LISTING)
 
 
 def file_ingest(files: DataFrame, lake: Lake) -> StreamJob:
@@ -32,19 +62,17 @@ def file_ingest(files: DataFrame, lake: Lake) -> StreamJob:
             append_once(quarantine, rejected_files(decoded), batch_id)
             append_once(ledger, entries_for(accepted_files(decoded), started_at), batch_id)
 
-    return StreamJob(home, decode_files(files), apply_batch, raw)
+    return StreamJob(home, decode_files(files), apply_batch, raw.read)
 
 
 def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
     """Store each meter, time and value once. A correction has a new value, and so gets through.
 
     Rows that are `invalid`, `early` (received before their time) or `too_late` go to a side table.
-    What has been seen is remembered as sheets, with the batch that brought each. The limit on the
-    delay keeps the days that a batch has to look at to about the last `max_delay_days`.
+    Each task drops its own copies first, so a reading that is re-sent without end is no hot key.
     """
     home = stream_home(lake, "drop_resends")
     passed = batch_log(home, "readings", READINGS)
-    seen = home.table("seen", extended(SHEETS, batch_id=LONG), BY_DATE, sort_by=[METER])
     set_aside = batch_log(home, "set_aside", extended(RAW_READINGS, reason=STRING))
     reason = first_reason(
         {
@@ -53,18 +81,22 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
             "too_late": F.col("received_at") > plus_hours(TIME, 24 * max_delay_days),
         }
     )
+    key = [*READING_KEY, VALUE]
 
-    def pass_on(rows: DataFrame, batch_id: int) -> None:
-        with materialized(distinct_sheets(rows), "arrivals") as arrivals:
-            seen.append(with_batch_id(arrivals, batch_id))
-            append_once(passed, first_seen_in(seen.read(seen.partitions_of(arrivals)), batch_id), batch_id)
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(key, use_threads=False).aggregate([("source_file", "min")])
+            yield from distinct.rename_columns(batch.schema.names).to_batches()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        refused = batch.where(F.col("reason").isNotNull()).drop(TIME).withColumnRenamed("time_text", TIME)
-        write_together(
-            batch.sparkSession,
-            lambda: pass_on(batch.where(F.col("reason").isNull()), batch_id),
-            lambda: append_once(set_aside, refused, batch_id),
-        )
-
-    return StreamJob(home, parsed_rows(raw).withColumn("reason", reason), apply_batch, passed)
+        with cached(batch):
+            append_once(passed, batch.where("refused is null").drop("refused"), batch_id)
+            append_once(set_aside, batch.where("refused is not null").select("refused.*"), batch_id)
+
+    rows = parsed_rows(raw).withColumn("reason", reason)
+    # Adding zero makes one value of 0.0 and -0.0.
+    usable = rows.where("reason is null").withColumn(VALUE, F.col(VALUE) + 0.0).select(*READINGS.names)
+    refused = rows.where("reason is not null").withColumn(TIME, F.col("time_text"))
+    refused = refused.select(F.struct(*RAW_READINGS.names, "reason").alias("refused"))
+    new = usable.mapInArrow(thin, READINGS).dropDuplicates(key)
+    return StreamJob(home, new.unionByName(refused, allowMissingColumns=True), apply_batch, passed.read)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a checkpoint, a function applied to each batch, and a result table."""
+"""What all streaming jobs share: a checkpoint, a function applied to each batch, and a stored result."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ class StreamJob:
     home: Lake
     rows: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
-    result: StoredTable
+    result: Callable[[], DataFrame]
     output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
@@ -46,17 +46,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result.read()
-
-
-def upserting_job(home: Lake, aggregates: DataFrame, table: StoredTable, keys: list[str]) -> StreamJob:
-    """A job that upserts into `table` the rows of a streaming aggregation that each batch changes."""
-
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        # Spark 4.1 fails to cache a batch that still carries the order of a sort-based aggregation.
-        table.upsert(changed.repartition(*keys), keys)
-
-    return StreamJob(home, aggregates, apply_batch, table, output_mode="update")
+        return self.result()
 
 
 def stream_home(lake: Lake, name: str) -> Lake:

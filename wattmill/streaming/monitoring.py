@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattmill.functions.times import HOUR_SECONDS, plus_hours
 from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
-from wattmill.operators.spans import merge_spans
-from wattmill.schemas import DELIVERY_ORDER, DOUBLE, INT, LONG, METER, STRING, TIME, TIMESTAMP, VALUE, schema
+from wattmill.schemas import DELIVERY_ORDER, DOUBLE, LONG, METER, STRING, TIME, TIMESTAMP, VALUE, schema
 from wattmill.sinks.lake import Lake, by_date_of
-from wattmill.sinks.table import Partition
-from wattmill.streaming.job import StreamJob, stream_home, upserting_job
+from wattmill.streaming.job import StreamJob, stream_home
+from wattmill.streaming.results import CurrentRows
 
 _FEED_WINDOWS = schema(window_start=TIMESTAMP, row_count=LONG, invalid_rows=LONG, null_values=LONG, late_rows=LONG)
 _LAST_READINGS = schema(
@@ -22,10 +28,10 @@ _LAST_READINGS = schema(
     last_received_at=TIMESTAMP,
     rows_seen=LONG,
 )
-_CONTACT_SPANS = schema(meterpoint_id=STRING, span_start=LONG, span_end=LONG)
 _SILENCE_ALERTS = schema(meterpoint_id=STRING, last_contact=TIMESTAMP, alert_at=TIMESTAMP, resumed_at=TIMESTAMP)
 
-_METER_BUCKETS = 16
+_CONTACT_SPANS = "starts array<long>, ends array<long>"
+_NEVER = 2**63 - 1
 
 
 def feed_monitor(raw: DataFrame, lake: Lake, window_hours: int, late_hours: float) -> StreamJob:
@@ -46,7 +52,7 @@ def feed_monitor(raw: DataFrame, lake: Lake, window_hours: int, late_hours: floa
         .groupBy(F.window("received_at", f"{window_hours} hours", "1 hour")["start"].alias("window_start"))
         .agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in flags])
     )
-    return upserting_job(home, windows, table, ["window_start"])
+    return StreamJob(home, windows, lambda changed, _: table.upsert(changed, ["window_start"]), table.read, "update")
 
 
 def last_readings(raw: DataFrame, lake: Lake) -> StreamJob:
@@ -55,7 +61,7 @@ def last_readings(raw: DataFrame, lake: Lake) -> StreamJob:
     Rows timed after their own arrival are ignored, so a wrong clock cannot freeze a meter's row.
     """
     home = stream_home(lake, "last_readings")
-    table = home.table("meters", _LAST_READINGS, Partition("bucket", INT, F.pmod(F.hash(METER), _METER_BUCKETS)))
+    table = CurrentRows(home, "meters", _LAST_READINGS, [METER])
     meters = (
         valid_rows(raw)
         .where(F.col(TIME) <= F.col("received_at"))
@@ -74,7 +80,7 @@ def last_readings(raw: DataFrame, lake: Lake) -> StreamJob:
             "rows_seen",
         )
     )
-    return upserting_job(home, meters, table, [METER])
+    return StreamJob(home, meters, table.apply, table.read, "update")
 
 
 def silence_alerts(raw: DataFrame, lake: Lake, silence_hours: int) -> StreamJob:
@@ -82,38 +88,53 @@ def silence_alerts(raw: DataFrame, lake: Lake, silence_hours: int) -> StreamJob:
 
     The state is each meter's spans of unbroken contact, in microseconds: one more than it has had
     silences. A late row can extend, join or fall between spans, so an alert can also be withdrawn
-    or split. Batches write the state to two tables in turn, which leaves a repeated batch the
-    state that it first started from.
+    or split. The end of a meter's last span is stored as an alert that is not yet due. It shows
+    once the stream has passed its time, so no batch has to visit the meters that say nothing.
     """
     home = stream_home(lake, "silence_alerts")
-    alerts = home.table("alerts", _SILENCE_ALERTS)
-    states = [home.table(f"contact_spans_{turn}", _CONTACT_SPANS) for turn in range(2)]
+    alerts = CurrentRows(home, "alerts", _SILENCE_ALERTS, [METER, "last_contact"])
     silence = silence_hours * HOUR_SECONDS * 1_000_000
 
-    def apply_batch(contacts: DataFrame, batch_id: int) -> None:
-        before, after = states[(batch_id + 1) % 2], states[batch_id % 2]
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = pa.table(batch).group_by([METER, "period"], use_threads=False)
+            yield from spans.aggregate([("at", "min"), ("at", "max")]).drop_columns("period").to_batches()
+
+    def track(key: tuple[str], parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, ends = state.get if state.exists else ([], [])
+        old = dict(zip(ends, [*starts[1:], _NEVER]))
+        for part in parts:
+            starts, ends = _joined([*starts, *part["at_min"]], [*ends, *part["at_max"]], silence)
+        state.update((starts, ends))
+        new = dict(zip(ends, [*starts[1:], _NEVER]))
+        changes = [(*key, end, resumed, False) for end, resumed in new.items() - old.items()]
+        changes += [(*key, end, _NEVER, True) for end in old.keys() - new.keys()]
+        yield pd.DataFrame(changes, columns=[METER, "end", "resumed", "withdrawn"])
+
+    def due_alerts() -> DataFrame:
+        stream_end = alerts.table.read().agg(F.max("last_contact")).scalar()
+        return alerts.read().where(F.col(METER).isNotNull() & (F.col("alert_at") < stream_end))
+
+    at, changed = F.unix_micros("received_at"), f"{METER} string, end long, resumed long, withdrawn boolean"
+    changes = (
         # No silence fits between two contacts that lie in one period of its own length.
-        arrived = contacts.groupBy(METER, F.floor(F.col("micros") / silence)).agg(
-            F.min("micros").alias("span_start"), F.max("micros").alias("span_end")
-        )
-        spans = merge_spans(before.read().union(arrived.select(*_CONTACT_SPANS.names)), [METER], reach=silence)
-        after.overwrite(spans.select(*_CONTACT_SPANS.names))
-        alerts.overwrite(_silences(after.read(), silence))
-
-    return StreamJob(home, raw.select(METER, F.unix_micros("received_at").alias("micros")), apply_batch, alerts)
-
-
-def _silences(spans: DataFrame, silence: int) -> DataFrame:
-    """The silences after the spans. Spans without a meter only tell how far the stream has come."""
-    stream_end = spans.agg(F.max("span_end")).scalar()
-    return (
-        spans.where(F.col(METER).isNotNull())
-        .withColumn("resumed", F.lead("span_start").over(Window.partitionBy(METER).orderBy("span_start")))
-        .where(F.coalesce("resumed", stream_end) - F.col("span_end") > silence)
+        raw.select(METER, at.alias("at"), F.floor(at / silence).alias("period"))
+        .mapInArrow(thin, f"{METER} string, at_min long, at_max long")
+        .groupBy(METER)
+        .applyInPandasWithState(track, changed, _CONTACT_SPANS, "append", GroupStateTimeout.NoTimeout)
         .select(
             METER,
-            F.timestamp_micros("span_end").alias("last_contact"),
-            F.timestamp_micros(F.col("span_end") + silence).alias("alert_at"),
-            F.timestamp_micros("resumed").alias("resumed_at"),
+            F.timestamp_micros("end").alias("last_contact"),
+            F.timestamp_micros(F.col("end") + silence).alias("alert_at"),
+            F.timestamp_micros(F.nullif("resumed", F.lit(_NEVER))).alias("resumed_at"),
+            "withdrawn",
         )
     )
+    return StreamJob(home, changes, partial(alerts.apply, withdrawn=F.col("withdrawn")), due_alerts)
+
+
+def _joined(starts: list[int], ends: list[int], reach: int) -> tuple[list[int], list[int]]:
+    """The spans in order, with all that are at most `reach` apart made one."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = starts[1:] - ends[:-1] > reach
+    return starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()

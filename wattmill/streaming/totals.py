@@ -1,79 +1,85 @@
-"""Streams whose results have to be revised when a reading is corrected.
-
-Each computes the part of its result that a batch touches again, from the journal of readings.
-Nothing is ever added on top of a stored figure, so neither a re-sent row nor a repeated batch can
-be counted twice.
-"""
+"""Streams whose results have to be revised when a reading is corrected. All work on its `revisions`."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from wattmill.operators import reports
+from wattmill.functions.masks import holds, not_seen_before
+from wattmill.functions.times import slot_start
 from wattmill.operators.agreements import tariff_weights
+from wattmill.operators.joins import join_lookup
 from wattmill.operators.series import high_usage_windows
+from wattmill.operators.sheets import unpack
 from wattmill.schemas import DOUBLE, LONG, METER, STRING, TIMESTAMP, schema
 from wattmill.sinks.lake import BY_DATE, PRODUCT_DAYS, Lake, by_date_of
+from wattmill.sinks.scratch import materialized
 from wattmill.sources.tables import ReferenceTables
 from wattmill.streaming.job import StreamJob, stream_home
-from wattmill.streaming.journal import Journal
+from wattmill.streaming.results import CurrentRows, RunningTotals, signed_sums, weighted_sums
+from wattmill.streaming.revisions import revisions
 
 _WINDOW_TOTALS = schema(window_start=TIMESTAMP, meterpoint_count=LONG, total_kwh=DOUBLE)
 _USAGE_ALERTS = schema(meterpoint_id=STRING, window_start=TIMESTAMP, window_kwh=DOUBLE, readings=LONG)
 
 
 def half_hour_totals(raw: DataFrame, lake: Lake) -> StreamJob:
-    """Keep the meters and consumption of every half hour current."""
+    """Keep the meters and consumption of every half hour current, with off-grid readings in the one that holds them.
+
+    Only a meter's first reading in a half hour counts it, which takes the place of a distinct count.
+    """
     home = stream_home(lake, "half_hour_totals")
-    journal = Journal(home)
-    totals = home.table("totals", _WINDOW_TOTALS, by_date_of("window_start"), summary=True)
+    table = home.table("totals", _WINDOW_TOTALS, by_date_of("window_start"), summary=True)
+    totals = RunningTotals(home, table, ["window_start"])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with journal.update(batch, batch_id) as update:
-            totals.replace_partitions(reports.half_hour_window_totals(update.sheets(update.days)))
+    def apply_batch(sheets: DataFrame, batch_id: int) -> None:
+        readings = unpack(sheets.withColumn("firsts", not_seen_before("slots", _sheets_of_a_day())))
+        window = slot_start("date", F.col("slot")).alias("window_start")
+        totals.apply(signed_sums(readings, [window], holds("firsts", "slot")), batch_id)
 
-    return StreamJob(home, raw, apply_batch, totals)
+    return StreamJob(home, revisions(raw), apply_batch, totals.read)
 
 
 def product_daily_totals(raw: DataFrame, reference: ReferenceTables, lake: Lake) -> StreamJob:
-    """Keep the daily tariff totals current, by upserting the complete totals of the touched days."""
+    """Keep the daily tariff totals current, by storing the complete totals of the touched days.
+
+    The agreements are those of the first start, for a reading has to be taken out as it was put in.
+    """
     home = stream_home(lake, "product_daily_totals")
-    journal = Journal(home)
-    totals = home.table("totals", PRODUCT_DAYS, BY_DATE, summary=True)
-    weights = tariff_weights(reference)
+    totals = RunningTotals(home, home.table("totals", PRODUCT_DAYS, BY_DATE, summary=True), ["display_name", "date"])
+    home.published_weights.create_if_absent(tariff_weights(reference))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with journal.update(batch, batch_id) as update:
-            totals.upsert(reports.product_daily_totals(update.sheets(update.days), weights), ["display_name", "date"])
+    def apply_batch(sheets: DataFrame, batch_id: int) -> None:
+        lowest_slot = F.col("slots").bitwiseAND(-F.col("slots"))
+        first = F.when(F.row_number().over(_sheets_of_a_day()) == 1, lowest_slot).otherwise(0)
+        days = signed_sums(unpack(sheets.withColumn("first", first)), [METER, "date"], holds("first", "slot"))
+        totals.apply(weighted_sums(join_lookup(days, home.published_weights.read(), METER), totals.keys), batch_id)
 
-    return StreamJob(home, raw, apply_batch, totals)
+    return StreamJob(home, revisions(raw), apply_batch, totals.read)
 
 
 def high_usage_alerts(raw: DataFrame, lake: Lake, window_slots: int, limit_kwh: float) -> StreamJob:
     """Keep a table of the windows in which a meter used over `limit_kwh`.
 
-    For the meters in a batch, the alerts of the touched days are worked out afresh, which raises,
-    revises and withdraws them in one step. A window can cross midnight, so a reading also touches
-    the alerts of the day before, and a day's alerts need the readings of the day after.
+    The alerts of the revised days are worked out as they were and as they are, and only the differences are stored.
+    That raises, revises and withdraws them in one step.
     """
     home = stream_home(lake, "high_usage_alerts")
-    journal = Journal(home)
-    alerts = home.table("alerts", _USAGE_ALERTS, by_date_of("window_start"))
+    alerts = CurrentRows(home, "alerts", _USAGE_ALERTS, [METER, "window_start"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with journal.update(batch, batch_id) as update:
-            alert_days = _with_neighbours(update.days, -1)
-            meters = update.arrivals.select(METER).distinct()
-            fresh = high_usage_windows(update.sheets(_with_neighbours(alert_days, 1), meters), window_slots, limit_kwh)
-            of_others = alerts.read_for_update(alert_days).join(meters, METER, "left_anti")
-            alerts.replace_exactly(of_others.unionByName(fresh), alert_days)
+        with materialized(batch, "revisions") as sheets:
+            old, new = (
+                high_usage_windows(sheets.where(F.col("sign") == sign), window_slots, limit_kwh).select(
+                    *alerts.keys, F.struct("window_kwh", "readings").alias(name)
+                )
+                for name, sign in (("old", -1), ("new", 1))
+            )
+            changes = old.join(new, alerts.keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            alerts.apply(changes.select(*alerts.keys, "new.*"), batch_id, withdrawn=F.col("readings").isNull())
 
-    return StreamJob(home, raw, apply_batch, alerts)
+    return StreamJob(home, revisions(raw, lookahead=window_slots - 1), apply_batch, alerts.read)
 
 
-def _with_neighbours(days: Collection[date], step: int) -> set[date]:
-    calendar_end = date.max if step > 0 else date.min
-    return {*days, *(day + timedelta(step) for day in days if day != calendar_end)}
+def _sheets_of_a_day() -> WindowSpec:
+    return Window.partitionBy(METER, "date", "sign").orderBy("offset")
