@@ -76,6 +76,8 @@ def awkward_rows(seed):
         "product": PRODUCTS,
         "meterpoint": REGISTER,
         "raw_ingestion_log": _ledger(chance, {row[3:6:2] for row in raw} | {file[:2] for file in files}),
+        "tariff_rate": _tariff_rates(chance),
+        "region_weather": _weather(chance),
     }
 
 
@@ -192,3 +194,24 @@ def _ledger(chance, files):
 
     entries = [(name, stamp(written)) for name, written in sorted(files) for _ in range(chance.choice([0, 1, 1, 2]))]
     return [*entries, *entries[:3], (entries[0][0].upper(), "2021-01-01 00:00:00"), ("", "2021-01-01 00:00:00.5")]
+
+
+def _tariff_rates(chance):
+    def bound():
+        return chance.choices([chance.choice([*DATES, "2021-01-11"]), None, chance.choice(BAD_DATES)], [12, 3, 1])[0]
+
+    def prices():
+        return chance.choices([None, 0.0, -2.5, 9.75, 21.0, 33.33], [1, 3, 3, 9, 9, 9], k=4)
+
+    products = ["P1", "P2", "P3", "P4", "p1", "P9", None]
+    return [(rate_id, chance.choice(products), bound(), bound(), *prices()) for rate_id in chance.sample(range(99), 60)]
+
+
+def _weather(chance):
+    days = [str((at(f"{year}-12-06") + timedelta(day)).date()) for year in (2019, 2020) for day in range(38)]
+    regions = [None, "North", "NORTH", "North ", "Llŷn/x=%", ""]
+
+    def temperature():
+        return chance.choices([round(chance.uniform(-5, 18), 1), None, -999.0, -50.0, 50.0, 50.1], [30, *[1] * 5])[0]
+
+    return [(number, chance.choice(regions), chance.choice(days + BAD_DATES), temperature()) for number in range(900)]

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.functions.times import days_within
 from wattmill.operators.agreements import END, START, covers, covers_some_day, usable_agreements
 from wattmill.operators.joins import join_lookup
 from wattmill.schemas import METER
@@ -82,5 +83,11 @@ def attribute(days: DataFrame, timeline: DataFrame, how: str = "inner") -> DataF
     return join_lookup(days, lookup, in_force, how).select(*days.columns, *TERM_COLUMNS)
 
 
+def supplied_days(timeline: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each meter and `date` in a period with the `TERM_COLUMNS` of its agreement in force, with or without readings."""
+    days = days_within("in_force_from", "in_force_to", first_day, last_day)
+    return timeline.select(METER, F.explode(days).alias("date"), *TERM_COLUMNS)
+
+
 def _ranked_term() -> Column:
     return F.struct(*_PRECEDENCE, *[name for name in TERM_COLUMNS if name not in _PRECEDENCE])

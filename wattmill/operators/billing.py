@@ -20,33 +20,29 @@ from wattmill.schemas import METER, TIME, VALUE
 class PriceBands:
     """The UTC hours of a time-of-use tariff. Night runs from midnight, and only weekdays have a peak."""
 
-    night_until: int
-    peak_from: int
-    peak_until: int
+    night_until: int = 7
+    peak_from: int = 16
+    peak_until: int = 19
 
     def __post_init__(self) -> None:
         if not 0 <= self.night_until <= self.peak_from <= self.peak_until <= 24:
             raise ValueError("the night has to end before the peak, and the peak within the day")
 
-    def conditions(self) -> dict[str, Column]:
-        """Per band, whether a row's `slot` falls in it, given that it is or is not on a `weekend`."""
+    def totals(self) -> list[Column]:
+        """Aggregates over unpacked readings: their `night_kwh`, `day_kwh` and `peak_kwh`."""
         hour = F.col("slot") / 2
         night = hour < self.night_until
-        peak = ~F.col("weekend") & (hour >= self.peak_from) & (hour < self.peak_until)
-        return {"night": night, "day": ~night & ~peak, "peak": peak}
+        peak = (hour >= self.peak_from) & (hour < self.peak_until) & ~is_weekend("date")
+        bands = {"night": night, "day": ~night & ~peak, "peak": peak}
+        return [sum_kwh_or_zero(F.when(within, F.col(VALUE))).alias(f"{band}_kwh") for band, within in bands.items()]
 
 
 def time_of_use_totals(sheets: DataFrame, timeline: DataFrame, bands: PriceBands) -> DataFrame:
-    """Per account and month, its plausible readings and their sum in each price band."""
-    calendar = {"weekend": is_weekend("date"), "month_start": month_start("date")}
-    totals = [
-        sum_kwh_or_zero(F.when(in_band, F.col(VALUE))).alias(f"{band}_kwh")
-        for band, in_band in bands.conditions().items()
-    ]
+    """Per account and month, its readings and their sum in each price band. All count, so the bands add up."""
     return (
-        plausible_readings(attribute(sheets, timeline).withColumns(calendar))
+        unpack(attribute(sheets, timeline).withColumn("month_start", month_start("date")))
         .groupBy("account_id", "month_start")
-        .agg(F.count("*").alias("readings"), *totals)
+        .agg(F.count("*").alias("readings"), *bands.totals())
     )
 
 

@@ -150,17 +150,18 @@ def standby_load(sheets: DataFrame, min_readings: int) -> DataFrame:
     """Per meter, the power that it draws around the clock, and the share of its consumption that this makes.
 
     It is the median of the lowest half hour of each day with at least `min_readings` plausible ones,
-    so a power cut or a day away does not move it.
+    so a power cut or a day away does not move it. No day counts more standby use than it used in all.
     """
     days = meter_days(plausible_readings(sheets), F.min(VALUE).alias("min_kwh"))
-    standby_kwh = F.median("min_kwh")
+    on_standby = F.least(F.col("standby_kwh") * F.col("readings"), "total_kwh")
     return (
         days.where(F.col("readings") >= min_readings)
+        .withColumn("standby_kwh", F.median("min_kwh").over(Window.partitionBy(METER)))
         .groupBy(METER)
         .agg(
             F.count("*").alias("days"),
-            as_kw(standby_kwh).alias("standby_kw"),
-            F.try_divide(standby_kwh * F.sum("readings"), sum_kwh("total_kwh")).alias("standby_share"),
+            as_kw(F.max("standby_kwh")).alias("standby_kw"),
+            F.try_divide(sum_kwh(on_standby), sum_kwh("total_kwh")).alias("standby_share"),
         )
     )
 

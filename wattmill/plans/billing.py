@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.operators import billing
-from wattmill.operators.attribution import agreement_timeline
+from wattmill.operators import billing, pricing, settlement
+from wattmill.operators.attribution import agreement_timeline, supplied_days
+from wattmill.operators.raw_rows import dated_within
+from wattmill.operators.readings import plausible_profiles
 from wattmill.operators.sheets import clean_sheets
 from wattmill.sinks.scratch import materialize
 from wattmill.sources.tables import InputTables
@@ -20,6 +24,34 @@ def time_of_use_consumption(
     return billing.time_of_use_totals(sheets, timeline, bands)
 
 
+def account_monthly_bill(
+    spark: SparkSession, data_dir: str, *, first_day: date = date(2020, 12, 1), last_day: date = date(2021, 1, 31)
+) -> DataFrame:
+    """Price each account's consumption and standing charges per month, under the tariff in force on each day."""
+    tables = InputTables(spark, data_dir)
+    sheets = clean_sheets(dated_within(tables.raw_readings(), first_day, last_day))
+    timeline = agreement_timeline(tables.reference())
+    return pricing.monthly_bills(sheets, timeline, tables.read("tariff_rate"), first_day, last_day)
+
+
+def cheapest_tariff_offer(spark: SparkSession, data_dir: str, *, quote_day: date = date(2021, 1, 11)) -> DataFrame:
+    """Find the tariff under which each meter's consumption would cost least, and the saving against its own."""
+    tables = InputTables(spark, data_dir)
+    sheets = clean_sheets(tables.raw_readings())
+    return pricing.cheapest_offers(sheets, tables.reference(), tables.read("tariff_rate"), quote_day)
+
+
+def region_settlement_volumes(
+    spark: SparkSession, data_dir: str, *, first_day: date = date(2020, 12, 7), last_day: date = date(2021, 1, 10)
+) -> DataFrame:
+    """Declare the energy supplied per region and half hour, with estimates for supplied meters that did not report."""
+    tables = InputTables(spark, data_dir)
+    sheets = clean_sheets(dated_within(tables.raw_readings(), first_day, last_day))
+    profiles = materialize(plausible_profiles(sheets), "profiles")
+    supplied = supplied_days(agreement_timeline(tables.reference()), first_day, last_day)
+    return settlement.settlement_volumes(profiles, supplied, tables.read("meterpoint"))
+
+
 def unbilled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of days on which a meter reported with no agreement in force, as between two tenants."""
     tables = InputTables(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
-from wattmill.operators import consumption, sketches
+from wattmill.operators import consumption, sketches, weather
 from wattmill.operators.agreements import tariff_weights
 from wattmill.operators.attribution import agreement_timeline, attribute
 from wattmill.operators.joins import join_lookup
@@ -69,6 +69,15 @@ def standby_load(spark: SparkSession, data_dir: str, *, min_readings: int = 40)
     return consumption.standby_load(clean_sheets(InputTables(spark, data_dir).raw_readings()), min_readings)
 
 
+def weather_corrected_consumption(
+    spark: SparkSession, data_dir: str, *, base_celsius: float = 15.5, min_readings: int = 40
+) -> DataFrame:
+    """Separate each meter's heating from its other use, and restate its consumption at normal weather."""
+    tables = InputTables(spark, data_dir)
+    sheets, cold = clean_sheets(tables.raw_readings()), weather.degree_days(tables.read("region_weather"), base_celsius)
+    return weather.corrected_consumption(sheets, tables.read("meterpoint"), cold, min_readings)
+
+
 def approx_meter_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Estimate the reporting meters per tariff name by day, week and month, from stored daily sketches."""
     tables, stored = InputTables(spark, data_dir), Lake(spark, output_dir).meter_sketches

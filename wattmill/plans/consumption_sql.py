@@ -1,6 +1,6 @@
 """The results of the consumption jobs, in DuckDB SQL. Estimates and samples have no such statement."""
 
-from wattmill.plans.common_sql import ATTRIBUTED, READINGS, REGIONS, product_days
+from wattmill.plans.common_sql import ATTRIBUTED, READINGS, REGIONS, product_days, valid_date
 
 DATED_READING_ATTRIBUTION = f"""
 WITH {ATTRIBUTED}
@@ -73,6 +73,29 @@ days AS (
     FROM plausible GROUP BY meterpoint_id, date HAVING count(*) >= 40
 )
 SELECT meterpoint_id, count(*) AS days, 2 * median(lowest) AS standby_kw,
-    median(lowest) * sum(readings) / nullif(sum(kwh), 0) AS standby_share
-FROM days GROUP BY meterpoint_id
+    sum(least(standby * readings, kwh)) / nullif(sum(kwh), 0) AS standby_share
+FROM (SELECT *, median(lowest) OVER (PARTITION BY meterpoint_id) AS standby FROM days) GROUP BY meterpoint_id
+"""
+
+WEATHER_CORRECTED_CONSUMPTION = f"""
+WITH {READINGS}, {REGIONS},
+cold AS (
+    SELECT region, {valid_date("weather_date")} AS date, greatest(0, 15.5 - avg(temperature_c)) AS x
+    FROM region_weather WHERE temperature_c BETWEEN -50 AND 50 GROUP BY ALL
+),
+used AS (SELECT meterpoint_id, date, 48 * avg(consumption_delta) AS y FROM plausible GROUP BY ALL HAVING count() >= 40),
+days AS (
+    FROM used JOIN regions USING (meterpoint_id)
+    JOIN (SELECT *, avg(x) OVER (PARTITION BY region, month(date), day(date)) AS normal FROM cold) USING (region, date)
+),
+varied AS (FROM days WINDOW own AS (PARTITION BY meterpoint_id) QUALIFY max(x) OVER own - min(x) OVER own >= 0.001),
+lines AS (
+    SELECT meterpoint_id, avg(y) AS base, 0 AS slope FROM days GROUP BY 1
+    UNION SELECT meterpoint_id, 0, sum(x * y) / sum(x * x) FROM varied GROUP BY 1
+    UNION SELECT meterpoint_id, regr_intercept(y, x), regr_slope(y, x) FROM varied GROUP BY 1
+)
+SELECT meterpoint_id, count(*) AS days, sum(y) AS observed_kwh, base AS daily_base_kwh, slope AS kwh_per_degree_day,
+    slope * sum(x) AS heating_kwh, observed_kwh - heating_kwh + slope * sum(normal) AS corrected_kwh
+FROM days JOIN lines USING (meterpoint_id) WHERE base >= 0 AND slope >= 0 GROUP BY meterpoint_id, base, slope
+QUALIFY row_number() OVER (PARTITION BY meterpoint_id ORDER BY sum((y - base - slope * x) ** 2)) = 1
 """
