@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -79,8 +80,8 @@ def rows(result):
 def sql_result(statement, folder):
     """What DuckDB gives for `statement` over the input tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -93,6 +94,16 @@ def assert_matches(result, expected):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} is not {wanted}"
 
 
+def side_by_side(request, test, check):
+    """Run `check` for the parameters of all selected cases of `test`, and return the finished futures by parameters.
+
+    A job on small tables mostly waits, so several at once take far less time than one after the other.
+    """
+    cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {tuple(case.values()): pool.submit(check, **case) for case in cases}
+
+
 def data_files(folder):
     """The data files below a folder. Every write uses new names, so equal sets mean no rewrite."""
     return set(Path(folder).rglob("part-*"))

@@ -4,32 +4,58 @@ import re
 
 import pytest
 
-from tests.support import assert_matches, plan_of, sql_result
+from tests.support import assert_matches, plan_of, side_by_side, sql_result
 from wattmill.plans.catalogue import all_jobs, statement_of
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if statement_of(name)]
 
 
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small_tables):
+    def check(name):
+        assert_matches(JOBS[name](spark, small_tables), sql_result(statement_of(name), small_tables))
+
+    return side_by_side(request, test_on_the_sample_tables, check)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def check(name):
+        expected = sql_result(statement_of(name), awkward_tables)
+        assert expected.num_rows > 0
+        result = JOBS[name](session, awkward_tables)
+        assert_matches(result, expected)
+        assert not re.search("Broadcast|Cartesian|Python", plan_of(result))
+
+    return side_by_side(request, test_on_awkward_rows_without_broadcasts, check)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, empty_tables):
+    def check(name):
+        result = JOBS[name](spark, empty_tables)
+        if name in WITH_SQL:
+            assert_matches(result, sql_result(statement_of(name), empty_tables))
+        else:
+            assert result.collect() == []
+
+    return side_by_side(request, test_on_empty_tables, check)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_tables, name):
-    assert_matches(JOBS[name](spark, small_tables), sql_result(statement_of(name), small_tables))
+def test_on_the_sample_tables(on_samples, name):
+    on_samples[(name,)].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_without_broadcasts(spark, settings, awkward_tables, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    expected = sql_result(statement_of(name), awkward_tables)
-    assert expected.num_rows > 0
-    result = JOBS[name](spark, awkward_tables)
-    assert_matches(result, expected)
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(result))
+def test_on_awkward_rows_without_broadcasts(on_awkward_rows, name):
+    on_awkward_rows[(name,)].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    if name in WITH_SQL:
-        assert_matches(result, sql_result(statement_of(name), empty_tables))
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(on_nothing, name):
+    on_nothing[(name,)].result()
