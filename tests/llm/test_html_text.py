@@ -22,7 +22,7 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div>{NOTICE}<div><div>{STORY}</div><div>{LINKS}{NOTICE}</div></div>{NOTICE}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>{prose(8, 'foot')}</table>",
     "headline apart": f"{LINKS}<div><h1>{TITLE}</h1><div>{BODY}</div>{LINKS}</div>",
-    "headline in a header": f"<article><header><h1>{TITLE}</h1></header><div>{BODY}</div><footer>Tags</footer></article>",
+    "own header": f"<article><header><h1>{TITLE}</h1></header><div>{BODY}</div><footer>Tags</footer></article>",
     "split by an advert": (
         f"<div><div><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<p>Short.</div><div class='ad-slot'>{prose(99, 'ad')}</div>"
         f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>{LINKS}"

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import assert_same_rows, documents, library_encoder, odd_rows, sample_documents, tuples_of
@@ -33,7 +34,7 @@ def sequences_of(placed, limits):
 
 
 def packed(spark, lengths, limits, n_groups=1):
-    pieces = spark.createDataFrame([(n, 0, size) for n, size in enumerate(lengths)], "doc_id long, piece int, length long")
+    pieces = spark.createDataFrame(pa.table({"doc_id": range(len(lengths)), "length": lengths}))
     return sequences_of(place_pieces(pieces, limits, n_groups), limits)
 
 

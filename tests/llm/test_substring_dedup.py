@@ -49,8 +49,8 @@ def test_suffixes_are_in_order_up_to_the_depth_and_know_their_common_prefixes(te
 def test_a_repeat_needs_all_200_bytes_within_documents(spark):
     letters = prose(400, "letters").replace("é", "e")
     exact, short, inner, split = letters[:200], letters[300:499], letters[600:850], letters[900:1200]
-    texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", f"{inner}|{inner}", split[:150], split[150:], split]
-    texts += ["x" * 200, "y" * 201, "ab" * 101, "0123456789" * 500, "é" * 100 + "è"]
+    texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", f"{inner}|{inner}"]
+    texts += [split[:150], split[150:], split, "x" * 200, "y" * 201, "ab" * 101, "0123456789" * 500, "é" * 100 + "è"]
     assert_as_by_counting(spark, [*odd_rows(), *enumerate(texts, 100)])
 
 

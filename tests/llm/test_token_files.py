@@ -41,7 +41,8 @@ def test_damage_is_noticed_in_its_own_frame_only():
     stored[50] ^= 1
     reader = FrameReader(io.BytesIO(stored))
     assert reader.read(100, 950) == DATA[100:]
-    for fail in (lambda: reader.read(0, 1), lambda: reader.read(1000, 51), lambda: FrameReader(io.BytesIO(stored[:-1]))):
+    cut_off = io.BytesIO(stored[:-1])
+    for fail in (lambda: reader.read(0, 1), lambda: reader.read(1000, 51), lambda: FrameReader(cut_off)):
         with pytest.raises(OSError):
             fail()
 

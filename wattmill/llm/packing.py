@@ -98,7 +98,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, max_length: int) -> D
 
 
 def place_pieces(pieces: DataFrame, limits: Limits, n_groups: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to rows with a `doc_id`, a `piece` number and a `length` that fits a sequence.
+    """Add `sequence_id` and `offset` to any rows with a `length` that fits a sequence.
 
     Rows stream through their task, which keeps only the room left in the sequences of one group.
     """
@@ -117,7 +117,7 @@ def place_pieces(pieces: DataFrame, limits: Limits, n_groups: int) -> DataFrame:
                 places[:, row] = first_id + number, offset
             yield batch.select(names).append_column("sequence_id", places[0]).append_column("offset", places[1])
 
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_groups))
+    group = F.pmod(F.xxhash64(*pieces.drop("ids").columns), F.lit(n_groups))
     return (
         pieces.withColumn("sequence_id", F.shiftleft(group, 32))
         .repartition("sequence_id")

@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, encoder: TextEncoder, folder: str, *, fra
         first = next(encoded, None)
         if first is None:
             return
-        system, path = _open_folder(frames)
+        system, path = FileSystem.from_uri(frames)
         system.create_dir(path)
         name = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}.zst"
         with system.open_output_stream(f"{path}/{name}", compression=None) as file:
@@ -84,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     frames = filesystem.uri(spark, filesystem.join(folder, "frames"))
 
     def read(batches: Batches) -> Batches:
-        system, path = _open_folder(frames)
+        system, path = FileSystem.from_uri(frames)
         for name, stretches in groupby(each_group(batches, "stretch"), lambda rows: rows["file"][0].as_py()):
             with system.open_input_file(f"{path}/{name}") as file:
                 reader = FrameReader(file)
@@ -115,7 +115,3 @@ def _read_ids(reader: FrameReader, rows: pa.RecordBatch) -> pa.Array:
     places = zip(rows["offset"].to_pylist(), rows["n_tokens"].to_pylist())
     stored = (reader.read(offset * width, count * width) for offset, count in places)
     return pa.array([np.frombuffer(ids, f"<u{width}").astype(ID_TYPE).tobytes() for ids in stored], pa.binary())
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
