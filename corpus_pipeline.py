@@ -2,7 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. Its result is written as
 Parquet and read again as the next stage's `docs`, so a lost executor never costs more than part of one stage. All
-stages but the last return the columns that they were given.
+stages but the last return the columns that they were given, whatever their names.
+
+Texts are processed whole, however long. A null or empty text passes every stage and is packed as the end id alone, and
+so is a text that consists only of repeats. Nulls in other columns, `doc_id` included, do not keep a row from any stage.
+Of repeated rows one stays, of equal texts the smallest id, and an empty table stays empty.
 """
 
 from __future__ import annotations
