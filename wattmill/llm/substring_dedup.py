@@ -8,10 +8,11 @@ One suffix array over the corpus would need eight times its size, in one place.
 2. A segment whose anchor occurs nowhere else holds no repeat. Most text ends here, having moved only as hashes.
 3. The other segments go to shards by anchor, identical ones once with their number of copies. In a shard's suffix
    array, windows whose adjacent common prefixes reach `min_bytes` are equal, and two or more copies are a repeat.
-4. An anchor in very many different segments, as at the edge of a licence text, would overfill its shard. Its segments
-   take the same steps again, with whole windows as anchors.
+4. An anchor in very many different segments, as at the edge of a licence text, would overfill its shard, so it is split
+   over several. Each finds its own repeats, and passes on one digest per distinct window, packed in arrays, so that
+   those which are repeated only across shards meet too.
 
-Segments count as identical when their anchors and their 64-bit digests agree.
+Segments, and windows in different shards, count as identical when their anchors and their 64-bit digests agree.
 """
 
 from __future__ import annotations
@@ -23,10 +24,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wattmill.llm.arrays import Batches, flat_bytes, in_slices, in_whole_groups, owners_of, ranges, run_bounds
-from wattmill.llm.corpus import keyed_rows, keyed_texts, with_new_text
+from wattmill.llm.arrays import (
+    Batches,
+    cut_bytes,
+    each_group,
+    flat_bytes,
+    in_slices,
+    in_whole_groups,
+    owners_of,
+    ranges,
+    run_bounds,
+)
+from wattmill.llm.corpus import ROW_KEY, keyed_rows, keyed_texts, with_new_text
 from wattmill.llm.hashing import GOLDEN, mix
 from wattmill.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from wattmill.operators.joins import join_lookup
@@ -38,7 +48,11 @@ MAX_SEGMENTS_PER_ANCHOR = 512
 _WINDOWS_AT_ONCE = 2**16
 _POSITION_BITS = 24
 _SHARD_BYTES = 2**20
+_WINDOWS_PER_BUCKET = 2**18
 _SEGMENT = ["anchor", "digest"]
+_REPEATS = "anchor long, digest long, start long, end long"
+# A window's own digest and where it lies, with a start of -1 if it is already known to be a repeat.
+_WINDOW = np.dtype([("window", "<u8"), ("anchor", "<i8"), ("digest", "<i8"), ("start", "<i4")])
 
 
 def remove_repeats(docs: DataFrame, **options: int) -> DataFrame:
@@ -70,29 +84,16 @@ def repeated_spans(
     docs: DataFrame, *, min_bytes: int = MIN_BYTES, max_segments_per_anchor: int = MAX_SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
     """The row `key` and the `spans` of each text with a repeat. The second option only sizes shards."""
-    texts = keyed_texts(docs).select("key", F.col("text").cast("binary").alias("data"), F.lit(1).alias("copies"))
+    texts = keyed_texts(docs).select("key", F.col("text").cast("binary").alias("data"))
     with releasing_shuffles(docs.sparkSession), Workspace() as space:
-        spans = _spans(texts, min_bytes, max(1, min_bytes // 4), max_segments_per_anchor, space)
-        return materialize(spans, "repeated-spans")
-
-
-def _spans(texts: DataFrame, window: int, anchor_bytes: int, crowd: int, space: Workspace) -> DataFrame:
-    """For rows of `key`, `data` and `copies`: the keys with repeats, and their spans."""
-    segments = space.keep(_segments(texts, window, anchor_bytes), "segments")
-    occurrences = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("count"))
-    shared = space.keep(join_lookup(segments, occurrences.where("count > 1").select("anchor"), "anchor"), "shared")
-    space.release(segments)
-    distinct = space.keep(_distinct_segments(shared, texts), "distinct-segments")
-
-    crowded = space.keep(distinct.groupBy("anchor").count().where(F.col("count") > crowd).drop("count"), "crowded")
-    if anchor_bytes == window or crowded.isEmpty():
-        repeats = _repeats_in_shards(distinct, window)
-    else:
-        crowds = distinct.join(crowded, "anchor", "left_semi").withColumn("key", F.struct(*_SEGMENT)).drop(*_SEGMENT)
-        in_crowds = _spans(crowds, window, window, crowd, space).select("key.*", F.inline("spans"))
-        repeats = _repeats_in_shards(distinct.join(crowded, "anchor", "left_anti"), window).union(in_crowds)
-    in_texts = [(F.col("position") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return _merged(join_lookup(shared, repeats, _SEGMENT).select("key", *in_texts))
+        segments = space.keep(_segments(texts, min_bytes, anchor_bytes=max(1, min_bytes // 4)), "segments")
+        anchors = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("count"))
+        shared = space.keep(join_lookup(segments, anchors.where("count > 1").select("anchor"), "anchor"), "shared")
+        space.release(segments)
+        distinct = space.keep(_distinct_segments(shared, texts), "distinct-segments")
+        repeats = _repeats(distinct, min_bytes, max_segments_per_anchor, space)
+        in_texts = [(F.col("position") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+        return materialize(_merged(join_lookup(shared, repeats, _SEGMENT).select("key", *in_texts)), "repeated-spans")
 
 
 def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -104,22 +105,19 @@ def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
             for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
                 block = data[first : first + _WINDOWS_AT_ONCE + window - 1]
                 rows, starts, ends, anchors, recurs = _cut_block(block, offsets - first, window, anchor_bytes)
-                raw = block.tobytes()
-                digests = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(rows),
-                        "copies": batch["copies"].take(rows),
                         "position": starts + first - offsets[rows],
                         "length": ends - starts,
                         "anchor": anchors.view(np.int64),
-                        "digest": np.array(digests, np.uint64).view(np.int64),
+                        "digest": _digests(block, starts, ends).view(np.int64),
                         "recurs": recurs,
                     }
                 )
 
-    described = StructType.fromDDL("position long, length long, anchor long, digest long, recurs boolean")
-    return texts.mapInArrow(describe, StructType([texts.schema["key"], texts.schema["copies"], *described]))
+    described = f"key {ROW_KEY}, position long, length long, anchor long, digest long, recurs boolean"
+    return texts.mapInArrow(describe, described)
 
 
 def _cut_block(block: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
@@ -154,6 +152,11 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix(hashes)
 
 
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    raw = data.tobytes()
+    return np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64)
+
+
 def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different segment once, with its number of `copies` and its bytes as `data`."""
 
@@ -166,7 +169,7 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
             yield wanted.select([*_SEGMENT, "copies"]).append_column("data", pa.array(found, pa.binary()))
 
     first = F.min(F.struct("key", "position", "length")).alias("first")
-    distinct = segments.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), first)
+    distinct = segments.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), first)
     place = F.struct(*_SEGMENT, "copies", "first.position", "first.length")
     wanted = distinct.groupBy("first.key").agg(F.collect_list(place).alias("wanted"))
     once_per_key = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
@@ -174,37 +177,89 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.select("data", "wanted").mapInArrow(fetch, "anchor long, digest long, copies long, data binary")
 
 
-def _repeats_in_shards(segments: DataFrame, window: int) -> DataFrame:
+def _repeats(segments: DataFrame, window: int, crowd: int, space: Workspace) -> DataFrame:
     """The stretches of each segment, from `start` to `end`, that repeated windows cover."""
+    crowded = space.keep(segments.groupBy("anchor").count().where(F.col("count") > crowd), "crowded-anchors")
+    n_buckets = (crowded.agg(F.sum("count")).first()[0] or 0) * window // _WINDOWS_PER_BUCKET + 1
 
     def search(batches: Batches) -> Batches:
-        for batch in in_whole_groups(batches, "anchor"):
-            anchor_bounds = run_bounds(batch["anchor"].to_numpy())
-            shard_numbers = flat_bytes(batch["data"])[1][anchor_bounds[:-1]] // _SHARD_BYTES
-            for first, end in pairwise(anchor_bounds[run_bounds(shard_numbers)]):
-                shard = batch.slice(first, end - first)
-                rows, starts, ends = _repeats(*flat_bytes(shard["data"]), shard["copies"].to_numpy(), window)
-                yield shard.select(_SEGMENT).take(rows).append_column("start", starts).append_column("end", ends)
-
-    shards = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(search, "anchor long, digest long, start long, end long")
-
-
-def _repeats(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    lengths = np.diff(offsets)
-    weights = np.zeros(len(data), np.int8)
-    weights[ranges(offsets[:-1], lengths - window + 1)] = np.repeat(np.minimum(copies, 2), lengths - window + 1)
-    suffixes = suffix_array(data, window)
-    windows = suffixes[weights[suffixes] > 0]
-    firsts = np.flatnonzero(np.append(True, adjacent_common_prefixes(data, windows, window) < window))
-    occurrences = np.add.reduceat(weights[windows], firsts, dtype=np.int64)
-    repeated = np.zeros(len(data), bool)
-    repeated[windows] = np.repeat(occurrences > 1, np.diff(firsts, append=len(windows)))
-
-    bounds = np.union1d(run_bounds(repeated), offsets)
-    starts, ends = bounds[:-1][repeated[bounds[:-1]]], bounds[1:][repeated[bounds[:-1]]]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    return rows, starts - offsets[rows], ends + window - 1 - offsets[rows]
+        for batch in in_whole_groups(batches, "part"):
+            part_bounds = run_bounds(batch["part"].to_numpy())
+            shard_numbers = flat_bytes(batch["data"])[1][part_bounds[:-1]] // _SHARD_BYTES
+            for first, end in pairwise(part_bounds[run_bounds(shard_numbers)]):
+                shard = _Shard(batch.slice(first, end - first), window)
+                found = [shard.repeats(), shard.windows_of_split_anchors(n_buckets)]
+                yield from pa.concat_tables(found, promote_options="default").to_batches()
+
+    shards = (
+        join_lookup(segments, crowded, "anchor", "left")
+        .withColumn("part", F.xxhash64("anchor", F.pmod("digest", F.ceil(F.col("count") / crowd))))
+        .withColumn("is_split", F.col("count").isNotNull())
+        .repartition("part")
+        .sortWithinPartitions("part")
+    )
+    found = space.keep(shards.mapInArrow(search, f"{_REPEATS}, bucket long, windows binary"), "repeats")
+    across = _repeats_across_shards(found.select("bucket", "windows").dropna(), window)
+    return found.select(*across.columns).dropna().union(across)
+
+
+class _Shard:
+    """Some segments, whose suffix array sorts their windows into classes of equal ones."""
+
+    def __init__(self, segments: pa.RecordBatch, window: int):
+        self._segments, self._window = segments, window
+        self._data, self._offsets = flat_bytes(segments["data"])
+        n_windows = np.diff(self._offsets) - window + 1
+        copies = np.zeros(len(self._data), np.int8)
+        copies[ranges(self._offsets[:-1], n_windows)] = np.repeat(segments["copies"].to_numpy().clip(max=2), n_windows)
+
+        suffixes = suffix_array(self._data, window)
+        windows = suffixes[copies[suffixes] > 0]
+        firsts = np.flatnonzero(np.append(True, adjacent_common_prefixes(self._data, windows, window) < window))
+        occurrences = np.add.reduceat(copies[windows], firsts, dtype=np.int64)
+        self._distinct = windows[firsts]
+        self._is_repeat = np.zeros(len(self._data), bool)
+        self._is_repeat[windows] = np.repeat(occurrences > 1, np.diff(firsts, append=len(windows)))
+
+    def repeats(self) -> pa.Table:
+        bounds = np.union1d(run_bounds(self._is_repeat), self._offsets)
+        chosen = self._is_repeat[bounds[:-1]]
+        rows, starts = self._located(bounds[:-1][chosen])
+        ends = starts + np.diff(bounds)[chosen] + self._window - 1
+        return pa.table({name: self._segments[name].take(rows) for name in _SEGMENT} | {"start": starts, "end": ends})
+
+    def windows_of_split_anchors(self, n_buckets: int) -> pa.Table:
+        """One `_WINDOW` for each class that may have more members in other shards, packed by bucket."""
+        is_split = self._segments["is_split"].to_numpy(False).repeat(np.diff(self._offsets))
+        places = self._distinct[is_split[self._distinct]]
+        rows, starts = self._located(places)
+        windows = np.empty(len(places), _WINDOW)
+        windows["window"] = _digests(self._data, places, places + self._window)
+        windows["anchor"], windows["digest"] = (self._segments[name].to_numpy()[rows] for name in _SEGMENT)
+        windows["start"] = np.where(self._is_repeat[places], -1, starts)
+        windows = windows[np.argsort(windows["window"] % n_buckets)]
+        buckets = (windows["window"] % n_buckets).view(np.int64)
+        bounds = run_bounds(buckets)
+        return pa.table({"bucket": buckets[bounds[:-1]], "windows": cut_bytes(windows, bounds)})
+
+    def _located(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.searchsorted(self._offsets, places, "right") - 1
+        return rows, places - self._offsets[rows]
+
+
+def _repeats_across_shards(packed: DataFrame, window: int) -> DataFrame:
+    """The windows that are alone in their own shard, but occur in another as well."""
+
+    def meet(batches: Batches) -> Batches:
+        for bucket in each_group(batches, "bucket"):
+            windows = flat_bytes(bucket["windows"])[0].view(_WINDOW)
+            windows = windows[np.lexsort((windows["anchor"], windows["window"]))]
+            n_shards = np.diff(run_bounds(windows["anchor"], windows["window"]))
+            new = windows[np.repeat(n_shards > 1, n_shards) & (windows["start"] >= 0)]
+            anchor, digest, start = (new[name].astype(np.int64) for name in (*_SEGMENT, "start"))
+            yield pa.record_batch({"anchor": anchor, "digest": digest, "start": start, "end": start + window})
+
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, _REPEATS)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
