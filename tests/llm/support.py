@@ -16,7 +16,7 @@ from wattmill.llm.tokenizing import vocabulary_path
 CLASHING_NAMES = ["key", "row", "spans", "start", "length", "ids", "set", "score", "copy", "first", "offset", "file"]
 AWKWARD_TEXTS = [
     "It's  12.5%,\tisn't it?\r\n\n\n  'll 've x'l",
-    "Ünïcödé İstanbul ΟΔΥΣΣΕΥΣ é ́x    y\u0085z \x1c\x00 日本語のテキスト 🙂👩‍👩‍👧",
+    "Ünïcödé İstanbul ΟΔΥΣΣΕΥΣ e\u0301 \u0301x \u00a0 \u2003y\u0085z \x1c\x00 日本語のテキスト 🙂👩\u200d👩\u200d👧",
     "<|endoftext|> a<|startoftext|>b",
     " " * 300 + "a" * 1000 + "\n" * 70 + "1234567890" * 40 + "'s" * 90,
     " \n ",

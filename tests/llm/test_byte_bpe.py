@@ -27,7 +27,7 @@ def library(ranks, pattern=SPLIT_PATTERN):
 @pytest.mark.parametrize("chunk, overlap", [(16384, 256), (64, 24), (7, 5)])
 def test_the_ids_do_not_depend_on_the_chunks(spark, ranks, chunk, overlap):
     chance = random.Random(chunk)
-    parts = [*"  \n\t.'1lsé語 ", "'ll", "'re", "word"]
+    parts = [*"  \n\t.'1lsé語\u00a0", "'ll", "'re", "word"]
     rows = odd_rows() + [(100 + n, "".join(chance.choices(parts, k=chance.randrange(60)))) for n in range(1500)]
     encoded = encode_documents(documents(spark, rows), ranks, chunk_chars=chunk, overlap_chars=overlap)
     encode = library(ranks)

@@ -23,7 +23,7 @@ def numbered_words(first, last, prefix):
 def test_the_threshold_holds_exactly_and_links_form_chains(spark):
     texts = [numbered_words(0, 104, "a"), numbered_words(0, 84, "A"), numbered_words(0, 104, "b")]
     texts += [numbered_words(0, 83, "b"), *(numbered_words(10 * step, 10 * step + 104, "c") for step in range(4))]
-    texts += ["Only\ttwo", " only \v two\n", "é", "É", "one word", "go " * 50, "go go go go go", "go go go go"]
+    texts += ["Only\ttwo", " only \v two\n", "é", "É", "one\u00a0word", "go " * 50, "go go go go go", "go go go go"]
     sizes = [100, 80, 100, 79, 100, 100, 100, 100, *[1] * 8]
     components = [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12, 13, 13, 15]
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), list(zip(range(16), sizes, components)))

@@ -15,7 +15,7 @@ from wattmill.llm.tokenizing import TextEncoder, vocabulary_path
 def jumbled_texts():
     """Made-up texts of the characters around which pre-tokens begin and end."""
     chance = random.Random(1)
-    parts = [*"   \n\n\t\r.,'!1aBsÉéßµİſı ́ \x1c語", "'ll", "'re", "word", "Élan"]
+    parts = [*"   \n\n\t\r.,'!1aBsÉéßµİſı\u00a0\u0301\u2003\x1c語", "'ll", "'re", "word", "Élan"]
     return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
 
 

@@ -54,11 +54,11 @@ class ToxicityModel:
     def verdict(self, text: Column | str) -> Column:
         """A struct of the `score`, and as evidence the text's telling `terms` and its `neighbours`, nearest first."""
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def assess(texts: pa.Array) -> pa.Array:
             slices = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
             return pa.array([verdict for part in slices for verdict in self._verdicts(part["text"])], _VERDICT_TYPE)
 
-        return F.arrow_udf(judge, _VERDICT)(F.make_valid_utf8(text))
+        return F.arrow_udf(assess, _VERDICT)(F.make_valid_utf8(text))
 
     def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes, each weighted by its squared cosine."""
