@@ -39,20 +39,27 @@ class _Level(NamedTuple):
     name: np.ndarray
 
 
-def fingerprint(text: Column | str, *, signatures: int = SIGNATURES, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
+def fingerprint(text: Column | str, **options: int) -> Column:
     """The fingerprint of a whole text: `root:signature,signature,...` in hexadecimal.
 
     The root names the whole text, so equal texts have equal fingerprints. The signatures are the smallest names
     among the root and all phrases of at least `min_bytes`: a uniform sample, from which `likeness` is estimated.
     A null text counts as empty, and the empty text has the root 0. Memory grows with the longest text.
     """
+    return fingerprints(text, **options)[0]
 
-    def compute(texts: pa.Array) -> pa.Array:
-        slices = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+
+def fingerprints(*texts: Column | str, signatures: int = SIGNATURES, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
+    """The array of each text's `fingerprint`. A text that recurs in a batch of rows, in any column, is parsed once."""
+
+    def compute(*columns: pa.Array) -> pa.Array:
+        coded = pa.chunked_array(columns).dictionary_encode(null_encoding="encode").combine_chunks()
+        slices = in_slices([pa.record_batch({"text": coded.dictionary})], "text", _SLICE_BYTES)
         found = [each for part in slices for each in _fingerprints(part["text"], signatures, min_bytes)]
-        return pa.array(found, pa.string())
+        by_row = pa.array(found, pa.string()).take(coded.indices.to_numpy().reshape(len(columns), -1).T.ravel())
+        return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(columns)), by_row)
 
-    return F.arrow_udf(compute, "string")(text)
+    return F.arrow_udf(compute, "array<string>")(*texts)
 
 
 def likeness(left: Column | str, right: Column | str, *, signatures: int = SIGNATURES) -> Column:
