@@ -40,6 +40,8 @@ from wattmill.sinks.table import StoredTable
 from wattmill.sinks.together import write_together
 from wattmill.sources.tables import ReferenceTables
 
+_VERSION = ["file_name", "modified_at"]
+
 
 def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
     """Upsert the readings of whole files into a table of sheets, and return the `sheet_changes`.
@@ -53,16 +55,18 @@ def merge_files(raw: DataFrame, table: StoredTable) -> DataFrame:
     return changes
 
 
-def pending_files(files: DataFrame, lake: Lake) -> DataFrame:
+def pending_files(files: DataFrame, lake: Lake, space: Workspace) -> DataFrame:
     """The JSON files whose present version is neither in the ledger nor in quarantine for what it holds.
 
-    They are chosen by name and time alone, so a file in a folder that is done is never opened. One that was empty or
-    could not be read is tried again.
+    They are chosen by name and time alone. The time of the oldest becomes a filter on the scan, so the bulk of the
+    files that are done is never opened. One that was empty or could not be read is tried again.
     """
-    files, version = json_files(files), ["file_name", "modified_at"]
-    unlogged = ledger.file_status(files, lake.ledger.read()).where(F.col("status") != "done")
-    waiting = unlogged.join(lake.rejected_files.read_for_update().where("had_text"), version, "left_anti")
-    return files.join(waiting.select("file_name"), "file_name", "left_semi")
+    files = json_files(files)
+    unlogged = ledger.file_status(files, lake.ledger.read()).where(F.col("status") != "done").select(*_VERSION)
+    waiting = unlogged.join(lake.rejected_files.read_for_update().where("had_text"), _VERSION, "left_anti")
+    waiting = space.keep(waiting, "pending-files")
+    oldest = F.timestamp_micros(F.lit(waiting.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long"))
+    return files.where(F.col("modified_at") >= oldest).join(waiting, "file_name", "left_semi")
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,8 +94,8 @@ def pending_load(files: DataFrame, lake: Lake) -> Iterator[Load]:
     started_at = utc_now()
     _store_logged_files_if_absent(files, lake)
     with Workspace() as space:
-        decoded = space.keep(decode_files(pending_files(files, lake)), "decoded-files")
-        raw, names = decoded_rows(decoded), decoded.select(F.col("file_name").alias("source_file")).distinct()
+        decoded = space.keep(decode_files(pending_files(files, lake, space)), "decoded-files")
+        raw, names = decoded_rows(decoded), space.keep(_files_with_news(decoded, lake), "file-names")
         arrivals = space.keep(pack_last_rows(valid_rows(raw)), "arrivals")
         old_days = lake.readings.partitions_of(lake.file_days.read_for_update().join(names, "source_file", "left_semi"))
         days = {*old_days, *lake.readings.partitions_of(arrivals)}
@@ -115,6 +119,13 @@ def pending_load(files: DataFrame, lake: Lake) -> Iterator[Load]:
         lake.ledger.append(ledger.entries_for(accepted_files(decoded), started_at))
 
 
+def _files_with_news(decoded: DataFrame, lake: Lake) -> DataFrame:
+    """The decoded files as `source_file`, but for those that were tried again and still have no text."""
+    outcome = [*_VERSION, "had_text"]
+    news = decoded.select(*outcome).distinct().join(lake.rejected_files.read(), outcome, "left_anti")
+    return news.select(F.col("file_name").alias("source_file"))
+
+
 def _store_logged_files_if_absent(files: DataFrame, lake: Lake) -> None:
     """Full runs log files without keeping their readings, so the first incremental load has to catch up on those.
 
