@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ DISCOVERED = "identifier"
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _CONTEXT_CHARACTERS = 100
 _FILTER_BITS = 2**26
+_COUNTS_AT_ONCE = 2**21
 # Against a pattern, an instance that is not yet known weighs this much, and an ordinary word weighs 1.
 _UNKNOWN_WEIGHT = 0.1
 _MENTIONS = f"key {ROW_KEY}, kind string, start long, end long, instance string, contexts array<long>"
@@ -145,10 +147,23 @@ def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
             passes = (table[(grams & _FILTER_BITS - 1) >> 6] >> (grams & 63) & 1).astype(bool)
             yield pa.record_batch(list(np.unique(grams[passes], return_counts=True)), ["context", "count"])
 
-    counts = texts.select("text").mapInArrow(count, "context long, count long")
+    counts = texts.select("text").mapInArrow(lambda batches: _added_up(count(batches)), "context long, count long")
     return counts.groupBy("context").agg(F.sum("count").alias("occurrences"))
 
 
+def _added_up(counts: Batches) -> Batches:
+    """Sum the counts of each context over as many slices as `_COUNTS_AT_ONCE` allows, usually a whole task."""
+    held, size = [], 0
+    for batch in chain(counts, [None]):
+        if held and (batch is None or size > _COUNTS_AT_ONCE):
+            totals = pa.Table.from_batches(held).group_by("context", use_threads=False).aggregate([("count", "sum")])
+            yield from totals.rename_columns(["context", "count"]).to_batches()
+            held, size = [], 0
+        if batch is not None:
+            held.append(batch)
+            size += len(batch)
+
+
 def _discover(graph: DataFrame, bootstrap: Bootstrap, space: Workspace) -> DataFrame:
     """Each known `instance` with its `confidence`: 1 for a seed, otherwise that of its best trusted pattern."""
     seeds = graph.where("is_seed").select("instance", F.lit(1.0).alias("confidence"))
