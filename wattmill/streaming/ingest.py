@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +66,8 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
     """Store each meter, time and value once. A correction has a new value, and so gets through.
 
     Rows that are `invalid`, `early` (received before their time) or `too_late` go to a side table.
-    Each task drops its own copies first, so a reading that is re-sent without end is no hot key.
+    A reading is new in the only batch that has held it, and comes with its least file there. Unlike
+    `dropDuplicates`, this aggregation lets each task drop its own copies before the shuffle.
     """
     home = stream_home(lake, "drop_resends")
     passed = batch_log(home, "readings", READINGS)
@@ -81,12 +79,6 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
             "too_late": F.col("received_at") > plus_hours(TIME, 24 * max_delay_days),
         }
     )
-    key = [*READING_KEY, VALUE]
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(key, use_threads=False).aggregate([("source_file", "min")])
-            yield from distinct.rename_columns(batch.schema.names).to_batches()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -94,9 +86,15 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
             append_once(set_aside, batch.where("refused is not null").select("refused.*"), batch_id)
 
     rows = parsed_rows(raw).withColumn("reason", reason)
-    # Adding zero makes one value of 0.0 and -0.0.
-    usable = rows.where("reason is null").withColumn(VALUE, F.col(VALUE) + 0.0).select(*READINGS.names)
     refused = rows.where("reason is not null").withColumn(TIME, F.col("time_text"))
     refused = refused.select(F.struct(*RAW_READINGS.names, "reason").alias("refused"))
-    new = usable.mapInArrow(thin, READINGS).dropDuplicates(key)
-    return StreamJob(home, new.unionByName(refused, allowMissingColumns=True), apply_batch, passed.read)
+    new = (
+        rows.where("reason is null")
+        # Adding zero makes one value of 0.0 and -0.0. In a stream, the current time is that of the batch.
+        .withColumns({VALUE: F.col(VALUE) + 0.0, "batch_time": F.current_timestamp()})
+        .groupBy(*READING_KEY, VALUE)
+        .agg(F.min("source_file").alias("source_file"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return StreamJob(home, new.unionByName(refused, allowMissingColumns=True), apply_batch, passed.read, "update")
