@@ -15,7 +15,7 @@ from wattmill.llm.tokenizing import TextEncoder, vocabulary_path
 def jumbled_texts():
     """Made-up texts of the characters around which pre-tokens begin and end."""
     chance = random.Random(1)
-    parts = [*"   \n\n\t\r.,'!1aBsÉéßµİſı\u00a0\u0301\u2003\x1c語", "'ll", "'re", "word", "Élan"]
+    parts = [*"   \n\n\t\r.,'!_<1aBsÉéßµ×÷İſı\u00a0\u0301\u2003\x1c語", "'ll", "'re", "word", "Élan"]
     return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
 
 
@@ -27,6 +27,7 @@ def encoded(encoder, texts):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library_also_when_words_are_forgotten(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_BYTES", 1000)
+    assert tokenizing._KnownWords(Tokenizer.from_file(vocabulary_path(name))).by_words
     texts = [text for _, text in odd_rows()] + jumbled_texts()
     assert encoded(TextEncoder(vocabulary_path(name), 7), texts) == list(map(library_encoder(name, 7), texts))
 

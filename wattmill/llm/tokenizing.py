@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -22,6 +23,7 @@ _BYTES_PER_ENTRY = 110
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130)])))
 _is_plain = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
 _PROBE = f"It's 12.5, or  so.\n\n  Two\twords, {_LATIN_LETTERS}... x ,y\n(z).\nThe endOfIt,\n "
+_PROBE += " ".join(f"a{mark}b" for mark in string.punctuation)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -69,7 +71,7 @@ class _KnownWords:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._ids: dict[bytes, bytes] = {}
         self._size = 0
         self._spelling = {ord(letter): "".join(self._parts(letter)) for letter in _LATIN_LETTERS}
@@ -85,8 +87,8 @@ class _KnownWords:
             self._ids, self._size = {}, 0
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(False).tolist()
-        self._learn([word for word in distinct if word not in self._ids])
-        data, offsets = flat_bytes(pa.array(list(map(self._ids.get, distinct)), pa.large_binary()).take(coded.indices))
+        packed = [ids or self._learn(word) for word, ids in zip(distinct, map(self._ids.get, distinct))]
+        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _parts(self, text: str) -> list[str]:
@@ -94,29 +96,32 @@ class _KnownWords:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        tokenize = self._tokenizer.model.tokenize
-        for word in words:
-            text = word.decode(errors="replace")
-            if self.by_words and _is_plain(text):
-                ids = [token.id for token in tokenize(text.translate(self._spelling))]
-            else:
-                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            self._ids[word] = array("I", ids).tobytes()
-        self._size += 3 * sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self.by_words and _is_plain(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._ids[word] = array("I", ids).tobytes()
+        self._size += len(word) + len(packed) + _BYTES_PER_ENTRY
+        return packed
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that no pre-token of a word-splitting tokenizer spans, whatever text lies further off.
 
-    They are before a space that touches a visible ASCII character, before a line end that follows one, after a line
-    end between two, and before a full stop or comma that follows an ASCII letter.
+    They are before a space that touches a visible character, before a line end that follows one, after a line end
+    between two, and before a punctuation mark that follows a letter. Only ASCII and À to ÿ are looked at.
     """
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
-    space, line_end, stop = data == ord(" "), data == ord("\n"), (data == ord(".")) | (data == ord(","))
+    # In UTF-8, À to ÿ start with the byte C3. All are letters but × and ÷.
+    starts_accented = data == 0xC3
+    ends_accented = np.roll(starts_accented, 1)
+    visible = (data > ord(" ")) & (data <= ord("~")) | starts_accented | ends_accented
+    letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z")) | ends_accented & ((data | 32) != 0xB7)
+    space, line_end = data == ord(" "), data == ord("\n")
+    mark = visible & ~letter & (data < 128) & ((data < ord("0")) | (data > ord("9")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (space | line_end)[1:] & visible[:-1] | stop[1:] & letter[:-1]
+    is_cut[1:-1] = (space | line_end)[1:] & visible[:-1] | mark[1:] & letter[:-1]
     is_cut[:-2] |= space[:-1] & visible[1:]
     is_cut[2:-1] |= visible[:-2] & line_end[1:-1] & visible[2:]
     is_cut[offsets] = True
