@@ -29,6 +29,16 @@ LAYOUTS = {
     ),
     "longer comments": f"<div>{STORY}</div><section id=readerComments>{CHATTER}</section>",
     "wrapped in a form": f"<form><div class='with-sidebar'><div>{STORY}{LINKS}</div><input value=x></div></form>",
+    "filed under a topic": (
+        f"<article class='post category-social tag-ads has-comments'>{STORY}</article><aside>{CHATTER}</aside>"
+    ),
+    "named for its layout": f"<div class='sidebar-layout'><div>{STORY}</div></div><aside>{CHATTER}</aside>",
+    "custom elements": (
+        f"<cookie-banner><p>{prose(400, 'cookies')}</p></cookie-banner>"
+        f"<div>{STORY}<share-bar>Tell a friend</share-bar></div><reader-comments>{CHATTER}</reader-comments>"
+    ),
+    "inline adverts": f"<div>{STORY}<span class=advert>Buy <b>now</b></span><a class='ad'><div>Sale</div></a></div>",
+    "unclosed advert": f"<span class=ad>Buy now<div>{STORY}</div>",
     "line breaks": f"{LINKS}<div>{'<br><br>'.join([TITLE, *PARAGRAPHS])}</div>{NOTICE}",
     "hidden parts": (
         f"<title>Tab</title><script>x = '<p>{prose(500, 'code')}</p>'</script><!-- <p>old</p> --><![bogus]>"
@@ -48,6 +58,16 @@ def test_markup_references_and_white_space_inside_blocks():
     assert main_text(page) == "Fish & chips, café 🙂 1 < 2 <p>\nUnclosed\nOne\nTwo\nLoose\na b"
 
 
+def test_an_inline_advert_leaves_its_sentence_whole():
+    assert main_text("<p>The tide <span class='sponsored'>Buy boots</span> came in.</p>") == "The tide came in."
+
+
+def test_heading_anchors_and_highlighted_code_are_no_furniture():
+    page = """<article><h2 id="related-work">Related work</h2><p>See <a class="related" href="/x">this</a> from
+        <relative-time>today</relative-time>.<pre>x = 1 <span class="token comment"># one</span></pre></article>"""
+    assert main_text(page) == "Related work\nSee this from today.\nx = 1 # one"
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div><span>" * 10_000 + "deep") == "deep"
     assert main_text("<p>Line.</b></li>" * 10_000).count("Line.") == 10_000

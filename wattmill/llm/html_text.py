@@ -11,23 +11,17 @@ them as page furniture are taken out first.
 from __future__ import annotations
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import as_strings
-from wattmill.llm.html_tree import HEADINGS, Node, parse_page
+from wattmill.llm.html_names import COMMENT_WORDS, FURNITURE_WORDS, HEADINGS, element_names
+from wattmill.llm.html_tree import Node, parse_page
 
-# Tags, and words in roles, ids and classes, that mark what surrounds an article.
+# Tags that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
 # Outside the article's own element, a further part needs this share of the core's density sum.
 _MIN_SHARE_OF_CORE = 0.3
@@ -115,11 +109,11 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             continue
         if node.parent in in_article or node.tag in ("article", "main"):
             in_article.add(node)
-        names = _names(node)
-        is_furniture = node.tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS
+        names = element_names(node.tag, node.attributes)
+        is_furniture = node.tag in _FURNITURE_TAGS or names & FURNITURE_WORDS
         is_page_header = "header" in names and node not in in_article
         is_wrapper = (node in wrappers or node.tag == "main") and node.chars > half_page
-        if not (is_furniture or is_page_header) or is_wrapper and not names & {"comment", "comments", "aside"}:
+        if not (is_furniture or is_page_header) or is_wrapper and not names & {"aside", *COMMENT_WORDS}:
             kept[node] = None
 
     for node in reversed(kept):
@@ -130,9 +124,3 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             node.tags = sum(child.tags + bool(child.tag) for child in node.children)
             node.links = sum(child.links for child in node.children)
     return list(kept)
-
-
-def _names(node: Node) -> set[str]:
-    """The tag, and the words in the element's role, id and class."""
-    labels = " ".join(filter(None, map(node.attributes.get, ("role", "id", "class"))))
-    return {node.tag, *map(str.lower, _NAME_WORD.findall(labels))}

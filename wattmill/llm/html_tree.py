@@ -7,8 +7,9 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from wattmill.llm.html_names import COMMENT_WORDS, HEADINGS, element_names, is_inline_furniture
+
 # Kinds of HTML elements: those that start a new block, that have no content, and whose content is not shown as text.
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
@@ -19,6 +20,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FRAME = frozenset({"html", "head", "body"})
+_ARTICLE_STARTS = frozenset({"article", "h1", "main"})
 
 # A start tag, the open elements that it ends, and those that shield them from it.
 _ENDS = {
@@ -64,7 +66,11 @@ def parse_page(html: str) -> list[Node]:
 
 
 class _TreeBuilder(HTMLParser):
-    """Blocks become nodes. Inline elements are counted in the run that they are part of."""
+    """Blocks become nodes. Inline elements are counted in the run that they are part of.
+
+    Inline furniture has no node that could be taken out later, so its text is muted here. Unless it holds reader
+    comments, that ends where an article starts: the element was then a wrapper, or was never closed.
+    """
 
     def __init__(self):
         super().__init__()
@@ -73,6 +79,8 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._counts: Counter[str] = Counter()
+        self._muted_depth = 0
+        self._mutes_comments = False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
@@ -95,6 +103,9 @@ class _TreeBuilder(HTMLParser):
         elif not is_unseen:
             self._counts["tags"] += 1
             self._counts["links"] += tag == "a"
+            self._mute_if_furniture(tag, named)
+        if tag in _ARTICLE_STARTS and not self._mutes_comments:
+            self._muted_depth = 0
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, block, is_unseen))
 
@@ -106,7 +117,7 @@ class _TreeBuilder(HTMLParser):
             self._close({tag}, ())
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not (self._open[-1][2] or self._muted_depth):
             self._pieces.append(data)
             if self._depths.get("a"):
                 self._counts["link_chars"] += len(" ".join(data.split()))
@@ -125,6 +136,11 @@ class _TreeBuilder(HTMLParser):
         while self._open[-1][2]:
             self._pop()
 
+    def _mute_if_furniture(self, tag: str, attributes: dict[str, str | None]) -> None:
+        names = element_names(tag, attributes)
+        if not self._muted_depth and is_inline_furniture(tag, names):
+            self._muted_depth, self._mutes_comments = len(self._open), bool(names & COMMENT_WORDS)
+
     def _close(self, tags: set[str], shields: set[str]) -> None:
         """End the innermost open element of `tags` with all inside it, unless one of those is among `shields`."""
         depth = self._innermost(tags)
@@ -136,6 +152,8 @@ class _TreeBuilder(HTMLParser):
         if self._open[-1][0] in _BLOCKS:
             self.end_run()
         self._depths[self._open.pop()[0]].pop()
+        if len(self._open) == self._muted_depth:
+            self._muted_depth = 0
 
     def _innermost(self, tags: set[str]) -> int:
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
