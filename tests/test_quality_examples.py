@@ -33,6 +33,13 @@ def test_restatements_begin_exactly_36_hours_after_midnight(result):
     assert result(quality.late_data_restatements, raw_readings=early + late) == [(DAY, 3, 4, 1, 3.0, 9.0)]
 
 
+def test_restatements_count_readings_on_and_off_the_grid_alike(result):
+    one, two, three = (f"2021-01-01 00:00:0{second}" for second in (1, 2, 3))
+    early = delivered([(T0, 1.0, "a"), (one, 9.0, "a"), (one, 2.0, "a"), (two, None, "a")], "1.json", "2021-01-02")
+    late = delivered([(one, 4.0, "a"), (two, None, "a"), (three, 8.0, "a")], "2.json", "2021-01-03")
+    assert result(quality.late_data_restatements, raw_readings=early + late * 2) == [(DAY, 3, 4, 1, 3.0, 13.0)]
+
+
 def test_quality_counts_overlap_and_a_repeat_belongs_to_its_own_day(result):
     entries = [(T0, 50.0, "a"), (" 2021-01-01T00:00:00", 50.001, "a"), ("2021-01-01 00:00:01", -0.1, None)]
     first = delivered([*entries, (None, None, "a")], "1.json", "2021-01-01 23:59:59")
@@ -49,6 +56,13 @@ def test_null_conflicts_with_a_number_but_minus_zero_does_not_with_zero(result):
     assert result(quality.duplicate_conflicts, raw_readings=raw) == [("a", at(T0), 3, 2, 3, 1.0, 3.0, None, "2.json")]
 
 
+def test_conflicts_off_the_grid_follow_the_same_rules(result):
+    one, two = "2021-01-01 00:00:01", "2021-01-01 00:29:59"
+    first = delivered([(one, 3.0, "a"), (one, 1.0, "a"), (two, 0.0, "a"), (T0, 7.0, "a")], "1.json")
+    raw = first * 2 + delivered([(one, 5.0, "a"), (one, None, "a"), (two, -0.0, "a")], "2.json")
+    assert result(quality.duplicate_conflicts, raw_readings=raw) == [("a", at(one), 4, 2, 4, 1.0, 5.0, None, "2.json")]
+
+
 def test_every_row_of_a_file_is_invalid_superseded_or_kept(result):
     newer = delivered([(T0, 1.0, "a"), (T0, 2.0, "a"), (T2, None, "a"), ("noon", 4.0, "b"), (T1, 5.0, None)], "2.json")
     assert result(quality.file_lineage, raw_readings=newer * 2 + delivered([(T0, 9.0, "a")], "1.json")) == [

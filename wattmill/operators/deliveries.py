@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
@@ -14,10 +14,10 @@ from wattmill.functions.times import HOUR_SECONDS, SLOTS_PER_DAY, plus_hours, sl
 from wattmill.functions.vectors import all_slots
 from wattmill.operators.agreements import active_spans, is_active
 from wattmill.operators.ordering import exact_percentiles
-from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.raw_rows import split_by_grid, valid_rows
 from wattmill.operators.readings import grid_readings, meter_days
 from wattmill.operators.sheets import SHEET_KEY, combine_files, keep_latest, pack, pack_last_rows, settle, unpack
-from wattmill.schemas import METER, TIME, VALUE
+from wattmill.schemas import DELIVERY_ORDER, METER, TIME, VALUE
 
 
 def daily_completeness(sheets: DataFrame, agreements: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -81,27 +81,44 @@ def _delays(firsts: DataFrame) -> DataFrame:
 
 def restatements(raw: DataFrame, first_report_hours: float) -> DataFrame:
     """Per day, its readings as known `first_report_hours` after it began, beside the final ones."""
-
-    def whole_days(rows: DataFrame) -> DataFrame:
-        return combine_files(keep_latest(pack_last_rows(rows)))
-
-    rows = valid_rows(raw)
+    on_grid, off_grid = split_by_grid(raw)
     in_time = F.col("received_at") < plus_hours(slot_start(utc_date(TIME), 0), first_report_hours)
-    early = whole_days(rows.where(in_time)).withColumnsRenamed({"slots": "early_slots", "slot_kwh": "early_values"})
-    was_known, early_kwh = holds("early_slots", "slot"), F.get("early_values", "slot")
     return (
-        unpack(whole_days(rows).join(early.hint("merge"), list(SHEET_KEY), "left"))
+        _versions_in_sheets(on_grid, in_time)
+        .unionByName(_versions_singly(off_grid, in_time))
         .groupBy("date")
         .agg(
-            F.count_if(was_known).alias("early_readings"),
+            F.count_if("was_known").alias("early_readings"),
             F.count("*").alias("final_readings"),
-            F.count_if(was_known & ~early_kwh.eqNullSafe(F.col(VALUE))).alias("corrected_readings"),
-            sum_kwh(early_kwh).alias("early_kwh"),
+            F.count_if(F.col("was_known") & ~F.col("early_value").eqNullSafe(F.col(VALUE))).alias("corrected_readings"),
+            sum_kwh("early_value").alias("early_kwh"),
             sum_kwh(VALUE).alias("final_kwh"),
         )
     )
 
 
+def _versions_in_sheets(rows: DataFrame, in_time: Column) -> DataFrame:
+    """Each reading's `date` and final value, whether it `was_known` in time, and its `early_value` then."""
+
+    def whole_days(chosen: DataFrame) -> DataFrame:
+        return combine_files(keep_latest(pack_last_rows(chosen)))
+
+    early = whole_days(rows.where(in_time)).withColumnsRenamed({"slots": "early_slots", "slot_kwh": "early_values"})
+    was_known, early_value = holds("early_slots", "slot"), F.get("early_values", "slot")
+    readings = unpack(whole_days(rows).join(early.hint("merge"), list(SHEET_KEY), "left"))
+    return readings.select("date", VALUE, was_known.alias("was_known"), early_value.alias("early_value"))
+
+
+def _versions_singly(rows: DataFrame, in_time: Column) -> DataFrame:
+    """`_versions_in_sheets` for the rows of drifting clocks, each of which would fill a sheet of its own."""
+    delivery = F.struct(*DELIVERY_ORDER, VALUE)
+    early = F.max(F.when(in_time, delivery))
+    readings = rows.groupBy(METER, TIME).agg(
+        F.max(delivery)[VALUE].alias(VALUE), early.isNotNull().alias("was_known"), early[VALUE].alias("early_value")
+    )
+    return readings.select(utc_date(TIME).alias("date"), VALUE, "was_known", "early_value")
+
+
 def heavy_senders(raw: DataFrame, min_percent: float) -> DataFrame:
     """The meters that sent at least `min_percent` of a day's rows.
 

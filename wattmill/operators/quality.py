@@ -11,11 +11,10 @@ from wattmill.functions.columns import first_reason
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, is_plausible, sum_kwh
 from wattmill.functions.masks import mask_of
 from wattmill.functions.times import on_grid, utc_date
-from wattmill.functions.vectors import per_slot
 from wattmill.operators.deliveries import first_deliveries
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
-from wattmill.operators.sheets import BY_POSITION, SHEET_KEY, clean_sheets, pack, pack_every_row, unpack
+from wattmill.operators.sheets import clean_sheets, unpack
 from wattmill.schemas import DELIVERY_ORDER, METER, READING_KEY, TIME, VALUE
 
 
@@ -80,12 +79,12 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """
     # Null counts as a value of its own, and no real value is infinite.
     comparable = F.coalesce(VALUE, F.lit(float("inf")))
-    rows = valid_rows(raw).withColumn("kwh", comparable)
-    differs = per_slot("min(kwh) FILTER (WHERE slot = {slot}) < max(kwh) FILTER (WHERE slot = {slot})")
-    conflicts = pack(rows, [], differs=differs).where(F.array_contains("differs", True)).drop("slots")
+    rows = valid_rows(raw).select(*READING_KEY, *DELIVERY_ORDER, VALUE)
+    differs = (F.min(comparable) < F.max(comparable)).alias("differs")
+    conflicts = rows.groupBy(*READING_KEY).agg(differs).where("differs")
     return (
-        unpack(join_lookup(pack_every_row(rows), conflicts, list(SHEET_KEY)))
-        .where(F.get("differs", "slot"))
+        join_lookup(rows, conflicts, list(READING_KEY))
+        .distinct()
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -93,7 +92,7 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
             F.count_distinct(comparable).alias("distinct_values"),
             F.min(VALUE).alias("min_kwh"),
             F.max(VALUE).alias("max_kwh"),
-            F.max_by(VALUE, F.struct(*BY_POSITION)).alias("kept_kwh"),
+            F.max_by(VALUE, F.struct(*DELIVERY_ORDER)).alias("kept_kwh"),
             F.max("source_file").alias("kept_file"),
         )
     )

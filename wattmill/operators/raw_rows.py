@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.columns import evaluate_once
-from wattmill.functions.times import parse_time
+from wattmill.functions.times import parse_time, spells_grid_time
 from wattmill.schemas import METER, TIME
 
 
@@ -27,6 +27,12 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return parsed_rows(raw).where(has_key()).drop("time_text")
 
 
+def split_by_grid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `valid_rows` on the half-hour grid, which are worth packing into sheets, and those off it."""
+    is_on_grid = spells_grid_time(TIME)
+    return valid_rows(raw.where(is_on_grid)), valid_rows(raw.where(~is_on_grid))
+
+
 def dated_within(raw: DataFrame, first_day: date, last_day: date = date.max) -> DataFrame:
     """The raw rows whose time, if it is valid, falls on one of these days.
 

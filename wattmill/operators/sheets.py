@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.masks import holds, mask_of, not_seen_before, single_bit
-from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_of, slot_start, spells_grid_time, utc_date
+from wattmill.functions.times import SLOT_SECONDS, SLOTS_PER_DAY, slot_of, slot_start, utc_date
 from wattmill.functions.vectors import blanks, overlay, per_slot
-from wattmill.operators.raw_rows import valid_rows
+from wattmill.operators.raw_rows import split_by_grid
 from wattmill.schemas import DELIVERY_ORDER, METER, SHEETS, TIME, VALUE
 
 SHEET_KEY = (METER, "date", "offset")
@@ -43,8 +43,7 @@ def clean_sheets(raw: DataFrame, *, keep_positions: bool = False) -> DataFrame:
     Only rows on the grid are packed. A drifting clock would give each of the others a sheet of its own, so they are
     deduplicated as narrow rows. Set `keep_positions` if the result will be merged with more rows of the same files.
     """
-    is_on_grid = spells_grid_time(TIME)
-    on_grid, off_grid = valid_rows(raw.where(is_on_grid)), valid_rows(raw.where(~is_on_grid))
+    on_grid, off_grid = split_by_grid(raw)
     packed = pack_every_row(on_grid) if keep_positions else pack_last_rows(on_grid)
     return keep_latest(packed).union(_latest_singly(off_grid))
 
