@@ -1,15 +1,17 @@
 """The filtered join against comparing all documents that share a shingle."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.llm.support import assert_same_rows, documents, duckdb_result, odd_rows, prose, tuples_of
 from wattmill.llm import jaccard_join, shingles
-from wattmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from wattmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from wattmill.llm.queries import document_duplicates
 from wattmill.llm.queries_sql import DOCUMENT_DUPLICATES
+from wattmill.operators import joins
 
 
 def by_brute_force(texts):
@@ -20,6 +22,23 @@ def numbered_words(first, last, prefix):
     return " ".join(f"{prefix}{number}" for number in range(first, last))
 
 
+def families_of_edits(count):
+    chance = random.Random(4)
+    texts = []
+    for family in range(count):
+        words = prose(chance.choice([12, 30, 70]), family).split()
+        for _ in range(24):
+            own = words[chance.randrange(len(words) // 3) :][: len(words) - chance.randrange(len(words) // 2)]
+            own[chance.choice([0, len(own) // 2, -1])] = chance.choice(["this", "that"])
+            texts.append(" ".join(own))
+    return texts
+
+
+def shingles_of(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+
+
 def test_the_threshold_holds_exactly_and_links_form_chains(spark):
     texts = [numbered_words(0, 104, "a"), numbered_words(0, 84, "A"), numbered_words(0, 104, "b")]
     texts += [numbered_words(0, 83, "b"), *(numbered_words(10 * step, 10 * step + 104, "c") for step in range(4))]
@@ -31,17 +50,32 @@ def test_the_threshold_holds_exactly_and_links_form_chains(spark):
 
 def test_families_of_edits_around_the_threshold_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 3000)
-    chance = random.Random(4)
-    texts = []
-    for family in range(25):
-        words = prose(chance.choice([12, 30, 70]), family).split()
-        for _ in range(24):
-            own = words[chance.randrange(len(words) // 3) :][: len(words) - chance.randrange(len(words) // 2)]
-            own[chance.choice([0, len(own) // 2, -1])] = chance.choice(["this", "that"])
-            texts.append(" ".join(own))
+    texts = families_of_edits(25)
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), by_brute_force(texts))
 
 
+def test_every_pair_and_link_count_equals_brute_force_when_tokens_are_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", 3)
+    texts = families_of_edits(8)
+    rows = [*odd_rows(), *enumerate(texts + texts[:30], 100), (None, texts[0]), (99, dict(odd_rows())[None] + " too")]
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
+
+    def are_linked(one, other):
+        return bool(one) and 180 * len(one & other) >= 80 * (len(one) + len(other))
+
+    def class_of(own):
+        return min((doc_id for doc_id, other in sets if other == own and doc_id is not None), default=None)
+
+    members = [(doc_id, 0, doc_id, 0) for doc_id, own in sets if not own]
+    members += [(n, len(own), class_of(own), sum(are_linked(own, b) for _, b in sets) - 1) for n, own in sets if own]
+    classes = sorted({class_of(own): own for _, own in sets if own}.items(), key=lambda row: (row[0] is None, row[0]))
+    pairs = [(m, n, a & b, a | b) for (m, a), (n, b) in combinations(classes, 2) if are_linked(a, b)]
+    found = similar_pairs(documents(spark, rows))
+    assert len(pairs) > 100
+    assert_same_rows(found.members, members)
+    assert_same_rows(found.pairs, [(m, n, len(both), len(both) / len(either)) for m, n, both, either in pairs])
+
+
 def test_a_crowd_of_near_copies_is_linked_with_few_pairs(spark, monkeypatch):
     counts, verified = [], jaccard_join._verified
     monkeypatch.setattr(jaccard_join, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
@@ -67,3 +101,4 @@ def test_one_of_each_group_stays_and_texts_without_words_are_no_copies(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples_of(near_duplicate_groups(documents(spark, []))) == []
+    assert list(map(tuples_of, similar_pairs(documents(spark, [])))) == [[], []]

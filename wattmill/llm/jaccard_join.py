@@ -7,10 +7,13 @@ positional and suffix filters, and each remaining pair is verified once.
 A group of thousands of near copies would still give millions of pairs, nearly all of them redundant. So the join runs
 twice. First, each set meets only the *pivot* of each of its prefix shingles, which links such a group in linear time.
 Then all remaining candidates meet, except those that are connected already. No connection is lost.
+`similar_pairs` is for callers who need the links themselves, and takes no such short cut.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +29,17 @@ from wattmill.sinks.scratch import Workspace, materialize, releasing_shuffles
 _SUFFIX_FILTER_DEPTH = 3
 
 
+class SimilarPairs(NamedTuple):
+    """A whole join without the pairs of copies. Documents with equal shingles are a class, named by its smallest id.
+
+    `members` has for each row its `doc_id`, `n_shingles`, `class_id`, and as `n_links` the other rows that it links to.
+    `pairs` has each two linked classes once: `class_id`, the later `other_class_id`, `n_shared` shingles and `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, *, words: int = 5, min_percent: int = 80) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that links lead to.
 
@@ -55,24 +69,73 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, min_percent: int =
     )
 
 
+def similar_pairs(docs: DataFrame, *, words: int = 5, min_percent: int = 80) -> SimilarPairs:
+    """Every link behind the `near_duplicate_groups` with its similarity, and each document's number of links.
+
+    Copies cost a row each. Different texts that all resemble each other cost a row per pair, spread over tasks.
+
+    A null, empty or blank text is a class of its own without links. Repeated rows link with each other, and a null id
+    names a class only if no member has an id. Other columns are ignored, and an empty table gives no rows.
+    """
+    with releasing_shuffles(docs.sparkSession), Workspace() as space:
+        members, sets = _members_and_sets(docs, words, min_percent, space)
+        each_alone = _prefix_postings(sets, min_percent).withColumn("label", F.col("set"))
+        candidates = _pairs_across_components(each_alone, min_percent, space)
+        links = _verified(candidates, sets, min_percent).where("overlap > 0")
+        classes = members.where("set.size > 0").groupBy("set").agg(_first_key(), F.count("*").alias("copies"))
+        classes = space.keep(classes, "classes")
+        for side in ("a", "b"):
+            links = join_lookup(links, classes.toDF(side, f"{side}_first", f"{side}_copies"), side, "left")
+        links = materialize(links, "similar-pairs")
+
+        partners = links.select("a", "b_copies").union(links.select("b", "a_copies")).toDF("set", "partners")
+        classes = classes.join(partners.groupBy("set").agg(F.sum("partners").alias("partners")), "set", "left")
+        members = join_lookup(members, classes, "set", "left").select(
+            "key.doc_id",
+            F.col("set.size").cast("long").alias("n_shingles"),
+            F.coalesce("first", "key")["doc_id"].alias("class_id"),
+            (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
+        )
+        return SimilarPairs(materialize(members, "class-members"), _named_pairs(links))
+
+
+def _named_pairs(links: DataFrame) -> DataFrame:
+    ids = F.array_sort(F.array("a_first.doc_id", "b_first.doc_id"))
+    shared = F.col("overlap")
+    union = F.col("a.size") - shared + F.col("b.size")
+    pairs = links.select(ids[0], ids[1], shared, shared / union)
+    return pairs.toDF("class_id", "other_class_id", "n_shared", "jaccard")
+
+
 def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each row's `key` and `set`, and the key of the `first` row of its component."""
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be between 1 and 100 percent.")
-    texts = keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession), Workspace() as space:
-        members = space.keep(shingle_sets(texts, words), "shingle-sets")
-        total = members.agg(F.sum("set.size")).first()[0] or 0
-        shared = space.keep(shared_shingles(texts, words, total), "shared-shingles")
-        labels = _components(space.keep(_rare_first(shared, percent), "ranked-sets"), percent, space)
+        members, sets = _members_and_sets(docs, words, percent, space)
+        labels = _components(sets, percent, space)
 
         members = join_lookup(members, labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-        first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("first")
-        members = join_lookup(members, members.groupBy("label").agg(first), "label")
+        members = join_lookup(members, members.groupBy("label").agg(_first_key()), "label")
         first = F.when(F.col("set.size") > 0, F.col("first")).otherwise(F.col("key"))
         return materialize(members.select("key", "set", first.alias("first")), "near-duplicates")
 
 
+def _members_and_sets(docs: DataFrame, words: int, percent: int, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each row's `key` and `set`, and each `set` that may have a partner with its `tokens`."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity must be between 1 and 100 percent.")
+    texts = keyed_texts(docs)
+    members = space.keep(shingle_sets(texts, words), "shingle-sets")
+    total = members.agg(F.sum("set.size")).first()[0] or 0
+    shared = space.keep(shared_shingles(texts, words, total), "shared-shingles")
+    sets = space.keep(_rare_first(shared, percent), "ranked-sets")
+    space.release(shared)
+    return members, sets
+
+
+def _first_key() -> Column:
+    return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("first")
+
+
 def _rare_first(shared: DataFrame, percent: int) -> DataFrame:
     """The sets that have a shared shingle in their prefix, with their shared shingles as ascending ranks: `tokens`.
 
@@ -86,19 +149,23 @@ def _rare_first(shared: DataFrame, percent: int) -> DataFrame:
     return join_lookup(postings, ranks, "shingle").groupBy("set").agg(tokens)
 
 
-def _components(sets: DataFrame, percent: int, space: Workspace) -> DataFrame:
-    """Each linked `set` with the `label` of its component."""
+def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `token` in the prefix of a `set`, with the number of the set's tokens from there on as `rest`."""
     prefix = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(percent) + 1).cast("int"))
     postings = sets.select("set", F.size("tokens").alias("n_shared"), F.posexplode(prefix).alias("place", "token"))
-    postings = postings.select("token", "set", (F.col("n_shared") - F.col("place")).alias("rest"))
+    return postings.select("token", "set", (F.col("n_shared") - F.col("place")).alias("rest"))
 
+
+def _components(sets: DataFrame, percent: int, space: Workspace) -> DataFrame:
+    """Each linked `set` with the `label` of its component."""
+    postings = _prefix_postings(sets, percent)
     tried = space.keep(_verified(_pairs_with_pivots(postings, percent), sets, percent), "pivot-pairs")
-    links = tried.where("linked").select("a", "b")
+    links = tried.where("overlap > 0").select("a", "b")
     labels = connected_components(links).toDF("set", "label")
 
     postings = join_lookup(postings, labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     untried = _pairs_across_components(postings, percent, space).join(tried, ["a", "b"], "left_anti")
-    more = space.keep(_verified(untried, sets, percent).where("linked").select("a", "b"), "other-links")
+    more = space.keep(_verified(untried, sets, percent).where("overlap > 0").select("a", "b"), "other-links")
     return labels if more.isEmpty() else connected_components(links.union(more)).toDF("set", "label")
 
 
@@ -114,6 +181,7 @@ def _pairs_across_components(postings: DataFrame, percent: int, space: Workspace
 
     The filters see only a posting's set size and place, so postings that agree in those are joined as one *kind*.
     The kinds of the pivot's component stay out of one side, so that they are never even compared with each other.
+    A token that many components share is split over tasks, and so is a kind with many sets.
     """
     kind = F.struct("token", "label", "set.size", "rest").alias("kind")
     tokens = postings.groupBy("token").agg(
@@ -124,8 +192,7 @@ def _pairs_across_components(postings: DataFrame, percent: int, space: Workspace
     kinds = mixed.select("kind", "main").distinct()
     outsiders = kinds.where(F.col("kind.label") != F.col("main")).select("kind.token", F.col("kind").alias("other"))
     meetings = (
-        kinds.withColumn("token", F.col("kind.token"))
-        .join(outsiders, "token")
+        join_many(kinds.withColumn("token", F.col("kind.token")), outsiders, "token")
         .where((F.col("kind.label") == F.col("main")) | (F.col("kind.label") < F.col("other.label")))
         .where(_may_link("kind.size", "kind.rest", "other.size", "other.rest", percent))
     )
@@ -156,25 +223,28 @@ def _distinct_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For pairs `a`, `b` with a common `token`, whether they are `linked`."""
+    """For pairs `a`, `b` with a common `token`, their `overlap`, or 0 if it is too small to link them."""
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             sizes = batch["a"].field("size").to_numpy().astype(np.int64) + batch["b"].field("size").to_numpy()
             needed = -(-percent * sizes // (100 + percent))
             rows = zip(batch["a_tokens"].to_numpy(False), batch["b_tokens"].to_numpy(False), batch["token"].to_numpy())
-            linked = [_overlaps_enough(*row, least) for row, least in zip(rows, needed.tolist())]
-            yield batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
+            overlaps = [_overlap_if_enough(*row, least) for row, least in zip(rows, needed.tolist())]
+            yield batch.select(["a", "b"]).append_column("overlap", pa.array(overlaps, pa.int64()))
 
     for side in ("a", "b"):
         pairs = join_lookup(pairs, sets.toDF(side, f"{side}_tokens"), side, "left")
-    return pairs.mapInArrow(verify, f"a {SET}, b {SET}, linked boolean")
+    return pairs.mapInArrow(verify, f"a {SET}, b {SET}, overlap long")
 
 
-def _overlaps_enough(a: np.ndarray, b: np.ndarray, token: int, needed: int) -> bool:
+def _overlap_if_enough(a: np.ndarray, b: np.ndarray, token: int, needed: int) -> int:
     i, j = a.searchsorted(token) + 1, b.searchsorted(token) + 1
-    needed -= _overlap(a[:i], b[:j])
-    return _overlap_bound(a[i:], b[j:], _SUFFIX_FILTER_DEPTH) >= needed and _overlap(a[i:], b[j:]) >= needed
+    overlap = _overlap(a[:i], b[:j])
+    if overlap + _overlap_bound(a[i:], b[j:], _SUFFIX_FILTER_DEPTH) < needed:
+        return 0
+    overlap += _overlap(a[i:], b[j:])
+    return overlap if overlap >= needed else 0
 
 
 def _overlap_bound(a: np.ndarray, b: np.ndarray, depth: int) -> int:
