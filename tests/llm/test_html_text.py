@@ -17,6 +17,12 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(3, n)}</a>' for n in range(
 CHATTER = "".join(f"<article><p>{prose(150, n)}</p></article>" for n in range(20, 26))
 NOTICE = f"<div>{prose(12, 'notice')}</div>"
 
+
+def posts(template):
+    """Made-up reader comments, together much longer than the article."""
+    return "".join(template.format(number=n, text=prose(150, 30 + n)) for n in range(1, 6))
+
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main><aside>{CHATTER}</aside>",
     "no names": f"<div>{LINKS}</div>{NOTICE}<div><div>{STORY}</div><div>{LINKS}{NOTICE}</div></div>{NOTICE}",
@@ -28,6 +34,14 @@ LAYOUTS = {
         f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>{LINKS}"
     ),
     "longer comments": f"<div>{STORY}</div><section id=readerComments>{CHATTER}</section>",
+    "comments under a heading": f"<div>{STORY}<h3>5 Comments</h3>{posts('<h4>Reader {number}</h4><p>{text}')}</div>",
+    "comments with dates": (
+        f"<div>{STORY}</div><div>{posts('<div class=x7><p>{text}<p>Kim, <time>2020-01-0{number}</time></div>')}</div>"
+    ),
+    "comments with profile links": (
+        f"<article>{STORY}<ol>{posts('<li><div><a href=/u>reader{number}</a></div><p>{text}')}</ol></article>"
+    ),
+    "comments in microdata": f"<div>{STORY}</div><div>{posts('<div itemprop=comment><p>{text}</div>')}</div>",
     "wrapped in a form": f"<form><div class='with-sidebar'><div>{STORY}{LINKS}</div><input value=x></div></form>",
     "filed under a topic": (
         f"<article class='post category-social tag-ads has-comments'>{STORY}</article><aside>{CHATTER}</aside>"
@@ -68,6 +82,26 @@ def test_heading_anchors_and_highlighted_code_are_no_furniture():
     assert main_text(page) == "Related work\nSee this from today.\nx = 1 # one"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<h1>A forum</h1>{posts('<div><p>Reader {number} wrote:<p>{text}</div>')}",
+        f"{STORY}<ul>{posts('<li><p>2020-01-0{number}<p>{text}')}</ul>{BODY}",
+        f"{STORY}{posts('<section><h2><a href=/x>Part {number}</a></h2><p>{text}</section>')}",
+        f"{STORY}<h2>Comments on the method</h2>{BODY}",
+        f"<h1>Comments</h1>{BODY}",
+    ],
+    ids=["only posts", "timeline", "linked headings", "heading about comments", "headline"],
+)
+def test_what_only_resembles_comments_stays(page):
+    assert main_text(f"<div>{page}</div>").split("\n") == list(filter(None, re.split("<[^>]*>", page)))
+
+
+def test_the_boxes_of_a_layout_are_no_thread_even_if_each_starts_with_a_link():
+    page = f"<p>{prose(20, 'notice')}</p><div>{LINKS}</div><div><p><a href=/>News</a>{BODY}</div><div>{LINKS}</div>"
+    assert set(PARAGRAPHS) <= set(main_text(page).split("\n"))
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div><span>" * 10_000 + "deep") == "deep"
     assert main_text("<p>Line.</b></li>" * 10_000).count("Line.") == 10_000

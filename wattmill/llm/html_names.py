@@ -23,8 +23,8 @@ _ABOUT_SOMETHING_ELSE = re.compile(r"(category|has|no|tag|with|without) .*|.* (d
 
 
 def element_names(tag: str, attributes: Mapping[str, str | None]) -> set[str]:
-    """The tag, and the words of a custom tag, role, id and classes. A heading's id only repeats its text."""
-    sources = ("role", "class") if tag in HEADINGS else ("role", "id", "class")
+    """The tag, and the words of a custom tag, role, id, classes and microdata. A heading's id only repeats its text."""
+    sources = ("role", "class") if tag in HEADINGS else ("role", "id", "class", "itemprop")
     labels = " ".join(filter(None, map(attributes.get, sources))).split()
     return {tag}.union(*map(_words, [tag, *labels] if _is_custom(tag) else labels))
 

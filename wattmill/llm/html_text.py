@@ -5,7 +5,7 @@ has many dense children, so the subtree with the largest sum of child densities
 density on the path from the body to that core is the threshold that any further part has to reach.
 
 Density cannot tell a long reader comment or a notice from an article. So elements whose tag, role, id or class names
-them as page furniture are taken out first.
+them as page furniture are taken out first, and so are comments that only their heading or their bylines give away.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import as_strings
 from wattmill.llm.html_names import COMMENT_WORDS, FURNITURE_WORDS, HEADINGS, element_names
+from wattmill.llm.html_threads import reader_comments
 from wattmill.llm.html_tree import Node, parse_page
 
 # Tags that mark what surrounds an article.
@@ -45,7 +46,8 @@ def main_text(html: str) -> str:
     """The blocks of the article in page order, one on each line. Of equal cores, the first and outermost wins."""
     nodes = parse_page(html)
     link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
-    nodes = _without_furniture(nodes)
+    nodes = _without(nodes, _furniture(nodes))
+    nodes = _without(nodes, reader_comments(nodes))
     density = {node: _composite_density(node, link_share) for node in nodes}
     sums = {node: sum(map(density.get, node.children)) for node in nodes}
     path = [max(nodes, key=sums.get)]
@@ -95,17 +97,17 @@ def _is_link_list(node: Node) -> bool:
     return bool(node.tag) and node.tag not in _PROSE_TAGS and node.links > 1 and 2 * node.link_chars > node.chars
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Take furniture out of the tree and its counts, but not a wrapper around the article that is named like it."""
+def _furniture(nodes: list[Node]) -> set[Node]:
+    """The elements that are named as furniture, except wrappers around the article."""
     wrappers = set()
     for node in reversed(nodes):
         if node in wrappers or node.tag in ("h1", "main", "article") or node.attributes.get("role") == "main":
             wrappers.add(node.parent)
     half_page = nodes[0].chars / 2
 
-    kept, in_article = {nodes[0]: None}, set()
+    furniture, in_article = set(), set()
     for node in nodes[1:]:
-        if node.parent not in kept:
+        if not node.tag:
             continue
         if node.parent in in_article or node.tag in ("article", "main"):
             in_article.add(node)
@@ -113,9 +115,19 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         is_furniture = node.tag in _FURNITURE_TAGS or names & FURNITURE_WORDS
         is_page_header = "header" in names and node not in in_article
         is_wrapper = (node in wrappers or node.tag == "main") and node.chars > half_page
-        if not (is_furniture or is_page_header) or is_wrapper and not names & {"aside", *COMMENT_WORDS}:
-            kept[node] = None
+        if (is_furniture or is_page_header) and (not is_wrapper or names & {"aside", *COMMENT_WORDS}):
+            furniture.add(node)
+    return furniture
+
 
+def _without(nodes: list[Node], unwanted: set[Node]) -> list[Node]:
+    """Take the `unwanted` nodes, and all below them, out of the tree and its counts."""
+    if not unwanted:
+        return nodes
+    kept = {nodes[0]: None}
+    for node in nodes[1:]:
+        if node.parent in kept and node not in unwanted:
+            kept[node] = None
     for node in reversed(kept):
         if node.tag:
             node.children = [child for child in node.children if child in kept]
