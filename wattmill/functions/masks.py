@@ -22,6 +22,12 @@ def holds(mask: ColumnOrName, position: ColumnOrName) -> Column:
     return F.getbit(mask, position) == 1
 
 
+def span_of(mask: ColumnOrName) -> Column:
+    """The array of all positions from the lowest to the highest that a mask holds. It must hold one."""
+    mask = as_column(mask)
+    return F.sequence(F.bit_count(without(mask - 1, mask)), F.length(F.bin(mask)) - 1)
+
+
 def without(mask: ColumnOrName, other: ColumnOrName) -> Column:
     return as_column(mask).bitwiseAND(F.bitwise_not(other))
 

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.energy import sum_kwh
-from wattmill.functions.masks import holds
+from wattmill.functions.masks import holds, span_of
 from wattmill.functions.times import HOUR_SECONDS, SLOTS_PER_DAY, plus_hours, slot_start, utc_date
-from wattmill.functions.vectors import all_slots
 from wattmill.operators.agreements import active_spans, is_active
 from wattmill.operators.ordering import exact_percentiles
 from wattmill.operators.raw_rows import split_by_grid, valid_rows
@@ -75,7 +74,7 @@ def delivery_latency(firsts: DataFrame, deadline_hours: float) -> DataFrame:
 
 def _delays(firsts: DataFrame) -> DataFrame:
     time = slot_start("date", F.col("slot"), F.col("offset"))
-    readings = firsts.withColumn("slot", F.explode(all_slots())).where(holds("slots", "slot"))
+    readings = firsts.withColumn("slot", F.explode_outer(span_of("slots"))).where(holds("slots", "slot"))
     return readings.withColumn("delay", F.unix_seconds("received_at") - F.unix_seconds(time))
 
 
