@@ -26,14 +26,18 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
     return marked.withColumn("_found", evaluate_once(F.col("_found"))).where("_found").drop("_found")
 
 
-def join_many(facts: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+def join_many(facts: DataFrame, partners: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
     """An inner join in which a key may be hot on both sides.
 
     Adaptive execution goes by the bytes that enter a join, and cannot see that one key multiplies
     them. So the `partners` of a key are dealt into parts of a few hundred, and only the facts of a
-    key with several parts are copied, once for each.
+    key with several parts are copied, once for each. Pairs that fail the `condition` are compared
+    inside the join, but never become rows.
     """
     parts = partners.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("_parts"))
     dealt = join_lookup(partners, parts, key).withColumn("_part", F.pmod(F.hash(*partners.columns), "_parts") + 1)
     copied = join_lookup(facts, parts, key).withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
-    return join_lookup(copied, dealt, [key, "_parts", "_part"]).drop("_parts", "_part")
+    keys = [key, "_parts", "_part"]
+    if condition is None:
+        return join_lookup(copied, dealt, keys).drop("_parts", "_part")
+    return copied.join(dealt.hint("merge"), keys).where(condition).drop("_parts", "_part")
