@@ -191,11 +191,9 @@ def _pairs_across_components(postings: DataFrame, percent: int, space: Workspace
 
     kinds = mixed.select("kind", "main").distinct()
     outsiders = kinds.where(F.col("kind.label") != F.col("main")).select("kind.token", F.col("kind").alias("other"))
-    meetings = (
-        join_many(kinds.withColumn("token", F.col("kind.token")), outsiders, "token")
-        .where((F.col("kind.label") == F.col("main")) | (F.col("kind.label") < F.col("other.label")))
-        .where(_may_link("kind.size", "kind.rest", "other.size", "other.rest", percent))
-    )
+    in_order = (F.col("kind.label") == F.col("main")) | (F.col("kind.label") < F.col("other.label"))
+    may_link = _may_link("kind.size", "kind.rest", "other.size", "other.rest", percent)
+    meetings = join_many(kinds.withColumn("token", F.col("kind.token")), outsiders, "token", in_order & may_link)
     members = mixed.select("kind", "set")
     pairs = join_many(meetings.join(members, "kind"), members.toDF("other", "other_set"), "other")
     return _distinct_pairs(pairs, "set", "other_set")
