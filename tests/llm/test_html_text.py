@@ -66,6 +66,29 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").split("\n") == [TITLE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("menu", ["", LINKS, f"<nav>{LINKS}</nav>"], ids=["no menu", "unnamed menu", "named menu"])
+@pytest.mark.parametrize("outer, inner", [("main", "section"), ("main", "div"), ("div", "section"), ("div", "div")])
+@pytest.mark.parametrize("length", [10, 300])
+def test_short_sections_stay_beside_a_very_long_one(menu, outer, inner, length):
+    sizes = enumerate([1, length, 2, 1])
+    sections = [f"<h2>Part {n}</h2>" + "".join(f"<p>{prose(60, f'{n} {k}')}" for k in range(size)) for n, size in sizes]
+    story = "".join(f"<{inner}>{section}</{inner}>" for section in sections)
+    assert main_text(f"{menu}<{outer}>{story}</{outer}>").split("\n") == list(filter(None, re.split("<[^>]*>", story)))
+
+
+@pytest.mark.parametrize("opening", ["<p>{0}", "{0}", "{0}<br>{0}"])
+def test_a_dense_opening_stays_however_long_and_deep_the_core(opening):
+    core = "".join(f"<p>{prose(60, n)}" for n in range(300))
+    story = f"<div>{opening.format(prose(60, 'opening'))}</div><div><div>{core}</div></div>"
+    page = f"{LINKS * 5}<div>{story}</div>{NOTICE}"
+    assert main_text(page).split("\n") == list(filter(None, re.split("<[^>]*>", story)))
+
+
+def test_a_short_paragraph_outside_the_main_element_is_left_out():
+    page = f"{LINKS}<main>{STORY}</main><div><p>{prose(10, 'small print')}</p></div>"
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS]
+
+
 def test_markup_references_and_white_space_inside_blocks():
     page = """<article><P>Fish &amp; <b>ch</b>ips,\n\t<a href="/x?a>b">caf&eacute;</a> &#x1F642; 1 < 2 &lt;p&gt;
         <p><i>Unclosed<ul><li>One<li>Two</ul></span></div>Loose <p></p><pre> a\n b </pre></article>"""

@@ -11,6 +11,7 @@ them as page furniture are taken out first, and so are comments that only their
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +25,9 @@ from wattmill.llm.html_tree import Node, parse_page
 # Tags that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
-# Outside the article's own element, a further part needs this share of the core's density sum.
-_MIN_SHARE_OF_CORE = 0.3
+_SECTION_TAGS = _PROSE_TAGS | {"section", "li", "dd"}
+# A lone line that no markup ties to the article is a notice if it is under this share of the core's longest line.
+_NOTICE_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def main_text(html: str) -> str:
         path.append(path[-1].parent)
     threshold = min(map(density.get, path))
 
-    parts = {path[0], *_further_parts(path, nodes, density, sums, threshold)}
+    parts = {path[0], *_further_parts(path, nodes, density, threshold)}
     for node in nodes:
         if node.parent in parts and not (density[node] < threshold and _is_link_list(node)):
             parts.add(node)
@@ -72,27 +74,40 @@ def _composite_density(node: Node, link_share: float) -> float:
     return node.chars / tags * math.log(purity, math.log(noise + math.e))
 
 
-def _further_parts(path: list[Node], nodes: list[Node], density: dict, sums: dict, threshold: float) -> list[Node]:
-    """The nodes beside the path from the core up to the body that belong to the article too."""
-    best_below = dict(sums)
-    for node in reversed(nodes[1:]):
-        best_below[node.parent] = max(best_below[node.parent], best_below[node])
-    article_height = next((height for height, node in enumerate(path) if node.tag == "article"), 0)
+def _further_parts(path: list[Node], nodes: list[Node], density: dict, threshold: float) -> list[Node]:
+    """The nodes beside the path from the core up to the body that belong to the article too, however long the core."""
+    marked = [height for height, node in enumerate(path) if _marks_article(node)]
+    articles = [height for height in marked if path[height].tag == "article"]
     # One paragraph that outweighs all around it is still only a paragraph of its parent.
-    own_height = max(article_height, int(path[0].tag in _PROSE_TAGS | {"ul", "ol", "table"}))
+    own_height = max(min(articles or marked, default=0), int(path[0].tag in _PROSE_TAGS | {"ul", "ol", "table"}))
+
+    lines = {node: int(bool(node.text)) for node in nodes}
+    longest, with_prose = {node: len(node.text) for node in nodes}, set()
+    for node in reversed(nodes[1:]):
+        lines[node.parent] += lines[node]
+        longest[node.parent] = max(longest[node.parent], longest[node])
+        if node in with_prose or node.tag in _SECTION_TAGS and node.chars > 2 * node.link_chars:
+            with_prose.update((node, node.parent))
 
     parts = []
-    for height, ancestor in enumerate(path[1:], 1):
+    for height, (inner, ancestor) in enumerate(pairwise(path), 1):
         for node in ancestor.children:
-            if node is path[height - 1] or _is_link_list(node):
+            if node is inner or _is_link_list(node):
                 continue
             is_prose = node.tag == "h1" or height == 1 and node.tag in _PROSE_TAGS
-            is_weighty = density[node] >= threshold and best_below[node] >= _MIN_SHARE_OF_CORE * sums[path[0]]
-            if height <= own_height or is_prose or is_weighty:
+            is_section = not marked and node in with_prose
+            # Its heading alone can take a short section below the threshold that a long one of its kind sets.
+            is_peer = is_section and (node.tag == "section" or height == 1 and node.tag == inner.tag)
+            is_notice = not is_section and lines[node] == 1 and node.chars < _NOTICE_SHARE * longest[path[0]]
+            if height <= own_height or is_prose or is_peer or density[node] >= threshold and not is_notice:
                 parts.append(node)
     return parts
 
 
+def _marks_article(node: Node) -> bool:
+    return node.tag in ("article", "main") or node.attributes.get("role") == "main"
+
+
 def _is_link_list(node: Node) -> bool:
     return bool(node.tag) and node.tag not in _PROSE_TAGS and node.links > 1 and 2 * node.link_chars > node.chars
 
