@@ -73,6 +73,27 @@ def test_trusted_patterns_discover_identifiers_which_teach_further_patterns(spar
         assert [tuple(span.values())[:3] for span in spans if span["kind"] in KINDS] == plain_spans(texts[number])
 
 
+def discovered(spark, texts):
+    """The text number, value and confidence of each discovered span."""
+    found = tuples_of(find_personal_data(documents(spark, texts), Bootstrap(1)))
+    added = [(n, span) for n, spans in found for span in spans if span["kind"] == "identifier"]
+    return sorted((n, texts[n][span["start"] : span["end"]], span["confidence"]) for n, span in added)
+
+
+def test_copies_of_a_clean_text_or_passage_with_the_cue_change_no_discovery(spark):
+    texts = ["call 555-0200", "Please call us", *(f"call +1 (555) 010-00{n:02}" for n in range(20))]
+    copies = ["Please call us"] * 3000 + [f"{prose(5, n)}. Please call us. {prose(5, -n)}" for n in range(3000)]
+    assert discovered(spark, texts + copies) == discovered(spark, texts) == [(0, "555-0200", round(20 / 21.2, 6))]
+
+
+def test_each_different_ordinary_word_counts_against_a_cue_on_either_side(spark):
+    cues = {"call {}": 4, "{} is mine": 3, "the {}": 5, "{} and so": 5, "a {}": 200}
+    texts = [cue.format(f"555-020{n}") for n, cue in enumerate(cues)]
+    for cue, n_words in cues.items():
+        texts += [cue.format(f"10.0.0.{n}") for n in range(20)] + [cue.format("x" * (n + 1)) for n in range(n_words)]
+    assert discovered(spark, texts) == [(0, "555-0200", round(20 / 24.2, 6)), (1, "555-0201", round(20 / 23.2, 6))]
+
+
 def test_masking_changes_only_the_spans_of_odd_rows(spark):
     private = [(None, "🙂 é a@b.example"), (50, prose(30_000, "long") + " 10.1.2.3"), *[(51, "+44 20 7946 0000")] * 2]
     cleaned = [(None, "🙂 é [EMAIL]"), (50, prose(30_000, "long") + " [IP]"), *[(51, "[PHONE]")] * 2]

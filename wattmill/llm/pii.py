@@ -6,8 +6,8 @@ graph of patterns and instances (Agichtein and Gravano, "Snowball", 2000): a pat
 finds, and an instance as good as its patterns. An accepted instance is reported wherever it occurs, and teaches new
 patterns in the next iteration.
 
-A pattern is judged on all its occurrences in the corpus. One that is usually followed by an ordinary word, as `the` is,
-gets nowhere, however many seeds happen to stand after it.
+A pattern is judged on all that fills its place in the corpus: the different instances against the different ordinary
+words, so that copies count for neither side. One that is followed by all sorts of words, as `the` is, gets nowhere.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.arrays import Batches, as_strings, in_slices
+from wattmill.llm.arrays import Batches, as_strings, in_slices, owners_of
 from wattmill.llm.corpus import ROW_KEY, keyed_rows, keyed_texts, with_new_text
 from wattmill.llm.hashing import ALPHANUMERIC, ngram_hashes, word_hashes
 from wattmill.llm.pii_rules import KINDS, base_spans, candidates, masked
@@ -37,7 +37,10 @@ _FILTER_BITS = 2**26
 _COUNTS_AT_ONCE = 2**21
 # Against a pattern, an instance that is not yet known weighs this much, and an ordinary word weighs 1.
 _UNKNOWN_WEIGHT = 0.1
-_MENTIONS = f"key {ROW_KEY}, kind string, start long, end long, instance string, contexts array<long>"
+_PATTERN = ["context", "side"]
+_SLOT = "struct<context: long, filler: long>"
+_MENTIONS = f"key {ROW_KEY}, kind string, start long, end long, instance string, slots array<{_SLOT}>"
+_FILLERS = "context long, side int, fillers array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Offsets count code points and exclude the end. The kinds are email, ip, card and phone, with confidence 1, and
     `identifier` for what the patterns discovered. Spans are ordered by start, and at one start in that order of kinds.
 
-    A null or empty text has no spans. Repeated rows and null ids each give a row, and copies add no support to a
-    pattern. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no spans. Repeated rows and null ids each give a row, and copies count neither for
+    nor against a pattern. Other columns are ignored, and an empty table gives no rows.
     """
     rows = join_lookup(keyed_texts(docs).select("key"), _spans(docs, bootstrap), "key", "left")
     return rows.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -91,73 +94,109 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _list_mentions(batches: Batches) -> Batches:
-    """Each seed, and with a null kind each candidate, with the hashes of its three contexts; null if it lacks one."""
+    """Each seed, and with a null kind each candidate, with its three `slots`.
+
+    A slot has the hashes of a `context`, null if the mention lacks it, and of the mention's word next to that.
+    """
     for batch in in_slices(batches, "text", 2**22):
         batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.binary()), "[0-9@]"))
-        mentions, contexts = [], []
+        mentions, phrases = [], []
         for row, text in enumerate(as_strings(batch["text"])):
             seeds = base_spans(text)
             for kind, start, end in [*seeds, *((None, *place) for place in candidates(text, seeds))]:
-                mentions.append((row, kind, start, end, "".join(_WORD.findall(text, start, end)).lower()))
+                words = _WORD.findall(text, start, end)
+                mentions.append((row, kind, start, end, "".join(words).lower()))
                 before = _WORD.findall(text, max(0, start - _CONTEXT_CHARACTERS), start)[-2:]
                 after = _WORD.findall(text, end, end + _CONTEXT_CHARACTERS)[:2]
-                contexts.append("".join(before[-1:]))
-                contexts += (" ".join(pair) if len(pair) == 2 else "" for pair in (before, after))
+                two_before, two_after = (pair if len(pair) == 2 else [] for pair in (before, after))
+                phrases += map(" ".join, (before[-1:], words[:1], two_before, words[:1], two_after, words[-1:]))
         if mentions:
             rows, kinds, *columns = zip(*mentions)
-            hashes, counts = ngram_hashes(*word_hashes(pa.array(contexts), ALPHANUMERIC), 2)
+            hashes, counts = ngram_hashes(*word_hashes(pa.array(phrases), ALPHANUMERIC), 2)
             hashes = pa.array(hashes.view(np.int64)).take(pa.array(np.cumsum(counts) - 1, mask=counts == 0))
-            in_threes = pa.ListArray.from_arrays(np.arange(0, len(hashes) + 1, 3), hashes)
+            slots = pa.StructArray.from_arrays([hashes[::2], hashes[1::2]], ["context", "filler"])
+            in_threes = pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, 3), slots)
             columns = [batch["key"].take(pa.array(rows)), pa.array(kinds, pa.string()), *map(pa.array, columns)]
-            yield pa.record_batch([*columns, in_threes], ["key", "kind", "start", "end", "instance", "contexts"])
+            yield pa.record_batch([*columns, in_threes], ["key", "kind", "start", "end", "instance", "slots"])
 
 
 def _graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap, space: Workspace) -> DataFrame:
-    """The edges: `pattern`, `instance`, whether that `is_seed`, and how often the pattern finds an `ordinary` word."""
-    uses = mentions.select("instance", F.posexplode("contexts").alias("side", "context")).dropna()
-    edges = space.keep(uses.groupBy("context", "side", "instance").count(), "edges")
-    patterns = edges.groupBy("context", "side").agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
+    """The edges: `pattern`, `instance`, whether that `is_seed`, and the pattern's different `ordinary` words."""
+    uses = mentions.select("instance", F.posexplode("slots").alias("side", "slot")).select("instance", "side", "slot.*")
+    uses = space.keep(uses.dropna().groupBy(*_PATTERN, "instance", "filler").count(), "uses")
+    edges = uses.select(*_PATTERN, "instance").distinct()
+    patterns = (
+        uses.groupBy(*_PATTERN, "instance")
+        .count()
+        .groupBy(*_PATTERN)
+        .agg(F.count("*").alias("instances"), F.sum("count").alias("spellings"))
+    )
     patterns = space.keep(patterns.where(F.col("instances") >= bootstrap.min_instances), "patterns")
-    patterns = patterns.join(_occurrences(patterns, texts), "context", "left")
+    patterns = patterns.join(_ordinary_words(patterns, uses, texts, bootstrap), _PATTERN, "left")
     seeds = mentions.groupBy("instance").agg(F.bool_or(F.col("kind").isNotNull()).alias("is_seed"))
-    return join_lookup(join_lookup(edges, patterns, ["context", "side"]), seeds, "instance").select(
-        F.struct("context", "side").alias("pattern"),
-        "instance",
-        "is_seed",
-        F.greatest(F.col("occurrences") - F.col("mentions"), F.lit(0)).alias("ordinary"),
+    return join_lookup(join_lookup(edges, patterns, _PATTERN), seeds, "instance").select(
+        F.struct(*_PATTERN).alias("pattern"), "instance", "is_seed", F.coalesce("ordinary", F.lit(0)).alias("ordinary")
     )
 
 
-def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """How often the words of each `context` occur in all texts.
+def _ordinary_words(patterns: DataFrame, uses: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """For each pattern, how many different `ordinary` words fill its place without being part of a mention.
 
-    A bit table of 8 MB spares most other words the shuffle. What it lets through by mistake joins with no pattern.
+    Where one task alone sees so many that the pattern would fail even if all its instances were seeds, that number
+    settles the matter, and the words need no shuffle.
     """
-    bit = F.pmod("context", F.lit(_FILTER_BITS))
+    lists = join_lookup(_fillers(patterns, texts), patterns, _PATTERN)
+    lists = lists.withColumn("at_least", F.greatest(F.size("fillers") - F.col("spellings"), F.lit(0)))
+    at_best = F.round(F.col("instances") / (F.col("instances") + F.col("at_least")), 6)
+    words = F.explode_outer(F.when(at_best >= bootstrap.min_confidence, F.map_from_arrays("fillers", "counts")))
+    in_mentions = uses.select(*_PATTERN, F.lit(0).alias("at_least"), "filler", (-F.col("count")).alias("count"))
+    return (
+        lists.select(*_PATTERN, "at_least", words.alias("filler", "count"))
+        .unionByName(in_mentions)
+        .groupBy(*_PATTERN, "filler")
+        .agg(F.max("at_least").alias("at_least"), (F.sum("count") > 0).alias("is_ordinary"))
+        .groupBy(*_PATTERN)
+        .agg(F.greatest(F.count_if("is_ordinary"), F.max("at_least")).alias("ordinary"))
+    )
+
+
+def _fillers(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lists of the different words that fill the place of each pattern, with `counts` that add up over all lists.
+
+    A bit table of 8 MB keeps most other contexts out. What it lets through by mistake joins with no pattern.
+    """
+    bit = F.pmod(F.col("context").bitwiseXOR(F.col("side")), F.lit(_FILTER_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     words = patterns.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
     places, values = words[0].to_numpy(), words[1].to_numpy()
 
-    def count(batches: Batches) -> Batches:
+    def find(batches: Batches) -> Batches:
         table = np.zeros(_FILTER_BITS // 64, np.int64)
         table[places] = values
         for batch in in_slices(batches, "text", 2**19):
-            hashes = word_hashes(batch["text"], ALPHANUMERIC)
-            grams = np.concatenate([ngram_hashes(*hashes, n)[0] for n in (1, 2)]).view(np.int64)
-            passes = (table[(grams & _FILTER_BITS - 1) >> 6] >> (grams & 63) & 1).astype(bool)
-            yield pa.record_batch(list(np.unique(grams[passes], return_counts=True)), ["context", "count"])
-
-    counts = texts.select("text").mapInArrow(lambda batches: _added_up(count(batches)), "context long, count long")
-    return counts.groupBy("context").agg(F.sum("count").alias("occurrences"))
-
-
-def _added_up(counts: Batches) -> Batches:
-    """Sum the counts of each context over as many slices as `_COUNTS_AT_ONCE` allows, usually a whole task."""
+            hashes, counts = word_hashes(batch["text"], ALPHANUMERIC)
+            ones, twos = (ngram_hashes(hashes, counts.sum(keepdims=True), n)[0].view(np.int64) for n in (1, 2))
+            rows = owners_of(counts)
+            sides = [(ones, 1, 0, 1), (twos, 2, 0, 2), (twos, 2, 1, 0)]
+            for side, (grams, width, to_context, to_filler) in enumerate(sides):
+                starts = np.flatnonzero(rows[:-width] == rows[width:])
+                bits = (grams[starts + to_context] ^ side) & _FILTER_BITS - 1
+                starts = starts[(table[bits >> 6] >> (bits & 63) & 1).astype(bool)]
+                columns = [grams[starts + to_context], np.full(len(starts), side, np.int32), ones[starts + to_filler]]
+                yield pa.record_batch(columns, [*_PATTERN, "filler"])
+
+    return texts.select("text").mapInArrow(lambda batches: _added_up(find(batches)), _FILLERS)
+
+
+def _added_up(fillers: Batches) -> Batches:
+    """Count the fillers of each pattern over as many slices as `_COUNTS_AT_ONCE` allows."""
     held, size = [], 0
-    for batch in chain(counts, [None]):
+    for batch in chain(fillers, [None]):
         if held and (batch is None or size > _COUNTS_AT_ONCE):
-            totals = pa.Table.from_batches(held).group_by("context", use_threads=False).aggregate([("count", "sum")])
-            yield from totals.rename_columns(["context", "count"]).to_batches()
+            counts = pa.Table.from_batches(held).group_by([*_PATTERN, "filler"], use_threads=False)
+            lists = counts.aggregate([([], "count_all")]).group_by(_PATTERN, use_threads=False)
+            lists = lists.aggregate([("filler", "list"), ("count_all", "list")])
+            yield from lists.rename_columns([*_PATTERN, "fillers", "counts"]).to_batches()
             held, size = [], 0
         if batch is not None:
             held.append(batch)
