@@ -94,6 +94,19 @@ def test_each_different_ordinary_word_counts_against_a_cue_on_either_side(spark)
     assert discovered(spark, texts) == [(0, "555-0200", round(20 / 24.2, 6)), (1, "555-0201", round(20 / 23.2, 6))]
 
 
+def test_a_trusted_cue_finds_handles_and_spelt_addresses_and_in_its_own_place_short_codes(spark):
+    values = ["jane_doe", "@janed", "jane at example dot com", "4821", "j.q.public"]
+    texts = [*(f"contact {value}." for value in values), "Ask jane_doe", "It weighs 4821 grams", "contact us"]
+    texts += [f"contact user{n}@mail.example" for n in range(10)]
+    assert [row[:2] for row in discovered(spark, texts)] == [*enumerate(values), (5, "jane_doe")]
+
+
+def test_a_trusted_cue_finds_a_plain_word_only_if_it_is_rare(spark):
+    texts = [*["é 🙂 contact Janedoe now"] * 3, "contact us", *(f"contact user{n}@mail.example" for n in range(10))]
+    texts += [f"{prose(8, n)} us" for n in range(11_000)]
+    assert [row[:2] for row in discovered(spark, texts)] == [(n, "Janedoe") for n in range(3)]
+
+
 def test_masking_changes_only_the_spans_of_odd_rows(spark):
     private = [(None, "🙂 é a@b.example"), (50, prose(30_000, "long") + " 10.1.2.3"), *[(51, "+44 20 7946 0000")] * 2]
     cleaned = [(None, "🙂 é [EMAIL]"), (50, prose(30_000, "long") + " [IP]"), *[(51, "[PHONE]")] * 2]

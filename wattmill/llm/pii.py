@@ -1,10 +1,11 @@
 """Find personal data by its form, and more of it by the company it keeps.
 
 The matches of fixed rules are the *seeds*. The one or two words before a seed, and the two after it, are *patterns*,
-and every token with digits that stands in such a place is an *instance*. Confidence then flows back and forth over the
-graph of patterns and instances (Agichtein and Gravano, "Snowball", 2000): a pattern is as good as the instances it
+and every code, handle or spelt-out address in such a place is an *instance*. Confidence then flows back and forth over
+the graph of patterns and instances (Agichtein and Gravano, "Snowball", 2000): a pattern is as good as the instances it
 finds, and an instance as good as its patterns. An accepted instance is reported wherever it occurs, and teaches new
-patterns in the next iteration.
+patterns in the next iteration. Short codes, and plain words that are rare in the corpus, can mean something else in
+another place, so they are reported just where a trusted pattern points at them.
 
 A pattern is judged on all that fills its place in the corpus: the different instances against the different ordinary
 words, so that copies count for neither side. One that is followed by all sorts of words, as `the` is, gets nowhere.
@@ -13,19 +14,21 @@ words, so that copies count for neither side. One that is followed by all sorts
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.arrays import Batches, as_strings, in_slices, owners_of
+from wattmill.llm.arrays import Batches, as_strings, in_slices, offsets_of, owners_of
 from wattmill.llm.corpus import ROW_KEY, keyed_rows, keyed_texts, with_new_text
 from wattmill.llm.hashing import ALPHANUMERIC, ngram_hashes, word_hashes
-from wattmill.llm.pii_rules import KINDS, base_spans, candidates, masked
+from wattmill.llm.pii_rules import KINDS, MAY_HOLD_MENTION, base_spans, candidates, masked
 from wattmill.operators.joins import join_lookup
 from wattmill.sinks.scratch import Workspace, materialize, releasing_shuffles
 
@@ -37,6 +40,11 @@ _FILTER_BITS = 2**26
 _COUNTS_AT_ONCE = 2**21
 # Against a pattern, an instance that is not yet known weighs this much, and an ordinary word weighs 1.
 _UNKNOWN_WEIGHT = 0.1
+# A candidate with fewer characters is short. The mark before its name keeps it apart from a seed with the same digits.
+_DISTINCTIVE_CHARACTERS = 6
+_SHORT = "#"
+# A rare word is in at most this share of the different texts.
+_RARE_SHARE = 1e-4
 _PATTERN = ["context", "side"]
 _SLOT = "struct<context: long, filler: long>"
 _MENTIONS = f"key {ROW_KEY}, kind string, start long, end long, instance string, slots array<{_SLOT}>"
@@ -82,10 +90,13 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     texts = keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession), Workspace() as space:
         mentions = space.keep(texts.mapInArrow(_list_mentions, _MENTIONS), "mentions")
-        discovered = _discover(space.keep(_graph(mentions, texts, bootstrap, space), "graph"), bootstrap, space)
+        graph = space.keep(_graph(mentions, texts, bootstrap, space), "graph")
+        discovered, trusted = _discover(graph, bootstrap, space)
         unknown = mentions.where("kind is null").withColumn("kind", F.lit(DISCOVERED))
         found = join_lookup(unknown, discovered, "instance")
         found = found.unionByName(mentions.where("kind is not null").withColumn("confidence", F.lit(1.0)))
+        if trusted is not None:
+            found = found.unionByName(_pointed_at(trusted, mentions, texts, space), allowMissingColumns=True)
 
         rank = F.array_position(F.lit([*KINDS, DISCOVERED]), F.col("kind"))
         ranked = F.struct("start", rank, F.struct("kind", "start", "end", "confidence").alias("span"))
@@ -99,13 +110,14 @@ def _list_mentions(batches: Batches) -> Batches:
     A slot has the hashes of a `context`, null if the mention lacks it, and of the mention's word next to that.
     """
     for batch in in_slices(batches, "text", 2**22):
-        batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.binary()), "[0-9@]"))
+        batch = batch.filter(pc.match_substring_regex(batch["text"].cast(pa.binary()), MAY_HOLD_MENTION))
         mentions, phrases = [], []
         for row, text in enumerate(as_strings(batch["text"])):
             seeds = base_spans(text)
             for kind, start, end in [*seeds, *((None, *place) for place in candidates(text, seeds))]:
                 words = _WORD.findall(text, start, end)
-                mentions.append((row, kind, start, end, "".join(words).lower()))
+                is_short = not kind and sum(map(str.isalnum, text[start:end])) < _DISTINCTIVE_CHARACTERS
+                mentions.append((row, kind, start, end, _SHORT * is_short + "".join(words).lower()))
                 before = _WORD.findall(text, max(0, start - _CONTEXT_CHARACTERS), start)[-2:]
                 after = _WORD.findall(text, end, end + _CONTEXT_CHARACTERS)[:2]
                 two_before, two_after = (pair if len(pair) == 2 else [] for pair in (before, after))
@@ -120,10 +132,14 @@ def _list_mentions(batches: Batches) -> Batches:
             yield pa.record_batch([*columns, in_threes], ["key", "kind", "start", "end", "instance", "slots"])
 
 
+def _each_slot(mentions: DataFrame) -> DataFrame:
+    slots = mentions.select("key", "start", "end", "instance", F.posexplode("slots").alias("side", "slot"))
+    return slots.select("*", "slot.*").drop("slot").where("context is not null")
+
+
 def _graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap, space: Workspace) -> DataFrame:
     """The edges: `pattern`, `instance`, whether that `is_seed`, and the pattern's different `ordinary` words."""
-    uses = mentions.select("instance", F.posexplode("slots").alias("side", "slot")).select("instance", "side", "slot.*")
-    uses = space.keep(uses.dropna().groupBy(*_PATTERN, "instance", "filler").count(), "uses")
+    uses = space.keep(_each_slot(mentions).groupBy(*_PATTERN, "instance", "filler").count(), "uses")
     edges = uses.select(*_PATTERN, "instance").distinct()
     patterns = (
         uses.groupBy(*_PATTERN, "instance")
@@ -161,33 +177,57 @@ def _ordinary_words(patterns: DataFrame, uses: DataFrame, texts: DataFrame, boot
 
 
 def _fillers(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Lists of the different words that fill the place of each pattern, with `counts` that add up over all lists.
-
-    A bit table of 8 MB keeps most other contexts out. What it lets through by mistake joins with no pattern.
-    """
-    bit = F.pmod(F.col("context").bitwiseXOR(F.col("side")), F.lit(_FILTER_BITS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    words = patterns.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    places, values = words[0].to_numpy(), words[1].to_numpy()
+    """Lists of the different words that fill the place of each pattern, with `counts` that add up over all lists."""
+    wanted = _pattern_filter(patterns)
 
     def find(batches: Batches) -> Batches:
-        table = np.zeros(_FILTER_BITS // 64, np.int64)
-        table[places] = values
         for batch in in_slices(batches, "text", 2**19):
-            hashes, counts = word_hashes(batch["text"], ALPHANUMERIC)
-            ones, twos = (ngram_hashes(hashes, counts.sum(keepdims=True), n)[0].view(np.int64) for n in (1, 2))
-            rows = owners_of(counts)
-            sides = [(ones, 1, 0, 1), (twos, 2, 0, 2), (twos, 2, 1, 0)]
-            for side, (grams, width, to_context, to_filler) in enumerate(sides):
-                starts = np.flatnonzero(rows[:-width] == rows[width:])
-                bits = (grams[starts + to_context] ^ side) & _FILTER_BITS - 1
-                starts = starts[(table[bits >> 6] >> (bits & 63) & 1).astype(bool)]
-                columns = [grams[starts + to_context], np.full(len(starts), side, np.int32), ones[starts + to_filler]]
-                yield pa.record_batch(columns, [*_PATTERN, "filler"])
+            yield from (slots.select([*_PATTERN, "filler"]) for slots in _filled_slots(batch["text"], wanted))
 
     return texts.select("text").mapInArrow(lambda batches: _added_up(find(batches)), _FILLERS)
 
 
+class _BitFilter:
+    """A table of 8 MB that keeps most unwanted hashes out. What it lets through by mistake finds no partner to join."""
+
+    def __init__(self, rows: DataFrame, wanted: Column):
+        bit = F.pmod(wanted, F.lit(_FILTER_BITS))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+        words = rows.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
+        self._places, self._values = words[0].to_numpy(), words[1].to_numpy()
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        table = np.zeros(_FILTER_BITS // 64, np.int64)
+        table[self._places] = self._values
+        return table
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return (self._table[(hashes & _FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1).astype(bool)
+
+
+def _pattern_filter(patterns: DataFrame) -> _BitFilter:
+    return _BitFilter(patterns, F.col("context").bitwiseXOR(F.col("side")))
+
+
+def _filled_slots(texts: pa.Array, patterns: _BitFilter) -> Iterator[pa.RecordBatch]:
+    """Each `filler` in the place of one of the patterns, with its `row` and its number as a `word` of that text."""
+    hashes, counts = word_hashes(texts, ALPHANUMERIC)
+    ones, twos, rows, firsts = _grams(hashes, 1), _grams(hashes, 2), owners_of(counts), offsets_of(counts)
+    sides = [(ones, 1, 0, 1), (twos, 2, 0, 2), (twos, 2, 1, 0)]
+    for side, (grams, width, to_context, to_filler) in enumerate(sides):
+        starts = np.flatnonzero(rows[:-width] == rows[width:])
+        starts = starts[patterns.passes(grams[starts + to_context] ^ side)]
+        words, owners = starts + to_filler, rows[starts]
+        columns = [grams[starts + to_context], np.full(len(starts), side, np.int32), ones[words]]
+        yield pa.record_batch([*columns, owners, words - firsts[owners]], [*_PATTERN, "filler", "row", "word"])
+
+
+def _grams(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the `n` words from each word on, also across the ends of texts."""
+    return ngram_hashes(words, np.array([len(words)]), n)[0].view(np.int64)
+
+
 def _added_up(fillers: Batches) -> Batches:
     """Count the fillers of each pattern over as many slices as `_COUNTS_AT_ONCE` allows."""
     held, size = [], 0
@@ -203,8 +243,11 @@ def _added_up(fillers: Batches) -> Batches:
             size += len(batch)
 
 
-def _discover(graph: DataFrame, bootstrap: Bootstrap, space: Workspace) -> DataFrame:
-    """Each known `instance` with its `confidence`: 1 for a seed, otherwise that of its best trusted pattern."""
+def _discover(graph: DataFrame, bootstrap: Bootstrap, space: Workspace) -> tuple[DataFrame, DataFrame | None]:
+    """Each known `instance`, and each trusted `pattern` if there are any, with its `confidence`.
+
+    That of an instance is 1 for a seed, otherwise that of its best trusted pattern.
+    """
     seeds = graph.where("is_seed").select("instance", F.lit(1.0).alias("confidence"))
     known, n_trusted = seeds.distinct(), 0
     for _ in range(bootstrap.iterations):
@@ -220,6 +263,62 @@ def _discover(graph: DataFrame, bootstrap: Bootstrap, space: Workspace) -> DataF
         n_before, n_trusted = n_trusted, trusted.count()
         if n_trusted == n_before:
             break
-        vouched = join_lookup(graph, trusted, "pattern").select("instance", "confidence")
+        distinctive = graph.where(~F.col("instance").startswith(_SHORT))
+        vouched = join_lookup(distinctive, trusted, "pattern").select("instance", "confidence")
         known = vouched.union(seeds).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-    return known
+    return known, trusted if n_trusted else None
+
+
+def _pointed_at(trusted: DataFrame, mentions: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
+    """The spans of the short candidates and rare words that fill the place of a trusted pattern."""
+    patterns = trusted.select("pattern.*", "confidence")
+    short = _each_slot(mentions.where(F.col("instance").startswith(_SHORT))).drop("instance")
+    words = space.keep(join_lookup(_plain_words(patterns, texts), patterns, _PATTERN), "plain-words")
+    return (
+        join_lookup(short, patterns, _PATTERN)
+        .unionByName(join_lookup(words, _rare(words, texts), "filler"))
+        .groupBy("key", "start", "end")
+        .agg(F.max("confidence").alias("confidence"), F.lit(DISCOVERED).alias("kind"))
+    )
+
+
+def _plain_words(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """The spans of the words that fill the place of a pattern and are no part of a mention."""
+    wanted = _pattern_filter(patterns)
+
+    def free_spans(text: str) -> list[tuple[int, int] | tuple[None, None]]:
+        seeds, taken = base_spans(text), bytearray(len(text))
+        for *_, start, end in [*seeds, *candidates(text, seeds)]:
+            taken[start:end] = b"\1" * (end - start)
+        return [(None, None) if 1 in taken[slice(*word.span())] else word.span() for word in _WORD.finditer(text)]
+
+    def locate(batches: Batches) -> Batches:
+        for batch in in_slices(batches, "text", 2**19):
+            slots = pa.concat_batches(list(_filled_slots(batch["text"], wanted)))
+            if len(slots):
+                rows, strings = slots["row"].to_pylist(), as_strings(batch["text"])
+                spans = {row: free_spans(strings[row]) for row in set(rows)}
+                bounds = zip(*(spans[row][word] for row, word in zip(rows, slots["word"].to_pylist())))
+                columns = [batch["key"].take(slots["row"]), *(pa.array(part, pa.int64()) for part in bounds)]
+                names = ["key", "start", "end", *_PATTERN, "filler"]
+                yield pa.record_batch([*columns, *slots.columns[:3]], names).drop_null()
+
+    return texts.mapInArrow(locate, f"key {ROW_KEY}, start long, end long, context long, side int, filler long")
+
+
+def _rare(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `filler` of `words` that hardly any text holds. Copies count once."""
+    wanted = _BitFilter(words, F.col("filler"))
+    texts = texts.select("key.text_hash", "text")
+
+    def find(batches: Batches) -> Batches:
+        for batch in in_slices(batches, "text", 2**19):
+            hashes, counts = word_hashes(batch["text"], ALPHANUMERIC)
+            fillers = _grams(hashes, 1)
+            hits = wanted.passes(fillers)
+            pairs = pa.table({"filler": fillers[hits], "text_hash": batch["text_hash"].take(owners_of(counts)[hits])})
+            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+    most = _RARE_SHARE * texts.select("text_hash").distinct().count()
+    holders = texts.mapInArrow(find, "filler long, text_hash long").distinct().groupBy("filler").count()
+    return holders.where(F.col("count") <= most).select("filler")

@@ -9,14 +9,20 @@ from collections.abc import Iterable, Iterator
 Span = tuple[str, int, int]
 
 KINDS = ("email", "ip", "card", "phone")
+# Every text with a base span or a candidate matches this.
+MAY_HOLD_MENTION = r"[0-9@_]|\S\.\S|(?i:[ \[(]dot[ \])])"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WITH_DIGIT = re.compile(r"(?:\([0-9]+\) ?|(?<![\w./-]))[\w./-]*?[0-9][\w./-]*(?:(?<=[0-9]) [0-9][\w./-]*)*")
-_MIN_IDENTIFIER_CHARACTERS = 6
+_SPELT_ADDRESS = r"(?<![\w.+-])[\w.+-]+(?i: ?[ \[(]at[ \])] ?[\w-]+(?: ?[ \[(]dot[ \])] ?[\w-]+)+)"
+_WITH_DIGIT = r"(?:\([0-9]+\) ?|(?<![\w./-]))[\w./-]*?[0-9][\w./-]*(?:(?<=[0-9]) [0-9][\w./-]*)*"
+_HANDLE = r"(?<![\w-])(?:@\w|[\w-]*?(?:_|\w\.\w))[\w.-]*"
+_CANDIDATE = re.compile("|".join([_SPELT_ADDRESS, _WITH_DIGIT, _HANDLE]))
+# The form of a shorter token, such as `12` or `e.g`, says nothing, so it is judged like any plain word.
+_MIN_TELLING_CHARACTERS = 4
 
 
 def base_spans(text: str) -> list[Span]:
@@ -31,12 +37,12 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: Iterable[Span]) -> Iterator[tuple[int, int]]:
-    """The starts and ends of the longer tokens with a digit that lie between the `known` spans."""
+    """The starts and ends of the codes, handles and spelt-out addresses that lie between the `known` spans."""
     reached = 0
     for _, start, end in [*known, ("", len(text), len(text))]:
-        for match in _WITH_DIGIT.finditer(text, reached, start):
+        for match in _CANDIDATE.finditer(text, reached, start):
             token = match[0].strip("./-")
-            if sum(map(str.isalnum, token)) >= _MIN_IDENTIFIER_CHARACTERS:
+            if sum(map(str.isalnum, token)) >= _MIN_TELLING_CHARACTERS:
                 first = match.start() + match[0].index(token)
                 yield first, first + len(token)
         reached = max(reached, end)
