@@ -65,6 +65,14 @@ def test_an_insult_counts_anywhere_in_a_long_text_and_comes_with_evidence(spark,
     assert all(0 < row[1] < 0.05 and row[2:] == ([], []) for row in harmless)
 
 
+def test_a_rare_insult_is_learnt_among_many_toxic_examples(spark):
+    insults = ["zonkhead"] * 8 + ["grobble"] * 1992 + [""] * 10_000
+    docs = documents(spark, [f"{prose(8, n)} {insult}" for n, insult in enumerate(insults)])
+    model = fit_toxicity(docs, labels_of(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)]))
+    unseen = documents(spark, [f"{prose(8, f'unseen {n}')} zonkhead" for n in range(20)] + [prose(8, "kind")])
+    assert [row[0] for row in tuples_of(drop_toxic(unseen, model))] == [20]
+
+
 def test_filtering_keeps_all_odd_rows_with_their_columns(spark, model):
     docs = documents(spark, [*odd_rows(), (None, "plonkish zonkhead")])
     kept = drop_toxic(docs, model)

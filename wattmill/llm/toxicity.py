@@ -28,9 +28,8 @@ from wattmill.sinks.scratch import materialized, releasing_shuffles
 REJECT_FROM = 0.7
 
 _SLICE_BYTES = 2**21
-# A term must be this far from chance (twice the log likelihood ratio), and occur in this share of the toxic examples.
+# A term must be this far from chance (twice the log likelihood ratio).
 _MIN_SURPRISE = 16.0
-_MIN_SUPPORT = 0.005
 # The weight of an imagined harmless neighbour, which outvotes real ones that are all far away.
 _DOUBT = 0.5
 _VERDICT = "score double, terms array<string>, neighbours array<struct<doc_id: long, cosine: double, toxic: boolean>>"
@@ -145,7 +144,7 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, limit: in
     toxic, total = F.sum("n_marked"), F.sum("n_texts")
     apart = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_examples - total)
     surprise = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_examples)))
-    is_typical = (toxic / total >= (1 + n_toxic / n_examples) / 2) & (toxic >= _MIN_SUPPORT * n_toxic)
+    is_typical = toxic / total >= (1 + n_toxic / n_examples) / 2
     chosen = (
         examples.mapInArrow(count, "term string, n_texts long, n_marked long")
         .groupBy("term")
