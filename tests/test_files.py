@@ -6,7 +6,7 @@ from tests.support import HEADER, assert_matches, at, envelope, frame, land, pla
 from wattmill.operators import files
 from wattmill.plans import loading, loading_sql, publishing, streams
 from wattmill.sinks.lake import Lake
-from wattmill.sources.folder import read_folder
+from wattmill.sources.folder import list_folder, read_folder
 
 ENTRY = ["2021-01-01 00:30:00", 0.5, "0000012345"]
 SOUND = envelope([ENTRY])
@@ -122,6 +122,18 @@ def test_names_are_never_collected_and_files_are_filtered_before_they_are_opened
     assert "LocalTableScan" not in plan and plan.index("ArrowEvalPython") < plan.index("EndsWith")
 
 
+def test_files_are_dated_in_several_tasks(spark, tmp_path):
+    expected = [(f"{n:02}.json", at(f"2021-01-{n:02}")) for n in range(1, 29)]
+    for name, modified in expected:
+        land(tmp_path, name, SOUND, modified)
+    listing = list_folder(spark, str(tmp_path))
+    assert rows(listing) == expected
+    tasks = set(rows(listing.selectExpr("spark_partition_id()")))
+    assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+    seen = spark.createDataFrame([(name,) for name, _ in expected[2:]], "file_name string")
+    assert rows(list_folder(spark, str(tmp_path), seen)) == expected[:2]
+
+
 def test_lists_that_join_to_one_header_but_depart_differently_keep_their_rows(spark):
     headers = [HEADER, ["interval_start,consumption_delta", "meterpoint_id"]]
     given = frame(spark, "reading_files", [("a.json", at("2021-01-02"), envelope([], names)) for names in headers])

@@ -33,6 +33,7 @@ LISTING = schema(file_name=STRING, modified_at=TIMESTAMP)
 _FILES_PER_TASK = 1000
 _NAMES_PER_BATCH = 10_000
 _LISTED = pa.struct({"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
+_NAMED = pa.struct({"file_name": pa.string(), "raw_name": pa.binary(), "micros": pa.int64()})
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +45,25 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return with_texts(listing, folder, listing.count())
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `LISTING` of all entries directly in `folder` that are not folders themselves."""
+def list_folder(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
+    """The `LISTING` of all entries directly in `folder` that are not folders themselves, nor named in `seen`.
+
+    One task reads the names. Many tasks then ask for the kinds and times, and only of the new names.
+    """
     uri = filesystem.uri(spark, folder)
 
-    def list_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _entries(*FileSystem.from_uri(uri))
-        while some := list(islice(entries, _NAMES_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, _LISTED))
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(_names(*FileSystem.from_uri(uri)), _NAMED)
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_entries, LISTING)
+    def add_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return _in_batches(_dated(names, FileSystem.from_uri(uri)[1]), _LISTED)
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string, raw_name binary, micros long")
+    names = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    if seen is not None:
+        names = names.join(seen, "file_name", "left_anti")
+    return names.mapInArrow(add_times, LISTING)
 
 
 def with_texts(listing: DataFrame, folder: str, max_files: int) -> DataFrame:
@@ -75,18 +85,32 @@ def file_stream(spark: SparkSession, columns: StructType) -> DataStreamReader:
     return spark.readStream.schema(columns).option("maxFileAge", "36500d")
 
 
-def _entries(system: FileSystem, path: str) -> Iterator[tuple[str, int]]:
-    """Names and times in microseconds. PyArrow would leave out a local link that leads nowhere."""
+def _names(system: FileSystem, path: str) -> Iterator[tuple]:
+    """Each name, with its bytes if it is local, or else with the time in microseconds that a remote listing brings."""
     if system.type_name != "local":
-        listed = system.get_file_info(FileSelector(path, allow_not_found=True))
-        yield from ((info.base_name, info.mtime_ns // 1000) for info in listed if info.type != FileType.Directory)
+        for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
+            if info.type != FileType.Directory:
+                yield info.base_name, None, info.mtime_ns // 1000
     elif os.path.exists(path):
-        with os.scandir(path) as entries:
-            for entry in entries:
-                with suppress(FileNotFoundError):
-                    if not os.path.isdir(entry):
-                        status = entry.stat(follow_symlinks=os.path.exists(entry))
-                        yield os.fsencode(entry.name).decode(errors="replace"), status.st_mtime_ns // 1000
+        with os.scandir(os.fsencode(path)) as entries:
+            yield from ((entry.name.decode(errors="replace"), entry.name, None) for entry in entries)
+
+
+def _dated(names: Iterator[tuple], path: str) -> Iterator[tuple[str, int]]:
+    """Names and times in microseconds. PyArrow would leave out a local link that leads nowhere."""
+    for name, raw_name, micros in names:
+        if micros is not None:
+            yield name, micros
+            continue
+        entry = os.path.join(os.fsencode(path), raw_name)
+        with suppress(FileNotFoundError):
+            if not os.path.isdir(entry):
+                yield name, os.stat(entry, follow_symlinks=os.path.exists(entry)).st_mtime_ns // 1000
+
+
+def _in_batches(rows: Iterator[tuple], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
 
 def _text(system: FileSystem, path: str) -> str | None:

@@ -28,7 +28,8 @@ def watch_folder(folder: str, lake: Lake, files_per_batch: int = FILES_PER_BATCH
     names = _landed_names(lake)
 
     def apply_batch(_tick: DataFrame, _batch_id: int) -> None:
-        new = list_folder(lake.spark, folder).join(names.read(), "file_name", "left_anti")
+        # Each file of names becomes a batch, so the rebalance gathers a few new names into one.
+        new = list_folder(lake.spark, folder, names.read()).hint("rebalance")
         names.append(new, max_rows_per_file=files_per_batch)
 
     ticks = lake.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
