@@ -10,12 +10,13 @@ from wattmill.functions.times import plus_hours, utc_now
 from wattmill.operators.files import accepted_files, decode_files, decoded_rows, rejected_files
 from wattmill.operators.ledger import entries_for
 from wattmill.operators.raw_rows import has_key, parsed_rows
-from wattmill.schemas import LEDGER, RAW_READINGS, READING_KEY, READINGS, STRING, TIME, VALUE, extended
+from wattmill.schemas import LEDGER, RAW_READINGS, READINGS, STRING, TIME, extended
 from wattmill.sinks.lake import REJECTED_FILES, Lake
 from wattmill.sinks.scratch import cached
 from wattmill.sinks.table import StoredTable
 from wattmill.sources.folder import LISTING, file_stream, list_folder, with_texts
 from wattmill.streaming.job import StreamJob, append_once, batch_log, stream_home
+from wattmill.streaming.resends import first_copies, listed_readings
 
 FILES_PER_BATCH = 20_000
 
@@ -67,8 +68,7 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
     """Store each meter, time and value once. A correction has a new value, and so gets through.
 
     Rows that are `invalid`, `early` (received before their time) or `too_late` go to a side table.
-    A reading is new in the only batch that has held it, and comes with its least file there. Unlike
-    `dropDuplicates`, this aggregation lets each task drop its own copies before the shuffle.
+    A reading is new in the first batch that holds it, and comes with its least file there.
     """
     home = stream_home(lake, "drop_resends")
     passed = batch_log(home, "readings", READINGS)
@@ -83,19 +83,11 @@ def drop_resends(raw: DataFrame, lake: Lake, max_delay_days: int) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_once(passed, batch.where("refused is null").drop("refused"), batch_id)
+            append_once(passed, listed_readings(batch.where("refused is null")), batch_id)
             append_once(set_aside, batch.where("refused is not null").select("refused.*"), batch_id)
 
     rows = parsed_rows(raw).withColumn("reason", reason)
     refused = rows.where("reason is not null").withColumn(TIME, F.col("time_text"))
     refused = refused.select(F.struct(*RAW_READINGS.names, "reason").alias("refused"))
-    new = (
-        rows.where("reason is null")
-        # Adding zero makes one value of 0.0 and -0.0. In a stream, the current time is that of the batch.
-        .withColumns({VALUE: F.col(VALUE) + 0.0, "batch_time": F.current_timestamp()})
-        .groupBy(*READING_KEY, VALUE)
-        .agg(F.min("source_file").alias("source_file"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return StreamJob(home, new.unionByName(refused, allowMissingColumns=True), apply_batch, passed.read, "update")
+    new = first_copies(rows.where("reason is null"))
+    return StreamJob(home, new.unionByName(refused, allowMissingColumns=True), apply_batch, passed.read)
