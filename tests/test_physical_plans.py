@@ -62,3 +62,10 @@ def test_a_hot_meter_is_split_when_the_register_is_too_large_to_broadcast(spark,
     placed = with_region(spark.range(0, 50_000, 1, 8).withColumn("meterpoint_id", meter), tables.read("meterpoint"))
     assert len(placed.collect()) == 50_000
     assert "skew=true" in plan_of(placed)
+
+
+def test_outliers_add_one_shuffle_and_group_no_month_once_per_slot(spark, tables, small_tables):
+    plan = plan_of(series.consumption_outliers(spark, small_tables))
+    assert plan.count("Exchange") == plan_of(clean_sheets(tables.raw_readings())).count("Exchange") + 1
+    by_slot = re.findall(r"Aggregate\(keys=\[meterpoint_id#\d+, slot#.*", plan)
+    assert by_slot and not any("days#" in step for step in by_slot)

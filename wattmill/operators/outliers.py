@@ -24,12 +24,13 @@ def slot_outliers(sheets: DataFrame, min_readings: int, max_score: float) -> Dat
     """The readings whose modified z-score, among the meter's at that time of day, is beyond `max_score`.
 
     The medians are exact. A group has at most one value per day, however much its meter sends.
+    Clean sheets hold no copies, so they are shuffled just once, by meter, for all the steps.
     """
     ordered = F.sort_array(F.array_compact(F.flatten("months.values")))
     deviations = F.sort_array(F.transform("ordered", lambda value: F.abs(value - F.col("median_kwh"))))
     score = F.try_divide(MAD_PER_SIGMA * (F.col(VALUE) - F.col("median_kwh")), "mad_kwh")
     return (
-        _slot_histories(day_profiles(sheets))
+        _slot_histories(day_profiles(sheets.repartition(METER)))
         .withColumn("ordered", evaluate_once(ordered))
         .where(F.size("ordered") >= min_readings)
         .withColumn("median_kwh", middle_of("ordered"))
@@ -46,7 +47,8 @@ def slot_outliers(sheets: DataFrame, min_readings: int, max_score: float) -> Dat
 def _slot_histories(profiles: DataFrame) -> DataFrame:
     """Per meter and `slot`, its `months`, each with a list of `dates` and one of the `values` on them.
 
-    Days are turned into columns a month at a time, so no row holds a meter's whole history.
+    Days are turned into columns a month at a time, so no row holds a meter's whole history. A column
+    is cut out before it is grouped, for the grouping sorts its input, and would sort each month 48 times.
     """
     values = F.transform("days", lambda day: day["slot_kwh"][F.col("slot")])
     return (
@@ -54,8 +56,9 @@ def _slot_histories(profiles: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("date", "slot_kwh")).alias("days"))
         .withColumn("dates", F.col("days.date"))
         .withColumn("slot", F.explode(all_slots()))
+        .select(METER, "slot", evaluate_once(F.struct("dates", values.alias("values"))).alias("month"))
         .groupBy(METER, "slot")
-        .agg(F.collect_list(F.struct("dates", values.alias("values"))).alias("months"))
+        .agg(F.collect_list("month").alias("months"))
     )
 
 
