@@ -11,9 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattmill.schemas import LONG, extended
+from wattmill.session import overridden
 from wattmill.sinks.lake import Lake
 from wattmill.sinks.table import Partition, StoredTable
 
+# A row of packed readings takes kilobytes, so the usual 10,000 rows at a time would fill a Python worker's memory.
+_ARROW_BATCH_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class StreamJob:
@@ -31,13 +35,14 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with one of Spark's triggers, such as `processingTime="5 minutes"`."""
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.home.path("checkpoint"))
-            .foreachBatch(self.apply_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with overridden(self.rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES):
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.home.path("checkpoint"))
+                .foreachBatch(self.apply_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the checkpoint, stop, and return the result."""

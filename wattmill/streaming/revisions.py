@@ -1,11 +1,12 @@
 """A stream of raw rows as a stream of revisions: the sheets of the days that changed, as they were and as they are.
 
-The state is the winning readings of one meter in one period of a few weeks. Each task first thins its rows to its own
-winners, so a meter that re-sends without end reaches its state as little more than one copy.
+The state is the winning readings of one meter in one period of a few weeks, compressed. Each task first thins its rows
+to its own winners, so a meter that re-sends without end reaches its state as little more than one copy.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -20,8 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattmill.functions.times import DAY_SECONDS, SLOT_SECONDS, SLOTS_PER_DAY
 from wattmill.operators.raw_rows import valid_rows
 from wattmill.schemas import METER, TIME, VALUE
+from wattmill.streaming.packed import PERIOD_SECONDS, compressed, decompressed, is_last
 
-_PERIOD_SECONDS = 32 * DAY_SECONDS
 # `file` is a place in a list of names that is kept beside the readings, and NaN is a null value.
 _READING = np.dtype([("seconds", "<i8"), ("kwh", "<f8"), ("file", "<i4"), ("row_pos", "<i4")])
 _THINNED = f"{METER} string, period long, source_file string, readings binary"
@@ -38,10 +39,10 @@ def revisions(raw: DataFrame, lookahead: int = 0) -> DataFrame:
 
     def revise(key: tuple[str, int], parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         files, stored = state.get if state.exists else ([], b"")
-        old = new = np.frombuffer(stored, _READING)
+        old = new = _restored(stored)
         for part in parts:
             files, new = _merged(files, new, part["source_file"].tolist(), part["readings"].tolist())
-        state.update((files, new.tobytes()))
+        state.update((files, compressed(new)))
         days = _changed_days(old, new)
         if len(days):
             days = np.concatenate([days - 1, days, days + 1]) if lookahead else days
@@ -49,9 +50,12 @@ def revisions(raw: DataFrame, lookahead: int = 0) -> DataFrame:
             columns = {name: np.concatenate([before[name], after[name]]) for name in after}
             signs = np.repeat(np.int32([-1, 1]), [len(before["day"]), len(after["day"])])
             yield pd.DataFrame({METER: key[0], **columns, "slot_kwh": list(columns["slot_kwh"]), "sign": signs})
+        else:
+            # PySpark holds the states of all keys until it has enough rows to send, so every key gives at least one.
+            yield pd.DataFrame({METER: key[0], "day": 0, "offset": 0, "slots": 0, "slot_kwh": [None], "sign": 0})
 
     seconds = F.unix_seconds(TIME)
-    first, last = (F.floor((seconds - shift) / _PERIOD_SECONDS) for shift in (lookahead * SLOT_SECONDS, 0))
+    first, last = (F.floor((seconds - shift) / PERIOD_SECONDS) for shift in (lookahead * SLOT_SECONDS, 0))
     return (
         valid_rows(raw)
         .withColumn("period", F.explode(F.sequence(first, last)))
@@ -59,11 +63,20 @@ def revisions(raw: DataFrame, lookahead: int = 0) -> DataFrame:
         .mapInArrow(_thin, _THINNED)
         .groupBy(METER, "period")
         .applyInPandasWithState(revise, _REVISED, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .where(F.col("sign") != 0)
         .withColumn("date", F.date_from_unix_date("day"))
         .drop("day")
     )
 
 
+def _restored(stored: bytes) -> np.ndarray:
+    """The readings of a state. Older checkpoints hold them uncompressed."""
+    try:
+        return decompressed(stored, _READING)
+    except zlib.error:
+        return np.frombuffer(stored, _READING)
+
+
 def _thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The winners of each Arrow batch, packed into one row per meter, period and file."""
     for batch in filter(len, batches):
@@ -77,7 +90,7 @@ def _thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _winners(readings, groups)
         rows = rows[np.lexsort((readings["file"][rows], groups[rows]))]
         readings = readings[rows]
-        ends = np.flatnonzero(_is_last(groups[rows], readings["file"])) + 1
+        ends = np.flatnonzero(is_last(groups[rows], readings["file"])) + 1
         packed = pa.array([readings[start:end].tobytes() for start, end in pairwise([0, *ends])])
         yield batch.select([METER, "period", "source_file"]).take(rows[ends - 1]).append_column("readings", packed)
 
@@ -97,11 +110,7 @@ def _merged(files: list[str], kept: np.ndarray, names: list[str], packed: list[b
 def _winners(readings: np.ndarray, *groups: np.ndarray) -> np.ndarray:
     """For each group and time in order, the place of the last row of the greatest file."""
     order = np.lexsort((readings["row_pos"], readings["file"], readings["seconds"], *groups))
-    return order[_is_last(*(key[order] for key in (readings["seconds"], *groups)))]
-
-
-def _is_last(*keys: np.ndarray) -> np.ndarray:
-    return np.append(np.logical_or.reduce([key[1:] != key[:-1] for key in keys]), True)
+    return order[is_last(*(key[order] for key in (readings["seconds"], *groups)))]
 
 
 def _changed_days(old: np.ndarray, new: np.ndarray) -> np.ndarray:
