@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.times import utc_date
+from wattmill.operators.bundles import dealt_and_sorted, text_columns
 from wattmill.sinks.scratch import materialize
 from wattmill.sinks.table import StoredTable
 
@@ -26,8 +28,13 @@ def append_by_delivery_day(table: StoredTable, rows: DataFrame) -> None:
     if not day_rows:
         return
     writers = math.ceil(max(day_rows.values()) / _ROWS_PER_WRITER)
-    writer = (F.array_position(F.lit(list(day_rows)), day) - 1) * writers + F.spark_partition_id() % writers
-    table.append(rows.repartitionById(len(day_rows) * writers, writer.cast("int")), arranged=True)
+    writer = (F.array_position(F.lit(list(day_rows)), F.col("day")) - 1) * writers + F.spark_partition_id() % writers
+
+    def deal(bundles: DataFrame) -> DataFrame:
+        return bundles.repartitionById(len(day_rows) * writers, writer.cast("int"))
+
+    with table.presorted() as target:
+        target.append(_arranged(table, rows.withColumn("day", day), deal, "day"), arranged=True)
 
 
 def file_counts(table: StoredTable) -> DataFrame:
@@ -48,15 +55,23 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     crowded = before.where(F.col("files") > wanted).select(name, wanted.alias("wanted_files"))
     wanted_files = dict(crowded.collect())
 
+    def deal(bundles: DataFrame) -> DataFrame:
+        numbered = crowded.withColumn("last_writer", F.sum("wanted_files").over(Window.orderBy(name)) - 1)
+        writer = F.col("last_writer") - F.pmod(F.xxhash64("stretch", *text_columns(bundles)), "wanted_files")
+        return bundles.join(numbered, name).repartitionById(sum(wanted_files.values()), writer.cast("int"))
+
     def deal_out(rows: DataFrame) -> DataFrame:
         stretch = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", 12))
-        return (
-            rows.withColumns({name: table.partition.value(), "stretch": stretch})
-            .join(crowded, name)
-            .repartition(sum(wanted_files.values()), name, F.pmod("stretch", "wanted_files"))
-            .select(*table.schema.names)
-        )
+        return _arranged(table, rows.withColumn("stretch", stretch), deal, "stretch")
 
     if wanted_files:
-        table.rewrite_partitions(table.read(wanted_files.keys()), deal_out)
+        with table.presorted() as target:
+            target.rewrite_partitions(table.read(wanted_files.keys()), deal_out)
     return before
+
+
+def _arranged(table: StoredTable, rows: DataFrame, deal: Callable[[DataFrame], DataFrame], by: str) -> DataFrame:
+    """The rows in their writing tasks and in the order of the table, having been moved and sorted in bundles."""
+    name = table.partition.name
+    ordered = dealt_and_sorted(rows.withColumn(name, table.partition.value()), deal, by, [name, *table.sort_by])
+    return ordered.select(*rows.drop(by).columns)

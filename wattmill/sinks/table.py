@@ -10,19 +10,23 @@ from __future__ import annotations
 import posixpath
 import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wattmill.schemas import BINARY_FILE, check_schema, empty_frame, extended
+from wattmill.session import overridden
 from wattmill.sinks.scratch import cached
 from wattmill.sources import filesystem
 
 # A file in a table's folder that names the staged rows of a rewrite for as long as it is unfinished.
 _UNFINISHED = "_unfinished_rewrite"
 
+_OPEN_FILES_PER_TASK = 128
+
 
 class NotATable(ValueError):
     """The target folder holds something other than a Parquet table."""
@@ -66,6 +70,7 @@ class StoredTable:
     partition: Partition | None = None
     sort_by: Sequence[str] = ()
     summary: bool = False
+    sorts_arranged_rows: bool = True
 
     @property
     def name(self) -> str:
@@ -204,6 +209,16 @@ class StoredTable:
                 stored = self.read(self.partitions_of(rows) if self.partition else None)
                 self.append(_without(rows, stored, keys))
 
+    @contextmanager
+    def presorted(self) -> Iterator[StoredTable]:
+        """The table for writing `arranged` rows that each task already has in order of partition and `sort_by`.
+
+        Spark cannot see that unpacked rows are still in order, and would hold and sort them all again. Inside the
+        block they go straight to their files. Only a task that meets very many partitions sorts its remaining rows.
+        """
+        with overridden(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
+            yield replace(self, sorts_arranged_rows=False)
+
     def laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """`rows` as they reach the files: checked, dealt to the writing tasks and sorted."""
         rows = self._conform(rows)
@@ -216,6 +231,8 @@ class StoredTable:
         elif not arranged:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", name)
+        elif not self.sorts_arranged_rows:
+            return rows
         return rows.sortWithinPartitions(name, *self.sort_by)
 
     def _stage(self, writer: DataFrameWriter, parent: str) -> filesystem.OwnFolder:
