@@ -5,12 +5,24 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import assert_matches, at, data_files, delivered, envelope, land, rows, sql_result, write_tables
+from tests.support import (
+    assert_matches,
+    at,
+    data_files,
+    delivered,
+    envelope,
+    land,
+    plan_of,
+    rows,
+    sql_result,
+    write_tables,
+)
 from wattmill.jobs import maintenance
 from wattmill.operators.readings import reading_rows
 from wattmill.plans import loading_sql, publishing, publishing_sql, storage, storage_sql
 from wattmill.plans.common_sql import READINGS
 from wattmill.sinks.lake import Lake
+from wattmill.sinks.table import StoredTable
 
 FIRST, SECOND = "2021-01-01 00:00:00", "2021-01-02 00:00:00"
 
@@ -150,3 +162,19 @@ def test_each_region_gets_a_folder_that_holds_it_alone(spark, small_tables, awkw
     assert all(len(regions) == 1 for regions in contents)
     assert {regions[0][0] for regions in contents} == {None, "", "North", "NORTH", "North ", "Llŷn/x=%"}
     assert len({folder.name.lower() for folder in folders if folder.name.isascii()}) == len(contents) == 6
+
+
+def test_the_export_writes_readings_in_order_without_sorting_them(spark, small_tables, tmp_path, monkeypatch):
+    open_files, writes, lay_out = "spark.sql.maxConcurrentOutputFileWriters", [], StoredTable.laid_out
+    earlier = spark.conf.get(open_files)
+
+    def noting_plan(*arguments):
+        writes.append((plan_of(lay_out(*arguments)), int(spark.conf.get(open_files))))
+        return lay_out(*arguments)
+
+    monkeypatch.setattr(StoredTable, "laid_out", noting_plan)
+    storage.region_export(spark, small_tables, output_dir=tmp_path)
+    [(plan, most_open)] = writes
+    assert "Sort" not in plan.partition("Generate")[0] and most_open > 0 and spark.conf.get(open_files) == earlier
+    meters = [pq.read_table(path)["meterpoint_id"].to_pylist() for path in data_files(tmp_path)]
+    assert meters and all(found == sorted(found) for found in meters)

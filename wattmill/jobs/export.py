@@ -15,12 +15,14 @@ def export_by_region(sheets: DataFrame, meterpoint: DataFrame, lake: Lake) -> No
     """Replace the export with a row per reading, in one folder per region that can be read by itself.
 
     Each task gets an equal range of regions, meters and days. A large region is thus written by
-    many tasks, and a small one ends up in a single file.
+    many tasks, and a small one ends up in a single file. Only sheets are sorted; their readings are
+    written as they are unpacked.
     """
     order = ["tenant", METER, "date"]
     placed = with_region(sheets, meterpoint).withColumn("tenant", tenant_folder(F.col("region")))
     arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    lake.region_export.overwrite(reading_rows(arranged, "region", "tenant"), arranged=True)
+    with lake.region_export.presorted() as table:
+        table.overwrite(reading_rows(arranged, "region", "tenant"), arranged=True)
 
 
 def tenant_folder(region: Column) -> Column:
