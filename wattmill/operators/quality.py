@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.columns import first_reason
+from wattmill.functions.columns import evaluate_once, first_reason
 from wattmill.functions.energy import MAX_PLAUSIBLE_KWH, is_plausible, sum_kwh
-from wattmill.functions.masks import mask_of
-from wattmill.functions.times import on_grid, utc_date
+from wattmill.functions.masks import holds, mask_of
+from wattmill.functions.times import SLOT_SECONDS, on_grid, utc_date
 from wattmill.operators.deliveries import first_deliveries
 from wattmill.operators.joins import join_lookup
 from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
 from wattmill.operators.sheets import clean_sheets, unpack
 from wattmill.schemas import DELIVERY_ORDER, METER, READING_KEY, TIME, VALUE
 
+_SLOTS_PER_STRETCH = 16
+
 
 def failed_rows(raw: DataFrame) -> DataFrame:
     """Each distinct raw row that fails a check, as it was delivered, with the first `reason`.
@@ -75,29 +77,64 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The meters and times that were delivered with different values, and the value that is kept.
 
-    Conflicts are rare. A cheap aggregate finds them, and only their rows pay for distinct counts.
+    Conflicts are rare. A cheap aggregate finds their half hours, and only the rows in these pay for
+    distinct counts. A hash join picks them out, so the other rows are never sorted.
     """
     # Null counts as a value of its own, and no real value is infinite.
     comparable = F.coalesce(VALUE, F.lit(float("inf")))
-    rows = valid_rows(raw).select(*READING_KEY, *DELIVERY_ORDER, VALUE)
-    differs = (F.min(comparable) < F.max(comparable)).alias("differs")
-    conflicts = rows.groupBy(*READING_KEY).agg(differs).where("differs")
+    half_hour = F.floor(F.unix_seconds(TIME) / SLOT_SECONDS)
+    place = F.pmod(half_hour, _SLOTS_PER_STRETCH).cast("int")
+    stretch = F.floor(half_hour / _SLOTS_PER_STRETCH).alias("stretch")
+    rows = valid_rows(raw).select(*READING_KEY, *DELIVERY_ORDER, VALUE, stretch)
+    mixed = _mixed_half_hours(rows.select(METER, "stretch", place.alias("place"), comparable.alias(VALUE)))
+    marked = join_lookup(rows, mixed.hint("shuffle_hash"), [METER, "stretch"], "left")
+    suspects = marked.where(holds(F.coalesce("mixed", F.lit(0)), place)).drop("stretch", "mixed")
+    return _versions(suspects).where("distinct_values > 1")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Per meter and time, its numbers of distinct rows, files and values, their range, and the row that is kept.
+
+    Only a file's first row for a key counts the file, which takes the place of a distinct count.
+    """
+    in_file = [TIME, METER, "source_file"]
     return (
-        join_lookup(rows, conflicts, list(READING_KEY))
+        rows.repartition(*in_file)
         .distinct()
-        .groupBy(*READING_KEY)
+        .withColumn("is_first", F.row_number().over(Window.partitionBy(*in_file).orderBy("row_pos")) == 1)
+        .groupBy(TIME, METER, VALUE)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            F.count_distinct(comparable).alias("distinct_values"),
+            F.count_if("is_first").alias("files"),
+            F.max(F.struct(*DELIVERY_ORDER, VALUE)).alias("last"),
+        )
+        .groupBy(*READING_KEY)
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.sum("files").alias("files"),
+            F.count("*").alias("distinct_values"),
             F.min(VALUE).alias("min_kwh"),
             F.max(VALUE).alias("max_kwh"),
-            F.max_by(VALUE, F.struct(*DELIVERY_ORDER)).alias("kept_kwh"),
-            F.max("source_file").alias("kept_file"),
+            F.max("last")[VALUE].alias("kept_kwh"),
+            F.max("last")["source_file"].alias("kept_file"),
         )
     )
 
 
+def _mixed_half_hours(rows: DataFrame) -> DataFrame:
+    """Per meter and `stretch` that has any, the mask of the half hours whose rows differ in value, as `mixed`.
+
+    The half hours of a stretch share one group, in which each has its `place`. A time off the grid counts towards the
+    half hour that holds it, so neither drifting clocks nor the order within a file add groups.
+    """
+    rows = rows.withColumn("place", evaluate_once(F.col("place")))
+    bits = [
+        f"if(min({VALUE}) FILTER (WHERE place = {place}) < max({VALUE}) FILTER (WHERE place = {place}), {2**place}, 0)"
+        for place in range(_SLOTS_PER_STRETCH)
+    ]
+    return rows.groupBy(METER, "stretch").agg(F.expr(" | ".join(bits)).alias("mixed")).where("mixed != 0")
+
+
 def distinct_row_counts(raw: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Per `source_file` and `by`, `row_count`: the number of distinct positions.
 
