@@ -220,3 +220,20 @@ def test_a_batch_costs_what_it_brings_however_long_the_history(spark, settings,
     with patch.object(StoredTable, "scan", noting_scan):
         replace(job, apply_batch=measure).catch_up()
     assert len(costs) == 8 and set(costs[1:]) == {costs[1]} and costs[1][1] > 0
+
+
+def test_last_readings_are_thinned_before_they_are_sorted(spark, settings, tmp_path, arrive, monkeypatch, capsys):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(monitoring, "_MAX_HELD_ROWS", 3, raising=False)
+    day = series("m", "2021-01-01", [1.0] * 48)
+    late = delivered(day + series("n", "2021-01-01", [2.0]), "a.json", "2021-03-01")
+    arrive(delivered([*day, (day[-1][0], None, "m")], "b.json") + late)
+    job = monitoring.last_readings(InputTables(spark, tmp_path).stream("raw_readings"), Lake(spark, tmp_path / "out"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert rows(job.result()) == [
+        ("m", at("2021-01-01 23:30"), None, "b.json", at("2021-03-01"), 97),
+        ("n", at("2021-01-01"), 2.0, "a.json", at("2021-03-01"), 1),
+    ]
+    query.explain()
+    assert "MapInArrow" in capsys.readouterr().out.rpartition("Sort [")[2]

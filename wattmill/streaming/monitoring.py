@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,6 +18,7 @@ from wattmill.operators.raw_rows import has_key, parsed_rows, valid_rows
 from wattmill.schemas import DELIVERY_ORDER, DOUBLE, LONG, METER, STRING, TIME, TIMESTAMP, VALUE, schema
 from wattmill.sinks.lake import Lake, by_date_of
 from wattmill.streaming.job import StreamJob, stream_home
+from wattmill.streaming.packed import is_last
 from wattmill.streaming.results import CurrentRows
 
 _FEED_WINDOWS = schema(window_start=TIMESTAMP, row_count=LONG, invalid_rows=LONG, null_values=LONG, late_rows=LONG)
@@ -32,6 +34,7 @@ _SILENCE_ALERTS = schema(meterpoint_id=STRING, last_contact=TIMESTAMP, alert_at=
 
 _CONTACT_SPANS = "starts array<long>, ends array<long>"
 _NEVER = 2**63 - 1
+_MAX_HELD_ROWS = 100_000
 
 
 def feed_monitor(raw: DataFrame, lake: Lake, window_hours: int, late_hours: float) -> StreamJob:
@@ -59,17 +62,19 @@ def last_readings(raw: DataFrame, lake: Lake) -> StreamJob:
     """Keep one row per meter with its latest reading and last contact; that row is also its state.
 
     Rows timed after their own arrival are ignored, so a wrong clock cannot freeze a meter's row.
+    Spark sorts all its input to find a greatest row, so each task first thins its own to about one per meter.
     """
     home = stream_home(lake, "last_readings")
     table = CurrentRows(home, "meters", _LAST_READINGS, [METER])
+    rows = valid_rows(raw).where(F.col(TIME) <= F.col("received_at"))
+    rows = rows.select(METER, TIME, *DELIVERY_ORDER, VALUE, "received_at", F.lit(1).cast("long").alias("rows_seen"))
     meters = (
-        valid_rows(raw)
-        .where(F.col(TIME) <= F.col("received_at"))
+        rows.mapInArrow(_thin_to_last_rows, rows.schema.toNullable())
         .groupBy(METER)
         .agg(
             F.max(F.struct(TIME, *DELIVERY_ORDER, VALUE)).alias("last"),
             F.max("received_at").alias("last_received_at"),
-            F.count("*").alias("rows_seen"),
+            F.sum("rows_seen").alias("rows_seen"),
         )
         .select(
             METER,
@@ -83,6 +88,32 @@ def last_readings(raw: DataFrame, lake: Lake) -> StreamJob:
     return StreamJob(home, meters, table.apply, table.read, "update")
 
 
+def _thin_to_last_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in filter(len, batches):
+        held.append(_last_rows([batch]))
+        count += len(held[-1])
+        if count >= _MAX_HELD_ROWS:
+            yield _last_rows(held)
+            held, count = [], 0
+    if held:
+        yield _last_rows(held)
+
+
+def _last_rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each meter's row of the greatest time, file and position, with the last `received_at` and all `rows_seen`."""
+    [rows] = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    meters, names = rows[METER].dictionary_encode().indices.to_numpy(), rows["source_file"].dictionary_encode()
+    files = pc.rank(names.dictionary).take(names.indices).fill_null(0).to_numpy()
+    order = np.lexsort((rows["row_pos"].fill_null(-(2**31)).to_numpy(), files, rows[TIME].to_numpy(), meters))
+    lasts = np.flatnonzero(is_last(meters[order]))
+    starts = np.append(0, lasts[:-1] + 1)
+    columns = dict(zip(rows.column_names, rows.take(order[lasts]).columns))
+    for name, combine in (("received_at", np.maximum), ("rows_seen", np.add)):
+        columns[name] = pa.array(combine.reduceat(rows[name].to_numpy()[order], starts), rows[name].type)
+    return pa.record_batch(columns)
+
+
 def silence_alerts(raw: DataFrame, lake: Lake, silence_hours: int) -> StreamJob:
     """Keep a table of the times a meter delivered nothing for over `silence_hours`.
 
