@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, delivered, frame, rows, sql_result, write_tables
+from tests.support import assert_matches, delivered, frame, plan_of, rows, sql_result, write_tables
 from wattmill.operators.groups import connected_components
 from wattmill.operators.joins import join_many
 from wattmill.operators.ordering import adjacent_pairs, exact_percentiles, with_positions
@@ -73,6 +73,27 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, groups,
     assert max(Counter(row[3] for row in found).values()) < len(found) / 2
 
 
+@pytest.mark.parametrize("crowd", [0, 600])
+def test_many_ordinary_keys_cost_one_shuffled_join(spark, settings, crowd):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    keys = spark.range(2000).toDF("key")
+    partners = keys.withColumn("value", F.lit(-1)).union(spark.range(crowd).select(F.lit(0), "id"))
+    joined = join_many(keys, partners, "key")
+    assert len(joined.collect()) == 2000 + crowd
+    assert plan_of(joined).partition("== Initial Plan ==")[0].count("SortMergeJoin") == 1
+
+
+@pytest.mark.parametrize("conditional", [False, True])
+@pytest.mark.parametrize("sizes", [{}, {"one": 1, "full": 256, "over": 257, "": 2, None: 300}], ids=["none", "odd"])
+def test_repeated_rows_are_all_paired_and_null_keys_never(spark, sizes, conditional):
+    facts = [(key, number) for key in ("one", "full", "over", "", "unmatched", None) for number in (0, 50, 50)]
+    partners = {key: [value // 2 for value in range(size)] for key, size in sizes.items()}
+    condition = F.col("number") <= F.col("value") if conditional else None
+    joined = join_many(frame(spark, schema(key=STRING, number=LONG), facts), keyed(spark, partners), "key", condition)
+    pairs = [(key, number, value) for key, number in facts if key is not None for value in partners.get(key, [])]
+    assert rows(joined) == sorted(pair for pair in pairs if not conditional or pair[1] <= pair[2])
+
+
 def test_components_of_a_long_chain_a_large_star_and_many_small_trees(spark):
     chance = random.Random(4)
     nodes = iter(f"n{number}" for number in chance.sample(range(10**6), 4000))

@@ -33,10 +33,18 @@ def join_many(facts: DataFrame, partners: DataFrame, key: str, condition: Column
     them. So the `partners` of a key are dealt into parts of a few hundred, and only the facts of a
     key with several parts are copied, once for each. Pairs that fail the `condition` are compared
     inside the join, but never become rows.
+
+    Only keys with several parts are looked up. There are usually few or none, so adaptive execution
+    can broadcast or drop that lookup instead of shuffling both sides for it.
     """
     parts = partners.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("_parts"))
-    dealt = join_lookup(partners, parts, key).withColumn("_part", F.pmod(F.hash(*partners.columns), "_parts") + 1)
-    copied = join_lookup(facts, parts, key).withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
+    crowded = parts.where(F.col("_parts") > 1)
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, crowded, key, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+
+    dealt = with_parts(partners).withColumn("_part", F.pmod(F.hash(*partners.columns), "_parts") + 1)
+    copied = with_parts(facts).withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
     keys = [key, "_parts", "_part"]
     if condition is None:
         return join_lookup(copied, dealt, keys).drop("_parts", "_part")
