@@ -78,7 +78,7 @@ def test_many_ordinary_keys_cost_one_shuffled_join(spark, settings, crowd):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     keys = spark.range(2000).toDF("key")
     partners = keys.withColumn("value", F.lit(-1)).union(spark.range(crowd).select(F.lit(0), "id"))
-    joined = join_many(keys, partners, "key")
+    joined = join_many(keys, partners, "key", rarely_crowded=True)
     assert len(joined.collect()) == 2000 + crowd
     assert plan_of(joined).partition("== Initial Plan ==")[0].count("SortMergeJoin") == 1
 
@@ -89,7 +89,8 @@ def test_repeated_rows_are_all_paired_and_null_keys_never(spark, sizes, conditio
     facts = [(key, number) for key in ("one", "full", "over", "", "unmatched", None) for number in (0, 50, 50)]
     partners = {key: [value // 2 for value in range(size)] for key, size in sizes.items()}
     condition = F.col("number") <= F.col("value") if conditional else None
-    joined = join_many(frame(spark, schema(key=STRING, number=LONG), facts), keyed(spark, partners), "key", condition)
+    sides = frame(spark, schema(key=STRING, number=LONG), facts), keyed(spark, partners)
+    joined = join_many(*sides, "key", condition, rarely_crowded=True)
     pairs = [(key, number, value) for key, number in facts if key is not None for value in partners.get(key, [])]
     assert rows(joined) == sorted(pair for pair in pairs if not conditional or pair[1] <= pair[2])
 

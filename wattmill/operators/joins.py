@@ -26,7 +26,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
     return marked.withColumn("_found", evaluate_once(F.col("_found"))).where("_found").drop("_found")
 
 
-def join_many(facts: DataFrame, partners: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
+def join_many(
+    facts: DataFrame, partners: DataFrame, key: str, condition: Column | None = None, *, rarely_crowded: bool = False
+) -> DataFrame:
     """An inner join in which a key may be hot on both sides.
 
     Adaptive execution goes by the bytes that enter a join, and cannot see that one key multiplies
@@ -34,13 +36,16 @@ def join_many(facts: DataFrame, partners: DataFrame, key: str, condition: Column
     key with several parts are copied, once for each. Pairs that fail the `condition` are compared
     inside the join, but never become rows.
 
-    Only keys with several parts are looked up. There are usually few or none, so adaptive execution
-    can broadcast or drop that lookup instead of shuffling both sides for it.
+    If keys are `rarely_crowded`, only those with several parts are looked up, so adaptive execution
+    can broadcast or drop that lookup instead of shuffling both sides for it. Facts without a partner
+    are then dropped by the join itself, not ahead of it.
     """
     parts = partners.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("_parts"))
-    crowded = parts.where(F.col("_parts") > 1)
 
     def with_parts(rows: DataFrame) -> DataFrame:
+        if not rarely_crowded:
+            return join_lookup(rows, parts, key)
+        crowded = parts.where(F.col("_parts") > 1)
         return join_lookup(rows, crowded, key, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
     dealt = with_parts(partners).withColumn("_part", F.pmod(F.hash(*partners.columns), "_parts") + 1)

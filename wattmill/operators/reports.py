@@ -27,7 +27,7 @@ def half_hour_totals(sheets: DataFrame) -> DataFrame:
 def readings_with_agreements(sheets: DataFrame, staged: DataFrame) -> DataFrame:
     """Every reading beside each staged agreement of its meter."""
     details = [name for name in STAGED_COLUMNS if name != METER]
-    return unpack(join_many(sheets, staged, METER)).select(METER, TIME, VALUE, *details)
+    return unpack(join_many(sheets, staged, METER, rarely_crowded=True)).select(METER, TIME, VALUE, *details)
 
 
 def product_half_hour_average(sheets: DataFrame, weights: DataFrame) -> DataFrame:
